@@ -61,7 +61,7 @@ def initial_load(
     return count_rows(frames, "table_name")
 
 
-def open_store(
+def _open_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[schema.Table]
 ) -> Store:
     """Open the store that ``feeds`` go into, with their targets and the parents of those."""
@@ -96,7 +96,7 @@ def bulk_load(
 
     Submissions that an earlier load dealt with count as skipped.
     """
-    store = open_store(spark, data_dir, output_dir, schema.FEEDS)
+    store = _open_store(spark, data_dir, output_dir, schema.FEEDS)
     source, before = load_tables(spark, data_dir), store.dataset()
     staged = append_feeds(store, data_dir, schema.FEEDS, load_time)
     frames = {
@@ -122,7 +122,7 @@ def _load_feed(
     feed: schema.Table,
     load_time: datetime | None = None,
 ) -> Store:
-    store = open_store(spark, data_dir, output_dir, [feed])
+    store = _open_store(spark, data_dir, output_dir, [feed])
     append_feeds(store, data_dir, [feed], load_time)
     return store
 
@@ -170,7 +170,7 @@ def merge_score_corrections(
 ) -> DataFrame:
     """Merge the waiting ratings so that later scores win, and return the table with each action."""
     feed = schema.INCOMING_EVALUATIONS
-    store = open_store(spark, data_dir, output_dir, [feed])
+    store = _open_store(spark, data_dir, output_dir, [feed])
     loader.apply_corrections(store, load_tables(spark, data_dir).table(feed.name))
     return store.table(feed.target.name, extra_columns="action string")
 
