@@ -26,6 +26,7 @@ TIERS = ["p_" + name.lower().replace(" ", "_") for name in TIER_NAMES]
 
 # Up to this many evaluators, an item's votes travel as one array and the model goes to the tasks.
 ROSTER_LIMIT = 4096
+BALLOT_BITS = (ROSTER_LIMIT * len(TIERS)).bit_length()
 
 
 class TierFit(NamedTuple):
@@ -38,7 +39,7 @@ class TierFit(NamedTuple):
 def fit_tiers(dataset: Dataset, iterations: int = 10) -> TierFit:
     """Fit the model to the items that have at least two scores."""
     votes = facts.scores(dataset).selectExpr(*RATING_KEY, f"{tier_number('score')} AS vote")
-    roster = votes.select("evaluator_id").distinct().take(ROSTER_LIMIT + 1)
+    roster = facts.active_evaluators(dataset).take(ROSTER_LIMIT + 1)
     if len(roster) > ROSTER_LIMIT:
         return _fit_with_joins(votes, iterations)
     return _fit_with_ballots(votes, sorted(evaluator for (evaluator,) in roster), iterations)
@@ -47,16 +48,18 @@ def fit_tiers(dataset: Dataset, iterations: int = 10) -> TierFit:
 def _fit_with_ballots(votes: DataFrame, roster: list[int], iterations: int) -> TierFit:
     """Iterate without shuffling the votes. Items with the same votes are weighed only once.
 
-    A ballot is a number that stands for one evaluator voting for one tier.
+    A ballot is a number that stands for one evaluator voting for one tier. An item is an array of
+    its distinct ballots, each with the number of times it was cast in the bits above it.
     """
     spark, tiers = votes.sparkSession, len(TIERS)
     seats = literal_rows(spark, enumerate(roster), "seat int, evaluator_id bigint")
+    entry = f"shiftleft(count, {BALLOT_BITS}) + ballot"
     items = materialize(
         lookup(colocate(votes, *ITEM_KEY), seats, "evaluator_id")
         .groupBy(*ITEM_KEY, *named(ballot=f"seat * {tiers} + vote"))
         .count()
         .groupBy(*ITEM_KEY)
-        .agg(*named(ballots="sort_array(collect_list(struct(ballot, count)))", votes="sum(count)"))
+        .agg(*named(ballots=f"sort_array(collect_list({entry}))", votes="sum(count)"))
         .where("votes > 1")
     )
     patterns = materialize(items.groupBy("ballots").count())
@@ -96,7 +99,7 @@ def _weigher(model: tuple[np.ndarray, np.ndarray] | None) -> Callable[[pa.Array]
     """Build the function from items' ballots to tier probabilities: vote shares without a model."""
 
     def weigh(ballots: pa.Array) -> np.ndarray:
-        ballot, count = (field.to_numpy() for field in ballots.flatten().flatten())
+        count, ballot = np.divmod(ballots.flatten().to_numpy(), 1 << BALLOT_BITS)
         sizes = ballots.value_lengths().to_numpy()
         evidence = np.eye(len(TIERS))[ballot % len(TIERS)] if model is None else model[1][ballot]
         beliefs = np.add.reduceat(evidence * count[:, None], np.cumsum(sizes) - sizes)
@@ -115,7 +118,7 @@ def _tallier(weigh: Callable[[pa.Array], np.ndarray], ballots: int) -> Callable:
         totals = np.zeros((len(TIERS), ballots + 1))
         for batch in batches:
             beliefs = weigh(batch["ballots"]).T * batch["count"].to_numpy()
-            ballot, count = (field.to_numpy() for field in batch["ballots"].flatten().flatten())
+            count, ballot = np.divmod(batch["ballots"].flatten().to_numpy(), 1 << BALLOT_BITS)
             sizes = batch["ballots"].value_lengths().to_numpy()
             for tier, belief in enumerate(beliefs):
                 totals[tier, :-1] += np.bincount(ballot, np.repeat(belief, sizes) * count, ballots)
@@ -128,7 +131,7 @@ def _tallier(weigh: Callable[[pa.Array], np.ndarray], ballots: int) -> Callable:
 
 def _fit_with_joins(votes: DataFrame, iterations: int) -> TierFit:
     """Iterate with the model as a table, which takes any number of evaluators."""
-    counted = with_group_totals(votes, ITEM_KEY, votes="count(*)")
+    counted = with_group_totals(votes, {ITEM_KEY: {"votes": "count(*)"}})
     votes = materialize(counted.where("votes > 1").drop("votes"))
     shares = {tier: f"avg(int(vote = {number}))" for number, tier in enumerate(TIERS)}
     items = materialize(votes.groupBy(*ITEM_KEY).agg(*named(**shares)))

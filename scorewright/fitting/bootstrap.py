@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
 from scorewright.operators import facts
-from scorewright.operators.skew import shuffle_partitions
+from scorewright.operators.sizes import shuffle_partitions
 
 # The number of prompt scores whose weights a task holds at a time.
 SCORES_AT_ONCE = 1024

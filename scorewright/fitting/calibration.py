@@ -11,7 +11,8 @@ from scorewright.functions.columns import named
 from scorewright.functions.dates import timestamp_literal
 from scorewright.functions.scores import on_scale
 from scorewright.operators import facts
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import lookup
 from scorewright.schema import RATING_KEY
 
 

@@ -12,7 +12,7 @@ from scorewright.dataset import Dataset
 from scorewright.fitting.offsets import fit_offsets
 from scorewright.functions.columns import named
 from scorewright.operators import facts
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.skew import lookup
 from scorewright.schema import DIFFICULTY_LEVELS
 from scorewright.workspace import materialize
 
@@ -32,7 +32,7 @@ def prompt_discrimination(dataset: Dataset) -> DataFrame:
     with few answers it stays near 1. ``fitted_level`` is the level whose prompts are on average
     closest in difficulty, and ``level_in_doubt`` says that it is clearly not the assigned one.
     """
-    prompts = materialize(_fit_lines(dataset).join(facts.prompt_labels(dataset), "prompt_id"))
+    prompts = materialize(facts.with_prompt_labels(dataset, _fit_lines(dataset)))
     level_means = {
         name: f"avg(level) FILTER (WHERE difficulty_level = '{name}')" for name in DIFFICULTY_LEVELS
     }
@@ -72,18 +72,19 @@ def prompt_discrimination(dataset: Dataset) -> DataFrame:
 def _fit_lines(dataset: Dataset) -> DataFrame:
     """Fit the abilities, then sum up each prompt's regression of score on ability."""
     scores = facts.prompt_scores(dataset, "model_id")
-    cells = reusable(scores.selectExpr("prompt_id", "model_id", "1L AS weight", "prompt_score AS points"))
-    abilities = fit_offsets(cells, "prompt_id", "model_id", ABILITY_PENALTY)
-    sums = lookup(cells, abilities, "model_id").groupBy("prompt_id").agg(
-        *named(
-            num_models="count(*)",
-            level="avg(points - offset)",
-            spread="count(*) * var_pop(offset)",
-            rise="count(*) * covar_pop(points, offset)",
-            scatter="count(*) * var_pop(points)",
-        )
+    cells = scores.selectExpr("prompt_id", "model_id", "1L AS weight", "prompt_score AS mean")
+    cells = materialize(cells)
+    abilities = fit_offsets(cells, "prompt_id", "model_id", dataset.models.count(), ABILITY_PENALTY)
+    line = named(
+        num_models="count(*)",
+        level="avg(mean - offset)",
+        spread="count(*) * var_pop(offset)",
+        rise="count(*) * covar_pop(mean, offset)",
+        scatter="count(*) * var_pop(mean)",
     )
-    return sums.selectExpr(
+    able = lookup(cells, abilities, "model_id", how="left").fillna({"offset": 0})
+    lines = able.groupBy("prompt_id").agg(*line)
+    return lines.selectExpr(
         "*",
         "scatter - if(spread > 0, rise * rise / spread, 0) AS unexplained",
         "num_models - if(spread > 0, 2, 1) AS freedom",

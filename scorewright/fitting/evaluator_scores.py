@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import on_scale, tenths
-from scorewright.operators.skew import lookup, reusable, with_group_totals
+from scorewright.operators.skew import lookup, with_group_totals
 from scorewright.schema import ITEM_KEY, MAX_SCORE, MIN_SCORE, RATING_KEY
 from scorewright.sources.store import Store
 from scorewright.workspace import materialize
@@ -30,20 +30,21 @@ HABIT_TABLES = {
     "evaluator_habit": ("evaluator_id",),
     "own_habit": ("evaluator_id", "criteria_id"),
 }
+SAVED_SCOPES = {"response": ("response_id",), "item": ITEM_KEY}
 SIGNALS = ("response_signal", "item_signal")
 
 
 def hold_out_last_evaluator(evaluations: DataFrame) -> DataFrame:
     """Flag as ``held_out`` the scores of whoever was last to score a response that several did."""
     scores = evaluations.where("score IS NOT NULL").select("evaluation_id", *RATING_KEY, "score")
-    responses = with_group_totals(
-        scores,
-        ["response_id"],
-        last="max_by(evaluator_id, evaluation_id)",
-        lowest="min(evaluator_id)",
-        highest="max(evaluator_id)",
-    )
-    return responses.selectExpr(*scores.columns, "lowest < highest AND evaluator_id = last AS held_out")
+    raters = {
+        "last": "max_by(evaluator_id, evaluation_id)",
+        "lowest": "min(evaluator_id)",
+        "highest": "max(evaluator_id)",
+    }
+    held_out = "lowest < highest AND evaluator_id = last AS held_out"
+    responses = with_group_totals(scores, {("response_id",): raters})
+    return responses.selectExpr(*scores.columns, held_out)
 
 
 def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
@@ -55,7 +56,7 @@ def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
 
     cells = cells.selectExpr("evaluator_id", "criteria_id", "n", f"points - n * {centre}D AS rest")
     for habit, keys in HABIT_TABLES.items():
-        totals = with_group_totals(cells, keys, all_rest="sum(rest)", all_n="sum(n)")
+        totals = with_group_totals(cells, {keys: {"all_rest": "sum(rest)", "all_n": "sum(n)"}})
         effect = f"all_rest / (all_n + {HABIT_PRIOR})"
         kept = (name for name in cells.columns if name != "rest")
         cells = totals.selectExpr(*kept, f"{effect} AS {habit}", f"rest - n * {effect} AS rest")
@@ -63,17 +64,12 @@ def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
 
     surprise = f"double(score) - {centre}D - ({' + '.join(HABIT_TABLES)}) AS surprise"
     seen = lookup(scores, habits, "evaluator_id", "criteria_id").selectExpr(*RATING_KEY, surprise)
-    for scope, keys in (
-        ("response", ["response_id"]),
-        ("own", ["response_id", "evaluator_id"]),
-        ("item", ITEM_KEY),
-    ):
-        totals = {f"{scope}_sum": "sum(surprise)", f"{scope}_n": "count(*)"}
-        seen = with_group_totals(seen, keys, **totals)
-    seen = materialize(seen)
+    scopes = {**SAVED_SCOPES, "own": ("response_id", "evaluator_id")}
+    totals = {keys: _surprise_totals(scope) for scope, keys in scopes.items()}
+    seen_together = with_group_totals(seen, totals)
 
     # The weights are learnt as they will be used: with the evaluator's own scores left out.
-    others = seen.where("response_n > own_n").selectExpr(
+    others = seen_together.where("response_n > own_n").selectExpr(
         "evaluator_id",
         "surprise",
         "response_sum - own_sum AS response_sum",
@@ -93,20 +89,18 @@ def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
 
     tables = {name: habits.select(*keys, name).distinct() for name, keys in HABIT_TABLES.items()}
     tables["signal_weights"] = fits.select("evaluator_id", *named(**weights))
-    for scope, keys in (("response", ["response_id"]), ("item", ITEM_KEY)):
-        totals = {f"{scope}_sum": "sum(surprise)", f"{scope}_n": "count(*)"}
-        tables[f"{scope}_surprise"] = seen.groupBy(*keys).agg(*named(**totals))
+    for scope, keys in SAVED_SCOPES.items():
+        tables[f"{scope}_surprise"] = seen.groupBy(*keys).agg(*named(**_surprise_totals(scope)))
     store.save(tables, notes={"centre": centre, "usual_weights": usual})
 
 
 def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
     """Add ``predicted_score`` to rows that name a response, evaluator and criterion, known or not."""
-    rows = reusable(wanted)
+    rows = wanted
     joins = {
         **HABIT_TABLES,
         "signal_weights": ("evaluator_id",),
-        "response_surprise": ("response_id",),
-        "item_surprise": ITEM_KEY,
+        **{f"{scope}_surprise": keys for scope, keys in SAVED_SCOPES.items()},
     }
     for name, keys in joins.items():
         rows = lookup(rows, store.table(name), *keys, how="left")
@@ -117,6 +111,10 @@ def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
     return _with_signals(rows.fillna(unknown)).selectExpr(*wanted.columns, predicted)
 
 
+def _surprise_totals(scope: str) -> dict[str, str]:
+    return {f"{scope}_sum": "sum(surprise)", f"{scope}_n": "count(*)"}
+
+
 def _with_signals(rows: DataFrame) -> DataFrame:
     """Add how far the response stands out, and how far the item stands out within the response."""
     response_mean = "response_sum / greatest(response_n, 1)"

@@ -15,7 +15,8 @@ from scorewright.functions.columns import named
 from scorewright.functions.scores import tenths
 from scorewright.operators import facts
 from scorewright.operators.pairs import pair_totals
-from scorewright.operators.skew import lookup, with_group_totals
+from scorewright.operators.sizes import reusable, shuffle_partitions
+from scorewright.operators.skew import join_parent, lookup, with_group_totals
 from scorewright.sources.tables import literal_rows
 from scorewright.workspace import materialize
 
@@ -26,42 +27,50 @@ TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
 
 
-def fit_offsets(cells: DataFrame, group: str, member: str, penalty: float) -> DataFrame:
-    """Return each member's ``offset``.
+def fit_offsets(
+    cells: DataFrame, group: str, member: str, max_members: int, penalty: float
+) -> DataFrame:
+    """Return each member's ``offset``. It is 0, and may be left out, for one who met no other.
 
-    ``cells`` has, for each group and member that met, the ``weight`` of their scores and the
-    weighted sum ``points``.
+    ``cells`` has, for each group and member that met, the ``weight`` and ``mean`` of their scores.
+    There are at most ``max_members`` different members.
     """
-    cells = materialize(
-        with_group_totals(cells, [group], group_weight="sum(weight)", group_points="sum(points)")
-    )
-    equations = cells.groupBy(member).agg(
-        *named(
-            diagonal=f"sum(weight * (1 - weight / group_weight)) + {penalty}D",
-            excess="sum(points - weight * group_points / group_weight)",
-        )
-    )
-    collected = equations.take(DIRECT_SOLVE_LIMIT + 1)
-    if len(collected) > DIRECT_SOLVE_LIMIT:
-        return _solve_iteratively(cells, equations, group, member)
-
-    members, diagonal, excess = zip(*sorted(collected), strict=True) if collected else ((), (), ())
-    roster = literal_rows(cells.sparkSession, zip(members), f"{member} bigint")
-    shares = cells.selectExpr(group, member, "weight / sqrt(group_weight) AS share")
-    links = pair_totals(shares, [group], member, "share", {"link": lambda a, b: a * b}, roster)
-    links = links.toArrow()
-    a, b = (np.searchsorted(members, links[side].to_numpy()) for side in "ab")
-    matrix = np.diag(diagonal)
-    matrix[a, b] = matrix[b, a] = -links["link"].to_numpy()
-    offsets = zip(members, np.linalg.solve(matrix, excess), strict=True)
-    return literal_rows(cells.sparkSession, offsets, f"{member} bigint, offset double")
-
-
-def _solve_iteratively(cells: DataFrame, equations: DataFrame, group: str, member: str) -> DataFrame:
+    solve = _solve_directly if max_members <= DIRECT_SOLVE_LIMIT else _solve_iteratively
+    return solve(cells, group, member, penalty)
+
+
+def _solve_directly(cells: DataFrame, group: str, member: str, penalty: float) -> DataFrame:
+    """Sum up, in one pass, how often and by how much each member outscored each other one."""
+    spark = cells.sparkSession
+    share = f"weight / sqrt(sum(weight) OVER (PARTITION BY {group})) AS share"
+    shares = cells.repartition(shuffle_partitions(spark), group).selectExpr("*", share)
+    measures = {
+        "link": lambda a, b: a.share * b.share,
+        "lead": lambda a, b: a.share * b.share * (a.mean - b.mean),
+    }
+    pairs = pair_totals(shares, [group], member, DIRECT_SOLVE_LIMIT, ["share", "mean"], measures)
+    a, b, link, lead = (c.to_numpy() for c in pairs.select("a", "b", *measures).toArrow().columns)
+
+    members = np.union1d(a, b)
+    a, b = np.searchsorted(members, a), np.searchsorted(members, b)
+    links, leads = np.zeros((2, len(members), len(members)))
+    links[a, b] = links[b, a] = link
+    leads[a, b], leads[b, a] = lead, -lead
+    offsets = np.linalg.solve(np.diag(links.sum(axis=1) + penalty) - links, leads.sum(axis=1))
+    return literal_rows(spark, zip(members, offsets, strict=True), f"{member} bigint, offset double")
+
+
+def _solve_iteratively(cells: DataFrame, group: str, member: str, penalty: float) -> DataFrame:
     """Solve by conjugate gradients with a diagonal preconditioner, every vector being a table."""
-    state = materialize(
-        equations.selectExpr(member, "diagonal", "excess AS residual", "0D AS offset", "0D AS step")
+    totals = {"group_weight": "sum(weight)", "group_points": "sum(weight * mean)"}
+    cells = materialize(with_group_totals(reusable(cells), {(group,): totals}))
+    start = named(
+        diagonal=f"sum(weight * (1 - weight / group_weight)) + {penalty}D",
+        residual="sum(weight * (mean - group_points / group_weight))",
+        offset="0D",
+        step="0D",
     )
+    state = materialize(cells.groupBy(member).agg(*start))
     first_error = previous_error = None
     for _ in range(MAX_ITERATIONS):
         (error,) = state.selectExpr("sum(residual * residual / diagonal)").first()
@@ -74,8 +83,8 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, group: str, membe
         state = state.withColumn("step", *named(step=f"residual / diagonal + {momentum}D * step"))
         stepped = lookup(cells, state.select(member, "step"), member)
         others = "sum(weight * (group_step - weight * step) / group_weight)"
-        pulls = with_group_totals(stepped, [group], group_step="sum(weight * step)").groupBy(member)
-        state = state.join(pulls.agg(*named(pull=others)), member)
+        stepped = with_group_totals(stepped, {(group,): {"group_step": "sum(weight * step)"}})
+        state = state.join(stepped.groupBy(member).agg(*named(pull=others)), member)
         state = materialize(state.selectExpr("*", "diagonal * step - pull AS effect"))
 
         length = error / state.selectExpr("sum(step * effect)").first()[0]
@@ -92,9 +101,11 @@ def _solve_iteratively(cells: DataFrame, equations: DataFrame, group: str, membe
 def fit_leniency(dataset: Dataset, penalty: float = 5) -> DataFrame:
     """Estimate how far each evaluator scores above others, whichever responses they were given."""
     cells = facts.scores(dataset).groupBy("response_id", "evaluator_id")
-    cells = cells.agg(*named(weight="count(*)", points=f"sum({tenths()}) / 10"))
-    offsets = fit_offsets(cells, "response_id", "evaluator_id", penalty)
-    return offsets.withColumnRenamed("offset", "leniency")
+    cells = cells.agg(*named(weight="count(*)", mean=f"avg({tenths()}) / 10"))
+    active = reusable(facts.active_evaluators(dataset))
+    offsets = fit_offsets(cells, "response_id", "evaluator_id", active.count(), penalty)
+    fitted = join_parent(active, offsets, "evaluator_id", how="left")
+    return fitted.selectExpr("evaluator_id", "coalesce(offset, 0) AS leniency")
 
 
 def adjust_scores(dataset: Dataset, leniency: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def model_strengths(dataset: Dataset) -> DataFrame:
             }
         )
 
-    scores = facts.prompt_scores(dataset).join(facts.prompt_labels(dataset), "prompt_id")
+    scores = facts.with_prompt_labels(dataset, facts.prompt_scores(dataset))
     results = match_results(dataset, scores, by="category")
     schema = "category string, model_name string, num_games bigint, strength double"
     return results.groupBy("category").applyInPandas(fit, schema)

@@ -72,8 +72,8 @@ def _theme_words(comments: DataFrame) -> DataFrame:
     )
     spark = comments.sparkSession
     places = literal_rows(spark, enumerate(row.word for row in vocabulary), "place int, word string")
-    known = uses.join(F.broadcast(places), "word").selectExpr("evaluation_id", "place", "1L AS one")
-    pairs = pair_totals(known, ["evaluation_id"], "place", "one", {}, places).toArrow()
+    known = uses.join(F.broadcast(places), "word")
+    pairs = pair_totals(known, ["evaluation_id"], "place", len(vocabulary)).toArrow()
     together = np.zeros((len(vocabulary), len(vocabulary)))
     together[pairs["a"].to_numpy(), pairs["b"].to_numpy()] = pairs["shared"].to_numpy()
 

@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped so that Spark does not take ``${name}`` for a setting.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
+
 
 def named(**formulas: str) -> list[Column]:
     """Turn ``name="formula"`` arguments into columns for ``select`` or ``agg``."""
@@ -20,4 +23,4 @@ def sums(*columns: str) -> list[Column]:
 
 def text_list(texts: Iterable[str]) -> str:
     """Write texts as comma-separated SQL literals."""
-    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)

@@ -15,7 +15,8 @@ from scorewright.dataset import Dataset
 from scorewright.functions.columns import named
 from scorewright.functions.text import digest, normal_category, word_count
 from scorewright.operators.rows import first_per_key
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import lookup
 from scorewright.schema import EVALUATIONS, PROMPTS, RESPONSES, Table
 
 CLEANED_TABLES = (EVALUATIONS, RESPONSES, PROMPTS)

@@ -12,7 +12,7 @@ from scorewright.dataset import Dataset
 from scorewright.functions.columns import sums, text_list
 from scorewright.functions.scores import TOTALS, mean, score_totals, tenths
 from scorewright.functions.text import normal_category
-from scorewright.operators.skew import lookup, with_group_totals
+from scorewright.operators.skew import join_parent, lookup, with_group_totals
 from scorewright.schema import EVALUATIONS, ITEM_KEY, JUDGE_TYPE, PERSON_TYPES, RESPONSES
 
 
@@ -42,6 +42,16 @@ def prompt_labels(dataset: Dataset) -> DataFrame:
     return dataset.prompts.selectExpr("prompt_id", category, "difficulty_level")
 
 
+def with_prompt_labels(dataset: Dataset, rows: DataFrame) -> DataFrame:
+    """Add ``prompt_labels`` to rows that are already reduced to a few per prompt."""
+    return join_parent(rows, prompt_labels(dataset), "prompt_id")
+
+
+def active_evaluators(dataset: Dataset) -> DataFrame:
+    """The ids of all who gave a rating, known or not."""
+    return dataset.evaluations.select("evaluator_id").distinct()
+
+
 def named_responses(dataset: Dataset) -> DataFrame:
     """The responses whose model exists, with its name."""
     return with_model_name(dataset, dataset.responses)
@@ -60,7 +70,7 @@ def response_totals(dataset: Dataset) -> DataFrame:
 
 def with_totals(dataset: Dataset, responses: DataFrame, how: str = "inner") -> DataFrame:
     """Add each response's score totals. With an inner join, unrated responses drop out."""
-    return responses.join(response_totals(dataset), "response_id", how)
+    return join_parent(responses, response_totals(dataset), "response_id", how=how)
 
 
 def totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> DataFrame:
@@ -96,9 +106,8 @@ def judge_pairs(dataset: Dataset) -> DataFrame:
         .where(f"{person} OR evaluator_type = '{JUDGE_TYPE}'")
         .selectExpr(*ITEM_KEY, "evaluator_id", "evaluated_at", "score", f"{person} AS person")
     )
-    items = with_group_totals(
-        typed, ITEM_KEY, total=f"sum(if(person, {tenths()}, 0))", scored="count_if(person)"
-    )
+    by_people = {"total": f"sum(if(person, {tenths()}, 0))", "scored": "count_if(person)"}
+    items = with_group_totals(typed, {ITEM_KEY: by_people})
     return items.where("NOT person AND scored > 0").selectExpr(
         "evaluator_id", "criteria_id", "evaluated_at", "double(score) AS x", f"{mean()} AS y"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.dates import timestamp_literal
-from scorewright.operators.audits import repeated_keys
+from scorewright.operators.audits import has_repeats, repeated_keys
 from scorewright.operators.rows import assign_ids, first_per_key, stack
 from scorewright.operators.rules import (
     Rule,
@@ -19,7 +19,8 @@ from scorewright.operators.rules import (
     value_rules,
     with_first_broken_rule,
 )
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import lookup
 from scorewright.schema import EVALUATIONS, RATING_KEY, Table
 from scorewright.workspace import materialize
 
@@ -32,11 +33,13 @@ def screen_table(rows: DataFrame, table: Table, parents: Dataset) -> DataFrame:
 
     All rows that share a key are rejected, since nothing tells which of them a child means.
     """
-    repeats = repeated_keys(Dataset.of(**{table.name: rows}), table)
-    repeats = reusable(repeats.selectExpr(f"row_id AS {table.key}", "true AS _repeated"))
-    marked = lookup(mark_missing_parents(rows, table, parents), repeats, table.key, how="left")
-    repeated_key = Rule("primary_key", table.key, "repeated_key", "_repeated")
-    rules = [*value_rules(table), repeated_key, *foreign_key_rules(table)]
+    marked = mark_missing_parents(rows, table, parents)
+    rules = [*value_rules(table), *foreign_key_rules(table)]
+    if has_repeats(rows, [table.key]):
+        repeats = repeated_keys(Dataset.of(**{table.name: rows}), table)
+        repeats = reusable(repeats.selectExpr(f"row_id AS {table.key}", "true AS _repeated"))
+        marked = lookup(marked, repeats, table.key, how="left")
+        rules.append(Rule("primary_key", table.key, "repeated_key", "_repeated"))
     return with_first_broken_rule(marked, rules).select(*rows.columns, "status", "broken_rule")
 
 
@@ -88,14 +91,13 @@ def highest_id(rows: DataFrame, key: str) -> int:
 
 
 def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key ``target`` does not have.
+    """Keep those of ``rows``, which are one per key, whose key ``target`` does not have.
 
     The target is narrowed to the keys of ``rows`` first. For a small batch that is a scan of the
     target's keys, where a plain anti join would shuffle them all.
     """
-    wanted = rows.select(*keys).distinct()
-    taken = lookup(target.select(*keys), wanted, *keys, how="left_semi").distinct()
-    return lookup(rows, taken, *keys, how="left_anti").select(rows.columns)
+    taken = lookup(target.select(*keys), rows.select(*keys), *keys, how="left_semi").distinct()
+    return rows.join(taken, list(keys), "left_anti").select(rows.columns)
 
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.operators import ingest
-from scorewright.operators.audits import colliding_rows
+from scorewright.operators.audits import colliding_rows, has_repeats
 from scorewright.operators.rows import assign_ids, stack
 from scorewright.operators.rules import Rule
-from scorewright.schema import EVALUATIONS, INCOMING_EVALUATIONS, STORED, Table
+from scorewright.operators.skew import join_parent
+from scorewright.schema import EVALUATIONS, INCOMING_EVALUATIONS, STORED, TABLES, Table
 from scorewright.sources.store import Store, Written
 from scorewright.workspace import concurrently, materialize, scratch_space
 
-KEY_COLLISIONS = "key_collisions"
 IGNORED_CORRECTIONS = "ignored_corrections"
 
 # Chooses the rows to insert, given the stored table and the valid submissions.
@@ -56,7 +56,7 @@ def fill_store(
 
     Parents are written first and children checked against what was written, so a rejected row takes
     its children with it. Rows that only share their unique columns are loaded and listed in
-    ``key_collisions``. A strict load publishes nothing if it finds either kind.
+    ``colliding_<table>``. A strict load publishes nothing if it finds either kind.
     """
     if any(table.name in store.tables for table in STORED):
         raise FileExistsError(f"{store.root} already holds tables")
@@ -67,19 +67,21 @@ def fill_store(
         screened = ingest.screen_table(source.table(table.name), table, loaded)
         outcomes = screened.selectExpr("*", f"if({ingest.VALID}, 'loaded', 'rejected') AS outcome")
         kept, rejected = store.write_parts(table.name, outcomes, "outcome", ["loaded", "rejected"])
-        return {table.name: replace(kept, schema=table.ddl), rejected_table(table): rejected}
+        written = {table.name: replace(kept, schema=table.ddl), rejected_table(table): rejected}
+        if table.unique and has_repeats(store.read(kept), table.unique):
+            name = f"colliding_{table.name}"
+            collisions = colliding_rows(Dataset.of(**{table.name: store.read(kept)}), table)
+            written[name] = store.write(name, collisions)
+        return written
 
     with scratch_space(store.spark):
         while ready := [t for t in STORED if t.name not in staged and t.parents <= staged.keys()]:
             for written in concurrently(store.spark, stage, ready):
                 staged.update(written)
-        collisions = stack(colliding_rows(loaded, table) for table in STORED if table.unique)
-        staged[KEY_COLLISIONS] = store.write(KEY_COLLISIONS, collisions)
 
-    if strict:
-        for name in [*map(rejected_table, STORED), KEY_COLLISIONS]:
-            if not store.read(staged[name]).isEmpty():
-                raise RejectedRowsError(f"Nothing was loaded. See {store.paths(staged[name])[0]}")
+    findings = [path for name in staged if name not in TABLES for path in store.paths(staged[name])]
+    if strict and findings:
+        raise RejectedRowsError(f"Nothing was loaded. See the rows in {', '.join(findings)}")
     store.publish(replace=staged, notes=notes)
 
 
@@ -112,15 +114,22 @@ def stage_batch(
         return store.write(rejected_table(feed), screened.where(ingest.REJECTED))
 
     with scratch_space(store.spark):
-        if rejected_table(feed) in store.tables:
-            handled = [inserted_rows(store, target), store.table(rejected_table(feed))]
-            batch = ingest.absent_from(batch, stack(r.select(feed.key) for r in handled), [feed.key])
         screened = materialize(ingest.screen_submissions(batch, feed, stored))
+        if rejected_table(feed) in store.tables:
+            screened = _not_yet_handled(store, feed, screened)
         steps = {target.name: write_inserted, rejected_table(feed): write_rejected}
         written = concurrently(store.spark, lambda step: step(), steps.values())
         return dict(zip(steps, written, strict=True))
 
 
+def _not_yet_handled(store: Store, feed: Table, submissions: DataFrame) -> DataFrame:
+    """Drop the submissions that an earlier load inserted or rejected, which are usually few."""
+    handled = [inserted_rows(store, feed.target), store.table(rejected_table(feed))]
+    handled = stack(rows.select(feed.key) for rows in handled)
+    again = materialize(join_parent(handled, submissions.select(feed.key), feed.key, how="left_semi"))
+    return join_parent(submissions, again, feed.key, how="left_anti")
+
+
 def apply_corrections(store: Store, batch: DataFrame) -> None:
     """Publish the ratings with a batch merged in, a later score replacing an earlier one.
 

@@ -1,81 +1,79 @@
-"""Totals over the groups that two members share, such as the items that two evaluators both scored.
+"""Totals over the groups that two members share, such as items that two evaluators both scored.
 
-A self-join would emit and shuffle a row for every pair in every group. Here a group travels as one
-array, and tasks fold batches of these arrays straight into totals per two members.
+A self-join would emit a row for every pair in every group. Here the rows are sorted by group, and
+tasks fold batches of them straight into totals per two members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorewright.functions.columns import named, sums
-from scorewright.operators.skew import reusable, with_group_totals
+from scorewright.functions.columns import sums
+from scorewright.operators.sizes import reusable, shuffle_partitions
+from scorewright.operators.skew import with_group_totals
 
 # A group with more members than this is cut into blocks, which different tasks compare.
 BLOCK_SIZE = 1024
 # The number of comparisons that a task holds in memory at a time.
 COMPARISONS_AT_ONCE = 1 << 20
 
-Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Measure = Callable[[SimpleNamespace, SimpleNamespace], np.ndarray]
 
 
 def pair_totals(
     rows: DataFrame,
     group: Sequence[str],
     member: str,
-    value: str,
-    measures: Mapping[str, Measure],
-    roster: DataFrame,
+    max_members: int,
+    values: Sequence[str] = (),
+    measures: Mapping[str, Measure] | None = None,
     by: str | None = None,
 ) -> DataFrame:
     """Sum measures of two members' values over all groups that hold both.
 
-    ``rows`` has one row per group and member, with no nulls. A measure is a lambda that takes the
-    values of the lower members and those of the higher ones; whole numbers and booleans are summed
-    exactly. ``roster`` has a row for every member that can occur, which bounds a group's size.
-    ``by`` names a column of the group for which totals are kept apart.
+    ``rows`` has one row per member and group of ids, with no nulls, and no group has more than
+    ``max_members``. A measure is a lambda that takes the lower members and the higher ones, each
+    with the ``values`` as arrays; whole numbers and booleans are summed exactly. ``by`` names a
+    property of the groups for which totals are kept apart.
 
     Returns ``by``, the members ``a`` and ``b`` with ``a < b``, ``shared`` and the measures.
     """
-    types = dict(rows.dtypes)
-    example = np.ones(1, dtype=float if types[value] == "double" else int)
-    kinds = {
-        name: "double" if measure(example, example).dtype.kind == "f" else "bigint"
-        for name, measure in measures.items()
-    }
+    types, measures = dict(rows.dtypes), dict(measures or {})
+    one = SimpleNamespace(**{v: np.ones(1, float if types[v] == "double" else int) for v in values})
     columns = {"part": types.get(by, "int"), "a": types[member], "b": types[member]}
-    columns |= {"shared": "bigint", **kinds}
+    columns["shared"] = "bigint"
+    for name, measure in measures.items():
+        columns[name] = "double" if measure(one, one).dtype.kind == "f" else "bigint"
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-    if roster.limit(BLOCK_SIZE + 1).count() > BLOCK_SIZE:
-        tiled = _cut_into_tiles(rows, group, member)
+    if max_members > BLOCK_SIZE:
+        rows, group = _cut_into_tiles(rows, group, member), [*group, "_tile"]
     else:
-        tiled = rows.selectExpr("*", "0 AS _tile", "0Y AS _side")
-    entry = f"named_struct('member', {member}, 'value', {value}, 'side', _side)"
-    panels = (
-        tiled.groupBy(*group, "_tile")
-        .agg(*named(panel=f"sort_array(collect_list({entry}))"))
-        .where("size(panel) > 1")
-        .selectExpr(f"{by or 0} AS part", "panel")
+        rows = rows.selectExpr("*", "0Y AS _side")
+    folded = (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *group)
+        .sortWithinPartitions(*group, member)
+        .selectExpr(*group, *values, "_side", f"{member} AS _member", f"{by or 0} AS _part")
+        .mapInArrow(_folder(list(group), list(values), measures), schema)
     )
-    folded = panels.mapInArrow(_fold(dict(measures), COMPARISONS_AT_ONCE), schema)
     totals = folded.groupBy("part", "a", "b").agg(*sums("shared", *measures))
     return totals.withColumnRenamed("part", by) if by else totals.drop("part")
 
 
 def _cut_into_tiles(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Deal a group's members into blocks, and copy each to the tiles where its block meets another.
+    """Deal a group's members into blocks, and copy each to the tiles where its block meets one.
 
-    ``_side`` tells a tile's two blocks apart, and is 0 where a block meets itself. An ordinary
+    ``_side`` is -1 and 1 for a tile's two blocks, and 0 where a block meets itself. An ordinary
     group is a single block, and so a single tile.
     """
     blocks = f"int(ceil(_members / {BLOCK_SIZE}))"
     return (
-        with_group_totals(reusable(rows), group, _members="count(*)")
+        with_group_totals(reusable(rows), {tuple(group): {"_members": "count(*)"}})
         .selectExpr("*", f"int(pmod(xxhash64({member}), {blocks})) AS _own")
         .selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS _other")
         .selectExpr(
@@ -86,33 +84,40 @@ def _cut_into_tiles(rows: DataFrame, group: Sequence[str], member: str) -> DataF
     )
 
 
-def _fold(measures: dict[str, Measure], at_once: int) -> Callable:
+def _folder(group: list[str], values: list[str], measures: dict[str, Measure]) -> Callable:
     """Build the task function. It is a closure so that executors need not import this package."""
 
-    def comparisons(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the positions of every two entries of a panel, a bounded number at a time."""
-        entries = np.arange(sizes.sum())
-        later = np.repeat(np.cumsum(sizes), sizes) - entries - 1
-        cuts = np.searchsorted(np.cumsum(later), np.arange(at_once, later.sum(), at_once))
-        for chunk in np.split(entries, cuts):
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Yield batches that cut no group in two, each with the sizes of its groups."""
+        unfinished = None
+        for batch in batches:
+            rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+            keys = np.array([rows[key].to_numpy() for key in group])
+            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            unfinished = rows.slice(starts[-1])
+            if len(starts) > 1:
+                yield rows.slice(0, starts[-1]), np.diff(starts)
+        if unfinished is not None:
+            yield unfinished, np.array([len(unfinished)])
+
+    def comparisons(sizes: np.ndarray, sides: np.ndarray) -> Iterator[tuple]:
+        """Yield the positions of every two rows that meet, a bounded number at a time."""
+        positions = np.arange(len(sides))
+        later = np.repeat(np.cumsum(sizes), sizes) - positions - 1
+        marks = np.arange(COMPARISONS_AT_ONCE, later.sum(), COMPARISONS_AT_ONCE)
+        for chunk in np.split(positions, np.searchsorted(np.cumsum(later), marks)):
             counts = later[chunk]
             left = np.repeat(chunk, counts)
-            distance = np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts) + 1
-            yield left, left + distance
+            right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts)
+            meet = sides[left] == -sides[right]
+            yield left[meet], right[meet]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["panel"].value_lengths().to_numpy()
-            members, values, sides = batch["panel"].flatten().flatten()
-            values, sides = values.to_numpy(), sides.to_numpy()
-            members, parts = members.dictionary_encode(), batch["part"].dictionary_encode()
-            member_codes = members.indices.to_numpy()
-            part_codes = np.repeat(parts.indices.to_numpy(), sizes)
+        for rows, sizes in whole_groups(batches):
+            members, parts = rows["_member"].dictionary_encode(), rows["_part"].dictionary_encode()
+            member_codes, part_codes = members.indices.to_numpy(), parts.indices.to_numpy()
             shape = (len(parts.dictionary), len(members.dictionary), len(members.dictionary))
-
-            for left, right in comparisons(sizes):
-                meet = sides[left] == -sides[right]
-                left, right = left[meet], right[meet]
+            for left, right in comparisons(sizes, rows["_side"].to_numpy()):
                 codes = (part_codes[left], member_codes[left], member_codes[right])
                 pairs = pa.array(np.ravel_multi_index(codes, shape)).dictionary_encode()
                 slots = pairs.indices.to_numpy().astype(np.intp)
@@ -123,11 +128,14 @@ def _fold(measures: dict[str, Measure], at_once: int) -> Callable:
                     "b": members.dictionary.take(b),
                     "shared": np.bincount(slots),
                 }
-                lower, higher = values[left], values[right]
+                lower, higher = (
+                    SimpleNamespace(**{value: rows[value].to_numpy()[side] for value in values})
+                    for side in (left, right)
+                )
                 for name, measure in measures.items():
                     terms = measure(lower, higher)
-                    total = np.bincount(slots, terms)
-                    totals[name] = total.astype(float if terms.dtype.kind == "f" else np.int64)
+                    kind = float if terms.dtype.kind == "f" else np.int64
+                    totals[name] = np.bincount(slots, terms).astype(kind)
                 yield pa.record_batch(totals)
 
     return fold

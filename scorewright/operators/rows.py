@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import named, sums, text_list
-from scorewright.operators.skew import reusable, shuffle_partitions
+from scorewright.operators.sizes import reusable, shuffle_partitions
 from scorewright.sources.tables import literal_rows
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import text_list
-from scorewright.operators.skew import is_small, lookup
+from scorewright.operators.sizes import is_small
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import Table
 from scorewright.workspace import materialize
 
@@ -72,8 +73,8 @@ def mark_missing_parents(rows: DataFrame, table: Table, parents: Dataset) -> Dat
         if not is_small(listed):
             used = rows.select(key).distinct()
             if is_small(used):
-                listed = lookup(listed, used, key, how="left_semi")
-            listed = materialize(used.join(listed, key, "left_anti"))
+                listed = join_parent(listed, used, key, how="left_semi")
+            listed = materialize(join_parent(used, listed, key, how="left_anti"))
             missing = "_listed IS NOT NULL"
         joined = lookup(marked, listed.selectExpr(key, "true AS _listed"), key, how="left")
         marked = joined.selectExpr(*marked.columns, f"{missing} AS _missing_{key}")

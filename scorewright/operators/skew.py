@@ -8,43 +8,25 @@ not qualify. These operators look for hot keys themselves and spread their rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import named
+from scorewright.operators.sizes import input_bytes, is_small, shuffle_partitions
 from scorewright.sources.tables import literal_rows
-from scorewright.workspace import materialize
 
 # Hot keys are looked for in a sample of about this many input bytes per shuffle partition.
-SAMPLE_BYTES_PER_PARTITION = 1 << 20
+SAMPLE_BYTES_PER_PARTITION = 64 << 10
 # A key is hot if it has more than this part of the rows of an average shuffle partition.
 HOT_LOAD = 0.25
+# A join side with at most this many input bytes per partition is hashed instead of sorted.
+HASHED_BYTES_PER_PARTITION = 16 << 20
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """Add up the stored size of the tables that ``rows`` is computed from, each counted once."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())})
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether all input of ``rows`` is within the session's broadcast threshold.
-
-    This bounds filters, aggregates and joins on a unique key, but not operators that add rows.
-    """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for being read more than once: write them, unless recomputing is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+# Salting by the partition that a row comes from lets a retried task route its rows as before.
+SPREAD = "spark_partition_id() % coalesce(_ways, 1)"
+COPY = "explode(sequence(0, coalesce(_ways, 1) - 1))"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -59,11 +41,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     slices = math.ceil(partitions / HOT_LOAD)
     fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1)
     largest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
+        rows.select(*keys)
         .sample(min(max(fraction, 1e-5), 1.0), seed=0)
-        .rollup("key")
+        .rollup(F.xxhash64(*keys).alias("hash"))
         .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key"))
+        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
         .take(slices + 1)
     )
     if not largest:
@@ -73,29 +55,58 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: tasks for key, tasks in ways.items() if tasks > 1}
 
 
-def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a ``parent`` that has at most one row per key.
+def join_parent(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, which have no hot key, with a ``parent`` that has at most one row per key.
 
-    A small parent is broadcast. Otherwise both sides are shuffled, with hot keys salted. ``how``
-    is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The parent is broadcast if it is small, and hashed if each partition of it is. Beyond that Spark
+    sorts both sides, which takes any size. ``how`` is an inner join or one of the left joins.
     """
     if is_small(parent):
-        return rows.join(F.broadcast(parent), list(keys), how)
-    return _salted_join(rows, parent, keys, how, hot_keys(rows, keys))
+        parent = F.broadcast(parent)
+    elif input_bytes(parent) <= HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession):
+        parent = parent.hint("shuffle_hash")
+    return rows.join(parent, list(keys), how)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Add aggregates of each row's group. The keys must not be null.
+def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join like ``join_parent``, for rows that may have hot keys.
 
-    A window does this in one shuffle but takes a whole group in one task, so groups are aggregated
-    apart and joined back if any is hot.
+    Each hot key is spread over several tasks, and each of those gets a copy of its parent row.
     """
-    hot = hot_keys(rows, keys)
-    if hot:
-        totals = rows.groupBy(*keys).agg(*named(**aggregates))
-        return _salted_join(rows, totals, keys, "inner", hot)
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    return rows.selectExpr("*", *(f"{sql} {group} AS {name}" for name, sql in aggregates.items()))
+    hot = {} if is_small(parent) else hot_keys(rows, keys)
+    if not hot:
+        return join_parent(rows, parent, *keys, how=how)
+    spread, copied = _salted(rows, keys, hot, SPREAD), _salted(parent, keys, hot, COPY)
+    return join_parent(spread, copied, *keys, "_salt", how=how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, totals: Mapping[tuple[str, ...], Mapping[str, str]]
+) -> DataFrame:
+    """Add to each row named aggregates of its groups, given by their keys, the coarsest first.
+
+    Windows do this in one shuffle but take a whole group in one task. So a hot group's rows are
+    spread, and its totals, one row, are aggregated apart and broadcast. Keys must not be null.
+    """
+    result, without_hot_keys = rows, []
+    for keys, aggregates in totals.items():
+        within_calm_groups = any(set(coarser) <= set(keys) for coarser in without_hot_keys)
+        hot = {} if within_calm_groups else hot_keys(rows, keys)
+        kept, group = result.columns, ", ".join(keys)
+        if hot:
+            hot_totals = _hot_rows(rows, keys, hot, "inner").groupBy(*keys)
+            hot_totals = hot_totals.agg(F.struct(*named(**aggregates)).alias("_totals"))
+            result = _salted(result, keys, hot, SPREAD).join(F.broadcast(hot_totals), [*keys], "left")
+            columns = (
+                f"if(_totals IS NULL, {sql} OVER (PARTITION BY {group}, _salt), _totals.{name})"
+                f" AS {name}"
+                for name, sql in aggregates.items()
+            )
+        else:
+            without_hot_keys.append(keys)
+            columns = (f"{sql} OVER (PARTITION BY {group}) AS {n}" for n, sql in aggregates.items())
+        result = result.selectExpr(*kept, *columns)
+    return result
 
 
 def colocate(rows: DataFrame, *keys: str) -> DataFrame:
@@ -109,21 +120,11 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def _salted_join(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]
-) -> DataFrame:
-    """Spread each hot key over several tasks, and give each of them a copy of its parent row.
-
-    The salt is the partition that a row comes from, so a retried task routes its rows as before.
-    """
-    if not hot:
-        return rows.join(parent, list(keys), how)
-    ways = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hot bigint, _ways int"))
+def _hot_rows(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str) -> DataFrame:
+    ways = literal_rows(rows.sparkSession, hot.items(), "_hash bigint, _ways int")
+    return rows.join(F.broadcast(ways), F.xxhash64(*keys) == F.col("_hash"), how)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(ways, F.xxhash64(*keys) == F.col("_hot"), "left")
-        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_ways")
 
-    spread = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
-    copied = salted(parent, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str) -> DataFrame:
+    marked = _hot_rows(rows, keys, hot, "left")
+    return marked.selectExpr("*", f"{salt} AS _salt").drop("_hash", "_ways")

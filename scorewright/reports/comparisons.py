@@ -9,22 +9,23 @@ from scorewright.functions.columns import named
 from scorewright.functions.scores import mean
 from scorewright.operators import facts
 from scorewright.operators.pairs import pair_totals
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import lookup
 
 
 def match_results(dataset: Dataset, prompt_scores: DataFrame, by: str | None = None) -> DataFrame:
     """Tally, for models ``a`` and ``b``, the wins and the summed gap on their shared prompts."""
     return pair_totals(
         prompt_scores,
-        group=["prompt_id", by] if by else ["prompt_id"],
+        group=["prompt_id"],
         member="model_name",
-        value="prompt_score",
+        max_members=dataset.models.count(),
+        values=["prompt_score"],
         measures={
-            "wins_a": lambda a, b: a > b,
-            "wins_b": lambda a, b: a < b,
-            "gap": lambda a, b: a - b,
+            "wins_a": lambda a, b: a.prompt_score > b.prompt_score,
+            "wins_b": lambda a, b: a.prompt_score < b.prompt_score,
+            "gap": lambda a, b: a.prompt_score - b.prompt_score,
         },
-        roster=dataset.models,
         by=by,
     )
 
@@ -47,7 +48,7 @@ def version_changes(dataset: Dataset) -> DataFrame:
     versions = dataset.models.where("release_date IS NOT NULL").selectExpr(
         "model_id", "model_name", "release_date", f"lag(model_id) {releases} AS previous_model_id"
     )
-    scores = facts.prompt_scores(dataset, "model_id").join(facts.prompt_labels(dataset), "prompt_id")
+    scores = facts.with_prompt_labels(dataset, facts.prompt_scores(dataset, "model_id"))
     on_prompt = "OVER (PARTITION BY prompt_id, model_name ORDER BY release_date, model_id)"
     changes = lookup(scores, versions, "model_id").selectExpr(
         "*",
@@ -71,7 +72,7 @@ def model_score_intervals(dataset: Dataset, z: float = 1.96) -> DataFrame:
     taken in a second pass around the mean, as the one-pass formula cancels badly near zero.
     """
     cell = ["category", "model_name"]
-    scores = facts.prompt_scores(dataset).join(facts.prompt_labels(dataset), "prompt_id")
+    scores = facts.with_prompt_labels(dataset, facts.prompt_scores(dataset))
     scores = reusable(scores.select(*cell, "total", "scored", "prompt_score"))
     means = scores.groupBy(*cell).agg(
         *named(num_prompts="count(*)", mean_score=mean("sum(total)", "sum(scored)"))

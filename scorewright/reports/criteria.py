@@ -102,13 +102,14 @@ def criterion_correlations(dataset: Dataset) -> DataFrame:
         .agg(*named(tenths=f"bigint(rint(avg({tenths()})))"))
     )
     measures = {
-        "x": lambda x, y: x,
-        "y": lambda x, y: y,
-        "xx": lambda x, y: x * x,
-        "yy": lambda x, y: y * y,
-        "xy": lambda x, y: x * y,
+        "x": lambda a, b: a.tenths,
+        "y": lambda a, b: b.tenths,
+        "xx": lambda a, b: a.tenths * a.tenths,
+        "yy": lambda a, b: b.tenths * b.tenths,
+        "xy": lambda a, b: a.tenths * b.tenths,
     }
-    totals = pair_totals(opinions, sheet, "criteria_name", "tenths", measures, dataset.criteria)
+    criteria = dataset.criteria.count()
+    totals = pair_totals(opinions, sheet, "criteria_name", criteria, ["tenths"], measures)
     together = f"double({wide('shared')} * xy - {wide('x')} * y)"
     apart = f"double({scatter('shared', 'x', 'xx')}) * double({scatter('shared', 'y', 'yy')})"
     return totals.selectExpr(

@@ -14,7 +14,8 @@ from scorewright.functions.scores import TIER_CUTS, mean, rounded_stddev, score_
 from scorewright.operators import facts
 from scorewright.operators.pairs import pair_totals
 from scorewright.operators.rows import top, value_positions
-from scorewright.operators.skew import colocate, lookup, reusable, with_group_totals
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import colocate, lookup, with_group_totals
 from scorewright.schema import EVALUATIONS, ITEM_KEY, RATING_KEY
 from scorewright.workspace import materialize
 
@@ -59,8 +60,13 @@ def evaluator_leniency(dataset: Dataset) -> DataFrame:
     scores = facts.scores(dataset).selectExpr(
         *RATING_KEY, f"{tenths()} AS tenths", f"{month_start('evaluated_at')} AS month_start"
     )
-    scores = with_group_totals(scores, ITEM_KEY, total="sum(tenths)", scored="count(*)")
-    scores = with_group_totals(scores, RATING_KEY, own_total="sum(tenths)", own_scored="count(*)")
+    scores = with_group_totals(
+        scores,
+        {
+            ITEM_KEY: {"total": "sum(tenths)", "scored": "count(*)"},
+            (*ITEM_KEY, "evaluator_id"): {"own_total": "sum(tenths)", "own_scored": "count(*)"},
+        },
+    )
     gap = f"tenths / 10 - {mean('total - own_total', 'scored - own_scored')}"
     months = scores.where("scored > own_scored").groupBy("evaluator_id", "month_start")
     return months.agg(
@@ -78,14 +84,14 @@ def evaluator_pair_agreement(dataset: Dataset) -> DataFrame:
 
     cuts = [10 * cut for cut in TIER_CUTS]
     measures = {
-        "gap": lambda a, b: abs(a - b),
-        "same_tier": lambda a, b: sum((a >= cut) != (b >= cut) for cut in cuts) == 0,
+        "gap": lambda a, b: abs(a.tenths - b.tenths),
+        "same_tier": lambda a, b: sum((a.tenths >= cut) != (b.tenths >= cut) for cut in cuts) == 0,
     }
     for cut in cuts:
-        measures[f"a_from_{cut}"] = lambda a, b, cut=cut: a >= cut
-        measures[f"b_from_{cut}"] = lambda a, b, cut=cut: b >= cut
-    roster = dataset.evaluations.select("evaluator_id").distinct()
-    totals = pair_totals(opinions, ITEM_KEY, "evaluator_id", "tenths", measures, roster)
+        measures[f"a_from_{cut}"] = lambda a, b, cut=cut: a.tenths >= cut
+        measures[f"b_from_{cut}"] = lambda a, b, cut=cut: b.tenths >= cut
+    active = facts.active_evaluators(dataset).count()
+    totals = pair_totals(opinions, ITEM_KEY, "evaluator_id", active, ["tenths"], measures)
 
     def tier_sizes(side: str) -> list[str]:
         reached = ["0", *(f"{side}_from_{cut}" for cut in cuts), "shared"]

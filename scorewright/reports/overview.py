@@ -15,8 +15,9 @@ from scorewright.operators import facts
 from scorewright.operators.cleaning import clean
 from scorewright.operators.generate import expand_grid
 from scorewright.operators.rows import stack, top
-from scorewright.operators.skew import lookup
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS, EVALUATORS, PROMPTS, RESPONSES, STORED, Table
+from scorewright.sources.tables import literal_rows
 
 COUNTED_TABLES = {
     "total_prompts": PROMPTS,
@@ -91,9 +92,19 @@ def responses_per_model(dataset: Dataset) -> DataFrame:
 
 
 def response_details(dataset: Dataset, n: int | None = 10) -> DataFrame:
-    """Show the first responses next to their model and category."""
-    first = first_rows(facts.labelled_responses(dataset), "response_id", n)
-    return first.select("model_name", "category", "response_text")
+    """Show the first responses next to their model and category.
+
+    The responses are chosen without their texts, which are then fetched for those few alone.
+    """
+    labelled = facts.labelled_responses(dataset)
+    if n is not None:
+        labels = top(labelled.select("response_id", "model_name", "category"), n, "response_id")
+        chosen = labels.collect()
+        texts = dataset.for_parent_join(RESPONSES).select("response_id", "response_text")
+        texts = texts.where(F.col("response_id").isin([row.response_id for row in chosen]))
+        labels = literal_rows(labels.sparkSession, chosen, labels.schema.toDDL())
+        labelled = join_parent(texts, labels, "response_id")
+    return top(labelled, n, "response_id").select("model_name", "category", "response_text")
 
 
 def repeated_responses(dataset: Dataset) -> DataFrame:
@@ -125,10 +136,9 @@ def rating_coverage(dataset: Dataset) -> DataFrame:
     """Count, for every model and criterion, the responses with no, one and several scores."""
     cell = ["model_name", "criteria_name"]
     scores = facts.with_criteria_name(dataset, facts.scores(dataset))
+    items = scores.groupBy("response_id", "criteria_name").count()
     covered = (
-        scores.groupBy("response_id", "criteria_name")
-        .count()
-        .join(facts.named_responses(dataset), "response_id")
+        join_parent(items, facts.named_responses(dataset), "response_id")
         .groupBy(*cell)
         .agg(*named(once="count_if(count = 1)", more="count_if(count > 1)"))
     )

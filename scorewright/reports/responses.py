@@ -12,7 +12,8 @@ from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import TIER_CUTS, mean, rounded_mean, tier_name, wide
 from scorewright.operators import facts
 from scorewright.operators.rows import top, value_positions
-from scorewright.operators.skew import lookup, reusable
+from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import lookup
 from scorewright.schema import RESPONSES
 
 AVG_SCORE = f"{rounded_mean()} AS avg_score"

@@ -9,6 +9,7 @@ from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import TOTALS, rounded_mean, score_totals
 from scorewright.operators import facts
 from scorewright.operators.rows import top
+from scorewright.operators.skew import colocate, join_parent
 from scorewright.schema import EVALUATIONS
 
 SUMMARY_VIEW = "model_performance_summary"
@@ -45,13 +46,12 @@ def dashboard_totals(dataset: Dataset) -> DataFrame:
     those. Only across criteria they do not, and there each response is counted at its first
     criterion. The cube is therefore taken of a few summary rows, not of the ratings.
     """
-    ratings = facts.with_criteria_name(dataset, dataset.for_parent_join(EVALUATIONS))
+    ratings = colocate(dataset.for_parent_join(EVALUATIONS), "response_id")
+    items = facts.with_criteria_name(dataset, ratings).groupBy("response_id", "criteria_name")
     first = "row_number() OVER (PARTITION BY response_id ORDER BY criteria_name) = 1 AS is_first"
+    items = items.agg(*score_totals()).selectExpr("*", first)
     cells = (
-        ratings.groupBy("response_id", "criteria_name")
-        .agg(*score_totals())
-        .selectExpr("*", first)
-        .join(facts.labelled_responses(dataset), "response_id")
+        join_parent(items, facts.labelled_responses(dataset), "response_id")
         .groupBy(*SUMMARY_KEYS)
         .agg(*sums(*TOTALS), *named(responses="count(*)", firsts="count_if(is_first)"))
     )

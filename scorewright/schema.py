@@ -65,6 +65,10 @@ class Table:
     def parents(self) -> set[str]:
         return {field.parent for field in self.fields if field.parent}
 
+    def only(self, *columns: str) -> Table:
+        """Return the declaration of some of the columns."""
+        return replace(self, fields=tuple(map(self.field, columns)))
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

@@ -120,6 +120,12 @@ class Store:
         """Write whole tables side by side and publish them together."""
         self.publish(replace=self.write_all(tables), notes=notes)
 
+    def remember(self, name: str, decide: Callable[[], Any]) -> Any:
+        """Return a note, deciding and publishing it first if no earlier run has."""
+        if name not in self.notes:
+            self.publish(notes={name: decide()})
+        return self.notes[name]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 

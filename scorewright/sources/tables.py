@@ -43,6 +43,11 @@ def adopt_tables(store: Store, folder: str, tables: Iterable[Table]) -> None:
         store.publish(replace=adopted)
 
 
+def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """List the files or folders that hold a table."""
+    return _locate(Store(spark, folder), table.name).folders
+
+
 def source_stamp(spark: SparkSession, folder: str, tables: Iterable[Table]) -> str:
     """Identify the current content of a folder, so a restart can tell if its input changed."""
     source = Store(spark, folder)

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from scorewright.sources.store import Store, Written
 from scorewright.workspace import scratch_space
 
 # Rows count however late they come, so no watermark ever frees state. It has to live on disk.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
 
 @dataclass
 class Update:
@@ -35,7 +38,7 @@ class Update:
 
 
 class StreamJob(ABC):
-    """Keeps tables of ``store`` current as Parquet files arrive in ``<landing_dir>/<table>``.
+    """Keeps tables of ``store`` current as Parquet files of the ``streams`` tables arrive.
 
     Spark repeats the last micro-batch after a failure. The batch number is therefore published
     together with the batch's rows, and a batch that the store already has is passed over. Tables
@@ -44,6 +47,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     streams: ClassVar[tuple[Table, ...]]
+    order_matters: ClassVar[bool] = False
 
     def __init__(self, store: Store, data_dir: str):
         self.store = store
@@ -62,25 +66,34 @@ class StreamJob(ABC):
         """Read the job's table as of the last published batch."""
 
     def start(
-        self, landing_dir: str, interval: str | None = None, max_files: int | None = None
+        self,
+        arrivals: str | Mapping[str, str],
+        interval: str | None = None,
+        files_per_batch: Mapping[str, int] | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going if ``interval`` is, say, "1 minute"."""
+        """Process what has arrived and stop, or keep going if ``interval`` is, say, "1 minute".
+
+        ``arrivals`` is a folder with a subfolder for each streamed table, or maps their names to
+        folders. The number of ``state_partitions`` is fixed for good by the first start.
+        """
         spark = self.store.spark
-        options = {"recursiveFileLookup": True} | (
-            {"maxFilesPerTrigger": max_files} if max_files else {}
-        )
-        streams = (
-            spark.readStream.schema(t.ddl).options(**options).parquet(f"{landing_dir}/{t.name}")
-            for t in self.streams
-        )
+
+        def read(table: Table) -> DataFrame:
+            reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch[table.name])
+            one_folder = isinstance(arrivals, str)
+            return reader.parquet(f"{arrivals}/{table.name}" if one_folder else arrivals[table.name])
+
         writer = (
-            self.prepare(*streams)
+            self.prepare(*map(read, self.streams))
             .writeStream.outputMode("update")
             .foreachBatch(self._apply)
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(spark, STATE_SETTINGS):
+        with _stream_settings(spark, state_partitions):
             return writer.start()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
@@ -95,13 +108,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Adjust the session just long enough for a starting query to copy its settings."""
+    with _settings_lock:
+        changes = {k: v for k, v in STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        if state_partitions:
+            changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+        before = {name: spark.conf.get(name, None) for name in changes}
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -20,6 +20,7 @@ from scorewright.streaming.job import StreamJob, Update
 class FeedLoad(StreamJob):
     """Append a feed's valid submissions to its target, and keep the others aside once each."""
 
+    order_matters = True
     admit: loader.Admit | None = None
 
     def prepare(self, submissions: DataFrame) -> DataFrame:

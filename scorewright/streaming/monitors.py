@@ -12,11 +12,12 @@ from scorewright.operators import facts
 from scorewright.operators.audits import INCOMPLETE_RESPONSE
 from scorewright.operators.cleaning import clean
 from scorewright.operators.rows import add_totals
-from scorewright.operators.skew import reusable
+from scorewright.operators.skew import join_parent
 from scorewright.reports.models import rank_totals
 from scorewright.sources.tables import load_tables
 from scorewright.streaming.changelog import ChangeLog
 from scorewright.streaming.job import StreamJob, Update
+from scorewright.workspace import materialize
 
 
 class CategoryRanking(StreamJob):
@@ -26,18 +27,19 @@ class CategoryRanking(StreamJob):
     """
 
     name = "category_ranking"
-    streams = (schema.EVALUATIONS,)
+    streams = (schema.EVALUATIONS.only("response_id", "score"),)
     keys = ("category", "model_name")
     totals = "category_totals"
 
     def prepare(self, ratings: DataFrame) -> DataFrame:
         labelled = facts.labelled_responses(clean(load_tables(self.store.spark, self.data_dir)))
-        self._labels = reusable(labelled.select("response_id", *self.keys))
-        return ratings.select("response_id", "score")
+        self._labels = materialize(labelled.select("response_id", *self.keys))
+        return ratings
 
     def write(self, batch: DataFrame) -> Update:
-        rated = batch.groupBy("response_id").agg(*score_totals()).join(self._labels, "response_id")
-        totals = rated.groupBy(*self.keys).agg(*sums(*TOTALS))
+        rated = batch.groupBy("response_id").agg(*score_totals())
+        labelled = join_parent(self._labels, rated, "response_id")
+        totals = labelled.groupBy(*self.keys).agg(*sums(*TOTALS))
         if self.totals in self.store.tables:
             totals = add_totals(self.store.table(self.totals), totals, self.keys)
         saved = self.store.write(self.totals, totals)

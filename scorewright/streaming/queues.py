@@ -28,7 +28,7 @@ class DisagreementQueue(ResponseQueue):
     """List the responses whose evaluators disagree strongly, for as long as they do."""
 
     name = "disagreement_queue"
-    streams = (schema.EVALUATIONS,)
+    streams = (schema.EVALUATIONS.only("response_id", "evaluator_id", "score"),)
     threshold = 2
 
     def prepare(self, ratings: DataFrame) -> DataFrame:
@@ -57,7 +57,10 @@ class OverdueResponses(ResponseQueue):
     """
 
     name = "overdue_responses"
-    streams = (schema.RESPONSES, schema.EVALUATIONS)
+    streams = (
+        schema.RESPONSES.only("response_id", "model_id", "generated_at"),
+        schema.EVALUATIONS.only("response_id", "evaluated_at"),
+    )
     allowance = "INTERVAL 168 HOURS"
 
     def prepare(self, responses: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -2,57 +2,83 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from scorewright.operators.sizes import input_bytes, shuffle_partitions
+from scorewright.schema import Table
 from scorewright.sources.files import Files
-from scorewright.sources.tables import load_tables, source_stamp
+from scorewright.sources.tables import load_tables, source_stamp, table_paths
 from scorewright.streaming.job import StreamJob
 from scorewright.workspace import concurrently
 
+# Each state partition costs files on every batch, so a small backfill does with few of them.
+INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 
-def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Feed the job its streamed tables in the order of their ids, and return its result.
 
-    The tables arrive in several deliveries, and the job drains each before the next is let in. A
-    replay that was stopped goes on where it was.
+def replay(job: StreamJob, batches: int = 3) -> DataFrame:
+    """Feed the job its streamed tables in about so many batches, and return its result.
+
+    A replay that was stopped goes on where it was.
     """
-    store, spark = job.store, job.store.spark
-    plan = [source_stamp(spark, job.data_dir, job.streams), deliveries]
-    if "replay" not in store.notes:
-        source = load_tables(spark, job.data_dir)
-        cuts = {t.name: _cuts(source.table(t.name), t.key, deliveries) for t in job.streams}
-        store.publish(notes={"replay": plan, "replay cuts": cuts})
-    if store.notes["replay"] != plan:
+    store = job.store
+    plan = [source_stamp(store.spark, job.data_dir, job.streams), batches]
+    if store.remember("replay", lambda: plan) != plan:
         raise ValueError(f"{store.root} holds a replay of other input. Use a new output folder.")
-
-    files, landing = Files(spark, store.root), f"{store.root}/_arrivals"
-
-    def pack(number: int) -> dict[str, str]:
-        """Write a delivery aside, so that the stream never sees a part of it."""
-        moves = {}
-        for table in job.streams:
-            target = f"{landing}/{table.name}/{number}"
-            if not files.exists(target):
-                ranges = _ranges(table.key, store.notes["replay cuts"][table.name])
-                rows = load_tables(spark, job.data_dir).table(table.name).where(ranges[number])
-                moves[store.paths(store.write("_deliveries", rows))[0]] = target
-        return moves
-
-    for moves in concurrently(spark, pack, range(deliveries)):
-        for packed, target in moves.items():
-            files.move(packed, target)
-        job.start(landing).awaitTermination()
+    if job.order_matters:
+        _replay_in_order(job, batches)
+    else:
+        _replay_files(job, batches)
     return job.result()
 
 
-def _cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
-    """Find the ids that cut a table into parts of about equal size."""
-    cuts = rows.approxQuantile(key, [part / parts for part in range(1, parts)], 0.01)
-    return [int(cut) for cut in cuts] or [0] * (parts - 1)
+def _replay_files(job: StreamJob, batches: int) -> None:
+    """Stream each table's files where they lie. Only a table with too few files is copied."""
+    store, spark = job.store, job.store.spark
+    source = load_tables(spark, job.data_dir)
+
+    def locate(table: Table) -> tuple[str, int]:
+        rows = source.table(table.name).select(table.columns)
+        folders = table_paths(spark, job.data_dir, table)
+        if len(folders) != 1 or len(rows.inputFiles()) < batches:
+            folders = [f"{store.root}/_arrivals/{table.name}/{uuid4().hex}"]
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folders[0])
+        files = spark.read.schema(table.ddl).parquet(folders[0]).inputFiles()
+        return folders[0], max(1, len(files) // batches)
+
+    located = store.remember("replay files", lambda: list(concurrently(spark, locate, job.streams)))
+    folders, files_per_batch = {}, {}
+    for table, (folder, files) in zip(job.streams, located, strict=True):
+        folders[table.name], files_per_batch[table.name] = folder, files
+    size = sum(input_bytes(source.table(table.name)) for table in job.streams)
+    partitions = min(size // INPUT_BYTES_PER_STATE_PARTITION + 1, shuffle_partitions(spark))
+    job.start(folders, None, files_per_batch, partitions).awaitTermination()
+
+
+def _replay_in_order(job: StreamJob, batches: int) -> None:
+    """Deliver the table by ranges of its ids, and let the job drain each before the next comes."""
+    store, spark, (table,) = job.store, job.store.spark, job.streams
+    rows = load_tables(spark, job.data_dir).table(table.name)
+    shares = [part / batches for part in range(1, batches)]
+    cuts = store.remember("replay cuts", lambda: rows.approxQuantile(table.key, shares, 0.01))
+    up_to = ["false", *(f"{table.key} <= {int(cut)}" for cut in cuts), "true"]
+    arrivals, files = f"{store.root}/_arrivals", Files(spark, store.root)
+    deliveries = {
+        f"{arrivals}/{table.name}/{number}": f"{upper} AND NOT ({lower})"
+        for number, (lower, upper) in enumerate(pairwise(up_to))
+    }
 
+    def pack(target: str) -> list[str]:
+        """Write a delivery aside, so that the stream never sees only a part of it."""
+        if files.exists(target):
+            return []
+        return store.paths(store.write("_deliveries", rows.where(deliveries[target])))
 
-def _ranges(key: str, cuts: list[int]) -> list[str]:
-    below = ["false", *(f"{key} <= {cut}" for cut in cuts), "true"]
-    return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
+    for target, packed in zip(deliveries, concurrently(spark, pack, deliveries), strict=True):
+        if packed:
+            files.move(packed[0], target)
+        job.start(arrivals).awaitTermination()

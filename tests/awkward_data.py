@@ -18,9 +18,9 @@ TEXTS = [
     "\ta b\n",
     "line\r\nbreak\rand\x0bmore\x0c",
     'say "so", twice\\',
-    "no break space",
-    "café",
-    "café",
+    "\N{NO-BREAK SPACE}no\N{EM SPACE}break",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
     "\U0001f642 世界",
     "long " * 3000,
 ]

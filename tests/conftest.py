@@ -5,9 +5,13 @@ import sys
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from scorewright.session import session_builder
+from tests.awkward_data import awkward_tables
+from tests.support import write_tables
+
+# Test queries are too short for the optimising compiler to earn back its own running time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,15 +19,13 @@ def spark():
     """A local session in a zone with daylight saving, which no result may depend on."""
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,14 +47,9 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    from tests.awkward_data import awkward_tables
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -103,7 +103,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], error=1
     actual, expected = sorted(actual, key=order), sorted(expected, key=order)
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def final_plan(frame: DataFrame) -> str:
