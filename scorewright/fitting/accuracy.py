@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
@@ -23,11 +24,14 @@ from scorewright.sources.tables import literal_rows
 from scorewright.workspace import materialize
 
 TIERS = ["p_" + name.lower().replace(" ", "_") for name in TIER_NAMES]
+TIERS_DDL = ", ".join(f"{tier} double" for tier in TIERS)
 
 # Up to this many evaluators, an item's votes travel as one array and the model goes to the tasks.
 ROSTER_LIMIT = 4096
 BALLOT_BITS = (ROSTER_LIMIT * len(TIERS)).bit_length()
 
+Weigh = Callable[[pa.Array], np.ndarray]
+
 
 class TierFit(NamedTuple):
     """``items`` has the tier probabilities; ``evaluators`` has ``num_votes`` and ``accuracy``."""
@@ -46,57 +50,50 @@ def fit_tiers(dataset: Dataset, iterations: int = 10) -> TierFit:
 
 
 def _fit_with_ballots(votes: DataFrame, roster: list[int], iterations: int) -> TierFit:
-    """Iterate without shuffling the votes. Items with the same votes are weighed only once.
+    """Iterate without shuffling the votes. Items with the same votes are weighed only once."""
+    items = materialize(_collect_ballots(votes, roster))
+    patterns = materialize(items.groupBy("ballots").count())
+
+    weigh = _weigher(None)
+    mass, prior = _tally(patterns, weigh, len(roster))
+    for _ in range(iterations):
+        chances = (1 + mass) / (len(TIERS) + mass.sum(axis=1, keepdims=True))
+        with np.errstate(divide="ignore"):
+            weigh = _weigher((np.log(prior), np.log(chances).reshape(-1, len(TIERS))))
+        mass, prior = _tally(patterns, weigh, len(roster))
+
+    cast, right = mass.sum(axis=(1, 2)).round(), mass.trace(axis1=1, axis2=2)
+    rated = [(who, int(n), hits / n) for who, n, hits in zip(roster, cast, right, strict=True) if n]
+    schema = "evaluator_id bigint, num_votes bigint, accuracy double"
+    return TierFit(_label(items, weigh), literal_rows(votes.sparkSession, rated, schema))
+
 
-    A ballot is a number that stands for one evaluator voting for one tier. An item is an array of
-    its distinct ballots, each with the number of times it was cast in the bits above it.
+def _collect_ballots(votes: DataFrame, roster: list[int]) -> DataFrame:
+    """Give each item with several votes an array of its distinct ballots.
+
+    A ballot is a number that stands for one evaluator voting for one tier. The bits above it hold
+    how often it was cast, so the array is bounded by the roster however many votes there are.
     """
-    spark, tiers = votes.sparkSession, len(TIERS)
-    seats = literal_rows(spark, enumerate(roster), "seat int, evaluator_id bigint")
+    seats = literal_rows(votes.sparkSession, enumerate(roster), "seat int, evaluator_id bigint")
     entry = f"shiftleft(count, {BALLOT_BITS}) + ballot"
-    items = materialize(
-        lookup(colocate(votes, *ITEM_KEY), seats, "evaluator_id")
-        .groupBy(*ITEM_KEY, *named(ballot=f"seat * {tiers} + vote"))
+    return (
+        colocate(votes, *ITEM_KEY)
+        .join(F.broadcast(seats), "evaluator_id")
+        .groupBy(*ITEM_KEY, *named(ballot=f"seat * {len(TIERS)} + vote"))
         .count()
         .groupBy(*ITEM_KEY)
         .agg(*named(ballots=f"sort_array(collect_list({entry}))", votes="sum(count)"))
         .where("votes > 1")
+        .drop("votes")
     )
-    patterns = materialize(items.groupBy("ballots").count())
-
-    tally_schema = ", ".join(["ballot bigint", *(f"{tier} double" for tier in TIERS)])
-    model = None
-    for iteration in range(iterations + 1):
-        weigh = _weigher(model)
-        parts = patterns.mapInArrow(_tallier(weigh, len(roster) * tiers), tally_schema)
-        totals = np.zeros((len(roster) * tiers + 1, tiers))
-        for ballot, *masses in parts.groupBy("ballot").agg(*sums(*TIERS)).collect():
-            totals[ballot] = masses
-        mass, prior = totals[:-1].reshape(len(roster), tiers, tiers), totals[-1]
-        if iteration < iterations:
-            chances = (1 + mass) / (tiers + mass.sum(axis=1, keepdims=True))
-            with np.errstate(divide="ignore"):
-                model = np.log(prior), np.log(chances).reshape(-1, tiers)
 
-    cast, right = mass.sum(axis=(1, 2)).round(), mass.trace(axis1=1, axis2=2)
-    evaluators = [(who, int(n), hits / n) for who, n, hits in zip(roster, cast, right) if n]
-    names = list(TIERS)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            beliefs = weigh(batch["ballots"])
-            keys = {key: batch[key] for key in ITEM_KEY}
-            yield pa.record_batch(keys | dict(zip(names, beliefs.T, strict=True)))
-
-    item_schema = ", ".join([*(f"{k} bigint" for k in ITEM_KEY), *(f"{t} double" for t in TIERS)])
-    return TierFit(
-        items.mapInArrow(label, item_schema),
-        literal_rows(spark, evaluators, "evaluator_id bigint, num_votes bigint, accuracy double"),
-    )
 
+def _weigher(model: tuple[np.ndarray, np.ndarray] | None) -> Weigh:
+    """Build the function from ballots to tier probabilities, given log priors and log chances.
 
-def _weigher(model: tuple[np.ndarray, np.ndarray] | None) -> Callable[[pa.Array], np.ndarray]:
-    """Build the function from items' ballots to tier probabilities: vote shares without a model."""
+    Without a model the probabilities are the vote shares. Task functions here are closures so that
+    executors need not import this package.
+    """
 
     def weigh(ballots: pa.Array) -> np.ndarray:
         count, ballot = np.divmod(ballots.flatten().to_numpy(), 1 << BALLOT_BITS)
@@ -111,8 +108,9 @@ def _weigher(model: tuple[np.ndarray, np.ndarray] | None) -> Callable[[pa.Array]
     return weigh
 
 
-def _tallier(weigh: Callable[[pa.Array], np.ndarray], ballots: int) -> Callable:
-    """Build the task that sums tier probabilities per ballot and, in a last row, over all items."""
+def _tally(patterns: DataFrame, weigh: Weigh, seats: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the tier probabilities per evaluator and vote, and over all items."""
+    ballots = seats * len(TIERS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(TIERS), ballots + 1))
@@ -123,10 +121,22 @@ def _tallier(weigh: Callable[[pa.Array], np.ndarray], ballots: int) -> Callable:
             for tier, belief in enumerate(beliefs):
                 totals[tier, :-1] += np.bincount(ballot, np.repeat(belief, sizes) * count, ballots)
             totals[:, -1] += beliefs.sum(axis=1)
-        columns = dict(zip(TIERS, totals, strict=True))
-        yield pa.record_batch({"ballot": np.arange(ballots + 1), **columns})
+        yield pa.record_batch([np.arange(ballots + 1), *totals], names=["ballot", *TIERS])
+
+    parts = patterns.mapInArrow(tally, f"ballot bigint, {TIERS_DDL}")
+    summed = np.zeros((ballots + 1, len(TIERS)))
+    for ballot, *masses in parts.groupBy("ballot").agg(*sums(*TIERS)).collect():
+        summed[ballot] = masses
+    return summed[:-1].reshape(seats, len(TIERS), len(TIERS)), summed[-1]
 
-    return tally
+
+def _label(items: DataFrame, weigh: Weigh) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*(batch[key] for key in ITEM_KEY), *weigh(batch["ballots"]).T]
+            yield pa.record_batch(columns, names=[*ITEM_KEY, *TIERS])
+
+    return items.mapInArrow(label, f"response_id bigint, criteria_id bigint, {TIERS_DDL}")
 
 
 def _fit_with_joins(votes: DataFrame, iterations: int) -> TierFit:
@@ -135,20 +145,28 @@ def _fit_with_joins(votes: DataFrame, iterations: int) -> TierFit:
     votes = materialize(counted.where("votes > 1").drop("votes"))
     shares = {tier: f"avg(int(vote = {number}))" for number, tier in enumerate(TIERS)}
     items = materialize(votes.groupBy(*ITEM_KEY).agg(*named(**shares)))
-
-    own = "OVER (PARTITION BY evaluator_id)"
-    log_chances = {t: f"ln((1 + {t}) / ({len(TIERS)} + sum({t}) {own}))" for t in TIERS}
     for _ in range(iterations):
-        prior = items.agg(*sums(*TIERS)).first()
-        mass = lookup(votes, items, *ITEM_KEY).groupBy("evaluator_id", "vote").agg(*sums(*TIERS))
-        chances = materialize(mass.select("evaluator_id", "vote", *named(**log_chances)))
-        evidence = {t: f"sum({t}) + ln({prior[t]}D)" if prior[t] else "double('-inf')" for t in TIERS}
-        items = materialize(
-            lookup(votes, chances, "evaluator_id", "vote")
-            .groupBy(*ITEM_KEY)
-            .agg(*named(**evidence))
-            .select(*ITEM_KEY, *named(**{t: f"exp({t} - greatest({', '.join(TIERS)}))" for t in TIERS}))
-            .select(*ITEM_KEY, *named(**{t: f"{t} / ({' + '.join(TIERS)})" for t in TIERS}))
-        )
+        items = materialize(_reweigh(votes, items))
     accuracy = named(num_votes="count(*)", accuracy=f"avg(array({', '.join(TIERS)})[vote])")
     return TierFit(items, lookup(votes, items, *ITEM_KEY).groupBy("evaluator_id").agg(*accuracy))
+
+
+def _reweigh(votes: DataFrame, items: DataFrame) -> DataFrame:
+    def per_tier(formula: str) -> list[Column]:
+        return named(**{tier: formula.format(p=tier) for tier in TIERS})
+
+    ballot = ("evaluator_id", "vote")
+    mass = lookup(votes, items, *ITEM_KEY).groupBy(*ballot).agg(*sums(*TIERS))
+    log_chance = f"ln((1 + {{p}}) / ({len(TIERS)} + sum({{p}}) OVER (PARTITION BY evaluator_id)))"
+    chances = materialize(mass.select(*ballot, *per_tier(log_chance)))
+    evidence = {
+        tier: f"sum({tier}) + ln({prior}D)" if prior else "double('-inf')"
+        for tier, prior in items.agg(*sums(*TIERS)).first().asDict().items()
+    }
+    return (
+        lookup(votes, chances, *ballot)
+        .groupBy(*ITEM_KEY)
+        .agg(*named(**evidence))
+        .select(*ITEM_KEY, *per_tier(f"exp({{p}} - greatest({', '.join(TIERS)}))"))
+        .select(*ITEM_KEY, *per_tier(f"{{p}} / ({' + '.join(TIERS)})"))
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
 from scorewright.operators import facts
-from scorewright.operators.sizes import shuffle_partitions
+from scorewright.operators.sizes import task_count
 
 # The number of prompt scores whose weights a task holds at a time.
 SCORES_AT_ONCE = 1024
@@ -30,7 +30,7 @@ def bootstrap_leaderboard(dataset: Dataset, resamples: int = 500, seed: int = 0)
     scores = facts.prompt_scores(dataset).selectExpr(
         f"xxhash64({int(seed)}L, prompt_id) AS prompt", "model_name", "prompt_score"
     )
-    scores = scores.repartition(shuffle_partitions(scores.sparkSession), "prompt")
+    scores = scores.repartition(task_count(scores), "prompt")
     schema = "model_name string, resample bigint, weight double, points double"
     means = (
         scores.sortWithinPartitions("prompt")

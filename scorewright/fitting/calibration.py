@@ -24,7 +24,9 @@ def fit_judge_lines(dataset: Dataset, train_before: datetime) -> DataFrame:
     trains = f"evaluated_at < {timestamp_literal(train_before)} AS trains"
     dated = facts.judge_pairs(dataset).where("evaluated_at IS NOT NULL")
     pairs = reusable(dated.selectExpr("evaluator_id", "x", "y", trains))
-    line = named(varied="min(x) < max(x)", slope="regr_slope(y, x)", intercept="regr_intercept(y, x)")
+    line = named(
+        varied="min(x) < max(x)", slope="regr_slope(y, x)", intercept="regr_intercept(y, x)"
+    )
     lines = reusable(pairs.where("trains").groupBy("evaluator_id").agg(*line).where("varied"))
 
     def test_error(estimate: str) -> str:

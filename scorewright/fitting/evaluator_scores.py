@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import on_scale, tenths
+from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import lookup, with_group_totals
-from scorewright.schema import ITEM_KEY, MAX_SCORE, MIN_SCORE, RATING_KEY
+from scorewright.schema import ITEM_KEY, MID_SCORE, RATING_KEY
 from scorewright.sources.store import Store
 from scorewright.workspace import materialize
 
@@ -49,10 +50,23 @@ def hold_out_last_evaluator(evaluations: DataFrame) -> DataFrame:
 
 def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
     """Fit the predictor to ratings that all have a score, and publish its tables in ``store``."""
+    centre, habits = _fit_habits(scores)
+    surprise = f"double(score) - {centre}D - ({' + '.join(HABIT_TABLES)}) AS surprise"
+    seen = lookup(scores, habits, "evaluator_id", "criteria_id").selectExpr(*RATING_KEY, surprise)
+    usual_weights, own_weights = _fit_signal_weights(seen)
+
+    tables = {name: habits.select(*keys, name).distinct() for name, keys in HABIT_TABLES.items()}
+    tables["signal_weights"] = own_weights
+    for scope, keys in SAVED_SCOPES.items():
+        tables[f"{scope}_surprise"] = seen.groupBy(*keys).agg(*named(**_surprise_totals(scope)))
+    store.save(tables, notes={"centre": centre, "usual_weights": usual_weights})
+
+
+def _fit_habits(scores: DataFrame) -> tuple[float, DataFrame]:
+    """Return the overall mean, and each habit fitted to what the ones before it leave over."""
     cells = scores.groupBy("evaluator_id", "criteria_id")
     cells = materialize(cells.agg(*named(n="count(*)", points=f"sum({tenths()}) / 10")))
-    middle = (MIN_SCORE + MAX_SCORE) / 2
-    (centre,) = cells.selectExpr(f"coalesce(sum(points) / sum(n), {middle}D)").first()
+    (centre,) = cells.selectExpr(f"coalesce(sum(points) / sum(n), {MID_SCORE}D)").first()
 
     cells = cells.selectExpr("evaluator_id", "criteria_id", "n", f"points - n * {centre}D AS rest")
     for habit, keys in HABIT_TABLES.items():
@@ -60,42 +74,43 @@ def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
         effect = f"all_rest / (all_n + {HABIT_PRIOR})"
         kept = (name for name in cells.columns if name != "rest")
         cells = totals.selectExpr(*kept, f"{effect} AS {habit}", f"rest - n * {effect} AS rest")
-    habits = materialize(cells)
+        cells = reusable(cells)
+    return centre, materialize(cells)
 
-    surprise = f"double(score) - {centre}D - ({' + '.join(HABIT_TABLES)}) AS surprise"
-    seen = lookup(scores, habits, "evaluator_id", "criteria_id").selectExpr(*RATING_KEY, surprise)
+
+def _fit_signal_weights(seen: DataFrame) -> tuple[dict[str, float], DataFrame]:
+    """Return the weights of all evaluators together, and those of each.
+
+    They are learnt as they will be used: with the evaluator's own scores left out of the signals.
+    """
     scopes = {**SAVED_SCOPES, "own": ("response_id", "evaluator_id")}
     totals = {keys: _surprise_totals(scope) for scope, keys in scopes.items()}
-    seen_together = with_group_totals(seen, totals)
-
-    # The weights are learnt as they will be used: with the evaluator's own scores left out.
-    others = seen_together.where("response_n > own_n").selectExpr(
-        "evaluator_id",
-        "surprise",
-        "response_sum - own_sum AS response_sum",
-        "response_n - own_n AS response_n",
-        "item_sum - surprise AS item_sum",
-        "item_n - 1 AS item_n",
+    others = (
+        with_group_totals(seen, totals)
+        .where("response_n > own_n")
+        .selectExpr(
+            "evaluator_id",
+            "surprise",
+            "response_sum - own_sum AS response_sum",
+            "response_n - own_n AS response_n",
+            "item_sum - surprise AS item_sum",
+            "item_n - 1 AS item_n",
+        )
     )
     moments = {f"{s}_fit": f"sum({s} * surprise)" for s in SIGNALS}
     moments |= {f"{s}_size": f"sum({s} * {s})" for s in SIGNALS}
     fits = materialize(_with_signals(others).groupBy("evaluator_id").agg(*named(**moments)))
     pooled = fits.agg(*sums(*moments)).fillna(0).first()
     usual = {s: (pooled[f"{s}_fit"] + 1) / (pooled[f"{s}_size"] + 1) for s in SIGNALS}
-    weights = {
+    own = {
         f"{s}_weight": f"({s}_fit + {WEIGHT_PRIOR * usual[s]}D) / ({s}_size + {WEIGHT_PRIOR})"
         for s in SIGNALS
     }
-
-    tables = {name: habits.select(*keys, name).distinct() for name, keys in HABIT_TABLES.items()}
-    tables["signal_weights"] = fits.select("evaluator_id", *named(**weights))
-    for scope, keys in SAVED_SCOPES.items():
-        tables[f"{scope}_surprise"] = seen.groupBy(*keys).agg(*named(**_surprise_totals(scope)))
-    store.save(tables, notes={"centre": centre, "usual_weights": usual})
+    return usual, fits.select("evaluator_id", *named(**own))
 
 
 def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
-    """Add ``predicted_score`` to rows that name a response, evaluator and criterion, known or not."""
+    """Add ``predicted_score`` to rows that name any response, evaluator and criterion."""
     rows = wanted
     joins = {
         **HABIT_TABLES,

@@ -15,7 +15,7 @@ from scorewright.functions.columns import named
 from scorewright.functions.scores import tenths
 from scorewright.operators import facts
 from scorewright.operators.pairs import pair_totals
-from scorewright.operators.sizes import reusable, shuffle_partitions
+from scorewright.operators.sizes import reusable, task_count
 from scorewright.operators.skew import join_parent, lookup, with_group_totals
 from scorewright.sources.tables import literal_rows
 from scorewright.workspace import materialize
@@ -43,7 +43,7 @@ def _solve_directly(cells: DataFrame, group: str, member: str, penalty: float) -
     """Sum up, in one pass, how often and by how much each member outscored each other one."""
     spark = cells.sparkSession
     share = f"weight / sqrt(sum(weight) OVER (PARTITION BY {group})) AS share"
-    shares = cells.repartition(shuffle_partitions(spark), group).selectExpr("*", share)
+    shares = cells.repartition(task_count(cells), group).selectExpr("*", share)
     measures = {
         "link": lambda a, b: a.share * b.share,
         "lead": lambda a, b: a.share * b.share * (a.mean - b.mean),
@@ -57,7 +57,8 @@ def _solve_directly(cells: DataFrame, group: str, member: str, penalty: float) -
     links[a, b] = links[b, a] = link
     leads[a, b], leads[b, a] = lead, -lead
     offsets = np.linalg.solve(np.diag(links.sum(axis=1) + penalty) - links, leads.sum(axis=1))
-    return literal_rows(spark, zip(members, offsets, strict=True), f"{member} bigint, offset double")
+    fitted = zip(members, offsets, strict=True)
+    return literal_rows(spark, fitted, f"{member} bigint, offset double")
 
 
 def _solve_iteratively(cells: DataFrame, group: str, member: str, penalty: float) -> DataFrame:

@@ -19,7 +19,7 @@ from scorewright.functions.scores import mean, on_scale
 from scorewright.functions.text import words
 from scorewright.operators import facts
 from scorewright.operators.skew import lookup
-from scorewright.schema import MAX_SCORE, MIN_SCORE
+from scorewright.schema import MID_SCORE
 from scorewright.sources.tables import literal_rows
 
 TRAITS = {
@@ -62,7 +62,7 @@ def fit_response_predictor(examples: DataFrame) -> PipelineModel:
         "count(*)", "avg(actual_score)", "stddev_pop(actual_score)"
     ).first()
     if not size:
-        size, centre, spread = 1, (MIN_SCORE + MAX_SCORE) / 2, 0
+        size, centre, spread = 1, MID_SCORE, 0
         schema = "terms array<string>, actual_score double"
         training = literal_rows(examples.sparkSession, [([], centre)], schema)
 

@@ -71,7 +71,8 @@ def _theme_words(comments: DataFrame) -> DataFrame:
         .take(VOCABULARY_SIZE)
     )
     spark = comments.sparkSession
-    places = literal_rows(spark, enumerate(row.word for row in vocabulary), "place int, word string")
+    by_use = enumerate(row.word for row in vocabulary)
+    places = literal_rows(spark, by_use, "place int, word string")
     known = uses.join(F.broadcast(places), "word")
     pairs = pair_totals(known, ["evaluation_id"], "place", len(vocabulary)).toArrow()
     together = np.zeros((len(vocabulary), len(vocabulary)))
@@ -110,13 +111,14 @@ def _group_words(together: np.ndarray) -> list[list[int]]:
         joint = together[kept] + together[merged]
         joint[[kept, merged]] = 0
         together[kept] = together[:, kept] = joint
-        evidence[kept] = evidence[:, kept] = _evidence(joint, meetings[kept] * meetings / all_meetings)
+        by_chance = meetings[kept] * meetings / all_meetings
+        evidence[kept] = evidence[:, kept] = _evidence(joint, by_chance)
         together[merged] = together[:, merged] = evidence[merged] = evidence[:, merged] = 0
     return list(groups.values())
 
 
 def _count_per_model(complaints: DataFrame, theme_words: DataFrame) -> DataFrame:
-    """Count comments per model and theme. A null theme, given to every comment, holds the totals."""
+    """Count comments per model and theme. A null theme, which every comment has, gives totals."""
     comment = ["evaluation_id", "model_name", "score"]
     mentions = (
         complaints.selectExpr(*comment, "explode(array_append(words, '')) AS word")

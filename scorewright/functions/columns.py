@@ -21,6 +21,6 @@ def sums(*columns: str) -> list[Column]:
     return named(**{column: f"sum({column})" for column in columns})
 
 
-def text_list(texts: Iterable[str]) -> str:
+def text_list(texts: Iterable[str | None]) -> str:
     """Write texts as comma-separated SQL literals."""
-    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)
+    return ", ".join("NULL" if text is None else f"'{text.translate(_ESCAPES)}'" for text in texts)

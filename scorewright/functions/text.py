@@ -13,6 +13,11 @@ def normal_category(category: str = "category") -> str:
     return f"lower(trim({category}))"
 
 
+def folded(text: str) -> str:
+    """A text in lower case, with each run of white space of any kind as one space, and trimmed."""
+    return rf"trim(regexp_replace(lower({text}), r'[\s\p{{Z}}]+', ' '))"
+
+
 def word_count(text: str) -> str:
     """The pieces that runs of ASCII white space cut the trimmed text into, empty ones included."""
     return rf"(regexp_count(trim({text}), r'\s+') + 1)"

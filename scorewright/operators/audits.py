@@ -69,7 +69,8 @@ def has_repeats(rows: DataFrame, keys: Sequence[str]) -> bool:
     """
     *leading, last = keys
     if dict(rows.dtypes)[last] == "bigint":
-        block, distinct = f"shiftright({last}, 6)", f"bit_count(bit_or(shiftleft(1L, int({last} & 63))))"
+        block = f"shiftright({last}, 6)"
+        distinct = f"bit_count(bit_or(shiftleft(1L, int({last} & 63))))"
     else:
         block, distinct = last, "1"
     blocks = rows.dropna(subset=list(keys)).groupBy(*leading, F.expr(block))

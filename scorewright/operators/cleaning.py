@@ -32,7 +32,8 @@ REPAIRS = {
 def duplicate_prompts(dataset: Dataset) -> DataFrame:
     """List the texts that more than one prompt has, most copies first."""
     copies = dataset.prompts.groupBy("prompt_text").agg(*named(num_copies="count(*)"))
-    return copies.where("num_copies > 1").orderBy(F.desc("num_copies"))
+    # Most texts tie at two copies, and a sort cannot split equal keys between tasks.
+    return copies.where("num_copies > 1").orderBy(F.desc("num_copies"), F.xxhash64("prompt_text"))
 
 
 def dedup_prompts(prompts: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def criterion_totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> D
     """
     ratings = dataset.for_parent_join(EVALUATIONS).select(*ITEM_KEY, "score")
     labelled = lookup(ratings, responses.select("response_id", *keys), "response_id")
-    totals = with_criteria_name(dataset, labelled.groupBy(*keys, "criteria_id").agg(*score_totals()))
+    by_id = labelled.groupBy(*keys, "criteria_id").agg(*score_totals())
+    totals = with_criteria_name(dataset, by_id)
     return totals.groupBy(*keys, "criteria_name").agg(*sums(*TOTALS))
 
 

@@ -126,7 +126,8 @@ def _not_yet_handled(store: Store, feed: Table, submissions: DataFrame) -> DataF
     """Drop the submissions that an earlier load inserted or rejected, which are usually few."""
     handled = [inserted_rows(store, feed.target), store.table(rejected_table(feed))]
     handled = stack(rows.select(feed.key) for rows in handled)
-    again = materialize(join_parent(handled, submissions.select(feed.key), feed.key, how="left_semi"))
+    sent = submissions.select(feed.key)
+    again = materialize(join_parent(handled, sent, feed.key, how="left_semi"))
     return join_parent(submissions, again, feed.key, how="left_anti")
 
 

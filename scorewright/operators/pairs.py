@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorewright.functions.columns import sums
-from scorewright.operators.sizes import reusable, shuffle_partitions
+from scorewright.operators.sizes import reusable, task_count
 from scorewright.operators.skew import with_group_totals
 
 # A group with more members than this is cut into blocks, which different tasks compare.
@@ -56,7 +56,7 @@ def pair_totals(
     else:
         rows = rows.selectExpr("*", "0Y AS _side")
     folded = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *group)
+        rows.repartition(task_count(rows), *group)
         .sortWithinPartitions(*group, member)
         .selectExpr(*group, *values, "_side", f"{member} AS _member", f"{by or 0} AS _part")
         .mapInArrow(_folder(list(group), list(values), measures), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import named, sums, text_list
-from scorewright.operators.sizes import reusable, shuffle_partitions
+from scorewright.operators.sizes import reusable, task_count
 from scorewright.sources.tables import literal_rows
 
 
@@ -58,8 +58,8 @@ def assign_ids(rows: DataFrame, id_column: str, order_by: str, after: int = 0) -
     The rows are cut into ranges of about equal size, each numbered by its own task and shifted by
     the sizes of the ranges before it. ``rows`` is read three times, twice for one column only.
     """
-    ranges = 4 * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order_by, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    ranges = 2 * task_count(rows)
+    cuts = rows.approxQuantile(order_by, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
     splits = [-inf, *sorted({0.0, *cuts}), inf]
     ranged = Bucketizer(splits=splits, inputCol=order_by, outputCol="_range").transform(rows)
     ranged = ranged.withColumn("_range", F.expr("int(_range)"))

@@ -26,6 +26,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def task_count(rows: DataFrame) -> int:
+    """Choose the partitions for a step whose work Spark cannot judge from the size of its input."""
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read more than once: write them, unless recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import named
-from scorewright.operators.sizes import input_bytes, is_small, shuffle_partitions
+from scorewright.operators.sizes import input_bytes, is_small, shuffle_partitions, task_count
 from scorewright.sources.tables import literal_rows
 
 # Hot keys are looked for in a sample of about this many input bytes per shuffle partition.
@@ -96,7 +96,8 @@ def with_group_totals(
         if hot:
             hot_totals = _hot_rows(rows, keys, hot, "inner").groupBy(*keys)
             hot_totals = hot_totals.agg(F.struct(*named(**aggregates)).alias("_totals"))
-            result = _salted(result, keys, hot, SPREAD).join(F.broadcast(hot_totals), [*keys], "left")
+            spread = _salted(result, keys, hot, SPREAD)
+            result = spread.join(F.broadcast(hot_totals), list(keys), "left")
             columns = (
                 f"if(_totals IS NULL, {sql} OVER (PARTITION BY {group}, _salt), _totals.{name})"
                 f" AS {name}"
@@ -117,7 +118,7 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     """
     if hot_keys(rows, keys):
         return rows
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def _hot_rows(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright import schema
-from scorewright.operators import audits
+from scorewright.operators import audits, plausibility
 from scorewright.operators.cleaning import clean
 from scorewright.sources.store import Store
 from scorewright.sources.tables import load_tables
@@ -38,6 +38,21 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_foreign_keys(load_tables(spark, data_dir), schema.TABLES.values())
 
 
+def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find responses dated before their prompt or model, and ratings before their response."""
+    return plausibility.check_time_order(load_tables(spark, data_dir))
+
+
+def word_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find responses whose reported word count does not fit their text."""
+    return plausibility.word_count_mismatches(load_tables(spark, data_dir))
+
+
+def prompt_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find likely double imports that cleaning misses, as they differ in case or white space."""
+    return plausibility.prompt_variants(load_tables(spark, data_dir))
+
+
 def incomplete_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the responses that still lack a value after cleaning."""
     return audits.incomplete_responses(clean(load_tables(spark, data_dir)))

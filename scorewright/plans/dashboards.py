@@ -17,6 +17,7 @@ from scorewright.sources.tables import adopt_tables, load_tables
 from scorewright.workspace import scratch_space
 
 SUMMARY_TOTALS = "summary_totals"
+LABEL_TABLES = (schema.MODELS, schema.PROMPTS, schema.RESPONSES, schema.CRITERIA)
 
 
 def model_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the waiting ratings and add them to a saved summary, without summing old ones again.
 
     The store notes which folders of its ratings the saved totals cover, so a refresh also picks up
-    what other loads have appended. It starts over only if stored rows were replaced.
+    ratings that other loads have appended. It starts over if anything else has changed.
     """
     store = Store.for_output(spark, output_dir, "summary")
     adopt_tables(store, data_dir, schema.STORED)
@@ -49,16 +50,19 @@ def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def update_summary(store: Store) -> None:
     """Bring the store's saved summary totals up to date with its ratings."""
     ratings = store.tables[schema.EVALUATIONS.name]
-    covered = store.notes.get(SUMMARY_TOTALS)
-    if covered == ratings.folders:
+    labels = {table.name: store.tables[table.name].folders for table in LABEL_TABLES}
+    covered = store.notes.get(SUMMARY_TOTALS, {"labels": None, "ratings": []})
+    summed = len(covered["ratings"])
+    only_appended = covered == {"labels": labels, "ratings": ratings.folders[:summed]}
+    if only_appended and summed == len(ratings.folders):
         return
-    appended = covered is not None and ratings.folders[: len(covered)] == covered
-    new = replace(ratings, folders=ratings.folders[len(covered) :]) if appended else ratings
+    new = replace(ratings, folders=ratings.folders[summed:]) if only_appended else ratings
     with scratch_space(store.spark):
         totals = summary.summary_totals(clean(store.dataset().replace(evaluations=store.read(new))))
-        if appended:
+        if only_appended:
             totals = add_totals(store.table(SUMMARY_TOTALS), totals, summary.SUMMARY_KEYS)
-        store.save({SUMMARY_TOTALS: totals}, notes={SUMMARY_TOTALS: ratings.folders})
+        covered = {"labels": labels, "ratings": ratings.folders}
+        store.save({SUMMARY_TOTALS: totals}, notes={SUMMARY_TOTALS: covered})
 
 
 def dashboard_totals(

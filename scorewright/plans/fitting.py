@@ -105,7 +105,7 @@ def apply_response_predictor(spark: SparkSession, data_dir: str, predictor_dir:
 def predict_evaluator_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hold out each response's last evaluator, save a predictor, and predict the held-out scores."""
+    """Hold out each response's last evaluator, save a predictor, and predict those scores."""
     store = Store.for_output(spark, output_dir, "rating_predictor")
     ratings = load_tables(spark, data_dir).evaluations
     with scratch_space(spark):

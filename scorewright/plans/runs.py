@@ -73,7 +73,7 @@ def analysis_run(
     output_dir: str | None = None,
     sections: Sequence[int] = tuple(SECTIONS),
 ) -> DataFrame:
-    """Explore, clean, audit and report, in full or section by section, and count each report's rows.
+    """Explore, clean, audit and report, in full or by section, and count each report's rows.
 
     The cleaned snapshot goes to ``cleaned`` in the output folder, and the reports to ``reports``.
     """

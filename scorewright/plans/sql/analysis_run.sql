@@ -36,14 +36,17 @@ FROM (VALUES
     (5, 'model_leaderboard', (SELECT count(DISTINCT model_name) FROM model_ratings)),
     (5, 'weak_model_categories', (
         SELECT count(*)
-        FROM (SELECT 1 FROM category_ratings GROUP BY model_name, category HAVING sum(score - 6) < 0))),
+        FROM (
+            SELECT 1 FROM category_ratings GROUP BY model_name, category HAVING sum(score - 6) < 0
+        ))),
     (6, 'above_average_responses', (
         SELECT least(count(*), 20)
         FROM totals
         WHERE total * (SELECT count(score) FROM clean_evaluations)
             > scored * (SELECT sum(score) FROM clean_evaluations))),
     (7, 'response_quality_tiers', (SELECT least(count(*), 30) FROM response_means)),
-    (8, 'model_rank_in_category', (SELECT count(DISTINCT [category, model_name]) FROM response_means)),
+    (8, 'model_rank_in_category',
+        (SELECT count(DISTINCT [category, model_name]) FROM response_means)),
     (8, 'running_model_average',
         (SELECT count(*) FROM (SELECT DISTINCT model_name, generated_at::DATE FROM model_ratings))),
     (9, 'evaluator_disagreement', (SELECT least(count(*), 20) FROM totals WHERE raters > 1)),

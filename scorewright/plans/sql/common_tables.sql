@@ -9,8 +9,9 @@ normal_prompts AS (
 ),
 counted_responses AS (
     SELECT * REPLACE (
-        coalesce(word_count, len(regexp_extract_all(trim(response_text, ' '), '[\t-\r ]+')) + 1)::INT
-            AS word_count
+        coalesce(
+            word_count, len(regexp_extract_all(trim(response_text, ' '), '[\t-\r ]+')) + 1
+        )::INT AS word_count
     )
     FROM ai_responses
 ),

@@ -9,7 +9,8 @@ WITH placed AS (
 equations AS (
     SELECT criteria_name, count(*) AS n,
         sum((score - response_mean) ** 2) / nullif(n - count(DISTINCT response_id), 0) AS b_plus_e,
-        sum((score - evaluator_mean) ** 2) / nullif(n - count(DISTINCT evaluator_id), 0) AS a_plus_e,
+        sum((score - evaluator_mean) ** 2)
+            / nullif(n - count(DISTINCT evaluator_id), 0) AS a_plus_e,
         n * n - sum(r) AS a_factor,
         n * n - sum(v) AS b_factor,
         (n * n * var_pop(score) - a_plus_e * a_factor - b_plus_e * b_factor)

@@ -115,7 +115,7 @@ def length_bias(dataset: Dataset) -> DataFrame:
     Scores are first counted per type, word count and value, so only distinct values are ranked.
     """
     lengths = dataset.responses.where("word_count IS NOT NULL").select("response_id", "word_count")
-    scores = facts.scores(dataset).selectExpr("response_id", "evaluator_id", f"{tenths()} AS tenths")
+    scores = facts.scores(dataset).select("response_id", "evaluator_id", *named(tenths=tenths()))
     typed = facts.with_evaluator_type(dataset, lookup(scores, lengths, "response_id"))
     counts = typed.groupBy("evaluator_type", "word_count", "tenths").count()
     # Inside a struct the null type is an ordinary join key.

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import (
-    mean,
-    precise_ratio,
-    rounded_mean,
-    scatter,
-    score_totals,
-    wide,
-)
+from scorewright.functions.scores import AVG_SCORE, mean, precise_ratio, scatter, score_totals, wide
 from scorewright.operators import facts
 from scorewright.operators.skew import lookup
 from scorewright.schema import EVALUATIONS
 
-AVG_SCORE = f"{rounded_mean()} AS avg_score"
-
 
 def model_leaderboard(dataset: Dataset) -> DataFrame:
     """Give each model's mean over all its ratings, best first."""

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import TIER_CUTS, mean, rounded_mean, tier_name, wide
+from scorewright.functions.scores import AVG_SCORE, TIER_CUTS, mean, tier_name, wide
 from scorewright.operators import facts
 from scorewright.operators.rows import top, value_positions
 from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import lookup
 from scorewright.schema import RESPONSES
 
-AVG_SCORE = f"{rounded_mean()} AS avg_score"
-
 
 def above_average_responses(dataset: Dataset, n: int | None = 20) -> DataFrame:
     """List the best of the responses whose mean is above the mean of all scores."""
@@ -62,12 +60,12 @@ def response_rank_in_category(dataset: Dataset) -> DataFrame:
     # No score reaches 100, so this sorts null means first without putting nulls into a join key.
     sort_key = f"0 - coalesce({mean()}, 100) AS sort_key"
     totals = facts.with_totals(dataset, facts.labelled_responses(dataset))
-    means = reusable(totals.selectExpr("category", "model_name", "response_id", AVG_SCORE, sort_key))
+    labels = ("category", "model_name", "response_id")
+    means = reusable(totals.selectExpr(*labels, AVG_SCORE, sort_key))
     positions = value_positions(means, "category", "sort_key", band="floor(sort_key * 100)")
     ranks = reusable(positions.selectExpr("category", "sort_key", "below + 1 AS rank_in_category"))
-    return lookup(means, ranks, "category", "sort_key").select(
-        "category", "model_name", "response_id", "avg_score", "rank_in_category"
-    )
+    ranked = lookup(means, ranks, "category", "sort_key")
+    return ranked.select(*labels, "avg_score", "rank_in_category")
 
 
 def hardest_prompts(dataset: Dataset, n: int = 20, min_models: int = 2) -> DataFrame:
@@ -88,5 +86,10 @@ def hardest_prompts(dataset: Dataset, n: int = 20, min_models: int = 2) -> DataF
     place = f"row_number() OVER (PARTITION BY category ORDER BY {mean()}, prompt_id) AS place"
     hardest = prompts.selectExpr("*", place).where(f"place <= {n}")
     return hardest.selectExpr(
-        "category", "bigint(place) AS place", "prompt_id", "difficulty_level", "num_models", AVG_SCORE
+        "category",
+        "bigint(place) AS place",
+        "prompt_id",
+        "difficulty_level",
+        "num_models",
+        AVG_SCORE,
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 DIFFICULTY_LEVELS = ("easy", "medium", "hard")
 EVALUATOR_TYPES = ("human", "expert", "llm_judge")
 MIN_SCORE, MAX_SCORE = 1, 10
+MID_SCORE = (MIN_SCORE + MAX_SCORE) / 2
 
 PERSON_TYPES = ("human", "expert")
 JUDGE_TYPE = "llm_judge"

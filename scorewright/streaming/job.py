@@ -10,8 +10,10 @@ from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scorewright.functions.columns import named
 from scorewright.schema import Table
 from scorewright.sources.store import Store, Written
 from scorewright.workspace import scratch_space
@@ -84,7 +86,8 @@ class StreamJob(ABC):
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch[table.name])
             one_folder = isinstance(arrivals, str)
-            return reader.parquet(f"{arrivals}/{table.name}" if one_folder else arrivals[table.name])
+            folder = f"{arrivals}/{table.name}" if one_folder else arrivals[table.name]
+            return reader.parquet(folder)
 
         writer = (
             self.prepare(*map(read, self.streams))
@@ -107,6 +110,17 @@ class StreamJob(ABC):
         self.store.publish(update.replace, update.append, {**update.notes, progress: number})
 
 
+def first_deliveries(submissions: DataFrame) -> DataFrame:
+    """Pass each distinct row of a stream once, in the batch where it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and the batch's clock, which a repeated batch keeps, tells which rows are new.
+    """
+    stamped = submissions.withColumn("_seen_at", F.current_timestamp())
+    seen = stamped.groupBy(submissions.columns).agg(*named(_new="min(_seen_at) = max(_seen_at)"))
+    return seen.where("_new").drop("_new")
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Adjust the session just long enough for a starting query to copy its settings."""

@@ -53,5 +53,6 @@ class PromptLoad(FeedLoad):
     @staticmethod
     def admit(stored: DataFrame, valid: DataFrame) -> DataFrame:
         key = {"_digest": F.expr(digest("prompt_text"))}
-        new = ingest.new_rows(stored.withColumns(key), valid.withColumns(key), [*key], "submission_id")
+        stored, valid = stored.withColumns(key), valid.withColumns(key)
+        new = ingest.new_rows(stored, valid, list(key), "submission_id")
         return normalize_categories(new.drop(*key))

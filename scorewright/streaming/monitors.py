@@ -11,12 +11,11 @@ from scorewright.functions.scores import TOTALS, score_totals
 from scorewright.operators import facts
 from scorewright.operators.audits import INCOMPLETE_RESPONSE
 from scorewright.operators.cleaning import clean
-from scorewright.operators.rows import add_totals
+from scorewright.operators.rows import add_totals, stack
 from scorewright.operators.skew import join_parent
 from scorewright.reports.models import rank_totals
 from scorewright.sources.tables import load_tables
-from scorewright.streaming.changelog import ChangeLog
-from scorewright.streaming.job import StreamJob, Update
+from scorewright.streaming.job import StreamJob, Update, first_deliveries
 from scorewright.workspace import materialize
 
 
@@ -69,10 +68,14 @@ class DailyScores(StreamJob):
             "date(evaluated_at) AS rating_date",
             f"received_at > evaluated_at + {self.late_after} AS late",
         )
-        return counted.dropDuplicates(["submission_id"])
+        return first_deliveries(counted)
 
     def write(self, batch: DataFrame) -> Update:
-        measures = {"num_scores": "count(*)", "score_sum": "sum(score)", "num_late": "count_if(late)"}
+        measures = {
+            "num_scores": "count(*)",
+            "score_sum": "sum(score)",
+            "num_late": "count_if(late)",
+        }
         days = (
             batch.groupBy("response_id", "rating_date")
             .agg(*named(**measures))
@@ -86,7 +89,8 @@ class DailyScores(StreamJob):
         return Update(replace={self.name: self.store.write(self.name, days)})
 
     def result(self) -> DataFrame:
-        return self.store.table(self.name).select(*self.keys, "num_scores", "mean_score", "num_late")
+        days = self.store.table(self.name)
+        return days.select(*self.keys, "num_scores", "mean_score", "num_late")
 
 
 class ResponseHealth(StreamJob):
@@ -98,24 +102,28 @@ class ResponseHealth(StreamJob):
     period, step = "24 hours", "6 hours"
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        health = named(
-            num_responses="count(*)",
-            num_incomplete="count_if(incomplete)",
-            mean_latency_ms="avg(latency_ms)",
-            max_latency_ms="max(latency_ms)",
-        )
-        return (
-            responses.where("model_id IS NOT NULL AND generated_at IS NOT NULL")
-            .withColumn("incomplete", F.expr(INCOMPLETE_RESPONSE))
-            .select("submission_id", "model_id", "generated_at", "latency_ms", "incomplete")
-            .dropDuplicates(["submission_id"])
-            .groupBy("model_id", F.window("generated_at", self.period, self.step))
-            .agg(F.col("window.start").alias("period_start"), *health)
-            .drop("window")
+        placed = responses.where("model_id IS NOT NULL AND generated_at IS NOT NULL")
+        incomplete = f"{INCOMPLETE_RESPONSE} AS incomplete"
+        return first_deliveries(
+            placed.selectExpr("submission_id", "model_id", "generated_at", "latency_ms", incomplete)
         )
 
     def write(self, batch: DataFrame) -> Update:
-        return ChangeLog(self.store, self.name, self.keys).revise(batch)
+        totals = {
+            "num_responses": "count(*)",
+            "num_incomplete": "count_if(incomplete)",
+            "num_timed": "count(latency_ms)",
+            "waited_ms": "sum(latency_ms)",
+        }
+        start = F.window("generated_at", self.period, self.step).start
+        periods = batch.withColumn("period_start", start).groupBy(*self.keys)
+        periods = periods.agg(*named(**totals, max_latency_ms="max(latency_ms)"))
+        if self.name in self.store.tables:
+            both = stack([self.store.table(self.name), periods]).groupBy(*self.keys)
+            periods = both.agg(*sums(*totals), *named(max_latency_ms="max(max_latency_ms)"))
+        periods = periods.selectExpr("*", "try_divide(waited_ms, num_timed) AS mean_latency_ms")
+        return Update(replace={self.name: self.store.write(self.name, periods)})
 
     def result(self) -> DataFrame:
-        return ChangeLog(self.store, self.name, self.keys).read()
+        health = ("num_responses", "num_incomplete", "mean_latency_ms", "max_latency_ms")
+        return self.store.table(self.name).select(*self.keys, *health)

@@ -79,7 +79,8 @@ class OverdueResponses(ResponseQueue):
     def write(self, batch: DataFrame) -> Update:
         waiting = "coalesce(first_evaluated_at > due_at, due_at IS NOT NULL)"
         update = self.queue.revise(batch, listed=waiting)
-        (latest,) = self.store.read(update.append[self.name]).agg(F.max("last_evaluated_at")).first()
+        revised = self.store.read(update.append[self.name])
+        (latest,) = revised.agg(F.max("last_evaluated_at")).first()
         update.notes = {"clock": max(self.clock, latest or datetime.min).isoformat()}
         return update
 

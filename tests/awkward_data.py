@@ -94,13 +94,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         for evaluator_id in random.sample(evaluator_ids, pick([0, 1, 1, 2, 3, 4, 4, 14])):
             for criteria_id in random.sample(criteria_ids, pick([1, 2, 4])):
                 score = 7.0 if evaluator_id == 6 and scale != [None] else maybe(pick(scale))
-                rating = (response_id, evaluator_id, criteria_id, score, maybe(pick(TEXTS[:-1]), 0.7))
+                comments = maybe(pick(TEXTS[:-1]), 0.7)
+                rating = (response_id, evaluator_id, criteria_id, score, comments)
                 evaluations.append((LARGE + 3 * len(evaluations), *rating, moment()))
 
     def sent_rating():
         fresh = tuple(maybe(pick(ids), 0.03) for ids in (response_ids, evaluator_ids, criteria_ids))
         key = pick([(1, 1, 5), fresh, pick([fresh, pick(evaluations)[1:4]])])
-        return *key, pick(SENT_SCORES + SCORES[:19]), maybe(pick(TEXTS[:-1]), 0.5), moment(), moment()
+        score, comments = pick(SENT_SCORES + SCORES[:19]), maybe(pick(TEXTS[:-1]), 0.5)
+        return *key, score, comments, moment(), moment()
+
+    def sent_prompt():
+        return maybe(text(random.randrange(60, 100))), maybe(category()), pick(DIFFICULTIES)
 
     def feed(size, make):
         ids = sorted(random.sample(range(2 * size), size - 1)) + [2**62]
@@ -116,9 +121,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "evaluation_criteria": criteria,
         "evaluations": evaluations,
         "incoming_evaluators": feed(30, lambda: (pick(TYPES), pick(names))),
-        "incoming_prompts": feed(
-            90, lambda: (maybe(text(random.randrange(60, 100))), maybe(category()), pick(DIFFICULTIES))
-        ),
+        "incoming_prompts": feed(90, sent_prompt),
         "incoming_responses": feed(90, lambda: tuple(maybe(value) for value in response())),
         "incoming_evaluations": feed(600, sent_rating),
     }

@@ -1,35 +1,17 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-from scorewright.session import session_builder
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
-
-# Test queries are too short for the optimising compiler to earn back its own running time.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving, which no result may depend on."""
-    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    session = (
-        session_builder()
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import sys
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright import Dataset, schema
+from scorewright.session import session_builder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,6 +27,26 @@ ARROW_TYPES = {
     "decimal(7,2)": pa.decimal128(7, 2),
 }
 
+# Test queries are too short for the optimising compiler to earn back its own running time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def local_session() -> SparkSession:
+    """Start Spark in a zone with daylight saving, which no result may depend on."""
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+    session = (
+        session_builder()
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Build a declared table. Rows may leave out their last columns, which are then null."""

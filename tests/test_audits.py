@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from scorewright.operators import audits
+from scorewright.operators import audits, plausibility
 from scorewright.sources.tables import literal_rows
 from tests.support import assert_same_rows, dataset, ratings, tuples
 
@@ -13,7 +13,11 @@ def test_nulls_in_keys_and_required_columns(spark):
     broken = dataset(spark, llm_models=[(None, "alpha"), (2, "")], prompts=[(1, None, None)])
     assert_same_rows(
         tuples(audits.check_not_null(broken), "table_name", "column_name", "row_id"),
-        [("llm_models", "model_id", None), ("prompts", "prompt_text", 1), ("prompts", "category", 1)],
+        [
+            ("llm_models", "model_id", None),
+            ("prompts", "prompt_text", 1),
+            ("prompts", "category", 1),
+        ],
     )
 
 
@@ -47,3 +51,9 @@ def test_the_score_range_includes_its_ends_and_can_be_changed(spark):
     rated = dataset(spark, evaluations=ratings({1: [0.9, 1, 10, 10.1, None]}))
     assert sorted(tuples(audits.out_of_range_scores(rated), "evaluation_id")) == [(1,), (4,)]
     assert audits.out_of_range_scores(rated, low=0.9, high=9.9).count() == 2
+
+
+def test_variants_differ_in_case_or_spacing_and_are_not_exact_copies(spark):
+    texts = ["Été chaud", "été\t CHAUD\N{NO-BREAK SPACE}", "Été chaud", "étéchaud", "", "\n"]
+    prompts = dataset(spark, prompts=[(n, text, "code") for n, text in enumerate(texts)])
+    assert sorted(tuples(plausibility.prompt_variants(prompts))) == [(1, 0), (5, 4)]

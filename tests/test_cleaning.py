@@ -48,7 +48,7 @@ def test_cleaning_makes_no_orphans_and_a_second_pass_changes_nothing(spark, awkw
     assert set(tuples(twice, "rows_deleted", "rows_changed")) == {(0, 0)}
 
 
-def test_a_restart_keeps_the_finished_table_and_ignores_partial_output(spark, awkward_dir, tmp_path):
+def test_a_restart_keeps_finished_tables_and_ignores_partial_output(spark, awkward_dir, tmp_path):
     stopped = Store(spark, str(tmp_path))
     write_cleaned(stopped, awkward_dir, stop_after=schema.EVALUATIONS)
     stopped.write("ai_responses", load_tables(spark, awkward_dir).responses.limit(3))
@@ -64,7 +64,8 @@ def test_a_restart_keeps_the_finished_table_and_ignores_partial_output(spark, aw
 
 
 def test_a_restart_on_changed_input_starts_over(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path / "in", evaluations=ratings({1: [5]})), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", evaluations=ratings({1: [5]}))
+    out = str(tmp_path / "out")
     write_cleaned(Store(spark, out), data_dir, stop_after=schema.EVALUATIONS)
     write_tables(tmp_path / "in", evaluations=ratings({1: [5, 6, 7]}))
     write_cleaned(Store(spark, out), data_dir)

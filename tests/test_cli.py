@@ -31,7 +31,7 @@ def test_options_are_read_by_the_type_of_their_parameter():
 def test_a_result_is_saved_or_shown(spark, awkward_dir, tmp_path, capsys):
     main(["sample_prompts", awkward_dir, "--n", "7", "--save", str(tmp_path / "sample")])
     assert spark.read.parquet(str(tmp_path / "sample")).count() == 7
-    query = "SELECT min(model_name) FROM model_performance_summary JOIN llm_models USING (model_name)"
+    query = "SELECT min(model_name) FROM model_performance_summary NATURAL JOIN llm_models"
     main(["sql", awkward_dir, "--query", query])
     assert "Alpha" in capsys.readouterr().out
 

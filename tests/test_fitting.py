@@ -21,7 +21,6 @@ from scorewright.fitting import (
     themes,
 )
 from scorewright.plans import fitting
-from scorewright.sources.tables import literal_rows
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -35,7 +34,7 @@ from tests.support import (
 
 SCORES = """SELECT response_id, evaluator_id, criteria_id, score::DOUBLE, evaluation_id
     FROM evaluations WHERE score IS NOT NULL ORDER BY evaluation_id"""
-PROMPT_SCORES = """SELECT lower(trim(category, ' ')), prompt_id, model_name, sum(score), count(score)
+PROMPT_SCORES = """SELECT lower(trim(category, ' ')), prompt_id, model_name, sum(score), count(*)
     FROM evaluations JOIN ai_responses USING (response_id) JOIN llm_models USING (model_id)
     LEFT JOIN prompts USING (prompt_id) WHERE score IS NOT NULL GROUP BY ALL"""
 
@@ -157,7 +156,8 @@ def test_the_bootstrap_agrees_with_drawing_prompts(spark, sample_dir):
     for _, prompt, name, total, count in scores:
         points[prompts[prompt], names[name]] = total / count
         seen[prompts[prompt], names[name]] = 1
-    draws = np.random.default_rng(0).multinomial(len(prompts), [1 / len(prompts)] * len(prompts), 4000)
+    size = len(prompts)
+    draws = np.random.default_rng(0).multinomial(size, [1 / size] * size, 4000)
     with np.errstate(invalid="ignore"):
         means = draws @ points / (draws @ seen)
 
@@ -188,7 +188,7 @@ def test_models_with_equal_scores_share_the_lead(spark):
     assert_same_rows(shares, [("a", 0.5), ("b", 0.5), ("c", 0.0)])
 
 
-def test_the_saved_response_predictor_beats_the_mean_on_later_responses(spark, sample_dir, tmp_path):
+def test_the_saved_response_predictor_beats_the_training_mean(spark, sample_dir, tmp_path):
     labels = sql_rows(
         sample_dir,
         """SELECT response_id, avg(score), (avg(score) IS NOT NULL AND generated_at < '2025-11-01')
@@ -218,13 +218,13 @@ def test_the_rating_predictor_beats_the_response_mean(spark, sample_dir, tmp_pat
     for given in by_response.values():
         last = given[-1][0]
         if others := [score for rater, _, score, _ in given if rater != last]:
-            baseline |= {n: (score, np.mean(others)) for rater, _, score, n in given if rater == last}
+            baseline |= {n: (score, np.mean(others)) for who, _, score, n in given if who == last}
 
     rows = tuples(fitting.predict_evaluator_scores(spark, sample_dir, str(tmp_path)))
     assert sorted(row[0] for row in rows) == sorted(baseline)
     assert rmse(row[1:] for row in rows) < 0.85 * rmse(baseline.values())
 
-    unknown = literal_rows(spark, [(-1, -1, -1)], "response_id long, evaluator_id long, criteria_id long")
+    unknown = dataset(spark, evaluations=[(1, -1, -1, -1)]).evaluations
     (guess,) = evaluator_scores.predict_ratings(Store(spark, str(tmp_path)), unknown).collect()
     assert 5 < guess.predicted_score < 9
 
@@ -259,13 +259,15 @@ def test_planted_themes_are_found_and_charged_to_the_right_model(spark):
         spark,
         llm_models=numbered(zip("ab")),
         ai_responses=[(1, 1, 1, ""), (2, 1, 2, "")],
-        evaluations=numbered([*rated, (1, 0, 2, 1, "  "), (1, 0, 3, None, "wrong"), (9, 0, 1, 1, "a")]),
+        evaluations=numbered(
+            [*rated, (1, 0, 2, 1, "  "), (1, 0, 3, None, "wrong"), (9, 0, 1, 1, "a")]
+        ),
     )
     found = themes.find_themes(project)
     words_of = defaultdict(set)
     for theme, word, _ in tuples(found.words):
         words_of[theme].add(word)
-    assert sorted(map(sorted, words_of.values())) == sorted([["awful"], sorted(facts), sorted(length)])
+    assert sorted(map(sorted, words_of.values())) == sorted(map(sorted, [["awful"], facts, length]))
 
     expected = Counter(
         ("ab"[model - 1], theme)

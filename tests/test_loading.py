@@ -10,7 +10,7 @@ import pytest
 from scorewright import Store, schema
 from scorewright.operators.loader import RejectedRowsError
 from scorewright.plans import loading
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_same_rows, numbered, tuples, write_tables
 
 EARLY, NOON, LATE = (datetime(2026, 1, 5, hour) for hour in (8, 12, 16))
 
@@ -54,9 +54,9 @@ def contents(spark, folder):
 
 def test_initial_load_rejects_children_of_rejected_rows_and_says_why(spark, tmp_path, out):
     tables = STORED | {
-        "prompts": [(10, "a", "Code "), (11, "b", "code", "tricky"), (12, "c", "x"), (12, "d", "x")],
+        "prompts": [(10, "a", "Code "), (11, "b", "x", "tricky"), (12, "c", "x"), (12, "d", "x")],
         "ai_responses": [(20, 10, 1, "kept"), (21, 11, 1, "child"), (None, 10, 1, "no id")],
-        "evaluations": [(1, 20, 30, 1, 8), (2, 21, 30, 1, 8), (3, 20, 31, 1, 0.9), (4, 20, 30, 1, 6)],
+        "evaluations": numbered([(20, 30, 1, 8), (21, 30, 1, 8), (20, 31, 1, 0.9), (20, 30, 1, 6)]),
     }
     data_dir = write_tables(tmp_path / "in", **tables)
     with pytest.raises(RejectedRowsError):
@@ -156,6 +156,7 @@ def test_corrections_take_the_latest_word_and_settle(spark, data_dir, out):
         (2, "out_of_range"),
         (5, "undated"),
     ]
-    assert set(tuples(loading.merge_score_corrections(spark, data_dir, out), "action")) == {("kept",)}
+    again = loading.merge_score_corrections(spark, data_dir, out)
+    assert set(tuples(again, "action")) == {("kept",)}
     assert contents(spark, out) == once
     assert tuples(Store(spark, out, version=1).table("evaluations"), "comments") == [("stored",)]

@@ -14,7 +14,8 @@ REPORTS = {name: job for name, job in all_jobs().items() if job.__module__ == re
 
 
 def plan_of(frame) -> str:
-    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    modes = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    mode = modes.fromString("formatted")
     return frame._jdf.queryExecution().explainString(mode)
 
 
@@ -30,7 +31,9 @@ def test_reports_use_no_cross_join_or_row_udf_and_skip_the_texts(spark, awkward_
         assert not columns_read(plan) & {"response_text", "comments"}
 
 
-@pytest.mark.parametrize("name", ["model_rank_in_category", "model_leaderboard", "difficulty_trend"])
+@pytest.mark.parametrize(
+    "name", ["model_rank_in_category", "model_leaderboard", "difficulty_trend"]
+)
 def test_salted_joins_still_prune_columns_and_total_the_ratings_first(big_spark, awkward_dir, name):
     plan = plan_of(REPORTS[name](big_spark, awkward_dir))
     assert "SPARK_PARTITION_ID" in plan

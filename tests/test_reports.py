@@ -59,9 +59,10 @@ def test_a_small_project_worked_out_by_hand(spark):
         prompts=[(1, "p", "digest"), (3, "q", "usage"), (4, "r", "code")],
         ai_responses=numbered([(1, 1, ""), (1, 2, ""), (3, 1, ""), (3, 2, ""), (4, 3, "")]),
         evaluation_criteria=numbered(zip("vwxyz")),
-        evaluations=numbered((response, *rating) for response in given for rating in given[response]),
+        evaluations=numbered((answer, *rating) for answer in given for rating in given[answer]),
     )
-    assert tuples(models.model_leaderboard(project)) == [("b", 9.5, 5), ("a", 8.8, 5), ("c", 8.75, 2)]
+    leaderboard = models.model_leaderboard(project)
+    assert tuples(leaderboard) == [("b", 9.5, 5), ("a", 8.8, 5), ("c", 8.75, 2)]
     assert tuples(models.model_criterion_scores(project))[:4] == [
         ("a", "y", 9.5),
         ("a", "w", 9.0),
@@ -73,7 +74,8 @@ def test_a_small_project_worked_out_by_hand(spark):
         (3, "a", 9.25),
         (2, "b", 9.17),
     ]
-    assert tuples(evaluators.evaluator_disagreement(project)) == [(1, "a", 0.5, 2), (2, "b", 0.29, 2)]
+    contested = evaluators.evaluator_disagreement(project)
+    assert tuples(contested) == [(1, "a", 0.5, 2), (2, "b", 0.29, 2)]
     assert tuples(models.model_rank_in_category(project)) == [
         ("code", "c", 8.75, 1),
         ("digest", "b", 9.17, 1),
@@ -135,7 +137,7 @@ def test_the_running_average_weighs_days_equally_and_hits_exact_halves(spark):
     ("day", "scores", "alerts"),
     [(29, [6.1] * 20, 1), (30, [6.1] * 20, 0), (29, [6.1] * 19, 0), (29, [6.1] * 19 + [6.2], 0)],
 )
-def test_an_alert_needs_a_full_point_enough_scores_and_a_recent_baseline(spark, day, scores, alerts):
+def test_an_alert_needs_a_full_point_enough_scores_and_a_fresh_baseline(spark, day, scores, alerts):
     project = one_response_a_day(spark, {1: [7.1] * 20, day: scores})
     assert trends.score_drop_alerts(project).count() == alerts
 
@@ -143,7 +145,8 @@ def test_an_alert_needs_a_full_point_enough_scores_and_a_recent_baseline(spark,
 def test_a_model_exactly_at_the_margin_contends_and_wins_on_speed(spark):
     scores = {"best": [7.2], "near": [7.1], "too far": [7.1, 7.1, 7], "untimed": [7.2]}
     project = one_response_each(spark, scores, latencies=[900, 500, 1, None])
-    assert tuples(latency.recommend_model_per_category(project)) == [("code", "near", 7.1, 500.0, 3)]
+    recommended = latency.recommend_model_per_category(project)
+    assert tuples(recommended) == [("code", "near", 7.1, 500.0, 3)]
 
 
 def test_the_frontier_keeps_equals_and_drops_the_matched_but_slower(spark):

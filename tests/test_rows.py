@@ -32,7 +32,8 @@ def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
 
 def test_value_positions_count_across_bands(spark):
     random = Random(1)
-    rows = [(random.choice("ab"), random.randrange(-40, 40), random.randrange(1, 4)) for _ in range(300)]
+    choices = ("ab", range(-40, 40), range(1, 4))
+    rows = [tuple(map(random.choice, choices)) for _ in range(300)]
     frame = literal_rows(spark, rows, "name string, value int, weight bigint")
 
     def weight(name, keep):

@@ -67,7 +67,11 @@ def test_group_totals_equal_windows_with_and_without_hot_keys(spark, big_spark):
         ("id",): {"alone": "count(*)"},
     }
     expected = skewed(spark).selectExpr(
-        "*", "count(*) OVER (PARTITION BY key)", "NULL", "max(id) OVER (PARTITION BY key, part)", "1"
+        "*",
+        "count(*) OVER (PARTITION BY key) AS n",
+        "NULL AS nothing",
+        "max(id) OVER (PARTITION BY key, part) AS top",
+        "1 AS alone",
     )
     for session in (spark, big_spark):
         assert_same_rows(tuples(with_group_totals(skewed(session), totals)), tuples(expected))

@@ -37,7 +37,8 @@ def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.save({"a": spark.range(1), "b": spark.range(2)})
     with pytest.raises(Exception, match="disk on fire"):
-        store.save({"a": spark.range(5), "b": spark.sql("SELECT int(raise_error('disk on fire')) id")})
+        failing = spark.sql("SELECT int(raise_error('disk on fire')) AS id")
+        store.save({"a": spark.range(5), "b": failing})
     reopened = Store(spark, str(tmp_path))
     assert (reopened.table("a").count(), reopened.table("b").count()) == (1, 2)
 
