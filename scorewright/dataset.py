@@ -10,11 +10,15 @@ from scorewright import schema
 
 
 class Dataset:
-    """Tables by name. A table is opened on first use, so a job needs only those that it reads."""
+    """Tables by name. A table is opened on first use, so a job needs only those that it reads.
+
+    ``precomputed`` holds joins of these tables that a run has written for its reports to share.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self.precomputed: dict[str, DataFrame] = {}
 
     @staticmethod
     def of(**tables: DataFrame) -> Dataset:
@@ -30,16 +34,16 @@ class Dataset:
         """Return a dataset in which some tables are swapped for others."""
         return Dataset(lambda name: tables[name] if name in tables else self.table(name))
 
-    def for_parent_join(self, table: schema.Table) -> DataFrame:
-        """Return ``table`` for an inner join with its parent: prompts or responses.
+    def before_deletes(self, table: schema.Table) -> DataFrame:
+        """Return ``table``, possibly still with the rows that cleaning deletes.
 
-        The result may hold rows whose parent was deleted, since the join drops those anyway.
-        This spares a cleaned dataset a second join over its largest tables.
+        An inner join with a cleaned parent drops those rows anyway, so a report can spare a lazily
+        cleaned dataset a second join over its largest tables.
         """
         return self.table(table.name)
 
     def without_deleted_responses(self, rows: DataFrame) -> DataFrame:
-        """Drop what ``for_parent_join`` left in from rows that carry a ``response_id``."""
+        """Drop what ``before_deletes`` left in from rows that carry a ``response_id``."""
         return rows
 
     def create_views(self, tables: Iterable[schema.Table] = schema.STORED) -> None:

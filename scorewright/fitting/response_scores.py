@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
@@ -18,7 +18,7 @@ from scorewright.functions.columns import named
 from scorewright.functions.scores import mean, on_scale
 from scorewright.functions.text import words
 from scorewright.operators import facts
-from scorewright.operators.skew import lookup
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import MID_SCORE
 from scorewright.sources.tables import literal_rows
 
@@ -43,16 +43,27 @@ RIDGE = 10
 
 def describe_responses(dataset: Dataset) -> DataFrame:
     """Return the responses with the ``terms`` that a predictor reads. No rating goes into them."""
-    traits = ", ".join(f"concat('{name}=', {sql})" for name, sql in TRAITS.items())
-    terms = f"array_union(array_compact(array({traits})), {words('response_text')}) AS terms"
-    responses = lookup(dataset.responses, facts.prompt_labels(dataset), "prompt_id", how="left")
-    return responses.selectExpr("response_id", "generated_at", terms)
+    return _with_prompt(dataset, dataset.responses).select("response_id", _terms())
 
 
 def labelled_examples(dataset: Dataset) -> DataFrame:
-    """Add each described response's ``actual_score``, null if it has no score."""
-    responses = facts.with_totals(dataset, describe_responses(dataset), "left")
-    return responses.selectExpr("response_id", "generated_at", "terms", f"{mean()} AS actual_score")
+    """Describe the responses, with their time and ``actual_score``, null if they have no score.
+
+    Prompt and score are joined to the ids first, so that the texts are shuffled only once.
+    """
+    ids = dataset.responses.select("response_id", "prompt_id")
+    context = facts.with_totals(dataset, _with_prompt(dataset, ids), "left").drop("prompt_id")
+    responses = join_parent(dataset.responses, context, "response_id")
+    return responses.select("response_id", "generated_at", _terms(), *named(actual_score=mean()))
+
+
+def _with_prompt(dataset: Dataset, responses: DataFrame) -> DataFrame:
+    return lookup(responses, facts.prompt_labels(dataset), "prompt_id", how="left")
+
+
+def _terms() -> Column:
+    traits = ", ".join(f"concat('{name}=', {sql})" for name, sql in TRAITS.items())
+    return F.expr(f"array_union(array_compact(array({traits})), {words('response_text')}) AS terms")
 
 
 def fit_response_predictor(examples: DataFrame) -> PipelineModel:

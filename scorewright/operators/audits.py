@@ -17,7 +17,7 @@ from scorewright.operators.rows import stack
 from scorewright.operators.rules import Rule, foreign_key_rules, mark_missing_parents, value_rules
 from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import join_parent, lookup, with_group_totals
-from scorewright.schema import EVALUATIONS, MAX_SCORE, MIN_SCORE, STORED, Table
+from scorewright.schema import EVALUATIONS, MAX_SCORE, MIN_SCORE, PROMPTS, STORED, Table
 
 INCOMPLETE_RESPONSE = "response_text IS NULL OR word_count IS NULL OR latency_ms IS NULL"
 
@@ -124,7 +124,7 @@ def out_of_range_scores(
 
 def unevaluated_responses(dataset: Dataset) -> DataFrame:
     """Find responses without any rating. A rating without a score still counts as one."""
-    rated = dataset.for_parent_join(EVALUATIONS).select("response_id").distinct()
+    rated = dataset.before_deletes(EVALUATIONS).select("response_id").distinct()
     responses = dataset.responses.select("response_id", "model_id", "prompt_id")
     return join_parent(responses, rated, "response_id", how="left_anti")
 
@@ -132,8 +132,8 @@ def unevaluated_responses(dataset: Dataset) -> DataFrame:
 def orphan_responses(dataset: Dataset) -> DataFrame:
     """Find responses whose prompt does not exist."""
     responses = dataset.responses.select("response_id", "prompt_id", "model_id")
-    orphans = lookup(responses, dataset.prompts.select("prompt_id"), "prompt_id", how="left_anti")
-    return orphans.select(responses.columns)
+    prompts = dataset.before_deletes(PROMPTS).select("prompt_id")
+    return lookup(responses, prompts, "prompt_id", how="left_anti").select(responses.columns)
 
 
 # The audits that are run before an analysis, under the names that their findings carry.

@@ -95,7 +95,7 @@ class CleanedDataset(Dataset):
             return self.without_deleted_responses(rows)
         return rows
 
-    def for_parent_join(self, table: Table) -> DataFrame:
+    def before_deletes(self, table: Table) -> DataFrame:
         rows = self.raw.table(table.name)
         return rows if table is EVALUATIONS else repair(rows).drop("repaired")
 

@@ -6,7 +6,9 @@ join wherever a report allows it. That join is one to one and has no hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from copy import copy
+
+from pyspark.sql import Column, DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import sums, text_list
@@ -14,6 +16,9 @@ from scorewright.functions.scores import TOTALS, mean, score_totals, tenths
 from scorewright.functions.text import normal_category
 from scorewright.operators.skew import join_parent, lookup, with_group_totals
 from scorewright.schema import EVALUATIONS, ITEM_KEY, JUDGE_TYPE, PERSON_TYPES, RESPONSES
+from scorewright.workspace import materialize
+
+RATED_RESPONSES = "rated_responses"
 
 
 def scores(dataset: Dataset) -> DataFrame:
@@ -59,13 +64,13 @@ def named_responses(dataset: Dataset) -> DataFrame:
 
 def labelled_responses(dataset: Dataset) -> DataFrame:
     """The responses whose model and prompt exist, with model name, category and difficulty."""
-    responses = lookup(dataset.for_parent_join(RESPONSES), prompt_labels(dataset), "prompt_id")
+    responses = lookup(dataset.before_deletes(RESPONSES), prompt_labels(dataset), "prompt_id")
     return with_model_name(dataset, responses)
 
 
 def response_totals(dataset: Dataset) -> DataFrame:
     """The score totals per response id, for a join with the responses."""
-    return dataset.for_parent_join(EVALUATIONS).groupBy("response_id").agg(*score_totals())
+    return dataset.before_deletes(EVALUATIONS).groupBy("response_id").agg(*score_totals())
 
 
 def with_totals(dataset: Dataset, responses: DataFrame, how: str = "inner") -> DataFrame:
@@ -73,9 +78,27 @@ def with_totals(dataset: Dataset, responses: DataFrame, how: str = "inner") -> D
     return join_parent(responses, response_totals(dataset), "response_id", how=how)
 
 
-def totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> DataFrame:
-    """Total the ratings of ``responses`` by some of their columns."""
-    return with_totals(dataset, responses).groupBy(*keys).agg(*sums(*TOTALS))
+def rated_responses(dataset: Dataset, labelled: bool = False) -> DataFrame:
+    """The ``named_responses``, or ``labelled_responses``, that have a rating, with their totals."""
+    if RATED_RESPONSES in dataset.precomputed:
+        rated = dataset.precomputed[RATED_RESPONSES]
+        return rated.where("has_prompt") if labelled else rated
+    return with_totals(dataset, (labelled_responses if labelled else named_responses)(dataset))
+
+
+def precompute(dataset: Dataset) -> Dataset:
+    """Write ``rated_responses`` once, so that several reports need neither ratings nor joins."""
+    labels = prompt_labels(dataset).selectExpr("*", "true AS has_prompt")
+    responses = named_responses(dataset).drop("response_text")
+    rated = with_totals(dataset, lookup(responses, labels, "prompt_id", how="left"))
+    prepared = copy(dataset)
+    prepared.precomputed = {RATED_RESPONSES: materialize(rated)}
+    return prepared
+
+
+def totals_by(rated: DataFrame, *keys: str | Column) -> DataFrame:
+    """Add up the totals of responses by some of their columns."""
+    return rated.groupBy(*keys).agg(*sums(*TOTALS))
 
 
 def criterion_totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> DataFrame:
@@ -83,11 +106,10 @@ def criterion_totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> D
 
     A response has few ratings per criterion, so aggregating first would only add a shuffle.
     """
-    ratings = dataset.for_parent_join(EVALUATIONS).select(*ITEM_KEY, "score")
+    ratings = dataset.before_deletes(EVALUATIONS).select(*ITEM_KEY, "score")
     labelled = lookup(ratings, responses.select("response_id", *keys), "response_id")
     by_id = labelled.groupBy(*keys, "criteria_id").agg(*score_totals())
-    totals = with_criteria_name(dataset, by_id)
-    return totals.groupBy(*keys, "criteria_name").agg(*sums(*TOTALS))
+    return totals_by(with_criteria_name(dataset, by_id), *keys, "criteria_name")
 
 
 def prompt_scores(dataset: Dataset, model: str = "model_name") -> DataFrame:
@@ -95,7 +117,7 @@ def prompt_scores(dataset: Dataset, model: str = "model_name") -> DataFrame:
 
     However often a prompt was answered, it has at most one row per model from here on.
     """
-    totals = totals_by(dataset, named_responses(dataset), "prompt_id", model)
+    totals = totals_by(rated_responses(dataset), "prompt_id", model)
     return totals.where("scored > 0").selectExpr("*", f"{mean()} AS prompt_score")
 
 

@@ -24,6 +24,7 @@ from scorewright.schema import EVALUATIONS, INCOMING_EVALUATIONS, STORED, TABLES
 from scorewright.sources.store import Store, Written
 from scorewright.workspace import concurrently, materialize, scratch_space
 
+SUBMISSION_COLUMN = "submission_id bigint"
 IGNORED_CORRECTIONS = "ignored_corrections"
 
 # Chooses the rows to insert, given the stored table and the valid submissions.
@@ -41,7 +42,7 @@ def rejected_table(table: Table) -> str:
 
 def with_submission_ids(store: Store, table: Table) -> DataFrame:
     """Read a table with the submission that each row came from, null if it came from none."""
-    return store.table(table.name, extra_columns="submission_id bigint")
+    return store.table(table.name, extra_columns=SUBMISSION_COLUMN)
 
 
 def inserted_rows(store: Store, table: Table) -> DataFrame:

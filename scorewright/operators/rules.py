@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import text_list
-from scorewright.operators.sizes import is_small
+from scorewright.operators.sizes import fits_broadcast
 from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import Table
 from scorewright.workspace import materialize
@@ -70,9 +70,9 @@ def mark_missing_parents(rows: DataFrame, table: Table, parents: Dataset) -> Dat
         key = field.name
         listed = parents.table(field.parent).select(key)
         missing = f"{key} IS NOT NULL AND _listed IS NULL"
-        if not is_small(listed):
+        if not fits_broadcast(listed):
             used = rows.select(key).distinct()
-            if is_small(used):
+            if fits_broadcast(used):
                 listed = join_parent(listed, used, key, how="left_semi")
             listed = materialize(join_parent(used, listed, key, how="left_anti"))
             missing = "_listed IS NOT NULL"

@@ -22,8 +22,15 @@ def is_small(rows: DataFrame) -> bool:
 
     This bounds filters, aggregates and joins on a unique key, but not operators that add rows.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether ``rows`` is small, or within the threshold once unused columns are left out."""
+    if is_small(rows):
+        return True
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _broadcast_threshold(rows.sparkSession)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -36,3 +43,7 @@ def task_count(rows: DataFrame) -> int:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read more than once: write them, unless recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import named
-from scorewright.operators.sizes import input_bytes, is_small, shuffle_partitions, task_count
+from scorewright.operators.sizes import (
+    fits_broadcast,
+    input_bytes,
+    is_small,
+    shuffle_partitions,
+    task_count,
+)
 from scorewright.sources.tables import literal_rows
 
 # Hot keys are looked for in a sample of about this many input bytes per shuffle partition.
@@ -58,12 +64,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def join_parent(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which have no hot key, with a ``parent`` that has at most one row per key.
 
-    The parent is broadcast if it is small, and hashed if each partition of it is. Beyond that Spark
-    sorts both sides, which takes any size. ``how`` is an inner join or one of the left joins.
+    The parent is broadcast if it is small, and hashed if each partition of it is. Otherwise Spark
+    broadcasts the rows, or sorts both sides. ``how`` is an inner join or one of the left joins.
     """
-    if is_small(parent):
+    hashable_bytes = HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    if fits_broadcast(parent):
         parent = F.broadcast(parent)
-    elif input_bytes(parent) <= HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession):
+    elif input_bytes(parent) <= hashable_bytes and not is_small(rows):
         parent = parent.hint("shuffle_hash")
     return rows.join(parent, list(keys), how)
 
@@ -73,7 +80,7 @@ def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -
 
     Each hot key is spread over several tasks, and each of those gets a copy of its parent row.
     """
-    hot = {} if is_small(parent) else hot_keys(rows, keys)
+    hot = {} if fits_broadcast(parent) else hot_keys(rows, keys)
     if not hot:
         return join_parent(rows, parent, *keys, how=how)
     spread, copied = _salted(rows, keys, hot, SPREAD), _salted(parent, keys, hot, COPY)

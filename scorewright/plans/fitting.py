@@ -99,7 +99,7 @@ def apply_response_predictor(spark: SparkSession, data_dir: str, predictor_dir:
     store = Store(spark, predictor_dir)
     predictor = PipelineModel.load(f"{store.root}/{store.notes['predictor']}")
     described = response_scores.describe_responses(load_tables(spark, data_dir))
-    return response_scores.predict_responses(predictor, described.drop("generated_at"))
+    return response_scores.predict_responses(predictor, described)
 
 
 def predict_evaluator_scores(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright import schema
 from scorewright.dataset import Dataset
-from scorewright.operators import audits, cleaning
+from scorewright.operators import audits, cleaning, facts
 from scorewright.operators.rows import stack
 from scorewright.plans.cleaning import write_cleaned
 from scorewright.plans.loading import append_feeds, create_store
@@ -35,6 +35,8 @@ def _first_summary_page(cleaned: Dataset) -> DataFrame:
 # Sections up to this one read the raw tables. It writes the snapshot that later sections read.
 CLEANING_SECTION = 2
 VIEW_SECTION = 10
+# The reports of these sections all start from the same totals per response.
+TOTALS_SECTIONS = {5, 7, 8}
 
 SECTIONS: dict[int, dict[str, Report]] = {
     1: {
@@ -81,19 +83,22 @@ def analysis_run(
         raise ValueError(f"Choose sections from {list(SECTIONS)}, not {list(sections)}")
     sections = sorted(set(sections))
     folder = output_dir or new_folder(spark, "analysis")
-    reports = Store(spark, f"{folder}/reports")
+    snapshot, reports = Store(spark, f"{folder}/cleaned"), Store(spark, f"{folder}/reports")
     stamp = source_stamp(spark, data_dir, schema.STORED)
+    pending = [number for number in sections if reports.notes.get(f"section {number}") != stamp]
 
     raw = load_tables(spark, data_dir, require=schema.STORED)
-    _write_sections(reports, raw, [n for n in sections if n <= CLEANING_SECTION], stamp)
-    if sections[-1] >= CLEANING_SECTION:
-        snapshot = Store(spark, f"{folder}/cleaned")
-        write_cleaned(snapshot, data_dir)
+    with scratch_space(spark):
+        _write_sections(reports, raw, [n for n in pending if n <= CLEANING_SECTION], stamp)
+        if sections[-1] >= CLEANING_SECTION:
+            write_cleaned(snapshot, data_dir)
         cleaned = snapshot.dataset()
-        _write_sections(reports, cleaned, [n for n in sections if n > CLEANING_SECTION], stamp)
-        if VIEW_SECTION in sections:
-            # A view lasts for one session, so a restart needs it again even if the section is done.
-            summary.model_performance_summary(cleaned)
+        if TOTALS_SECTIONS.intersection(pending):
+            cleaned = facts.precompute(cleaned)
+        _write_sections(reports, cleaned, [n for n in pending if n > CLEANING_SECTION], stamp)
+    if VIEW_SECTION in sections and VIEW_SECTION not in pending:
+        # A view lasts for one session, so a restart needs it again although the section is done.
+        summary.model_performance_summary(snapshot.dataset())
 
     return stack(
         reports.table(name).selectExpr(
@@ -105,16 +110,14 @@ def analysis_run(
 
 
 def _write_sections(store: Store, dataset: Dataset, numbers: Sequence[int], stamp: str) -> None:
-    """Compute the unfinished sections side by side, and publish them one by one in order."""
+    """Compute sections side by side, and publish them one by one in order."""
 
     def write(number: int) -> dict[str, Written]:
         section = SECTIONS[number]
         return store.write_all({name: report(dataset) for name, report in section.items()})
 
-    pending = [number for number in numbers if store.notes.get(f"section {number}") != stamp]
-    with scratch_space(store.spark):
-        for number, written in zip(pending, concurrently(store.spark, write, pending), strict=True):
-            store.publish(replace=written, notes={f"section {number}": stamp})
+    for number, written in zip(numbers, concurrently(store.spark, write, numbers), strict=True):
+        store.publish(replace=written, notes={f"section {number}": stamp})
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def evaluator_disagreement(dataset: Dataset, n: int | None = 20) -> DataFrame:
     The spread pools all criteria, so a response that is uneven across them shows up as well.
     """
     spreads = (
-        dataset.for_parent_join(EVALUATIONS)
+        dataset.before_deletes(EVALUATIONS)
         .groupBy("response_id")
         .agg(*score_totals(squares=True), *named(num_evaluators="count(DISTINCT evaluator_id)"))
         .where("num_evaluators > 1")

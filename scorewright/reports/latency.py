@@ -55,7 +55,7 @@ def quality_latency_frontier(dataset: Dataset) -> DataFrame:
 
     The last step orders the versions in one task. By then there is a single row for each.
     """
-    totals = facts.totals_by(dataset, facts.named_responses(dataset), "model_id", "model_name")
+    totals = facts.totals_by(facts.rated_responses(dataset), "model_id", "model_name")
     versions = totals.join(median_latency(dataset), "model_id").selectExpr(
         "*", f"struct({precise_ratio()}, 0 - median_latency_ms) AS merit"
     )

@@ -9,13 +9,13 @@ from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import AVG_SCORE, mean, precise_ratio, scatter, score_totals, wide
 from scorewright.operators import facts
-from scorewright.operators.skew import lookup
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS
 
 
 def model_leaderboard(dataset: Dataset) -> DataFrame:
     """Give each model's mean over all its ratings, best first."""
-    totals = facts.totals_by(dataset, facts.named_responses(dataset), "model_name")
+    totals = facts.totals_by(facts.rated_responses(dataset), "model_name")
     means = totals.selectExpr("model_name", AVG_SCORE, "rated AS num_evaluations")
     return means.orderBy(F.desc_nulls_first("avg_score"), "model_name")
 
@@ -29,7 +29,7 @@ def model_criterion_scores(dataset: Dataset) -> DataFrame:
 
 def category_totals(dataset: Dataset) -> DataFrame:
     """Total the ratings per category and model."""
-    return facts.totals_by(dataset, facts.labelled_responses(dataset), "category", "model_name")
+    return facts.totals_by(facts.rated_responses(dataset, labelled=True), "category", "model_name")
 
 
 def weak_model_categories(dataset: Dataset, below: float = 6) -> DataFrame:
@@ -59,10 +59,10 @@ def model_rank_in_category(dataset: Dataset) -> DataFrame:
 
 def score_range(dataset: Dataset) -> DataFrame:
     """Give the lowest and the highest score that each model received."""
-    per_response = dataset.for_parent_join(EVALUATIONS).groupBy("response_id")
+    per_response = dataset.before_deletes(EVALUATIONS).groupBy("response_id")
     ranges = per_response.agg(*named(low="min(score)", high="max(score)"))
-    per_model = facts.named_responses(dataset).join(ranges, "response_id").groupBy("model_name")
-    return per_model.agg(*named(min_score="min(low)", max_score="max(high)"))
+    responses = join_parent(facts.named_responses(dataset), ranges, "response_id")
+    return responses.groupBy("model_name").agg(*named(min_score="min(low)", max_score="max(high)"))
 
 
 def standardized_leaderboard(dataset: Dataset) -> DataFrame:

@@ -100,7 +100,7 @@ def response_details(dataset: Dataset, n: int | None = 10) -> DataFrame:
     if n is not None:
         labels = top(labelled.select("response_id", "model_name", "category"), n, "response_id")
         chosen = labels.collect()
-        texts = dataset.for_parent_join(RESPONSES).select("response_id", "response_text")
+        texts = dataset.before_deletes(RESPONSES).select("response_id", "response_text")
         texts = texts.where(F.col("response_id").isin([row.response_id for row in chosen]))
         labels = literal_rows(labels.sparkSession, chosen, labels.schema.toDDL())
         labelled = join_parent(texts, labels, "response_id")
@@ -162,7 +162,7 @@ def category_volumes(dataset: Dataset) -> DataFrame:
         "total_words": "sum(word_count)",
         "num_evaluations": "sum(rated)",
     }
-    responses = facts.with_totals(dataset, dataset.for_parent_join(RESPONSES), "left")
+    responses = facts.with_totals(dataset, dataset.before_deletes(RESPONSES), "left")
     per_prompt = responses.groupBy("prompt_id").agg(*named(**volumes))
     categories = dataset.prompts.join(per_prompt, "prompt_id", "left").groupBy("category")
     totals = {name: f"coalesce(sum({name}), 0)" for name in volumes}

@@ -13,7 +13,7 @@ from scorewright.functions.scores import AVG_SCORE, TIER_CUTS, mean, tier_name,
 from scorewright.operators import facts
 from scorewright.operators.rows import top, value_positions
 from scorewright.operators.sizes import reusable
-from scorewright.operators.skew import lookup
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import RESPONSES
 
 
@@ -24,14 +24,15 @@ def above_average_responses(dataset: Dataset, n: int | None = 20) -> DataFrame:
     above = totals.withColumn("overall", overall).where(
         f"{wide('total')} * overall.scored > {wide('overall.total')} * scored"
     )
-    responses = facts.with_model_name(dataset, dataset.for_parent_join(RESPONSES))
-    means = responses.join(above, "response_id").selectExpr("response_id", "model_name", AVG_SCORE)
+    responses = facts.with_model_name(dataset, dataset.before_deletes(RESPONSES))
+    named_above = join_parent(responses, above, "response_id")
+    means = named_above.selectExpr("response_id", "model_name", AVG_SCORE)
     return top(means, n, F.desc("avg_score"), "response_id")
 
 
 def tiered_responses(dataset: Dataset, cuts: Sequence[float] = TIER_CUTS) -> DataFrame:
     """Label every rated response with the quality tier of its rounded mean."""
-    totals = facts.with_totals(dataset, facts.labelled_responses(dataset))
+    totals = facts.rated_responses(dataset, labelled=True)
     means = totals.selectExpr("response_id", "model_name", "category", AVG_SCORE)
     return means.withColumn("quality_tier", F.expr(tier_name("avg_score", cuts)))
 
@@ -59,7 +60,7 @@ def response_rank_in_category(dataset: Dataset) -> DataFrame:
     """
     # No score reaches 100, so this sorts null means first without putting nulls into a join key.
     sort_key = f"0 - coalesce({mean()}, 100) AS sort_key"
-    totals = facts.with_totals(dataset, facts.labelled_responses(dataset))
+    totals = facts.rated_responses(dataset, labelled=True)
     labels = ("category", "model_name", "response_id")
     means = reusable(totals.selectExpr(*labels, AVG_SCORE, sort_key))
     positions = value_positions(means, "category", "sort_key", band="floor(sort_key * 100)")
@@ -73,9 +74,9 @@ def hardest_prompts(dataset: Dataset, n: int = 20, min_models: int = 2) -> DataF
 
     One weak model does not make a prompt hard, so ``min_models`` versions must have been scored.
     """
-    responses = dataset.for_parent_join(RESPONSES)
+    responses = facts.with_totals(dataset, dataset.before_deletes(RESPONSES))
     prompts = (
-        facts.totals_by(dataset, responses, "prompt_id", "model_id")
+        facts.totals_by(responses, "prompt_id", "model_id")
         .where("scored > 0")
         .groupBy("prompt_id")
         .agg(*sums("total", "scored"), *named(num_models="count(*)"))

@@ -46,7 +46,7 @@ def dashboard_totals(dataset: Dataset) -> DataFrame:
     those. Only across criteria they do not, and there each response is counted at its first
     criterion. The cube is therefore taken of a few summary rows, not of the ratings.
     """
-    ratings = colocate(dataset.for_parent_join(EVALUATIONS), "response_id")
+    ratings = colocate(dataset.before_deletes(EVALUATIONS), "response_id")
     items = facts.with_criteria_name(dataset, ratings).groupBy("response_id", "criteria_name")
     first = "row_number() OVER (PARTITION BY response_id ORDER BY criteria_name) = 1 AS is_first"
     items = items.agg(*score_totals()).selectExpr("*", first)

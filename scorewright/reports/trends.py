@@ -17,9 +17,8 @@ from scorewright.schema import DIFFICULTY_LEVELS
 SKETCH_BITS = 14
 
 
-def _daily_totals(dataset: Dataset, responses: DataFrame, model: str) -> DataFrame:
-    dated = responses.selectExpr("response_id", model, "date(generated_at) AS response_date")
-    return facts.totals_by(dataset, dated, model, "response_date")
+def _daily_totals(rated: DataFrame, model: str) -> DataFrame:
+    return facts.totals_by(rated, model, *named(response_date="date(generated_at)"))
 
 
 def running_model_average(dataset: Dataset) -> DataFrame:
@@ -27,7 +26,7 @@ def running_model_average(dataset: Dataset) -> DataFrame:
 
     Every day weighs the same, however many scores it has. Undated responses come last.
     """
-    totals = _daily_totals(dataset, facts.named_responses(dataset), "model_name")
+    totals = _daily_totals(facts.rated_responses(dataset), "model_name")
     so_far = "OVER (PARTITION BY model_name ORDER BY response_date NULLS LAST)"
     running_tenths = f"avg(cast({precise_ratio()} AS decimal(23, 19))) {so_far}"
     # The inner rounding keeps repeating fractions that add up to an exact half from missing it.
@@ -43,10 +42,10 @@ def running_model_average(dataset: Dataset) -> DataFrame:
 def difficulty_trend(dataset: Dataset) -> DataFrame:
     """Give monthly means per model and difficulty, against easy prompts and the month before."""
     graded = f"generated_at IS NOT NULL AND difficulty_level IN ({text_list(DIFFICULTY_LEVELS)})"
-    responses = facts.labelled_responses(dataset).where(graded)
+    responses = facts.rated_responses(dataset, labelled=True).where(graded)
     responses = responses.withColumn("month_start", F.expr(month_start("generated_at")))
     cell = ["model_name", "month_start", "difficulty_level"]
-    means = facts.totals_by(dataset, responses, *cell).where("scored > 0")
+    means = facts.totals_by(responses, *cell).where("scored > 0")
 
     easy = (
         "max(if(difficulty_level = 'easy', mean_score, NULL)) "
@@ -72,8 +71,8 @@ def score_drop_alerts(
         "OVER (PARTITION BY model_id ORDER BY unix_date(response_date) "
         f"RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
     )
-    dated = dataset.responses.where("generated_at IS NOT NULL")
-    days = _daily_totals(dataset, dated, "model_id").selectExpr(
+    dated = facts.with_totals(dataset, dataset.responses.where("generated_at IS NOT NULL"))
+    days = _daily_totals(dated, "model_id").selectExpr(
         "*", f"sum(total) {recent} AS base_total", f"sum(scored) {recent} AS base_scored"
     )
     fall = f"{wide('base_total')} * scored - {wide('total')} * base_scored"

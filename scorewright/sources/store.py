@@ -38,13 +38,13 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
-        self._files = Files(spark, root)
-        self.root = self._files.absolute(root)
+        self.files = Files(spark, root)
+        self.root = self.files.absolute(root)
         self.version = self._latest_version() if version is None else version
         self.tables: dict[str, Written] = {}
         self.notes: dict[str, Any] = {}
         if self.version:
-            manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+            manifest = json.loads(self.files.read_text(self._manifest_path(self.version)))
             self.tables = {name: Written(**entry) for name, entry in manifest["tables"].items()}
             self.notes = manifest["notes"]
 
@@ -92,7 +92,7 @@ class Store:
         parts = (f"{folder}/{column}={value}" for value in values)
         schema = _ddl(rows.drop(column))
         return [
-            Written(schema, [part] if self._files.exists(f"{self.root}/{part}") else [])
+            Written(schema, [part] if self.files.exists(f"{self.root}/{part}") else [])
             for part in parts
         ]
 
@@ -113,7 +113,7 @@ class Store:
         notes = {**self.notes, **(notes or {})}
         manifest = {"tables": {name: asdict(t) for name, t in tables.items()}, "notes": notes}
         path = self._manifest_path(self.version + 1)
-        self._files.create_text(path, json.dumps(manifest, indent=1))
+        self.files.create_text(path, json.dumps(manifest, indent=1))
         self.version, self.tables, self.notes = self.version + 1, tables, notes
 
     def save(self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None) -> None:
@@ -133,7 +133,7 @@ class Store:
         """Find the last manifest by doubling steps, since a stream leaves too many to list."""
         found, step = 0, 1
         while step:
-            if self._files.exists(self._manifest_path(found + step)):
+            if self.files.exists(self._manifest_path(found + step)):
                 found, step = found + step, step * 2
             else:
                 step //= 2

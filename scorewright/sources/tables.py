@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from scorewright.dataset import Dataset
 from scorewright.schema import STORED, TABLES, Table
-from scorewright.sources.files import Files
 from scorewright.sources.store import MissingTableError, Store, Written
 
 
@@ -53,8 +52,7 @@ def source_stamp(spark: SparkSession, folder: str, tables: Iterable[Table]) -> s
     source = Store(spark, folder)
     if source.version:
         return f"{source.root}@{source.version}"
-    files = Files(spark, folder)
-    stamps = [files.stamp(_locate(source, table.name).folders[0]) for table in tables]
+    stamps = [source.files.stamp(_locate(source, table.name).folders[0]) for table in tables]
     return f"{source.root}@{','.join(stamps)}"
 
 
@@ -70,6 +68,6 @@ def _locate(source: Store, name: str) -> Written:
     if name in source.tables:
         return Written(source.tables[name].schema, source.paths(source.tables[name]))
     path = f"{source.root}/{name}.parquet"
-    if source.version or name not in TABLES or not Files(source.spark, path).exists(path):
+    if source.version or name not in TABLES or not source.files.exists(path):
         raise MissingTableError(f"{source.root} has no table {name}")
     return Written(TABLES[name].ddl, [path])

@@ -13,9 +13,13 @@ from scorewright import schema
 from scorewright.functions.text import digest
 from scorewright.operators import ingest, loader
 from scorewright.operators.cleaning import normalize_categories
+from scorewright.sources.store import Written
 from scorewright.sources.tables import adopt_tables
 from scorewright.streaming.job import StreamJob, Update
 
+# Once batches have appended this many folders, they are folded so that tables stay quick to open.
+FOLD_AFTER = 128
+
 
 class FeedLoad(StreamJob):
     """Append a feed's valid submissions to its target, and keep the others aside once each."""
@@ -29,7 +33,23 @@ class FeedLoad(StreamJob):
 
     def write(self, batch: DataFrame) -> Update:
         (feed,) = self.streams
-        return Update(append=loader.stage_batch(self.store, feed, batch, admit=self.admit))
+        staged = loader.stage_batch(self.store, feed, batch, admit=self.admit)
+        recent = self.store.notes.get("recent appends", [])
+        folded = {}
+        if len(recent) >= FOLD_AFTER:
+            folded = {name: self._fold(name, recent) for name in staged}
+            recent = []
+        added = [folder for written in staged.values() for folder in written.folders]
+        return Update(folded, staged, {"recent appends": recent + added})
+
+    def _fold(self, name: str, recent: list[str]) -> Written:
+        """Rewrite the small folders that recent batches appended to a table as one."""
+        table = self.store.tables[name]
+        small = [folder for folder in table.folders if folder in recent]
+        hidden = loader.SUBMISSION_COLUMN if name in schema.TABLES else ""
+        merged = self.store.write(name, self.store.read(Written(table.schema, small), hidden))
+        kept = [folder for folder in table.folders if folder not in small]
+        return Written(table.schema, kept + merged.folders)
 
     def result(self) -> DataFrame:
         (feed,) = self.streams

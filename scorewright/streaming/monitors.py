@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright import schema
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import TOTALS, score_totals
+from scorewright.functions.scores import score_totals
 from scorewright.operators import facts
 from scorewright.operators.audits import INCOMPLETE_RESPONSE
 from scorewright.operators.cleaning import clean
@@ -37,8 +37,7 @@ class CategoryRanking(StreamJob):
 
     def write(self, batch: DataFrame) -> Update:
         rated = batch.groupBy("response_id").agg(*score_totals())
-        labelled = join_parent(self._labels, rated, "response_id")
-        totals = labelled.groupBy(*self.keys).agg(*sums(*TOTALS))
+        totals = facts.totals_by(join_parent(self._labels, rated, "response_id"), *self.keys)
         if self.totals in self.store.tables:
             totals = add_totals(self.store.table(self.totals), totals, self.keys)
         saved = self.store.write(self.totals, totals)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from scorewright.operators.sizes import input_bytes, shuffle_partitions
 from scorewright.schema import Table
-from scorewright.sources.files import Files
 from scorewright.sources.tables import load_tables, source_stamp, table_paths
 from scorewright.streaming.job import StreamJob
 from scorewright.workspace import concurrently
@@ -36,14 +35,14 @@ def replay(job: StreamJob, batches: int = 3) -> DataFrame:
 
 
 def _replay_files(job: StreamJob, batches: int) -> None:
-    """Stream each table's files where they lie. Only a table with too few files is copied."""
+    """Stream each table's files where they lie if possible, and else a copy in more files."""
     store, spark = job.store, job.store.spark
     source = load_tables(spark, job.data_dir)
 
     def locate(table: Table) -> tuple[str, int]:
         rows = source.table(table.name).select(table.columns)
         folders = table_paths(spark, job.data_dir, table)
-        if len(folders) != 1 or len(rows.inputFiles()) < batches:
+        if not _can_stream_in_place(folders, rows.inputFiles(), batches):
             folders = [f"{store.root}/_arrivals/{table.name}/{uuid4().hex}"]
             rows_per_file = math.ceil(rows.count() / batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folders[0])
@@ -59,6 +58,12 @@ def _replay_files(job: StreamJob, batches: int) -> None:
     job.start(folders, None, files_per_batch, partitions).awaitTermination()
 
 
+def _can_stream_in_place(folders: list[str], files: list[str], batches: int) -> bool:
+    """A stream needs one folder with enough files, and no column kept in ``name=value`` paths."""
+    enough = len(files) >= max(batches, 2)
+    return len(folders) == 1 and enough and not any("=" in path for path in files)
+
+
 def _replay_in_order(job: StreamJob, batches: int) -> None:
     """Deliver the table by ranges of its ids, and let the job drain each before the next comes."""
     store, spark, (table,) = job.store, job.store.spark, job.streams
@@ -66,7 +71,7 @@ def _replay_in_order(job: StreamJob, batches: int) -> None:
     shares = [part / batches for part in range(1, batches)]
     cuts = store.remember("replay cuts", lambda: rows.approxQuantile(table.key, shares, 0.01))
     up_to = ["false", *(f"{table.key} <= {int(cut)}" for cut in cuts), "true"]
-    arrivals, files = f"{store.root}/_arrivals", Files(spark, store.root)
+    arrivals, files = f"{store.root}/_arrivals", store.files
     deliveries = {
         f"{arrivals}/{table.name}/{number}": f"{upper} AND NOT ({lower})"
         for number, (lower, upper) in enumerate(pairwise(up_to))

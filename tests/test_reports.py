@@ -7,7 +7,9 @@ from datetime import date, datetime
 
 import pytest
 
-from scorewright import load_tables, schema
+from scorewright import clean, load_tables, schema
+from scorewright.operators.cleaning import duplicate_prompts
+from scorewright.operators.facts import precompute
 from scorewright.reports import (
     comparisons,
     criteria,
@@ -197,6 +199,26 @@ def test_an_evaluator_who_scored_an_item_twice_is_not_their_own_peer(spark):
     assert tuples(evaluators.evaluator_pair_agreement(project))[0][:4] == (1, 2, 1, 4.0)
 
 
+def test_listings_come_in_code_point_order_with_nulls_last(spark, awkward_dir):
+    raw = load_tables(spark, awkward_dir)
+    groups = tuples(overview.prompt_distribution(raw))
+    assert groups == sorted(groups, key=lambda row: (row[0], row[1] is None, row[1]))
+    categories = tuples(overview.distinct_categories(raw=raw))
+    assert categories == sorted(categories)
+    copies = tuples(duplicate_prompts(raw), "num_copies")
+    assert copies == sorted(copies, reverse=True)
+
+
+@pytest.mark.parametrize(
+    "report", [trends.difficulty_trend, comparisons.version_changes, models.model_leaderboard]
+)
+def test_precomputed_totals_change_no_report_and_spare_it_the_ratings(spark, awkward_dir, report):
+    cleaned = clean(load_tables(spark, awkward_dir))
+    shared = report(precompute(cleaned))
+    assert_same_rows(tuples(shared), tuples(report(cleaned)))
+    assert not any("evaluations" in path for path in shared.inputFiles())
+
+
 def test_previews_hold_the_first_rows_whole(spark, awkward_dir):
     shown = overview.table_preview(load_tables(spark, awkward_dir)).collect()
     for table in schema.STORED:

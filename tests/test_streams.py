@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from scorewright import Store
 from scorewright.plans.sql import statement
 from scorewright.plans.streams import STREAM_JOBS
-from scorewright.streaming import changelog
+from scorewright.streaming import changelog, loads
 from scorewright.streaming.queues import DisagreementQueue, OverdueResponses
 from scorewright.streaming.replay import replay
 from tests.awkward_data import awkward_tables
@@ -39,6 +39,7 @@ def test_failures_and_redeliveries_leave_the_batch_result(
 ):
     """The first batch fails just after its rows are published, and the second just before."""
     tables, publish = awkward_tables(), Store.publish
+    monkeypatch.setattr(loads, "FOLD_AFTER", 2)
 
     def fail(after_publishing):
         def failing(self, replace=None, append=None, notes=None):
