@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright.plans.catalog import all_jobs
 from scorewright.plans.streams import STREAM_JOBS
 from scorewright.reports.summary import model_performance_summary
+from scorewright.schema import STORED
 from scorewright.session import session_builder
 from scorewright.sources.store import Store
-from scorewright.sources.tables import load_tables
+from scorewright.sources.tables import load_tables, table_names
 from scorewright.workspace import scratch_space
 
 # How a job's parameter is read from the command line, by its annotation.
@@ -46,10 +47,11 @@ def follow(
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run Spark SQL over the six tables and the summary view."""
-    tables = load_tables(spark, data_dir)
-    tables.create_views()
-    model_performance_summary(tables)
+    """Run Spark SQL over the tables of a folder or store, and over the summary view on them."""
+    tables, names = load_tables(spark, data_dir), table_names(spark, data_dir)
+    tables.create_views(names)
+    if all(table.name in names for table in STORED):
+        model_performance_summary(tables)
     return spark.sql(query)
 
 

@@ -46,10 +46,10 @@ class Dataset:
         """Drop what ``before_deletes`` left in from rows that carry a ``response_id``."""
         return rows
 
-    def create_views(self, tables: Iterable[schema.Table] = schema.STORED) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
-        for table in tables:
-            self.table(table.name).createOrReplaceTempView(table.name)
+    def create_views(self, names: Iterable[str]) -> None:
+        """Make tables available to ``spark.sql`` under their names."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
 
     @property
     def models(self) -> DataFrame:

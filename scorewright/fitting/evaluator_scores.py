@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import on_scale, tenths
+from scorewright.functions.scores import prediction, tenths
 from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import lookup, with_group_totals
 from scorewright.schema import ITEM_KEY, MID_SCORE, RATING_KEY
@@ -122,7 +122,7 @@ def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
     unknown = dict.fromkeys([*HABIT_TABLES, "response_sum", "response_n", "item_sum", "item_n"], 0)
     unknown |= {f"{s}_weight": weight for s, weight in store.notes["usual_weights"].items()}
     terms = [f"{store.notes['centre']}D", *HABIT_TABLES, *(f"{s} * {s}_weight" for s in SIGNALS)]
-    predicted = f"{on_scale(' + '.join(terms))} AS predicted_score"
+    predicted = f"{prediction(' + '.join(terms))} AS predicted_score"
     return _with_signals(rows.fillna(unknown)).selectExpr(*wanted.columns, predicted)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named
-from scorewright.functions.scores import mean, on_scale
+from scorewright.functions.scores import mean, prediction
 from scorewright.functions.text import words
 from scorewright.operators import facts
 from scorewright.operators.skew import join_parent, lookup
@@ -98,5 +98,5 @@ def fit_response_predictor(examples: DataFrame) -> PipelineModel:
 
 def predict_responses(predictor: PipelineModel, described: DataFrame) -> DataFrame:
     """Add ``predicted_score`` to rows from ``describe_responses``."""
-    predicted = f"{on_scale('prediction')} AS predicted_score"
+    predicted = f"{prediction('prediction')} AS predicted_score"
     return predictor.transform(described).selectExpr(*described.columns, predicted).drop("terms")

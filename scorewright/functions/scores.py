@@ -1,7 +1,7 @@
 """Exact arithmetic on scores.
 
 Averaging in floating point puts means that end in 5 on the wrong side of a rounding, and Spark's
-decimal ``avg`` rounds twice. So scores are summed as whole tenths into additive totals:
+decimal ``avg`` is already rounded. So scores are summed as whole tenths into additive totals:
 
 ``rated``    number of ratings, with or without a score
 ``scored``   number of scores
@@ -93,6 +93,11 @@ def tier_name(score: str, cuts: Sequence[float] = TIER_CUTS) -> str:
     return f"elt(1 + {tier_number(score, cuts)}, {text_list(TIER_NAMES)})"
 
 
+def prediction(value: str) -> str:
+    """An estimate on the scale, to six decimals so that the order of summation leaves no trace."""
+    return f"(rint({on_scale(value)} * 1e6) / 1e6)"
+
+
 def on_scale(value: str) -> str:
     """Limit an estimate to the range of real scores."""
     return f"least(greatest({value}, {MIN_SCORE}D), {MAX_SCORE}D)"

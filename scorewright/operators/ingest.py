@@ -20,7 +20,7 @@ from scorewright.operators.rules import (
     with_first_broken_rule,
 )
 from scorewright.operators.sizes import reusable
-from scorewright.operators.skew import lookup
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS, RATING_KEY, Table
 from scorewright.workspace import materialize
 
@@ -85,9 +85,10 @@ def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     return stack([target, batch]).select(target.columns)
 
 
-def highest_id(rows: DataFrame, key: str) -> int:
-    """Return the id that new rows must stay above: the largest stored, or 0 in an empty table."""
-    return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
+def highest_id(key: str, *places: DataFrame) -> int:
+    """Return the largest id in the first of ``places`` that has any rows, or 0 if none has."""
+    maxima = (rows.agg(F.max(key)).first()[0] for rows in places)
+    return next((highest for highest in maxima if highest is not None), 0)
 
 
 def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,22 +117,25 @@ def merge_corrections(evaluations: DataFrame, submissions: DataFrame) -> DataFra
     """Merge valid, dated submissions so that each rating has its evaluator's latest word.
 
     Returns the whole table with an ``action``: ``inserted``, ``updated`` or ``kept``. Equal times
-    go to the stored row, then to the earliest submission.
+    go to the stored row, then to the earliest submission. The table meets the batch by its keys
+    alone, and its whole rows meet only the updates.
     """
     values = ("score", "comments", "evaluated_at")
     latest_first = "struct(TIMESTAMP_NTZ '1970-01-01' - evaluated_at, submission_id)"
     candidates = submissions.select("submission_id", *RATING_KEY, *values)
     candidates = reusable(first_per_key(candidates, RATING_KEY, latest_first))
 
+    key = EVALUATIONS.key
     corrections = candidates.select(*RATING_KEY, F.struct(*values).alias("sent"))
-    newer = "sent IS NOT NULL AND (evaluated_at IS NULL OR evaluated_at < sent.evaluated_at)"
-    stored = lookup(evaluations, corrections, *RATING_KEY, how="left").selectExpr(
-        EVALUATIONS.key,
+    held = evaluations.select(key, *RATING_KEY, "evaluated_at")
+    matched = materialize(lookup(held, corrections, *RATING_KEY))
+    updates = matched.where("evaluated_at IS NULL OR evaluated_at < sent.evaluated_at")
+    stored = join_parent(evaluations, updates.select(key, "sent"), key, how="left").selectExpr(
+        key,
         *RATING_KEY,
-        *(f"if({newer}, sent.{name}, {name}) AS {name}" for name in values),
-        f"if({newer}, 'updated', 'kept') AS action",
+        *(f"if(sent IS NULL, {name}, sent.{name}) AS {name}" for name in values),
+        "if(sent IS NULL, 'kept', 'updated') AS action",
     )
-    added = materialize(absent_from(candidates, evaluations, RATING_KEY))
-    last_id = highest_id(evaluations, EVALUATIONS.key)
-    numbered = assign_ids(added, EVALUATIONS.key, "submission_id", last_id)
+    added = materialize(absent_from(candidates, matched, RATING_KEY))
+    numbered = assign_ids(added, key, "submission_id", highest_id(key, evaluations))
     return append_rows(stored, numbered.withColumn("action", F.lit("inserted")))

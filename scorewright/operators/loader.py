@@ -107,7 +107,7 @@ def stage_batch(
             rows = materialize(admit(stored_rows, rows))
         elif target.unique:
             rows = materialize(ingest.new_rows(stored_rows, rows, target.unique, feed.key))
-        rows = assign_ids(rows, target.key, feed.key, ingest.highest_id(stored_rows, target.key))
+        rows = assign_ids(rows, target.key, feed.key, _last_id(store, target))
         rows = ingest.apply_defaults(rows, target, load_time)
         return store.write(target.name, rows.select(*target.columns, feed.key), target.ddl)
 
@@ -123,6 +123,13 @@ def stage_batch(
         return dict(zip(steps, written, strict=True))
 
 
+def _last_id(store: Store, table: Table) -> int:
+    """Ids rise with every load, so the newest folder has the highest unless it is empty."""
+    written = store.tables[table.name]
+    newest = store.read(replace(written, folders=written.folders[-1:]))
+    return ingest.highest_id(table.key, newest, store.read(written))
+
+
 def _not_yet_handled(store: Store, feed: Table, submissions: DataFrame) -> DataFrame:
     """Drop the submissions that an earlier load inserted or rejected, which are usually few."""
     handled = [inserted_rows(store, feed.target), store.table(rejected_table(feed))]

@@ -12,9 +12,10 @@ from scorewright.sources.tables import load_tables
 from scorewright.workspace import scratch_space
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the waiting submissions that lack a required value."""
-    return audits.check_not_null(load_tables(spark, data_dir), schema.FEEDS)
+def check_not_null(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Find the waiting submissions, or else the ``stored`` rows, that lack a required value."""
+    tables = schema.STORED if stored else schema.FEEDS
+    return audits.check_not_null(load_tables(spark, data_dir), tables)
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,13 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_type_bounds(load_tables(spark, data_dir), tables)
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find redelivered submissions, and ratings that would collide if all were appended."""
-    return audits.check_unique_keys(load_tables(spark, data_dir), schema.FEEDS)
+def check_unique_keys(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Find redelivered submissions, and ratings that would collide if all were appended.
+
+    With ``stored``, find repeated keys within the six stored tables instead.
+    """
+    tables = schema.STORED if stored else schema.FEEDS
+    return audits.check_unique_keys(load_tables(spark, data_dir), tables)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

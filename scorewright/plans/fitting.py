@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewright import schema
 from scorewright.fitting import (
     accuracy,
     bootstrap,
@@ -20,6 +21,7 @@ from scorewright.fitting import (
     themes,
 )
 from scorewright.functions.dates import timestamp_literal
+from scorewright.operators.sizes import reusable
 from scorewright.sources.store import Store, publish_table
 from scorewright.sources.tables import load_tables
 from scorewright.workspace import materialize, scratch_space
@@ -117,6 +119,15 @@ def predict_evaluator_scores(
     return store.table("predictions")
 
 
+def apply_rating_predictor(spark: SparkSession, data_dir: str, predictor_dir: str) -> DataFrame:
+    """Show how far each waiting score is from what ``predict_evaluator_scores`` would expect."""
+    feed = schema.INCOMING_EVALUATIONS
+    sent = load_tables(spark, data_dir).table(feed.name)
+    sent = sent.select(feed.key, *schema.RATING_KEY, "score").dropna().distinct()
+    predicted = evaluator_scores.predict_ratings(Store(spark, predictor_dir), reusable(sent))
+    return predicted.selectExpr("*", "double(score) - predicted_score AS surprise")
+
+
 def comment_themes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the themes of comments on low scores with their words, and count them per model."""
     store = Store.for_output(spark, output_dir, "themes")

@@ -190,7 +190,7 @@ def preview_appended_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that a load would give each valid waiting response."""
     batch = _valid_submissions(spark, data_dir, schema.INCOMING_RESPONSES).select("submission_id")
-    last_id = ingest.highest_id(load_tables(spark, data_dir).responses, "response_id")
+    last_id = ingest.highest_id("response_id", load_tables(spark, data_dir).responses)
     return assign_ids(materialize(batch), "response_id", "submission_id", last_id)
 
 

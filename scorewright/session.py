@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Spark would record a stack trace for every column expression, which slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Whole runs and streams compile many similar queries. These two let them share the code.

@@ -42,6 +42,14 @@ def adopt_tables(store: Store, folder: str, tables: Iterable[Table]) -> None:
         store.publish(replace=adopted)
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """List the tables of a store, or the declared tables that a plain folder holds."""
+    source = Store(spark, folder)
+    if source.version:
+        return list(source.tables)
+    return [name for name in TABLES if source.files.exists(f"{source.root}/{name}.parquet")]
+
+
 def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
     """List the files or folders that hold a table."""
     return _locate(Store(spark, folder), table.name).folders

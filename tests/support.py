@@ -29,6 +29,8 @@ ARROW_TYPES = {
 
 # Test queries are too short for the optimising compiler to earn back its own running time.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Every writing task unpacks all Hadoop settings, and most of them mean nothing on one machine.
+CLUSTER_ONLY_SETTINGS = r"^(yarn|dfs|ipc|mapreduce|fs\.s3a|fs\.azure|fs\.viewfs)\."
 
 
 def local_session() -> SparkSession:
@@ -45,6 +47,9 @@ def local_session() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    hadoop = session.sparkContext._jsc.hadoopConfiguration()
+    for name in list(hadoop.getValByRegex(CLUSTER_ONLY_SETTINGS)):
+        hadoop.unset(name)
     return session
 
 

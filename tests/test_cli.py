@@ -36,6 +36,12 @@ def test_a_result_is_saved_or_shown(spark, awkward_dir, tmp_path, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_sql_reads_the_tables_that_a_job_wrote(spark, awkward_dir, tmp_path, capsys):
+    main(["validate_dataset", awkward_dir, "--output-dir", str(tmp_path), "--show", "0"])
+    main(["sql", str(tmp_path), "--query", "SELECT max(score) FROM score_out_of_range"])
+    assert "99.9" in capsys.readouterr().out
+
+
 def test_follow_catches_up_with_arrived_files(spark, tmp_path, capsys):
     arrived = dataset(spark, evaluations=ratings({4711: [1, 9]})).evaluations
     arrived.write.parquet(str(tmp_path / "evaluations"))

@@ -12,14 +12,7 @@ import numpy as np
 import pytest
 
 from scorewright import Store, load_tables
-from scorewright.fitting import (
-    accuracy,
-    bootstrap,
-    discrimination,
-    evaluator_scores,
-    offsets,
-    themes,
-)
+from scorewright.fitting import accuracy, bootstrap, discrimination, offsets, themes
 from scorewright.plans import fitting
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -224,9 +217,9 @@ def test_the_rating_predictor_beats_the_response_mean(spark, sample_dir, tmp_pat
     assert sorted(row[0] for row in rows) == sorted(baseline)
     assert rmse(row[1:] for row in rows) < 0.85 * rmse(baseline.values())
 
-    unknown = dataset(spark, evaluations=[(1, -1, -1, -1)]).evaluations
-    (guess,) = evaluator_scores.predict_ratings(Store(spark, str(tmp_path)), unknown).collect()
-    assert 5 < guess.predicted_score < 9
+    unknown = write_tables(tmp_path / "sent", incoming_evaluations=[(1, -1, -1, -1, 1)] * 2)
+    (guess,) = fitting.apply_rating_predictor(spark, unknown, str(tmp_path)).collect()
+    assert 5 < guess.predicted_score < 9 and guess.surprise == 1 - guess.predicted_score
 
 
 @pytest.mark.parametrize(
@@ -241,7 +234,7 @@ def test_held_out_scores_do_not_leak_into_predictions(big_spark, awkward_dir, tm
         for row in tables["evaluations"]
     ]
     after = tuples(job(big_spark, write_tables(tmp_path, **tables)))
-    assert_same_rows([(row[0], row[2]) for row in after], before.items())
+    assert {row[0]: row[2] for row in after} == before
 
 
 def test_planted_themes_are_found_and_charged_to_the_right_model(spark):
