@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named
+from scorewright.operators.keys import possible_repeats
 from scorewright.operators.rows import stack
 from scorewright.operators.rules import Rule, foreign_key_rules, mark_missing_parents, value_rules
 from scorewright.operators.sizes import reusable
@@ -61,22 +61,6 @@ def check_unique_keys(dataset: Dataset, tables: Iterable[Table] = STORED) -> Dat
     return stack(findings)
 
 
-def has_repeats(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Tell whether any two rows share their keys, at a fraction of the cost of listing them.
-
-    If the last key is an id, 64 neighbouring ids are ticked off as the bits of one number, so few
-    rows are shuffled. A repeat shows as fewer bits than rows.
-    """
-    *leading, last = keys
-    if dict(rows.dtypes)[last] == "bigint":
-        block = f"shiftright({last}, 6)"
-        distinct = f"bit_count(bit_or(shiftleft(1L, int({last} & 63))))"
-    else:
-        block, distinct = last, "1"
-    blocks = rows.dropna(subset=list(keys)).groupBy(*leading, F.expr(block))
-    return not blocks.agg(*named(repeats=f"count(*) > {distinct}")).where("repeats").isEmpty()
-
-
 def repeated_keys(dataset: Dataset, table: Table) -> DataFrame:
     """Find the values that occur more than once in a table's first column."""
     counts = dataset.table(table.name).groupBy(table.key).agg(*named(num_rows="count(*)"))
@@ -99,7 +83,8 @@ def colliding_rows(dataset: Dataset, table: Table) -> DataFrame:
 
     stored = table.target or table
     keys = stack(map(keys_of, dict.fromkeys([stored, table]))).dropna(subset=list(table.unique))
-    counted = with_group_totals(keys, {table.unique: {"num_rows": "count(*)"}})
+    suspects = possible_repeats(keys, table.unique)
+    counted = with_group_totals(suspects, {table.unique: {"num_rows": "count(*)"}})
     return counted.where("num_rows > 1").selectExpr(
         f"if(_waiting, '{table.name}', '{stored.name}') AS table_name",
         "'unique' AS rule",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.dates import timestamp_literal
-from scorewright.operators.audits import has_repeats, repeated_keys
+from scorewright.operators.audits import repeated_keys
+from scorewright.operators.keys import absent_from, has_repeats
 from scorewright.operators.rows import assign_ids, first_per_key, stack
 from scorewright.operators.rules import (
     Rule,
@@ -25,7 +26,6 @@ from scorewright.schema import EVALUATIONS, RATING_KEY, Table
 from scorewright.workspace import materialize
 
 VALID = "broken_rule IS NULL"
-REJECTED = "broken_rule IS NOT NULL"
 
 
 def screen_table(rows: DataFrame, table: Table, parents: Dataset) -> DataFrame:
@@ -46,11 +46,20 @@ def screen_table(rows: DataFrame, table: Table, parents: Dataset) -> DataFrame:
 def screen_submissions(
     batch: DataFrame, feed: Table, parents: Dataset, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Return each submission once, with ``status`` and ``broken_rule`` if it must be rejected."""
+    """Add ``status`` and ``broken_rule`` to the deliveries that must be rejected."""
     rules = [*value_rules(feed), *foreign_key_rules(feed), *extra_rules]
     judged = with_first_broken_rule(mark_missing_parents(batch, feed, parents), rules)
-    # Deliveries of one submission are equal in every column.
-    return judged.select(*batch.columns, "status", "broken_rule").distinct()
+    return judged.select(*batch.columns, "status", "broken_rule")
+
+
+def valid_deliveries(screened: DataFrame, feed: Table) -> DataFrame:
+    """Return the deliveries that passed, fitted to their target. Redeliveries are equal rows."""
+    return fit_types(screened.where(VALID).select(feed.columns), feed.target)
+
+
+def rejected_submissions(screened: DataFrame) -> DataFrame:
+    """Return the submissions that did not pass, once each."""
+    return screened.where(f"NOT {VALID}").distinct()
 
 
 def fit_types(rows: DataFrame, table: Table) -> DataFrame:
@@ -91,16 +100,6 @@ def highest_id(key: str, *places: DataFrame) -> int:
     return next((highest for highest in maxima if highest is not None), 0)
 
 
-def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep those of ``rows``, which are one per key, whose key ``target`` does not have.
-
-    The target is narrowed to the keys of ``rows`` first. For a small batch that is a scan of the
-    target's keys, where a plain anti join would shuffle them all.
-    """
-    taken = lookup(target.select(*keys), rows.select(*keys), *keys, how="left_semi").distinct()
-    return rows.join(taken, list(keys), "left_anti").select(rows.columns)
-
-
 def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Choose, for each key that ``target`` lacks, the first row of the batch."""
     return absent_from(reusable(first_per_key(batch, keys, order_by)), target, keys)

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.operators import ingest
-from scorewright.operators.audits import colliding_rows, has_repeats
+from scorewright.operators.audits import colliding_rows
+from scorewright.operators.keys import absent_from, has_repeats
 from scorewright.operators.rows import assign_ids, stack
 from scorewright.operators.rules import Rule
-from scorewright.operators.skew import join_parent
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS, INCOMING_EVALUATIONS, STORED, TABLES, Table
 from scorewright.sources.store import Store, Written
 from scorewright.workspace import concurrently, materialize, scratch_space
@@ -102,22 +103,24 @@ def stage_batch(
     stored_rows = stored.table(target.name)
 
     def write_inserted() -> Written:
-        rows = ingest.fit_types(screened.where(ingest.VALID).select(feed.columns), target)
+        valid = ingest.valid_deliveries(screened, feed)
         if admit:
-            rows = materialize(admit(stored_rows, rows))
+            rows = admit(stored_rows, valid)
         elif target.unique:
-            rows = materialize(ingest.new_rows(stored_rows, rows, target.unique, feed.key))
-        rows = assign_ids(rows, target.key, feed.key, _last_id(store, target))
+            rows = ingest.new_rows(stored_rows, valid, target.unique, feed.key)
+        else:
+            rows = valid.distinct()
+        rows = assign_ids(materialize(rows), target.key, feed.key, _last_id(store, target))
         rows = ingest.apply_defaults(rows, target, load_time)
         return store.write(target.name, rows.select(*target.columns, feed.key), target.ddl)
 
     def write_rejected() -> Written:
-        return store.write(rejected_table(feed), screened.where(ingest.REJECTED))
+        return store.write(rejected_table(feed), ingest.rejected_submissions(screened))
 
     with scratch_space(store.spark):
-        screened = materialize(ingest.screen_submissions(batch, feed, stored))
         if rejected_table(feed) in store.tables:
-            screened = _not_yet_handled(store, feed, screened)
+            batch = _not_yet_handled(store, feed, batch)
+        screened = ingest.screen_submissions(batch, feed, stored)
         steps = {target.name: write_inserted, rejected_table(feed): write_rejected}
         written = concurrently(store.spark, lambda step: step(), steps.values())
         return dict(zip(steps, written, strict=True))
@@ -134,9 +137,9 @@ def _not_yet_handled(store: Store, feed: Table, submissions: DataFrame) -> DataF
     """Drop the submissions that an earlier load inserted or rejected, which are usually few."""
     handled = [inserted_rows(store, feed.target), store.table(rejected_table(feed))]
     handled = stack(rows.select(feed.key) for rows in handled)
-    sent = submissions.select(feed.key)
+    sent = submissions.select(feed.key).distinct()
     again = materialize(join_parent(handled, sent, feed.key, how="left_semi"))
-    return join_parent(submissions, again, feed.key, how="left_anti")
+    return lookup(submissions, again, feed.key, how="left_anti")
 
 
 def apply_corrections(store: Store, batch: DataFrame) -> None:
@@ -147,12 +150,12 @@ def apply_corrections(store: Store, batch: DataFrame) -> None:
     feed, stored = INCOMING_EVALUATIONS, store.dataset()
     undated = Rule("not_null", "evaluated_at", "undated", "evaluated_at IS NULL")
     with scratch_space(store.spark):
-        screened = materialize(ingest.screen_submissions(batch, feed, stored, [undated]))
-        valid = ingest.fit_types(screened.where(ingest.VALID), EVALUATIONS)
+        screened = ingest.screen_submissions(batch, feed, stored, [undated])
+        valid = ingest.valid_deliveries(screened, feed)
         merged = ingest.merge_corrections(stored.evaluations, valid)
-        ignored = screened.where(ingest.REJECTED)
+        ignored = ingest.rejected_submissions(screened)
         if IGNORED_CORRECTIONS in store.tables:
-            ignored = ingest.absent_from(ignored, store.table(IGNORED_CORRECTIONS), [feed.key])
+            ignored = absent_from(ignored, store.table(IGNORED_CORRECTIONS), [feed.key])
         store.publish(
             replace={EVALUATIONS.name: store.write(EVALUATIONS.name, merged, EVALUATIONS.ddl)},
             append={IGNORED_CORRECTIONS: store.write(IGNORED_CORRECTIONS, ignored)},

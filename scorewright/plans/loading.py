@@ -178,7 +178,7 @@ def merge_score_corrections(
 def _valid_submissions(spark: SparkSession, data_dir: str, feed: schema.Table) -> DataFrame:
     tables = load_tables(spark, data_dir)
     screened = ingest.screen_submissions(tables.table(feed.name), feed, tables)
-    return ingest.fit_types(screened.where(ingest.VALID).select(feed.columns), feed.target)
+    return ingest.valid_deliveries(screened, feed).distinct()
 
 
 def preview_appended_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class StreamJob(ABC):
 
     Spark repeats the last micro-batch after a failure. The batch number is therefore published
     together with the batch's rows, and a batch that the store already has is passed over. Tables
-    that are not streamed are read from ``data_dir``.
+    that are not streamed are those that ``data_dir`` holds when the job starts.
     """
 
     name: ClassVar[str]

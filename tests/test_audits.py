@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
-
 from scorewright.operators import audits, plausibility
-from scorewright.sources.tables import literal_rows
 from tests.support import assert_same_rows, dataset, ratings, tuples
 
 
@@ -40,13 +37,6 @@ def test_repeated_keys_names_and_triples(spark):
     )
 
 
-@pytest.mark.parametrize("repeated", [None, 0, 63, -1, -(2**63)])
-def test_has_repeats_is_exact_at_the_edges_of_a_block(spark, repeated):
-    ids = [*range(-130, 130), -(2**63), 2**63 - 1, None, repeated]
-    rows = literal_rows(spark, [(part, n) for part in "ab" for n in ids], "part string, id bigint")
-    assert audits.has_repeats(rows, ["part", "id"]) == (repeated is not None)
-
-
 def test_the_score_range_includes_its_ends_and_can_be_changed(spark):
     rated = dataset(spark, evaluations=ratings({1: [0.9, 1, 10, 10.1, None]}))
     assert sorted(tuples(audits.out_of_range_scores(rated), "evaluation_id")) == [(1,), (4,)]
