@@ -59,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("scorewright", description="Analyse ratings of model output.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, job in {**all_jobs(), "follow": follow, "sql": sql}.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)

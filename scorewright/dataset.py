@@ -42,8 +42,12 @@ class Dataset:
         """
         return self.table(table.name)
 
-    def without_deleted_responses(self, rows: DataFrame) -> DataFrame:
-        """Drop what ``before_deletes`` left in from rows that carry a ``response_id``."""
+    def apply_deletes(self, table: schema.Table, rows: DataFrame, skewed: bool = True) -> DataFrame:
+        """Drop what cleaning deletes from rows that were derived from ``before_deletes(table)``.
+
+        Filtering or aggregating first leaves less to join. The rows must keep their parent's id,
+        and are not ``skewed`` if there is at most one for each.
+        """
         return rows
 
     def create_views(self, names: Iterable[str]) -> None:

@@ -17,8 +17,9 @@ from scorewright.operators.rows import stack
 from scorewright.operators.rules import Rule, foreign_key_rules, mark_missing_parents, value_rules
 from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import join_parent, lookup, with_group_totals
-from scorewright.schema import EVALUATIONS, MAX_SCORE, MIN_SCORE, PROMPTS, STORED, Table
+from scorewright.schema import EVALUATIONS, MAX_SCORE, MIN_SCORE, PROMPTS, RESPONSES, STORED, Table
 
+RESPONSE_IDS = ("response_id", "prompt_id", "model_id")
 INCOMPLETE_RESPONSE = "response_text IS NULL OR word_count IS NULL OR latency_ms IS NULL"
 
 
@@ -96,15 +97,16 @@ def colliding_rows(dataset: Dataset, table: Table) -> DataFrame:
 
 def incomplete_responses(dataset: Dataset) -> DataFrame:
     """Find responses without a text, a word count or a latency."""
-    incomplete = dataset.responses.where(INCOMPLETE_RESPONSE)
-    return incomplete.select("response_id", "prompt_id", "model_id")
+    incomplete = dataset.before_deletes(RESPONSES).where(INCOMPLETE_RESPONSE)
+    return dataset.apply_deletes(RESPONSES, incomplete.select(*RESPONSE_IDS))
 
 
 def out_of_range_scores(
     dataset: Dataset, low: float = MIN_SCORE, high: float = MAX_SCORE
 ) -> DataFrame:
     """Find the ratings whose score is off the scale, as whole rows."""
-    return dataset.evaluations.where(f"score NOT BETWEEN {low} AND {high}")
+    off_scale = dataset.before_deletes(EVALUATIONS).where(f"score NOT BETWEEN {low} AND {high}")
+    return dataset.apply_deletes(EVALUATIONS, off_scale)
 
 
 def unevaluated_responses(dataset: Dataset) -> DataFrame:
@@ -115,10 +117,10 @@ def unevaluated_responses(dataset: Dataset) -> DataFrame:
 
 
 def orphan_responses(dataset: Dataset) -> DataFrame:
-    """Find responses whose prompt does not exist."""
-    responses = dataset.responses.select("response_id", "prompt_id", "model_id")
+    """Find responses whose prompt does not exist. Cleaning neither makes nor deletes any."""
+    responses = dataset.before_deletes(RESPONSES).select(*RESPONSE_IDS)
     prompts = dataset.before_deletes(PROMPTS).select("prompt_id")
-    return lookup(responses, prompts, "prompt_id", how="left_anti").select(responses.columns)
+    return lookup(responses, prompts, "prompt_id", how="left_anti").select(*RESPONSE_IDS)
 
 
 # The audits that are run before an analysis, under the names that their findings carry.

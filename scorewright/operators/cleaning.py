@@ -16,8 +16,8 @@ from scorewright.functions.columns import named
 from scorewright.functions.text import digest, normal_category, word_count
 from scorewright.operators.rows import first_per_key
 from scorewright.operators.sizes import reusable
-from scorewright.operators.skew import lookup
-from scorewright.schema import EVALUATIONS, PROMPTS, RESPONSES, Table
+from scorewright.operators.skew import join_parent, lookup
+from scorewright.schema import EVALUATIONS, PROMPTS, RESPONSES, TABLES, Table
 
 CLEANED_TABLES = (EVALUATIONS, RESPONSES, PROMPTS)
 
@@ -89,18 +89,18 @@ class CleanedDataset(Dataset):
         rows = self.raw.table(name)
         if name == PROMPTS.name:
             return dedup_prompts(rows)
-        if name == RESPONSES.name:
-            return _without(rows, self.deleted_prompt_ids)
-        if name == EVALUATIONS.name:
-            return self.without_deleted_responses(rows)
-        return rows
+        return self.apply_deletes(TABLES[name], rows)
 
     def before_deletes(self, table: Table) -> DataFrame:
         rows = self.raw.table(table.name)
         return rows if table is EVALUATIONS else repair(rows).drop("repaired")
 
-    def without_deleted_responses(self, rows: DataFrame) -> DataFrame:
-        return _without(rows, self.deleted_response_ids)
+    def apply_deletes(self, table: Table, rows: DataFrame, skewed: bool = True) -> DataFrame:
+        if table not in CLEANED_TABLES:
+            return rows
+        ids = self.deleted_response_ids if table is EVALUATIONS else self.deleted_prompt_ids
+        join = lookup if skewed else join_parent
+        return join(rows, ids, *ids.columns, how="left_anti").select(rows.columns)
 
     def _cleaned(self, name: str) -> DataFrame:
         rows = self.remaining(name)
@@ -110,7 +110,3 @@ class CleanedDataset(Dataset):
 def clean(dataset: Dataset) -> CleanedDataset:
     """Return the cleaned tables as DataFrames. Cleaning them again changes nothing."""
     return CleanedDataset(dataset)
-
-
-def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return lookup(rows, ids, *ids.columns, how="left_anti").select(rows.columns)

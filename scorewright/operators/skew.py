@@ -79,6 +79,7 @@ def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -
     """Join like ``join_parent``, for rows that may have hot keys.
 
     Each hot key is spread over several tasks, and each of those gets a copy of its parent row.
+    Spark moves no filter past the salt, so filter the rows before the join.
     """
     hot = {} if fits_broadcast(parent) else hot_keys(rows, keys)
     if not hot:

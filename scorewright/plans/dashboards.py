@@ -25,10 +25,10 @@ def model_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.model_performance_summary(clean(load_tables(spark, data_dir)))
 
 
-def summary_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the summary view, and read its first page."""
+def summary_page(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Publish the summary view, and read its first ``n`` rows."""
     model_performance_summary(spark, data_dir)
-    return summary.summary_page(spark)
+    return summary.summary_page(spark, n)
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

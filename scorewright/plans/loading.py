@@ -140,7 +140,10 @@ def load_prompt_batch(
     output_dir: str | None = None,
     load_time: datetime | None = BATCH_CLOSE,
 ) -> DataFrame:
-    """Append the waiting prompts, and return the accepted ones with their new ids."""
+    """Append the waiting prompts, and return the accepted ones with their new ids.
+
+    They are stamped with ``load_time``, or with the current time if that is None.
+    """
     store = _load_feed(spark, data_dir, output_dir, schema.INCOMING_PROMPTS, load_time)
     inserted = loader.inserted_rows(store, schema.PROMPTS)
     return inserted.select("submission_id", *schema.PROMPTS.columns)
@@ -175,35 +178,35 @@ def merge_score_corrections(
     return store.table(feed.target.name, extra_columns="action string")
 
 
-def _valid_submissions(spark: SparkSession, data_dir: str, feed: schema.Table) -> DataFrame:
+def _valid_deliveries(spark: SparkSession, data_dir: str, feed: schema.Table) -> DataFrame:
     tables = load_tables(spark, data_dir)
     screened = ingest.screen_submissions(tables.table(feed.name), feed, tables)
-    return ingest.valid_deliveries(screened, feed).distinct()
+    return ingest.valid_deliveries(screened, feed)
 
 
 def preview_appended_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the responses followed by the valid waiting ones, which have no id yet."""
-    batch = _valid_submissions(spark, data_dir, schema.INCOMING_RESPONSES)
-    return ingest.append_rows(load_tables(spark, data_dir).responses, batch)
+    batch = _valid_deliveries(spark, data_dir, schema.INCOMING_RESPONSES)
+    return ingest.append_rows(load_tables(spark, data_dir).responses, batch.distinct())
 
 
 def preview_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that a load would give each valid waiting response."""
-    batch = _valid_submissions(spark, data_dir, schema.INCOMING_RESPONSES).select("submission_id")
+    batch = _valid_deliveries(spark, data_dir, schema.INCOMING_RESPONSES).select("submission_id")
     last_id = ingest.highest_id("response_id", load_tables(spark, data_dir).responses)
-    return assign_ids(materialize(batch), "response_id", "submission_id", last_id)
+    return assign_ids(materialize(batch.distinct()), "response_id", "submission_id", last_id)
 
 
 def preview_prompt_defaults(
     spark: SparkSession, data_dir: str, load_time: datetime | None = BATCH_CLOSE
 ) -> DataFrame:
     """Show the valid waiting prompts with the columns that they omit filled in."""
-    batch = _valid_submissions(spark, data_dir, schema.INCOMING_PROMPTS)
-    return ingest.apply_defaults(batch, schema.PROMPTS, load_time)
+    batch = _valid_deliveries(spark, data_dir, schema.INCOMING_PROMPTS)
+    return ingest.apply_defaults(batch.distinct(), schema.PROMPTS, load_time)
 
 
 def preview_merged_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ratings followed by the waiting ones that a load would insert, without ids."""
-    batch = _valid_submissions(spark, data_dir, schema.INCOMING_EVALUATIONS)
+    batch = _valid_deliveries(spark, data_dir, schema.INCOMING_EVALUATIONS)
     stored = load_tables(spark, data_dir).evaluations
     return ingest.insert_if_absent(stored, batch, schema.RATING_KEY, "submission_id")

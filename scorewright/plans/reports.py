@@ -2,7 +2,7 @@
 
 Rankings and summaries read the cleaned data, so that a prompt loaded twice does not count twice.
 First looks at the data, and studies of evaluators and of paired models, read it as stored. To
-choose otherwise, or to change a threshold, call the function of the same name in
+choose otherwise, or to change other settings, call the function of the same name in
 ``scorewright.reports``.
 """
 
@@ -30,9 +30,9 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.distinct_categories(raw=raw, cleaned=clean(raw))
 
 
-def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first ten rows of each table."""
-    return overview.table_preview(load_tables(spark, data_dir))
+def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Show the first ``n`` rows of each table."""
+    return overview.table_preview(load_tables(spark, data_dir), n=n)
 
 
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,9 @@ def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.rating_coverage(load_tables(spark, data_dir))
 
 
-def response_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show ten responses with their model and category."""
-    return overview.response_details(clean(load_tables(spark, data_dir)))
+def response_details(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Show the first ``n`` responses with their model and category."""
+    return overview.response_details(clean(load_tables(spark, data_dir)), n=n)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def model_criterion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_criterion_scores(clean(load_tables(spark, data_dir)))
 
 
-def weak_model_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories in which a model averages under 6."""
-    return models.weak_model_categories(clean(load_tables(spark, data_dir)))
+def weak_model_categories(spark: SparkSession, data_dir: str, below: float = 6) -> DataFrame:
+    """List the categories in which a model's mean is under ``below``."""
+    return models.weak_model_categories(clean(load_tables(spark, data_dir)), below=below)
 
 
 def model_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +105,14 @@ def standardized_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.standardized_leaderboard(load_tables(spark, data_dir))
 
 
-def above_average_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 best of the responses that beat the overall mean."""
-    return responses.above_average_responses(clean(load_tables(spark, data_dir)))
+def above_average_responses(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """List the ``n`` best of the responses that beat the overall mean."""
+    return responses.above_average_responses(clean(load_tables(spark, data_dir)), n=n)
 
 
-def response_quality_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the top 30 responses with their quality tier."""
-    return responses.response_quality_tiers(clean(load_tables(spark, data_dir)))
+def response_quality_tiers(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """Show the top ``n`` responses with their quality tier."""
+    return responses.response_quality_tiers(clean(load_tables(spark, data_dir)), n=n)
 
 
 def response_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,9 @@ def response_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.response_rank_in_category(clean(load_tables(spark, data_dir)))
 
 
-def hardest_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 prompts of each category on which models do worst."""
-    return responses.hardest_prompts(clean(load_tables(spark, data_dir)))
+def hardest_prompts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """List the ``n`` prompts of each category on which models do worst."""
+    return responses.hardest_prompts(clean(load_tables(spark, data_dir)), n=n)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +175,9 @@ def approx_rating_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approx_rating_reach(load_tables(spark, data_dir))
 
 
-def evaluator_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 responses on which scores differ most."""
-    return evaluators.evaluator_disagreement(clean(load_tables(spark, data_dir)))
+def evaluator_disagreement(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """List the ``n`` responses on which scores differ most."""
+    return evaluators.evaluator_disagreement(clean(load_tables(spark, data_dir)), n=n)
 
 
 def judge_vs_human(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from scorewright.operators import facts
 from scorewright.operators.rows import top, value_positions
 from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import join_parent, lookup
-from scorewright.schema import RESPONSES
+from scorewright.schema import EVALUATIONS, RESPONSES
 
 
 def above_average_responses(dataset: Dataset, n: int | None = 20) -> DataFrame:
     """List the best of the responses whose mean is above the mean of all scores."""
-    totals = reusable(dataset.without_deleted_responses(facts.response_totals(dataset)))
+    totals = facts.response_totals(dataset)
+    totals = reusable(dataset.apply_deletes(EVALUATIONS, totals, skewed=False))
     overall = totals.agg(F.struct(*sums("total", "scored"))).scalar()
     above = totals.withColumn("overall", overall).where(
         f"{wide('total')} * overall.scored > {wide('overall.total')} * scored"

@@ -26,6 +26,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark would pass over a file that was written a week before the newest one.
+SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 _settings_lock = Lock()
 
@@ -82,7 +84,7 @@ class StreamJob(ABC):
         spark = self.store.spark
 
         def read(table: Table) -> DataFrame:
-            reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+            reader = spark.readStream.schema(table.ddl).options(**SOURCE_OPTIONS)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch[table.name])
             one_folder = isinstance(arrivals, str)

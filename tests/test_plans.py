@@ -44,3 +44,9 @@ def test_salted_joins_still_prune_columns_and_total_the_ratings_first(big_spark,
 def test_audit_filters_reach_the_scan(big_spark, awkward_dir):
     plan = plan_of(audits.out_of_range_scores(big_spark, awkward_dir))
     assert re.search(r"PushedFilters: .*LessThan\(score,1.0\)", plan)
+
+
+@pytest.mark.parametrize("job", [audits.incomplete_responses, audits.check_foreign_keys])
+def test_audits_shuffle_no_text_even_with_a_hot_prompt(big_spark, awkward_dir, job):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(job(big_spark, awkward_dir)))
+    assert shuffled and not any("_text" in columns for columns in shuffled)

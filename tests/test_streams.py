@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -112,6 +113,14 @@ def test_a_timely_rating_that_arrives_late_withdraws_an_overdue_response(spark,
     assert after([], {1: due}) == [(2, 9, due, too_late)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    deliver(tmp_path, "evaluations", ratings({1: [1, 9]}))
+    drain(spark, DisagreementQueue, tmp_path)
+    deliver(tmp_path, "evaluations", ratings({2: [1, 9]}))
+    os.utime(tmp_path / "evaluations" / "1.pq", (10**9, 10**9))
+    assert drain(spark, DisagreementQueue, tmp_path).result().count() == 2
+
+
 def test_a_replay_reads_many_files_in_place_and_can_be_repeated(spark, tmp_path):
     for response in range(6):
         deliver(tmp_path / "in", "evaluations.parquet", ratings({response: [1, 9]}))
