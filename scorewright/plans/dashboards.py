@@ -25,7 +25,7 @@ def model_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.model_performance_summary(clean(load_tables(spark, data_dir)))
 
 
-def summary_page(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def summary_page(spark: SparkSession, data_dir: str, n: int = summary.PAGE_ROWS) -> DataFrame:
     """Publish the summary view, and read its first ``n`` rows."""
     model_performance_summary(spark, data_dir)
     return summary.summary_page(spark, n)

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright import schema
 from scorewright.dataset import Dataset
 from scorewright.operators import audits, cleaning, facts
-from scorewright.operators.rows import stack
+from scorewright.operators.rows import stack, top
 from scorewright.plans.cleaning import write_cleaned
 from scorewright.plans.loading import append_feeds, create_store
 from scorewright.reports import evaluators, models, overview, responses, summary, trends
 from scorewright.sources.store import Store, Written
 from scorewright.sources.tables import load_tables, source_stamp
-from scorewright.workspace import concurrently, new_folder, scratch_space
+from scorewright.workspace import concurrently, materialize, new_folder, scratch_space
 
 Report = Callable[[Dataset], DataFrame]
 
@@ -28,8 +28,16 @@ def _categories_before_and_after(raw: Dataset) -> DataFrame:
     return overview.distinct_categories(raw=raw, cleaned=cleaning.clean(raw))
 
 
+def _published_summary(cleaned: Dataset) -> DataFrame:
+    """Publish the view, and read it just once for both reports that show it."""
+    if summary.SUMMARY_VIEW not in cleaned.precomputed:
+        view = summary.model_performance_summary(cleaned)
+        cleaned.precomputed[summary.SUMMARY_VIEW] = materialize(view)
+    return cleaned.precomputed[summary.SUMMARY_VIEW]
+
+
 def _first_summary_page(cleaned: Dataset) -> DataFrame:
-    return summary.summary_page(summary.model_performance_summary(cleaned).sparkSession)
+    return top(_published_summary(cleaned), summary.PAGE_ROWS, *summary.SUMMARY_KEYS)
 
 
 # Sections up to this one read the raw tables. It writes the snapshot that later sections read.
@@ -63,7 +71,7 @@ SECTIONS: dict[int, dict[str, Report]] = {
     },
     9: {"evaluator_disagreement": evaluators.evaluator_disagreement},
     VIEW_SECTION: {
-        "model_performance_summary": summary.model_performance_summary,
+        "model_performance_summary": _published_summary,
         "summary_page": _first_summary_page,
     },
 }

@@ -14,6 +14,7 @@ from scorewright.schema import EVALUATIONS
 
 SUMMARY_VIEW = "model_performance_summary"
 SUMMARY_KEYS = ("model_name", "category", "criteria_name")
+PAGE_ROWS = 20
 
 
 def summary_totals(dataset: Dataset) -> DataFrame:
@@ -34,7 +35,7 @@ def model_performance_summary(dataset: Dataset) -> DataFrame:
     return summary.sparkSession.table(SUMMARY_VIEW)
 
 
-def summary_page(spark: SparkSession, n: int | None = 20) -> DataFrame:
+def summary_page(spark: SparkSession, n: int | None = PAGE_ROWS) -> DataFrame:
     """Read the first rows of the published view, in the order of its keys."""
     return top(spark.table(SUMMARY_VIEW), n, *SUMMARY_KEYS)
 
