@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from scorewright import schema
+from scorewright.workspace import current_scratch
 
 
 class Dataset:
@@ -17,7 +18,7 @@ class Dataset:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, str | None], DataFrame] = {}
         self.precomputed: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -26,9 +27,14 @@ class Dataset:
         return Dataset(tables.__getitem__)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
-        return self._opened[name]
+        return self._once(name, lambda: self._open_table(name))
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build rows once per scratch space, as they may rest on tables that go with it."""
+        key = (name, current_scratch())
+        if key not in self._opened:
+            self._opened[key] = build()
+        return self._opened[key]
 
     def replace(self, **tables: DataFrame) -> Dataset:
         """Return a dataset in which some tables are swapped for others."""

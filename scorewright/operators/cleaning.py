@@ -6,8 +6,6 @@ of those responses are deleted, not moved. Rows that were orphans before stay, f
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +70,24 @@ class CleanedDataset(Dataset):
         super().__init__(self._cleaned)
         self.raw = raw
 
-    @cached_property
+    @property
     def deleted_prompt_ids(self) -> DataFrame:
         """Found by comparing ids, which are unique, so a much-copied text skews no join."""
-        kept = dedup_prompts(self.raw.prompts).select("prompt_id")
-        return reusable(self.raw.prompts.select("prompt_id").join(kept, "prompt_id", "left_anti"))
 
-    @cached_property
+        def find() -> DataFrame:
+            ids, kept = self.raw.prompts.select("prompt_id"), dedup_prompts(self.raw.prompts)
+            return reusable(ids.join(kept.select("prompt_id"), "prompt_id", "left_anti"))
+
+        return self._once("deleted prompt ids", find)
+
+    @property
     def deleted_response_ids(self) -> DataFrame:
-        ids = self.raw.responses.select("response_id", "prompt_id")
-        deleted = lookup(ids, self.deleted_prompt_ids, "prompt_id", how="left_semi")
-        return reusable(deleted.select("response_id"))
+        def find() -> DataFrame:
+            ids = self.raw.responses.select("response_id", "prompt_id")
+            deleted = lookup(ids, self.deleted_prompt_ids, "prompt_id", how="left_semi")
+            return reusable(deleted.select("response_id"))
+
+        return self._once("deleted response ids", find)
 
     def remaining(self, name: str) -> DataFrame:
         """Return the rows of a table that are not deleted, before any repair."""

@@ -50,7 +50,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the intermediate tables that were made inside it."""
+    """Remove, on leaving the block, the intermediate tables that were made inside it.
+
+    A DataFrame that was built in the block must therefore be written or collected there too.
+    """
     folder = new_folder(spark, "scratch")
     token = _scratch_folder.set(folder)
     try:
@@ -60,6 +63,11 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         Files(spark, folder).remove(folder)
 
 
+def current_scratch() -> str | None:
+    """Name the scratch space that the caller is in, if any."""
+    return _scratch_folder.get()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
@@ -67,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     and lets later scans skip columns.
     """
     spark = rows.sparkSession
-    scratch = _scratch_folder.get()
+    scratch = current_scratch()
     folder = f"{scratch}/{uuid4().hex}" if scratch else new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,7 @@ from scorewright.operators import audits
 from scorewright.plans.cleaning import clean_dataset, write_cleaned
 from scorewright.plans.sql import statement
 from scorewright.sources.store import MissingTableError
+from scorewright.workspace import scratch_space
 from tests.support import (
     arrow_rows,
     assert_same_rows,
@@ -72,6 +73,13 @@ def test_a_restart_on_changed_input_starts_over(spark, tmp_path):
     assert load_tables(spark, out).evaluations.count() == 3
 
 
+def test_a_cleaned_dataset_outlives_the_scratch_space_it_was_first_used_in(big_spark, awkward_dir):
+    cleaned = clean(load_tables(big_spark, awkward_dir))
+    with scratch_space(big_spark):
+        size = cleaned.evaluations.count()
+    assert cleaned.evaluations.count() == size
+
+
 def test_cleaning_refuses_to_write_into_its_input(spark, tmp_path):
     data_dir = write_tables(tmp_path)
     with pytest.raises(ValueError, match="another output folder"):
