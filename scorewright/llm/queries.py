@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.llm.decontamination import find_contamination
 from scorewright.llm.jaccard_join import JaccardJoin
+from scorewright.llm.language_id import fit_languages, identify_languages
+from scorewright.llm.packing import pack_pieces, tokenize_pieces
+from scorewright.llm.secret_scan import find_secrets
 from scorewright.llm.substring_dedup import remove_repeated_windows
 from scorewright.llm.suffix_dedup import remove_repeated_bytes
+from scorewright.llm.top_k import quantize, top_k_search
+from scorewright.llm.toxicity import fit_toxicity, score_toxicity
+from scorewright.llm.url_filter import judge_urls
+from scorewright.sources.tables import literal_rows
+
+# The action, host and path of each URL rule.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+TOXIC_FROM = 0.7
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,15 +43,95 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", digest)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third are held out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document. A quarter is held out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the URL of every page. One that no rule fits is allowed."""
+    rules = literal_rows(spark, URL_RULES, "action string, host string, path string")
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop(
+        "url"
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that links of 75% Jaccard similarity over 5-word shingles connect."""
     join = JaccardJoin(read_table(spark, data_dir, "documents"), width=5, percent=75)
     return join.components().select("doc_id", "n_shingles", "component_id")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, which, and how closely."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "matches.item_id AS item_ids",
+        "coalesce(array_max(matches.similarity), 0D) AS similarity",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in every document, with counts and a digest of those found by pattern."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    by_pattern = listed("filter(spans, s -> s.kind != 'entropy')")
+    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("assign", "access", "hex")
+        ),
+        f"sha2({by_pattern}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document without the 400-byte strings that occur twice."""
     result = remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400)
     spans = F.size("removed").cast("bigint").alias("n_spans")
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return result.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in a sequence of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Say where each piece of each document goes, with a checksum in place of its token ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find among all embeddings the ten best for each one whose id is a multiple of 100."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=1024)
+    return top_k_search(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Tell whether the checksum of a document's id puts it in a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -25,15 +25,15 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def training_sample(examples: DataFrame, limit: int, per: str | None = None) -> DataFrame:
+def training_sample(examples: DataFrame, limit: int, by: str, per: str | None = None) -> DataFrame:
     """Draw at most ``limit`` distinct rows, or as many for each value of the column ``per``.
 
-    Rows are drawn by the hash of their ``text``, so the sample does not depend on partitioning and
-    a text with a million copies counts once. They are thinned out before any text is shuffled.
+    Rows are drawn by the hash of the column ``by``, so the sample does not depend on partitioning
+    and a row with a million copies counts once. They are thinned out before they are shuffled.
     """
     strata = examples.withColumn("_stratum", F.xxhash64(per or F.lit(0)))
     sizes = materialize(strata.groupBy("_stratum").agg(F.count("*").alias("_size")))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(by), 11) / 2.0**53
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy(draw, *examples.columns))
     return (
         lookup(strata, sizes, "_stratum")
