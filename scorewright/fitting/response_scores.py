@@ -1,8 +1,9 @@
 """Predict a response's mean score before anyone has rated it.
 
 A response is described by a set of terms: its traits, such as model, category and length, and the
-words of its whole text. One pass picks the terms worth a weight, and a second fits a ridge
-regression by its normal equations. The result is an ordinary Spark ML ``PipelineModel``.
+words of its whole text. Terms are hashed, which bounds the model however many there are. One pass
+picks the hashes worth a weight, and a ridge regression fits them all: by its normal equations, or
+iteratively if they are many. The result is an ordinary Spark ML ``PipelineModel``.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from scorewright.sources.tables import literal_rows
 
 TRAITS = {
     "model": "model_id",
-    "prompt": "prompt_id",
     "category": "category",
     "difficulty": "difficulty_level",
     "model/category": "concat(model_id, '/', category)",
@@ -32,13 +32,16 @@ TRAITS = {
     "length": "floor(2 * log2(1 + length(trim(response_text))))",
     "latency": "floor(log2(latency_ms))",
 }
-# The model has weights for at most this many terms, each seen in at least MIN_RESPONSES responses.
-MAX_TERMS = 2000
+# Traits, prompts and words each have their own hash values, so the many blur none of the few.
+HASH_VALUES = {"trait": 1 << 20, "prompt": 1 << 18, "word": 1 << 19}
+# A term needs this many responses to get a weight.
 MIN_RESPONSES = 10
 # A word also needs a mean score this many standard errors from that of all responses.
 MIN_WORD_EVIDENCE = 3
 # Each weight is pulled toward zero as if by this many responses.
 RIDGE = 10
+# Spark solves for up to 4,096 weights directly, and for more by L-BFGS, to the same optimum.
+SOLVER, MAX_ITERATIONS, TOLERANCE = "auto", 1000, 1e-12
 
 
 def describe_responses(dataset: Dataset) -> DataFrame:
@@ -63,7 +66,16 @@ def _with_prompt(dataset: Dataset, responses: DataFrame) -> DataFrame:
 
 def _terms() -> Column:
     traits = ", ".join(f"concat('{name}=', {sql})" for name, sql in TRAITS.items())
-    return F.expr(f"array_union(array_compact(array({traits})), {words('response_text')}) AS terms")
+    terms = {
+        "trait": f"array_compact(array({traits}))",
+        "prompt": "array(prompt_id)",
+        "word": words("response_text"),
+    }
+    hashed = ", ".join(
+        f"transform(array_distinct({terms[kind]}), t -> '{kind} ' || pmod(xxhash64(t), {values}))"
+        for kind, values in HASH_VALUES.items()
+    )
+    return F.expr(f"array_distinct(concat({hashed})) AS terms")
 
 
 def fit_response_predictor(examples: DataFrame) -> PipelineModel:
@@ -83,15 +95,20 @@ def fit_response_predictor(examples: DataFrame) -> PipelineModel:
         .groupBy("term")
         .agg(*named(responses="count(*)", evidence=evidence))
         .where(f"responses >= {MIN_RESPONSES}")
-        .where(f"contains(term, '=') OR evidence >= {MIN_WORD_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
-        .take(MAX_TERMS)
+        .where(f"NOT startswith(term, 'word') OR evidence >= {MIN_WORD_EVIDENCE}")
+        .select("term")
+        .collect()
     )
     encoder = CountVectorizerModel.from_vocabulary(
         sorted(row.term for row in chosen) or [""], "terms", "features", binary=True
     )
     regression = LinearRegression(
-        labelCol="actual_score", solver="normal", standardization=False, regParam=RIDGE / size
+        labelCol="actual_score",
+        standardization=False,
+        regParam=RIDGE / size,
+        solver=SOLVER,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
     return PipelineModel([encoder, regression.fit(encoder.transform(training))])
 

@@ -40,6 +40,8 @@ def model_strengths(dataset: Dataset) -> DataFrame:
             skill += step / max(1, abs(step).max())
             if abs(step).max() < TOLERANCE:
                 break
+        else:
+            raise ArithmeticError(f"The strengths did not settle in {MAX_ITERATIONS} iterations.")
         strength = np.exp(skill - skill.max())
         return pd.DataFrame(
             {

@@ -1,34 +1,39 @@
 """What evaluators write about when they give a low score.
 
-A theme is a group of words that turn up together in such comments far more often than chance, or a
-single word that is far more common there than in other comments. No word list is needed, so this
-works in any language that separates its words.
+Words that stand near each other in comments far more often than chance form groups. A group, or a
+single word, is a theme if it is clearly more common with low scores than with others. No word list
+is needed, so this works in any language that separates its words.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
-from scorewright.functions.columns import named
+from scorewright.functions.columns import named, sums
 from scorewright.functions.text import words
 from scorewright.operators import facts
-from scorewright.operators.pairs import pair_totals
-from scorewright.operators.skew import lookup
-from scorewright.sources.tables import literal_rows
+from scorewright.operators.rows import first_per_key, stack
+from scorewright.operators.skew import join_parent, lookup, with_group_totals
 from scorewright.workspace import materialize
 
-# Themes are built from this many of the most common words, each in at least MIN_COMMENTS comments.
-VOCABULARY_SIZE = 1000
+# A word of a theme is in at least this many comments on low scores.
 MIN_COMMENTS = 3
-# A count stands out if it is MIN_LIFT times its chance value and MIN_EVIDENCE deviations above it.
-MIN_LIFT = 2
-MIN_EVIDENCE = 4
+# Two words meet if they are at most this far apart, so a comment has pairs in step with its length.
+NEAR_WORDS = 8
+# Groups merge if they meet this many times as often as by chance. A theme is the second number of
+# times as common with low scores as with others.
+MIN_PAIR_LIFT, MIN_THEME_LIFT = 2, 1.5
+# The chance that any of all the pairs, or any of all the groups, stands out by luck.
+FALSE_ALARM = 0.01
 WORDS_IN_LABEL = 3
+NO_THEME = "(no theme)"
+
+BY_SCORE = {"lows": "count_if(low)", "others": "count_if(NOT low)"}
 
 
 class Themes(NamedTuple):
@@ -41,8 +46,9 @@ class Themes(NamedTuple):
 def find_themes(dataset: Dataset, low_score: float = 5) -> Themes:
     """Find the themes of comments on scores under ``low_score``, and count them per model.
 
-    A comment counts for every theme it has a word of. ``share`` is the part of the model's comments
-    on low scores that do, and ``lift`` compares that share with the one of all models together.
+    A comment counts for every theme it has a word of, and otherwise for ``NO_THEME``. ``share`` is
+    the part of the model's comments on low scores that do, and ``lift`` compares that share with
+    the one of all models together.
     """
     comments = facts.scores(dataset).where("comments IS NOT NULL")
     comments = comments.selectExpr(
@@ -53,96 +59,136 @@ def find_themes(dataset: Dataset, low_score: float = 5) -> Themes:
         f"array_distinct({words('comments')}) AS words",
     )
     comments = materialize(comments).where("size(words) > 0")
-    theme_words = _theme_words(comments)
+    theme_words = materialize(_labelled(_theme_words(comments)))
 
     models = facts.named_responses(dataset).select("response_id", "model_name")
-    complaints = lookup(comments.where("low"), models, "response_id")
+    complaints = materialize(lookup(comments.where("low"), models, "response_id"))
     return Themes(theme_words, _count_per_model(complaints, theme_words))
 
 
 def _theme_words(comments: DataFrame) -> DataFrame:
-    low, total = comments.selectExpr("count_if(low)", "count(*)").first()
+    """Return each ``word`` of a theme, its count of ``lows``, and the ``head`` of its group."""
     uses = comments.selectExpr("evaluation_id", "low", "explode(words) AS word")
-    vocabulary = (
-        uses.groupBy("word")
-        .agg(*named(low="count_if(low)", total="count(*)"))
-        .where(f"low >= {MIN_COMMENTS}")
-        .orderBy(F.desc("low"), "word")
-        .take(VOCABULARY_SIZE)
+    counts = materialize(uses.groupBy("word").agg(*named(**BY_SCORE)))
+    size = max(counts.count(), 1)
+    vocabulary = counts.where(f"lows >= {MIN_COMMENTS}").select("word", "lows")
+    grouped = _grouped(vocabulary, _meetings(comments, vocabulary), tests=size * size)
+
+    lows, others = comments.agg(*named(**BY_SCORE)).first()
+    if not others:
+        themes = grouped.groupBy("head").count().where("count > 1")
+    else:
+        mentions = lookup(uses, grouped, "word").select("evaluation_id", "low", "head").distinct()
+        share = lows / (lows + others)
+        surprise = " + ".join(
+            _surprise(side, f"(lows + others) * {part}D")
+            for side, part in (("lows", share), ("others", 1 - share))
+        )
+        themes = (
+            mentions.groupBy("head")
+            .agg(*named(**BY_SCORE))
+            .where(f"lows * {others}D >= {MIN_THEME_LIFT}D * others * {lows}D")
+            .where(f"{surprise} >= {math.log(size / FALSE_ALARM)}D")
+        )
+    return lookup(grouped, themes.select("head"), "head")
+
+
+def _surprise(seen: str, expected: str) -> str:
+    """Half the Poisson deviance: so high a count has a chance of at most e to the minus this."""
+    ratio = f"ln(try_divide({seen}, {expected}))"
+    return f"(coalesce(({seen}) * {ratio}, 0) - ({seen}) + {expected})"
+
+
+def _meetings(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Count how often the words ``a`` and ``b`` meet, with a row for either order."""
+    pairs = (
+        comments.selectExpr("low", "words", f"explode(sequence(1, {NEAR_WORDS})) AS gap")
+        .selectExpr("low", "inline(arrays_zip(words, slice(words, gap + 1, size(words)))) AS (a, b)")
+        .where("b IS NOT NULL")
+        .groupBy(*named(a="least(a, b)", b="greatest(a, b)"))
+        .agg(*named(**BY_SCORE))
     )
-    spark = comments.sparkSession
-    by_use = enumerate(row.word for row in vocabulary)
-    places = literal_rows(spark, by_use, "place int, word string")
-    known = uses.join(F.broadcast(places), "word")
-    pairs = pair_totals(known, ["evaluation_id"], "place", len(vocabulary)).toArrow()
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    together[pairs["a"].to_numpy(), pairs["b"].to_numpy()] = pairs["shared"].to_numpy()
-
-    listed = []
-    for group in _group_words(together + together.T):
-        members = [vocabulary[place] for place in sorted(group)]
-        elsewhere = (members[0].total - members[0].low + 1) / (total - low + 1)
-        if len(members) > 1 or _evidence(members[0].low, low * elsewhere) >= MIN_EVIDENCE:
-            label = " ".join(member.word for member in members[:WORDS_IN_LABEL])
-            listed += [(label, member.word, member.low) for member in members]
-    return literal_rows(spark, listed, "theme string, word string, num_comments bigint")
-
-
-def _evidence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The Poisson deviance of a count in standard deviations, or 0 if its lift is too small."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        deviance = 2 * (seen * np.log(seen / expected) - (seen - expected))
-        return np.where((seen > 0) & (seen >= MIN_LIFT * expected), np.sqrt(deviance), 0)
-
-
-def _group_words(together: np.ndarray) -> list[list[int]]:
-    """Keep merging the two groups of words whose meetings stand out most, while any do.
-
-    Chance is judged from how many words each group meets in all, which allows for long comments.
+    for side in "ab":
+        pairs = lookup(materialize(pairs), vocabulary.selectExpr(f"word AS {side}"), side)
+    return materialize(pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *BY_SCORE))
+
+
+def _grouped(vocabulary: DataFrame, meetings: DataFrame, tests: int) -> DataFrame:
+    """Add the ``head`` word of each word's group, merging groups in rounds while any stand out."""
+    totals = meetings.agg(*sums(*BY_SCORE)).first()
+    grouped = vocabulary.withColumn("head", F.col("word"))
+    while not (moves := _moves(meetings, totals.asDict(), tests)).isEmpty():
+        grouped = materialize(_moved(grouped, "head", moves))
+        for side in "ab":
+            merged = _moved(meetings, side, moves).groupBy("a", "b")
+            meetings = materialize(merged.agg(*sums(*BY_SCORE)))
+    return grouped
+
+
+def _moves(meetings: DataFrame, totals: dict[str, int | None], tests: int) -> DataFrame:
+    """Send each group to the one that it meets most strikingly, if that is larger and stays.
+
+    Chance is judged from how many words each group meets in all, which allows for long comments,
+    and for low and other scores apart, so that two themes do not merge just for being complaints.
     """
-    groups = {place: [place] for place in range(len(together))}
-    meetings = together.sum(axis=1)
-    all_meetings = max(meetings.sum(), 1)
-    evidence = _evidence(together, np.outer(meetings, meetings) / all_meetings)
-    while evidence.max(initial=0) >= MIN_EVIDENCE:
-        kept, merged = np.unravel_index(evidence.argmax(), evidence.shape)
-        groups[kept] += groups.pop(merged)
-        meetings[kept] += meetings[merged]
-        joint = together[kept] + together[merged]
-        joint[[kept, merged]] = 0
-        together[kept] = together[:, kept] = joint
-        by_chance = meetings[kept] * meetings / all_meetings
-        evidence[kept] = evidence[:, kept] = _evidence(joint, by_chance)
-        together[merged] = together[:, merged] = evidence[merged] = evidence[:, merged] = 0
-    return list(groups.values())
+    sizes = materialize(meetings.groupBy("a").agg(F.struct(*sums(*BY_SCORE))))
+    pairs = meetings.where("a != b")
+    for side in "ab":
+        pairs = lookup(pairs, sizes.toDF(side, f"{side}_size"), side)
+    by_chance = " + ".join(f"a_size.{s} / {totals[s] or 1} * b_size.{s}" for s in BY_SCORE)
+    a_size, b_size = (f"struct({s}_size.lows + {s}_size.others AS n, {s} AS word)" for s in "ab")
+    striking = (
+        pairs.where(f"lows + others >= {MIN_PAIR_LIFT} * ({by_chance})")
+        .selectExpr(
+            "a",
+            "b",
+            f"{_surprise('lows + others', by_chance)} AS surprise",
+            f"{a_size} < {b_size} AS upward",
+        )
+        .where(f"surprise >= {math.log(tests / FALSE_ALARM)}D")
+    )
+    best = first_per_key(striking, ["a"], "struct(-round(surprise, 6), b)")
+    wishes = materialize(best.where("upward").select("a", "b"))
+    return materialize(lookup(wishes, wishes.selectExpr("a AS b"), "b", how="left_anti"))
+
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    joined = lookup(rows, moves.selectExpr(f"a AS {column}", "b AS target"), column, how="left")
+    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _labelled(theme_words: DataFrame) -> DataFrame:
+    """Name each theme after its most common words."""
+    place = "row_number() OVER (PARTITION BY head ORDER BY lows DESC, word) AS place"
+    leading = theme_words.selectExpr("head", "word", place).where(f"place <= {WORDS_IN_LABEL}")
+    label = "array_join(sort_array(collect_list(struct(place, word))).word, ' ')"
+    labels = leading.groupBy("head").agg(*named(theme=label))
+    return lookup(theme_words, labels, "head").selectExpr("theme", "word", "lows AS num_comments")
 
 
 def _count_per_model(complaints: DataFrame, theme_words: DataFrame) -> DataFrame:
-    """Count comments per model and theme. A null theme, which every comment has, gives totals."""
     comment = ["evaluation_id", "model_name", "score"]
-    mentions = (
-        complaints.selectExpr(*comment, "explode(array_append(words, '')) AS word")
-        .join(F.broadcast(theme_words), "word", "left")
-        .select(*comment, "theme")
-        .distinct()
-    )
-    counts = mentions.groupBy("model_name", "theme").agg(
+    uses = complaints.selectExpr(*comment, "explode(words) AS word")
+    mentions = materialize(lookup(uses, theme_words, "word").select(*comment, "theme").distinct())
+    themed = mentions.select("evaluation_id").distinct()
+    plain = join_parent(complaints.select(comment), themed, "evaluation_id", how="left_anti")
+    counts = stack([mentions, plain.withColumn("theme", F.lit(NO_THEME))])
+    counts = counts.groupBy("model_name", "theme").agg(
         *named(
             num_comments="count(*)",
             mean_score="double(sum(score)) / count(*)",
             example_evaluation_id="min(evaluation_id)",
         )
     )
-    counts = counts.selectExpr("*", "sum(num_comments) OVER (PARTITION BY theme) AS of_all_models")
-    model = "OVER (PARTITION BY model_name)"
-    share = f"num_comments / max(num_comments) {model}"
-    themes = counts.selectExpr(
+    counts = with_group_totals(materialize(counts), {("theme",): {"of_theme": "sum(num_comments)"}})
+    sizes = complaints.groupBy("model_name").agg(*named(of_model="count(*)"))
+    themes = lookup(counts, sizes, "model_name").selectExpr(
         "model_name",
         "theme",
         "num_comments",
-        f"{share} AS share",
-        f"({share}) / (of_all_models / max(of_all_models) {model}) AS lift",
+        "num_comments / of_model AS share",
+        f"num_comments / of_model * {complaints.count()} / of_theme AS lift",
         "mean_score",
         "example_evaluation_id",
     )
-    return themes.where("theme IS NOT NULL").orderBy("model_name", F.desc("num_comments"), "theme")
+    return themes.orderBy("model_name", F.desc("num_comments"), "theme")
