@@ -4,7 +4,8 @@ A prediction is the evaluator's habit on that criterion, plus what the other eva
 they scored the response, and this one item of it, above their own habits. Evaluators follow the
 others more or less closely, so each has their own two weights for that.
 
-The predictor is a handful of tables, fitted in a fixed number of passes.
+The predictor is a handful of tables, fitted in a fixed number of passes. All steps take as ``skew``
+the hot keys of the ratings that their rows come from.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from scorewright.functions.columns import named, sums
 from scorewright.functions.scores import prediction, tenths
 from scorewright.operators.sizes import reusable
-from scorewright.operators.skew import lookup, with_group_totals
+from scorewright.operators.skew import HotKeys, lookup, with_group_totals
 from scorewright.schema import ITEM_KEY, MID_SCORE, RATING_KEY
 from scorewright.sources.store import Store
 from scorewright.workspace import materialize
@@ -35,7 +36,7 @@ SAVED_SCOPES = {"response": ("response_id",), "item": ITEM_KEY}
 SIGNALS = ("response_signal", "item_signal")
 
 
-def hold_out_last_evaluator(evaluations: DataFrame) -> DataFrame:
+def hold_out_last_evaluator(evaluations: DataFrame, skew: HotKeys) -> DataFrame:
     """Flag as ``held_out`` the scores of whoever was last to score a response that several did."""
     scores = evaluations.where("score IS NOT NULL").select("evaluation_id", *RATING_KEY, "score")
     raters = {
@@ -44,16 +45,17 @@ def hold_out_last_evaluator(evaluations: DataFrame) -> DataFrame:
         "highest": "max(evaluator_id)",
     }
     held_out = "lowest < highest AND evaluator_id = last AS held_out"
-    responses = with_group_totals(scores, {("response_id",): raters})
+    responses = with_group_totals(scores, {("response_id",): raters}, skew)
     return responses.selectExpr(*scores.columns, held_out)
 
 
-def fit_rating_predictor(scores: DataFrame, store: Store) -> None:
+def fit_rating_predictor(scores: DataFrame, store: Store, skew: HotKeys) -> None:
     """Fit the predictor to ratings that all have a score, and publish its tables in ``store``."""
     centre, habits = _fit_habits(scores)
     surprise = f"double(score) - {centre}D - ({' + '.join(HABIT_TABLES)}) AS surprise"
-    seen = lookup(scores, habits, "evaluator_id", "criteria_id").selectExpr(*RATING_KEY, surprise)
-    usual_weights, own_weights = _fit_signal_weights(seen)
+    seen = lookup(scores, habits, "evaluator_id", "criteria_id", skew=skew)
+    seen = seen.selectExpr(*RATING_KEY, surprise)
+    usual_weights, own_weights = _fit_signal_weights(seen, skew)
 
     tables = {name: habits.select(*keys, name).distinct() for name, keys in HABIT_TABLES.items()}
     tables["signal_weights"] = own_weights
@@ -78,7 +80,7 @@ def _fit_habits(scores: DataFrame) -> tuple[float, DataFrame]:
     return centre, materialize(cells)
 
 
-def _fit_signal_weights(seen: DataFrame) -> tuple[dict[str, float], DataFrame]:
+def _fit_signal_weights(seen: DataFrame, skew: HotKeys) -> tuple[dict[str, float], DataFrame]:
     """Return the weights of all evaluators together, and those of each.
 
     They are learnt as they will be used: with the evaluator's own scores left out of the signals.
@@ -86,7 +88,7 @@ def _fit_signal_weights(seen: DataFrame) -> tuple[dict[str, float], DataFrame]:
     scopes = {**SAVED_SCOPES, "own": ("response_id", "evaluator_id")}
     totals = {keys: _surprise_totals(scope) for scope, keys in scopes.items()}
     others = (
-        with_group_totals(seen, totals)
+        with_group_totals(seen, totals, skew)
         .where("response_n > own_n")
         .selectExpr(
             "evaluator_id",
@@ -109,7 +111,7 @@ def _fit_signal_weights(seen: DataFrame) -> tuple[dict[str, float], DataFrame]:
     return usual, fits.select("evaluator_id", *named(**own))
 
 
-def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
+def predict_ratings(store: Store, wanted: DataFrame, skew: HotKeys) -> DataFrame:
     """Add ``predicted_score`` to rows that name any response, evaluator and criterion."""
     rows = wanted
     joins = {
@@ -118,7 +120,7 @@ def predict_ratings(store: Store, wanted: DataFrame) -> DataFrame:
         **{f"{scope}_surprise": keys for scope, keys in SAVED_SCOPES.items()},
     }
     for name, keys in joins.items():
-        rows = lookup(rows, store.table(name), *keys, how="left")
+        rows = lookup(rows, store.table(name), *keys, how="left", skew=skew)
     unknown = dict.fromkeys([*HABIT_TABLES, "response_sum", "response_n", "item_sum", "item_n"], 0)
     unknown |= {f"{s}_weight": weight for s, weight in store.notes["usual_weights"].items()}
     terms = [f"{store.notes['centre']}D", *HABIT_TABLES, *(f"{s} * {s}_weight" for s in SIGNALS)]

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import accumulate
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewright.sources.files import Files
 from scorewright.workspace import materialize
 
+# Serial ids compress to almost nothing, so bytes alone do not bound the size of a hash table.
+MAX_BROADCAST_ROWS = 4_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -14,21 +22,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def input_bytes(rows: DataFrame) -> int:
     """Add up the stored size of the tables that ``rows`` is computed from, each counted once."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())})
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether all input of ``rows`` is within the session's broadcast threshold.
+    """Tell whether all input of ``rows`` is within the broadcast threshold and has few rows.
 
     This bounds filters, aggregates and joins on a unique key, but not operators that add rows.
     """
-    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    size = input_bytes(rows)
+    return size <= _broadcast_threshold(rows.sparkSession) and _has_few_rows(rows, size)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether ``rows`` is small, or within the threshold once unused columns are left out."""
-    if is_small(rows):
-        return True
+    """Tell whether ``rows`` is small, or would be without its unused columns."""
+    size = input_bytes(rows)
+    within = size <= _broadcast_threshold(rows.sparkSession) or looks_small(rows)
+    return within and _has_few_rows(rows, size)
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Tell whether Spark would broadcast ``rows`` on its own, judging by bytes alone."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= _broadcast_threshold(rows.sparkSession)
 
@@ -47,3 +62,18 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _has_few_rows(rows: DataFrame, size: int) -> bool:
+    paths = tuple(sorted(rows.inputFiles()))
+    return not paths or _files_have_few_rows(rows.sparkSession, paths, size)
+
+
+@lru_cache(maxsize=256)
+def _files_have_few_rows(spark: SparkSession, paths: tuple[str, ...], size: int) -> bool:
+    """Add up Parquet footers. Files of another format are taken to hold a row per byte."""
+    counts = map(Files(spark, paths[0]).parquet_rows, paths)
+    try:
+        return all(total <= MAX_BROADCAST_ROWS for total in accumulate(counts))
+    except Py4JJavaError:
+        return size <= MAX_BROADCAST_ROWS

@@ -18,6 +18,7 @@ from scorewright.operators.sizes import (
     fits_broadcast,
     input_bytes,
     is_small,
+    looks_small,
     shuffle_partitions,
     task_count,
 )
@@ -61,6 +62,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: tasks for key, tasks in ways.items() if tasks > 1}
 
 
+class HotKeys:
+    """The hot keys of some base rows, sampled at most once for each set of key columns.
+
+    Sampling the result of a join would run that join again. Steps on rows that derive from the base
+    rows therefore ask here.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._found: dict[tuple[str, ...], dict[int, int]] = {}
+
+    def of(self, keys: tuple[str, ...]) -> dict[int, int]:
+        if keys not in self._found:
+            calm = (coarser for coarser, hot in self._found.items() if not hot)
+            within_calm_groups = any(set(coarser) <= set(keys) for coarser in calm)
+            self._found[keys] = {} if within_calm_groups else hot_keys(self._rows, keys)
+        return self._found[keys]
+
+
 def join_parent(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which have no hot key, with a ``parent`` that has at most one row per key.
 
@@ -70,18 +90,24 @@ def join_parent(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inne
     hashable_bytes = HASHED_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     if fits_broadcast(parent):
         parent = F.broadcast(parent)
+    elif looks_small(parent):
+        parent = parent.hint("merge")
     elif input_bytes(parent) <= hashable_bytes and not is_small(rows):
         parent = parent.hint("shuffle_hash")
     return rows.join(parent, list(keys), how)
 
 
-def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner", skew: HotKeys | None = None
+) -> DataFrame:
     """Join like ``join_parent``, for rows that may have hot keys.
 
     Each hot key is spread over several tasks, and each of those gets a copy of its parent row.
     Spark moves no filter past the salt, so filter the rows before the join.
     """
-    hot = {} if fits_broadcast(parent) else hot_keys(rows, keys)
+    if fits_broadcast(parent):
+        return rows.join(F.broadcast(parent), list(keys), how)
+    hot = (skew or HotKeys(rows)).of(keys)
     if not hot:
         return join_parent(rows, parent, *keys, how=how)
     spread, copied = _salted(rows, keys, hot, SPREAD), _salted(parent, keys, hot, COPY)
@@ -89,17 +115,18 @@ def lookup(rows: DataFrame, parent: DataFrame, *keys: str, how: str = "inner") -
 
 
 def with_group_totals(
-    rows: DataFrame, totals: Mapping[tuple[str, ...], Mapping[str, str]]
+    rows: DataFrame,
+    totals: Mapping[tuple[str, ...], Mapping[str, str]],
+    skew: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row named aggregates of its groups, given by their keys, the coarsest first.
 
     Windows do this in one shuffle but take a whole group in one task. So a hot group's rows are
     spread, and its totals, one row, are aggregated apart and broadcast. Keys must not be null.
     """
-    result, without_hot_keys = rows, []
+    result, skew = rows, skew or HotKeys(rows)
     for keys, aggregates in totals.items():
-        within_calm_groups = any(set(coarser) <= set(keys) for coarser in without_hot_keys)
-        hot = {} if within_calm_groups else hot_keys(rows, keys)
+        hot = skew.of(keys)
         kept, group = result.columns, ", ".join(keys)
         if hot:
             hot_totals = _hot_rows(rows, keys, hot, "inner").groupBy(*keys)
@@ -112,7 +139,6 @@ def with_group_totals(
                 for name, sql in aggregates.items()
             )
         else:
-            without_hot_keys.append(keys)
             columns = (f"{sql} OVER (PARTITION BY {group}) AS {n}" for n, sql in aggregates.items())
         result = result.selectExpr(*kept, *columns)
     return result

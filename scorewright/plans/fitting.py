@@ -22,6 +22,7 @@ from scorewright.fitting import (
 )
 from scorewright.functions.dates import timestamp_literal
 from scorewright.operators.sizes import reusable
+from scorewright.operators.skew import HotKeys
 from scorewright.sources.store import Store, publish_table
 from scorewright.sources.tables import load_tables
 from scorewright.workspace import materialize, scratch_space
@@ -110,10 +111,11 @@ def predict_evaluator_scores(
     """Hold out each response's last evaluator, save a predictor, and predict those scores."""
     store = Store.for_output(spark, output_dir, "rating_predictor")
     ratings = load_tables(spark, data_dir).evaluations
+    skew = HotKeys(ratings)
     with scratch_space(spark):
-        scores = materialize(evaluator_scores.hold_out_last_evaluator(ratings))
-        evaluator_scores.fit_rating_predictor(scores.where("NOT held_out"), store)
-        predicted = evaluator_scores.predict_ratings(store, scores.where("held_out"))
+        scores = materialize(evaluator_scores.hold_out_last_evaluator(ratings, skew))
+        evaluator_scores.fit_rating_predictor(scores.where("NOT held_out"), store, skew)
+        predicted = evaluator_scores.predict_ratings(store, scores.where("held_out"), skew)
         columns = ("evaluation_id", "score AS actual_score", "predicted_score")
         store.save({"predictions": predicted.selectExpr(*columns)})
     return store.table("predictions")
@@ -123,8 +125,8 @@ def apply_rating_predictor(spark: SparkSession, data_dir: str, predictor_dir: st
     """Show how far each waiting score is from what ``predict_evaluator_scores`` would expect."""
     feed = schema.INCOMING_EVALUATIONS
     sent = load_tables(spark, data_dir).table(feed.name)
-    sent = sent.select(feed.key, *schema.RATING_KEY, "score").dropna().distinct()
-    predicted = evaluator_scores.predict_ratings(Store(spark, predictor_dir), reusable(sent))
+    sent = reusable(sent.select(feed.key, *schema.RATING_KEY, "score").dropna().distinct())
+    predicted = evaluator_scores.predict_ratings(Store(spark, predictor_dir), sent, HotKeys(sent))
     return predicted.selectExpr("*", "double(score) - predicted_score AS surprise")
 
 

@@ -12,6 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
@@ -28,6 +29,17 @@ class Files:
         modified = self._system.getFileStatus(target).getModificationTime()
         return f"{content.getFileCount()}/{content.getLength()}/{modified}"
 
+    def parquet_rows(self, path: str) -> int:
+        """Read the number of rows from the footer of a Parquet file, given by its URI."""
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+            self._path(getattr(self._jvm, "java.net.URI")(path)), self._system.getConf()
+        )
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -54,3 +66,11 @@ class Files:
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Create a folder, which must not exist yet, and have it removed when Spark exits."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        folder = self._system.makeQualified(self._path(path))
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)

@@ -26,6 +26,7 @@ Result = TypeVar("Result")
 CONCURRENT_STEPS = 6
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_application_scratch: dict[str, str] = {}
 
 
 @cache
@@ -68,15 +69,24 @@ def current_scratch() -> str | None:
     return _scratch_folder.get()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _default_scratch(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_scratch:
+        folder = new_folder(spark, "scratch")
+        Files(spark, folder).create_temporary_folder(folder)
+        _application_scratch[shared] = folder
+    return _application_scratch[shared]
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
     Like a checkpoint this cuts the lineage. It also gives later joins the true size of the rows,
-    and lets later scans skip columns.
+    and lets later scans skip columns. The table lasts as long as the current ``scratch_space``, or
+    else as the application. It is read in ``spark``, by default the session of the rows.
     """
-    spark = rows.sparkSession
-    scratch = current_scratch()
-    folder = f"{scratch}/{uuid4().hex}" if scratch else new_folder(spark, "scratch")
+    spark = spark or rows.sparkSession
+    folder = f"{current_scratch() or _default_scratch(spark)}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

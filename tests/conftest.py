@@ -24,6 +24,8 @@ def big_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data, sf0.01.", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

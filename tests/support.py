@@ -25,6 +25,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(3,1)": pa.decimal128(3, 1),
     "decimal(7,2)": pa.decimal128(7, 2),
+    "decimal(10,4)": pa.decimal128(10, 4),
 }
 
 # Test queries are too short for the optimising compiler to earn back its own running time.
@@ -138,3 +139,9 @@ def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ran with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """Return the plan of a frame with the details of its scans, without running it."""
+    modes = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    return frame._jdf.queryExecution().explainString(modes.fromString("formatted"))

@@ -10,9 +10,19 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from scorewright import Store, load_tables
-from scorewright.fitting import accuracy, bootstrap, discrimination, offsets, themes
+from scorewright.fitting import (
+    accuracy,
+    bootstrap,
+    discrimination,
+    offsets,
+    response_scores,
+    strengths,
+    themes,
+)
+from scorewright.operators import skew
 from scorewright.plans import fitting
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -268,9 +278,15 @@ def test_planted_themes_are_found_and_charged_to_the_right_model(spark):
         for theme, words in words_of.items()
         if score < 5 and words & set(comment.lower().strip("!").split())
     )
+    any_theme = set().union(*words_of.values())
+    expected.update(
+        ("ab"[model - 1], themes.NO_THEME)
+        for model, _, _, score, comment in rated
+        if score < 5 and not any_theme & set(comment.lower().strip("!").split())
+    )
     counted = tuples(found.per_model, "model_name", "theme", "num_comments", "share")
     assert_same_rows(counted, [(*key, count, count / 150) for key, count in expected.items()])
-    lifts = found.per_model.where("theme != 'awful'")
+    lifts = found.per_model.where(f"theme NOT IN ('awful', '{themes.NO_THEME}')")
     assert [row.lift for row in lifts.collect()] == pytest.approx([2, 2])
 
 
@@ -298,3 +314,62 @@ def test_planted_difficulty_and_discrimination_are_recovered(spark):
     assert [row.prompt_id for row in rows if row.level_in_doubt] == [mislabelled]
     assert [row.prompt_id for row in rows if row.level_in_doubt is None] == [149]
     assert rmse((truth[row.prompt_id][1], row.discrimination) for row in rows) < 0.2
+
+
+@pytest.mark.parametrize("other_score", [2, 8])
+def test_a_rare_theme_is_the_only_one_among_many_commoner_random_words(spark, other_score):
+    # The comments are made up: 1,200 filler words, each about twice as common as the theme.
+    random, theme = Random(0), ["citation", "fake", "invented"]
+    rated = []
+    for number in range(12_000):
+        words = [f"w{random.randrange(1200)}" for _ in range(20 if number else 5000)]
+        words[7:7] = theme if number % 240 == 2 else []
+        rated.append((1, number, 1, other_score if number % 2 else 2, " ".join(words)))
+    project = dataset(
+        spark, llm_models=[(1, "a")], ai_responses=[(1, 1, 1, "")], evaluations=numbered(rated)
+    )
+    found = themes.find_themes(project)
+    assert sorted(tuples(found.words)) == [(" ".join(theme), word, 50) for word in theme]
+
+
+def test_every_one_of_thousands_of_telling_words_is_learnt_by_either_solver(spark, monkeypatch):
+    def score(word: int) -> float:
+        return 5.5 + (-1) ** word * (4.5 - word / 5000)
+
+    count = 2200 * 12
+    project = dataset(
+        spark,
+        ai_responses=[(n, 1, 1, f"word{n % 2200}") for n in range(count)],
+        evaluations=ratings({n: [round(score(n % 2200), 1)] for n in range(count)}),
+    )
+    examples = response_scores.labelled_examples(project)
+
+    def predictions() -> list[tuple]:
+        predictor = response_scores.fit_response_predictor(examples)
+        predicted = response_scores.predict_responses(predictor, examples.where("response_id < 2200"))
+        return tuples(predicted, "response_id", "predicted_score")
+
+    direct = predictions()
+    assert sum((predicted - 5.5) * (-1) ** word > 2 for word, predicted in direct) >= 2180
+    monkeypatch.setattr(response_scores, "SOLVER", "l-bfgs")
+    assert_same_rows(predictions(), direct, error=1e-5)
+
+
+def test_the_rating_predictor_samples_the_ratings_once_per_key(big_spark, awkward_dir, monkeypatch):
+    sampled, hot_keys = [], skew.hot_keys
+
+    def recording(rows, keys):
+        if "response_id" in rows.columns:
+            sampled.append((keys, *rows.inputFiles()))
+        return hot_keys(rows, keys)
+
+    monkeypatch.setattr(skew, "hot_keys", recording)
+    fitting.predict_evaluator_scores(big_spark, awkward_dir)
+    assert sampled and len(sampled) == len(set(sampled))
+    assert all(path.endswith("/evaluations.parquet") for _, *paths in sampled for path in paths)
+
+
+def test_strengths_that_do_not_settle_are_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(strengths, "MAX_ITERATIONS", 1)
+    with pytest.raises(PythonException, match="did not settle"):
+        fitting.model_strengths(spark, awkward_dir).collect()

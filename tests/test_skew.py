@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from scorewright.operators.sizes import is_small, reusable
+from scorewright.operators.ranges import MAX_RANGES, id_ranges
+from scorewright.operators.sizes import fits_broadcast, input_bytes, is_small, reusable
 from scorewright.operators.skew import colocate, hot_keys, lookup, with_group_totals
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.support import assert_same_rows, final_plan, plan_of, tuples
 
 SIZE = 24_000
 
@@ -85,3 +86,25 @@ def test_reusable_writes_only_what_is_large(spark, big_spark):
     assert is_small(skewed(spark)) and reusable(skewed(spark)).inputFiles() == []
     written = reusable(skewed(big_spark))
     assert written.inputFiles() and written.count() == SIZE
+
+
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("id DIV 100000 AS id").write.parquet(f"{tmp_path}/a b")
+    many = spark.read.parquet(f"{tmp_path}/a b")
+    assert input_bytes(many) < 100_000 and not fits_broadcast(many)
+    assert "Broadcast" not in plan_of(lookup(spark.range(10), many, "id"))
+
+
+def test_different_tables_of_equal_size_both_count(spark):
+    one, other = spark.range(100), spark.range(100, 200)
+    assert input_bytes(one.union(other).union(one)) == 2 * input_bytes(one)
+
+
+def test_id_ranges_cover_a_batch_and_little_else(spark):
+    strays = spark.range(-60, 63).selectExpr("bigint(sign(id)) * shiftleft(1L, int(abs(id))) AS id")
+    batch = spark.range(50_000, 51_000).union(strays)
+    wanted = id_ranges(batch, "id")
+    assert wanted.count("BETWEEN") <= MAX_RANGES and batch.where(f"NOT ({wanted})").isEmpty()
+    one_stray = id_ranges(spark.range(50_000, 51_000).union(spark.range(1)), "id")
+    assert spark.range(100_000).where(one_stray).count() == 1001
+    assert id_ranges(spark.range(0), "id") == "false"
