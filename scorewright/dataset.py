@@ -48,6 +48,13 @@ class Dataset:
         """
         return self.table(table.name)
 
+    def before_repairs(self, table: schema.Table) -> tuple[DataFrame, set[str]]:
+        """Return ``table`` as stored, and the columns whose nulls cleaning derives from a text.
+
+        Unlike a filter on a repaired column, one on these rows reaches the files.
+        """
+        return self.table(table.name), set()
+
     def apply_deletes(self, table: schema.Table, rows: DataFrame, skewed: bool = True) -> DataFrame:
         """Drop what cleaning deletes from rows that were derived from ``before_deletes(table)``.
 

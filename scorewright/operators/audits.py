@@ -96,9 +96,16 @@ def colliding_rows(dataset: Dataset, table: Table) -> DataFrame:
 
 
 def incomplete_responses(dataset: Dataset) -> DataFrame:
-    """Find responses without a text, a word count or a latency."""
-    incomplete = dataset.before_deletes(RESPONSES).where(INCOMPLETE_RESPONSE)
-    return dataset.apply_deletes(RESPONSES, incomplete.select(*RESPONSE_IDS))
+    """Find responses without a text, a word count or a latency.
+
+    The text is tested in a scan of its own, which skips all row groups that have no null text.
+    """
+    stored, derived = dataset.before_repairs(RESPONSES)
+    numbers = [name for name in ("word_count", "latency_ms") if name not in derived]
+    lacks_number = " OR ".join(f"{name} IS NULL" for name in numbers)
+    cases = (lacks_number, f"response_text IS NULL AND NOT ({lacks_number})")
+    incomplete = stack(stored.where(case).select(*RESPONSE_IDS) for case in cases)
+    return dataset.apply_deletes(RESPONSES, incomplete)
 
 
 def out_of_range_scores(

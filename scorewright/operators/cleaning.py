@@ -28,10 +28,16 @@ REPAIRS = {
 
 
 def duplicate_prompts(dataset: Dataset) -> DataFrame:
-    """List the texts that more than one prompt has, most copies first."""
-    copies = dataset.prompts.groupBy("prompt_text").agg(*named(num_copies="count(*)"))
+    """List the texts that more than one prompt has, most copies first.
+
+    Copies are counted by digest, and only the texts that have some are fetched.
+    """
+    copies = dataset.prompts.groupBy(F.expr(digest("prompt_text")))
+    copies = copies.agg(*named(prompt_id="min(prompt_id)", num_copies="count(*)"))
+    repeated = reusable(copies.where("num_copies > 1").select("prompt_id", "num_copies"))
+    texts = join_parent(dataset.prompts, repeated, "prompt_id").select("prompt_text", "num_copies")
     # Most texts tie at two copies, and a sort cannot split equal keys between tasks.
-    return copies.where("num_copies > 1").orderBy(F.desc("num_copies"), F.xxhash64("prompt_text"))
+    return texts.orderBy(F.desc("num_copies"), F.xxhash64("prompt_text"))
 
 
 def dedup_prompts(prompts: DataFrame) -> DataFrame:
@@ -100,6 +106,9 @@ class CleanedDataset(Dataset):
         rows = self.raw.table(table.name)
         return rows if table is EVALUATIONS else repair(rows).drop("repaired")
 
+    def before_repairs(self, table: Table) -> tuple[DataFrame, set[str]]:
+        return self.raw.table(table.name), {"word_count"}
+
     def apply_deletes(self, table: Table, rows: DataFrame, skewed: bool = True) -> DataFrame:
         if table not in CLEANED_TABLES:
             return rows

@@ -57,15 +57,18 @@ def active_evaluators(dataset: Dataset) -> DataFrame:
     return dataset.evaluations.select("evaluator_id").distinct()
 
 
-def named_responses(dataset: Dataset) -> DataFrame:
+def named_responses(dataset: Dataset, where: str = "true") -> DataFrame:
     """The responses whose model exists, with its name."""
-    return with_model_name(dataset, dataset.responses)
+    return with_model_name(dataset, dataset.responses.where(where))
 
 
-def labelled_responses(dataset: Dataset) -> DataFrame:
-    """The responses whose model and prompt exist, with model name, category and difficulty."""
-    responses = lookup(dataset.before_deletes(RESPONSES), prompt_labels(dataset), "prompt_id")
-    return with_model_name(dataset, responses)
+def labelled_responses(dataset: Dataset, where: str = "true") -> DataFrame:
+    """The responses whose model and prompt exist, with model name, category and difficulty.
+
+    ``where`` filters the responses before the join, so that it reaches their scan.
+    """
+    responses = dataset.before_deletes(RESPONSES).where(where)
+    return with_model_name(dataset, lookup(responses, prompt_labels(dataset), "prompt_id"))
 
 
 def response_totals(dataset: Dataset) -> DataFrame:
@@ -78,12 +81,13 @@ def with_totals(dataset: Dataset, responses: DataFrame, how: str = "inner") -> D
     return join_parent(responses, response_totals(dataset), "response_id", how=how)
 
 
-def rated_responses(dataset: Dataset, labelled: bool = False) -> DataFrame:
+def rated_responses(dataset: Dataset, labelled: bool = False, where: str = "true") -> DataFrame:
     """The ``named_responses``, or ``labelled_responses``, that have a rating, with their totals."""
     if RATED_RESPONSES in dataset.precomputed:
-        rated = dataset.precomputed[RATED_RESPONSES]
+        rated = dataset.precomputed[RATED_RESPONSES].where(where)
         return rated.where("has_prompt") if labelled else rated
-    return with_totals(dataset, (labelled_responses if labelled else named_responses)(dataset))
+    responses = labelled_responses if labelled else named_responses
+    return with_totals(dataset, responses(dataset, where))
 
 
 def precompute(dataset: Dataset) -> Dataset:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorewright.functions.columns import sums
+from scorewright.functions.columns import named, sums
 from scorewright.operators.sizes import reusable, task_count
 from scorewright.operators.skew import with_group_totals
 
@@ -33,22 +33,25 @@ def pair_totals(
     values: Sequence[str] = (),
     measures: Mapping[str, Measure] | None = None,
     by: str | None = None,
+    peaks: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Sum measures of two members' values over all groups that hold both.
 
     ``rows`` has one row per member and group of ids, with no nulls, and no group has more than
     ``max_members``. A measure is a lambda that takes the lower members and the higher ones, each
     with the ``values`` as arrays; whole numbers and booleans are summed exactly. ``by`` names a
-    property of the groups for which totals are kept apart.
+    property of the groups for which totals are kept apart. Of the measures in ``peaks`` the
+    greatest value is kept instead of the sum.
 
     Returns ``by``, the members ``a`` and ``b`` with ``a < b``, ``shared`` and the measures.
     """
-    types, measures = dict(rows.dtypes), dict(measures or {})
+    types, measures, peaks = dict(rows.dtypes), dict(measures or {}), dict(peaks or {})
     one = SimpleNamespace(**{v: np.ones(1, float if types[v] == "double" else int) for v in values})
     columns = {"part": types.get(by, "int"), "a": types[member], "b": types[member]}
     columns["shared"] = "bigint"
     for name, measure in measures.items():
         columns[name] = "double" if measure(one, one).dtype.kind == "f" else "bigint"
+    columns |= dict.fromkeys(peaks, "double")
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
     if max_members > BLOCK_SIZE:
@@ -59,9 +62,10 @@ def pair_totals(
         rows.repartition(task_count(rows), *group)
         .sortWithinPartitions(*group, member)
         .selectExpr(*group, *values, "_side", f"{member} AS _member", f"{by or 0} AS _part")
-        .mapInArrow(_folder(list(group), list(values), measures), schema)
+        .mapInArrow(_folder(list(group), list(values), measures, peaks), schema)
     )
-    totals = folded.groupBy("part", "a", "b").agg(*sums("shared", *measures))
+    greatest = named(**{name: f"max({name})" for name in peaks})
+    totals = folded.groupBy("part", "a", "b").agg(*sums("shared", *measures), *greatest)
     return totals.withColumnRenamed("part", by) if by else totals.drop("part")
 
 
@@ -84,7 +88,9 @@ def _cut_into_tiles(rows: DataFrame, group: Sequence[str], member: str) -> DataF
     )
 
 
-def _folder(group: list[str], values: list[str], measures: dict[str, Measure]) -> Callable:
+def _folder(
+    group: list[str], values: list[str], measures: dict[str, Measure], peaks: dict[str, Measure]
+) -> Callable:
     """Build the task function. It is a closure so that executors need not import this package."""
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -136,6 +142,9 @@ def _folder(group: list[str], values: list[str], measures: dict[str, Measure]) -
                     terms = measure(lower, higher)
                     kind = float if terms.dtype.kind == "f" else np.int64
                     totals[name] = np.bincount(slots, terms).astype(kind)
+                for name, measure in peaks.items():
+                    totals[name] = np.full(len(part), -np.inf)
+                    np.maximum.at(totals[name], slots, measure(lower, higher))
                 yield pa.record_batch(totals)
 
     return fold

@@ -1,5 +1,5 @@
 WITH opinions AS (
-    SELECT response_id, evaluator_id, criteria_name, round_even(avg(score * 10), 0) AS opinion
+    SELECT response_id, evaluator_id, criteria_name, sum(score * 10)::DOUBLE / count(*) AS opinion
     FROM scores JOIN evaluation_criteria USING (criteria_id)
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH opinions AS (
-    SELECT response_id, criteria_id, evaluator_id, round_even(avg(score * 10), 0) / 10 AS opinion,
+    SELECT response_id, criteria_id, evaluator_id,
+        sum(score * 10)::DOUBLE / (10 * count(*)) AS opinion,
         (opinion >= 5)::INT + (opinion >= 7)::INT + (opinion >= 9)::INT AS tier
     FROM scores
     GROUP BY response_id, criteria_id, evaluator_id

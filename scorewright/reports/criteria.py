@@ -92,14 +92,14 @@ def score_variance_sources(dataset: Dataset) -> DataFrame:
 def criterion_correlations(dataset: Dataset) -> DataFrame:
     """Correlate every two criteria over the responses that one evaluator scored on both.
 
-    An evaluator who scored an item more than once is taken at their mean, to the nearest tenth.
+    An evaluator who scored an item more than once is taken at their unrounded mean.
     """
     sheet = ["response_id", "evaluator_id"]
     scores = colocate(facts.scores(dataset).select(*sheet, "criteria_id", "score"), *sheet)
     opinions = (
         facts.with_criteria_name(dataset, scores)
         .groupBy(*sheet, "criteria_name")
-        .agg(*named(tenths=f"bigint(rint(avg({tenths()})))"))
+        .agg(*named(tenths=f"avg({tenths()})"))
     )
     measures = {
         "x": lambda a, b: a.tenths,
@@ -108,13 +108,20 @@ def criterion_correlations(dataset: Dataset) -> DataFrame:
         "yy": lambda a, b: b.tenths * b.tenths,
         "xy": lambda a, b: a.tenths * b.tenths,
     }
-    criteria = dataset.criteria.count()
-    totals = pair_totals(opinions, sheet, "criteria_name", criteria, ["tenths"], measures)
-    together = f"double({wide('shared')} * xy - {wide('x')} * y)"
-    apart = f"double({scatter('shared', 'x', 'xx')}) * double({scatter('shared', 'y', 'yy')})"
+    # Sums of fractions carry rounding errors, so only the extremes can tell a constant side.
+    peaks = {
+        "top_x": lambda a, b: a.tenths,
+        "top_y": lambda a, b: b.tenths,
+        "top_minus_x": lambda a, b: -a.tenths,
+        "top_minus_y": lambda a, b: -b.tenths,
+    }
+    most = dataset.criteria.count()
+    totals = pair_totals(opinions, sheet, "criteria_name", most, ["tenths"], measures, peaks=peaks)
+    varied = "top_x > -top_minus_x AND top_y > -top_minus_y"
+    apart = "sqrt((shared * xx - x * x) * (shared * yy - y * y))"
     return totals.selectExpr(
         "a AS criterion_a",
         "b AS criterion_b",
         "shared AS num_pairs",
-        f"try_divide({together}, sqrt({apart})) AS correlation",
+        f"if({varied}, try_divide(shared * xy - x * y, {apart}), NULL) AS correlation",
     )

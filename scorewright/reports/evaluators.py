@@ -77,10 +77,10 @@ def evaluator_leniency(dataset: Dataset) -> DataFrame:
 def evaluator_pair_agreement(dataset: Dataset) -> DataFrame:
     """Give every two evaluators' mean gap on shared items, and Cohen's kappa of their tiers.
 
-    An evaluator who scored an item more than once is taken at their mean, to the nearest tenth.
+    An evaluator who scored an item more than once is taken at their unrounded mean.
     """
     scores = colocate(facts.scores(dataset).select(*RATING_KEY, "score"), *ITEM_KEY)
-    opinions = scores.groupBy(*RATING_KEY).agg(*named(tenths=f"bigint(rint(avg({tenths()})))"))
+    opinions = scores.groupBy(*RATING_KEY).agg(*named(tenths=f"avg({tenths()})"))
 
     cuts = [10 * cut for cut in TIER_CUTS]
     measures = {

@@ -56,9 +56,8 @@ def quality_latency_frontier(dataset: Dataset) -> DataFrame:
     The last step orders the versions in one task. By then there is a single row for each.
     """
     totals = facts.totals_by(facts.rated_responses(dataset), "model_id", "model_name")
-    versions = totals.join(median_latency(dataset), "model_id").selectExpr(
-        "*", f"struct({precise_ratio()}, 0 - median_latency_ms) AS merit"
-    )
+    timed = totals.where("scored > 0").join(median_latency(dataset), "model_id")
+    versions = timed.selectExpr("*", f"struct({precise_ratio()}, 0 - median_latency_ms) AS merit")
     # Among the versions that are no slower, none may score higher, or score the same and be faster.
     on_frontier = "merit = max(merit) OVER (ORDER BY median_latency_ms) AS on_frontier"
     return versions.selectExpr(
@@ -70,8 +69,7 @@ def approx_latency_percentiles(dataset: Dataset) -> DataFrame:
     """Estimate median and tail latency per model and category, with mergeable sketches."""
     percentiles = f"approx_percentile(latency_ms, array(0.5, 0.95, 0.99), {PERCENTILE_ACCURACY})"
     return (
-        facts.labelled_responses(dataset)
-        .where("latency_ms IS NOT NULL")
+        facts.labelled_responses(dataset, where="latency_ms IS NOT NULL")
         .groupBy("model_name", "category")
         .agg(*named(num_responses="count(*)", at=percentiles))
         .select("*", *named(p50_ms="at[0]", p95_ms="at[1]", p99_ms="at[2]"))

@@ -14,10 +14,11 @@ from scorewright.functions.text import digest
 from scorewright.operators import facts
 from scorewright.operators.cleaning import clean
 from scorewright.operators.generate import expand_grid
+from scorewright.operators.ranges import near_ids
 from scorewright.operators.rows import stack, top
+from scorewright.operators.sizes import reusable
 from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS, EVALUATORS, PROMPTS, RESPONSES, STORED, Table
-from scorewright.sources.tables import literal_rows
 
 COUNTED_TABLES = {
     "total_prompts": PROMPTS,
@@ -98,11 +99,10 @@ def response_details(dataset: Dataset, n: int | None = 10) -> DataFrame:
     """
     labelled = facts.labelled_responses(dataset)
     if n is not None:
-        labels = top(labelled.select("response_id", "model_name", "category"), n, "response_id")
-        chosen = labels.collect()
+        labels = labelled.select("response_id", "model_name", "category")
+        labels = reusable(top(labels, n, "response_id"))
         texts = dataset.before_deletes(RESPONSES).select("response_id", "response_text")
-        texts = texts.where(F.col("response_id").isin([row.response_id for row in chosen]))
-        labels = literal_rows(labels.sparkSession, chosen, labels.schema.toDDL())
+        (texts,) = near_ids(labels, "response_id", texts)
         labelled = join_parent(texts, labels, "response_id")
     return top(labelled, n, "response_id").select("model_name", "category", "response_text")
 

@@ -41,9 +41,9 @@ def running_model_average(dataset: Dataset) -> DataFrame:
 
 def difficulty_trend(dataset: Dataset) -> DataFrame:
     """Give monthly means per model and difficulty, against easy prompts and the month before."""
-    graded = f"generated_at IS NOT NULL AND difficulty_level IN ({text_list(DIFFICULTY_LEVELS)})"
-    responses = facts.rated_responses(dataset, labelled=True).where(graded)
-    responses = responses.withColumn("month_start", F.expr(month_start("generated_at")))
+    graded = f"difficulty_level IN ({text_list(DIFFICULTY_LEVELS)})"
+    dated = facts.rated_responses(dataset, labelled=True, where="generated_at IS NOT NULL")
+    responses = dated.where(graded).withColumn("month_start", F.expr(month_start("generated_at")))
     cell = ["model_name", "month_start", "difficulty_level"]
     means = facts.totals_by(responses, *cell).where("scored > 0")
 

@@ -6,19 +6,18 @@ import re
 
 import pytest
 
+from scorewright import clean, load_tables
+from scorewright.operators.audits import incomplete_responses, validate
 from scorewright.plans import audits, reports
 from scorewright.plans.catalog import all_jobs
+from scorewright.reports.latency import approx_latency_percentiles
+from scorewright.reports.trends import difficulty_trend
+from tests.support import plan_of
 
 READ_TEXT = {"table_preview", "repeated_responses", "response_details"}
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__ == reports.__name__}
 
 
-def plan_of(frame) -> str:
-    modes = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
-    mode = modes.fromString("formatted")
-    return frame._jdf.queryExecution().explainString(mode)
-
-
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
@@ -50,3 +49,18 @@ def test_audit_filters_reach_the_scan(big_spark, awkward_dir):
 def test_audits_shuffle_no_text_even_with_a_hot_prompt(big_spark, awkward_dir, job):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(job(big_spark, awkward_dir)))
     assert shuffled and not any("_text" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    "report, filters",
+    [
+        (incomplete_responses, ["[IsNull(latency_ms)", "IsNull(response_text)"]),
+        (validate, ["[IsNull(latency_ms)", "IsNull(response_text)"]),
+        (difficulty_trend, ["IsNotNull(generated_at)"]),
+        (approx_latency_percentiles, ["IsNotNull(latency_ms)"]),
+    ],
+)
+def test_filters_on_responses_pass_the_salted_join(big_spark, awkward_dir, report, filters):
+    plan = plan_of(report(clean(load_tables(big_spark, awkward_dir))))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan))
+    assert all(wanted in pushed for wanted in filters)

@@ -281,3 +281,24 @@ def test_rating_reach_is_close_to_the_exact_counts(spark, request, data):
     for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
+
+
+def test_a_model_without_any_score_is_not_on_the_frontier(spark):
+    project = one_response_each(spark, {"scored": [8], "unscored": [None]}, latencies=[9, 1])
+    assert tuples(latency.quality_latency_frontier(project), "model_name") == [("scored",)]
+
+
+def test_repeated_scores_count_as_their_unrounded_mean(spark):
+    rated = [(1, 1, 1, 8.9), (1, 1, 1, 9), (1, 2, 1, 9), (2, 1, 1, 2), (2, 2, 1, 2)]
+    agreement = evaluators.evaluator_pair_agreement(dataset(spark, evaluations=numbered(rated)))
+    assert_same_rows(tuples(agreement), [(1, 2, 2, 0.05 / 2, 1 / 3)])
+
+
+def test_correlations_see_small_differences_of_means_but_none_in_a_constant(spark):
+    scores = {1: lambda r: [7, 7, 7.1], 2: lambda r: [5, 5, 5 + r % 2 / 10], 3: lambda r: [r % 2]}
+    rated = [(r, 1, c, score) for r in range(50) for c in scores for score in scores[c](r)]
+    project = dataset(spark, evaluation_criteria=numbered(zip("abc")), evaluations=numbered(rated))
+    assert_same_rows(
+        tuples(criteria.criterion_correlations(project)),
+        [("a", "b", 50, None), ("a", "c", 50, None), ("b", "c", 50, 1.0)],
+    )
