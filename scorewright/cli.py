@@ -9,9 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewright.operators.cleaning import clean
 from scorewright.plans.catalog import all_jobs
 from scorewright.plans.streams import STREAM_JOBS
-from scorewright.reports.summary import model_performance_summary
+from scorewright.reports.summary import SUMMARY_VIEW, model_performance_summary
 from scorewright.schema import STORED
 from scorewright.session import session_builder
 from scorewright.sources.store import Store
@@ -47,11 +48,14 @@ def follow(
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run Spark SQL over the tables of a folder or store, and over the summary view on them."""
+    """Run Spark SQL over the tables and views of a folder or store.
+
+    Unless one is saved there, the summary view is that of the tables after cleaning.
+    """
     tables, names = load_tables(spark, data_dir), table_names(spark, data_dir)
     tables.create_views(names)
-    if all(table.name in names for table in STORED):
-        model_performance_summary(tables)
+    if SUMMARY_VIEW not in names and all(table.name in names for table in STORED):
+        model_performance_summary(clean(tables))
     return spark.sql(query)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorewright.dataset import Dataset
 from scorewright.functions.dates import timestamp_literal
 from scorewright.operators.audits import repeated_keys
-from scorewright.operators.keys import absent_from, has_repeats
+from scorewright.operators.keys import absent_from, has_repeats, possible_repeats
 from scorewright.operators.rows import assign_ids, first_per_key, stack
 from scorewright.operators.rules import (
     Rule,
@@ -43,6 +43,34 @@ def screen_table(rows: DataFrame, table: Table, parents: Dataset) -> DataFrame:
     return with_first_broken_rule(marked, rules).select(*rows.columns, "status", "broken_rule")
 
 
+def screen_collisions(rows: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame | None:
+    """Add ``status`` and ``broken_rule`` to accepted rows, or return None if none of them collides.
+
+    A ``stored`` row keeps its key and its unique columns. Among the others the lowest id does.
+    """
+    key, left, losers = table.key, rows.select(table.key, *table.unique), []
+    if stored is not None:
+        taken = materialize(join_parent(stored.select(key), left.select(key), key, how="left_semi"))
+        losers.append(taken.selectExpr(key, "true AS _key_taken"))
+        left = join_parent(left, taken, key, how="left_anti")
+    if table.unique:
+        claims = left.selectExpr("*", "true AS _new")
+        if stored is not None:
+            claims = claims.union(stored.selectExpr(*left.columns, "false"))
+        claims = possible_repeats(claims, table.unique)
+        winners = first_per_key(claims, table.unique, f"struct(_new, {key})").select(key)
+        beaten = join_parent(claims.where("_new"), winners, key, how="left_anti")
+        losers.append(beaten.selectExpr(key, "false AS _key_taken"))
+    if not losers or (lost := materialize(stack(losers))).isEmpty():
+        return None
+    rules = [
+        Rule("primary_key", key, "repeated_key", "_key_taken"),
+        Rule("unique", ",".join(table.unique), "repeated_values", "NOT _key_taken"),
+    ]
+    judged = with_first_broken_rule(join_parent(rows, lost, key, how="left"), rules)
+    return judged.select(*rows.columns, "status", "broken_rule")
+
+
 def screen_submissions(
     batch: DataFrame, feed: Table, parents: Dataset, extra_rules: Sequence[Rule] = ()
 ) -> DataFrame:
@@ -94,7 +122,7 @@ def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     return stack([target, batch]).select(target.columns)
 
 
-def highest_id(key: str, *places: DataFrame) -> int:
+def highest_id(key: str, places: Iterable[DataFrame]) -> int:
     """Return the largest id in the first of ``places`` that has any rows, or 0 if none has."""
     maxima = (rows.agg(F.max(key)).first()[0] for rows in places)
     return next((highest for highest in maxima if highest is not None), 0)
@@ -136,5 +164,5 @@ def merge_corrections(evaluations: DataFrame, submissions: DataFrame) -> DataFra
         "if(sent IS NULL, 'kept', 'updated') AS action",
     )
     added = materialize(absent_from(candidates, matched, RATING_KEY))
-    numbered = assign_ids(added, key, "submission_id", highest_id(key, evaluations))
+    numbered = assign_ids(added, key, "submission_id", highest_id(key, [evaluations]))
     return append_rows(stored, numbered.withColumn("action", F.lit("inserted")))

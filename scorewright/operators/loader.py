@@ -8,6 +8,7 @@ be rerun, or overlap an earlier one, without adding anything twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from dataclasses import replace
 from datetime import datetime
 from typing import Any
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.operators import ingest
-from scorewright.operators.audits import colliding_rows
-from scorewright.operators.keys import absent_from, has_repeats
+from scorewright.operators.keys import absent_from
+from scorewright.operators.ranges import near_ids
 from scorewright.operators.rows import assign_ids, stack
 from scorewright.operators.rules import Rule
 from scorewright.operators.skew import join_parent, lookup
-from scorewright.schema import EVALUATIONS, INCOMING_EVALUATIONS, STORED, TABLES, Table
+from scorewright.schema import EVALUATIONS, FEEDS, INCOMING_EVALUATIONS, STORED, TABLES, Table
 from scorewright.sources.store import Store, Written
 from scorewright.workspace import concurrently, materialize, scratch_space
 
@@ -57,8 +58,7 @@ def fill_store(
     """Load the six tables, with their ids, into a store that has none of them.
 
     Parents are written first and children checked against what was written, so a rejected row takes
-    its children with it. Rows that only share their unique columns are loaded and listed in
-    ``colliding_<table>``. A strict load publishes nothing if it finds either kind.
+    its children with it. A strict load publishes nothing if any row is rejected.
     """
     if any(table.name in store.tables for table in STORED):
         raise FileExistsError(f"{store.root} already holds tables")
@@ -66,15 +66,7 @@ def fill_store(
     loaded = Dataset(lambda name: store.read(staged[name]))
 
     def stage(table: Table) -> dict[str, Written]:
-        screened = ingest.screen_table(source.table(table.name), table, loaded)
-        outcomes = screened.selectExpr("*", f"if({ingest.VALID}, 'loaded', 'rejected') AS outcome")
-        kept, rejected = store.write_parts(table.name, outcomes, "outcome", ["loaded", "rejected"])
-        written = {table.name: replace(kept, schema=table.ddl), rejected_table(table): rejected}
-        if table.unique and has_repeats(store.read(kept), table.unique):
-            name = f"colliding_{table.name}"
-            collisions = colliding_rows(Dataset.of(**{table.name: store.read(kept)}), table)
-            written[name] = store.write(name, collisions)
-        return written
+        return _stage_rows(store, table, source.table(table.name), loaded)
 
     with scratch_space(store.spark):
         while ready := [t for t in STORED if t.name not in staged and t.parents <= staged.keys()]:
@@ -87,20 +79,109 @@ def fill_store(
     store.publish(replace=staged, notes=notes)
 
 
+def extend_store(store: Store, additions: Mapping[str, DataFrame]) -> None:
+    """Add rows that bring their ids, such as new models and criteria, and retry rejected rows.
+
+    Parents go first, and each table's rejected rows before the submissions that a load turned away.
+    The rules are those of any load, and stored rows win every collision. An addition replaces a
+    rejected row with its id. What still fails stays aside, once, with the rule that it now breaks.
+    All tables change in one step, and not at all if the outcome is the same as before.
+    """
+    draft, changed = copy(store), False
+    draft.tables, draft.notes = dict(store.tables), dict(store.notes)
+
+    def adopt(table: Table, rejected: str, written: dict[str, Written]) -> bool:
+        """Put staged rows into the draft, and tell whether that loads or re-labels any."""
+        before, stored = _rule_counts(draft, rejected), draft.tables[table.name]
+        draft.tables[rejected] = written[rejected]
+        if store.read(written[table.name]).isEmpty():
+            return _rule_counts(draft, rejected) != before
+        folders = stored.folders + written[table.name].folders
+        draft.tables[table.name] = replace(stored, folders=folders)
+        return True
+
+    with scratch_space(store.spark):
+        for table in (table for table in STORED if table.name in store.tables):
+            offered = _offered_rows(draft, table, additions.get(table.name))
+            if not offered.isEmpty():
+                draft.notes[_highest_id_note(table)] = _last_id(draft, table)
+                staged = _stage_rows(draft, table, offered, draft.dataset())
+                changed |= adopt(table, rejected_table(table), staged)
+            for feed in FEEDS:
+                if feed.target is table and rejected_table(feed) in store.tables:
+                    again = store.table(rejected_table(feed)).select(feed.columns)
+                    changed |= adopt(table, rejected_table(feed), _stage(draft, feed, again))
+    if changed:
+        store.publish(replace=draft.tables, notes=draft.notes)
+
+
+def _offered_rows(store: Store, table: Table, added: DataFrame | None) -> DataFrame:
+    """Return a table's rejected rows, and the additions that are not stored just so already."""
+    stored, name = store.table(table.name), rejected_table(table)
+    rejected = store.table(name).select(table.columns) if name in store.tables else stored.limit(0)
+    if added is None:
+        return rejected
+    added = materialize(added.select(table.columns).subtract(stored))
+    ids = added.select(table.key).distinct()
+    return stack([added, lookup(rejected.subtract(added), ids, table.key, how="left_anti")])
+
+
+def _rule_counts(store: Store, rejected: str) -> dict[str, int]:
+    if rejected not in store.tables:
+        return {}
+    return dict(store.table(rejected).groupBy("broken_rule").count().collect())
+
+
+def _stage_rows(store: Store, table: Table, rows: DataFrame, parents: Dataset) -> dict[str, Written]:
+    """Write rows that bring their own ids, the accepted apart from the rejected.
+
+    Collisions are rare, so they are looked for in what was written, and only then cost a rewrite.
+    """
+
+    def write(screened: DataFrame) -> list[Written]:
+        outcomes = screened.selectExpr("*", f"if({ingest.VALID}, 'loaded', 'rejected') AS outcome")
+        kept, rejected = store.write_parts(table.name, outcomes, "outcome", ["loaded", "rejected"])
+        return [replace(kept, schema=table.ddl), rejected]
+
+    kept, rejected = write(ingest.screen_table(rows.select(table.columns), table, parents))
+    stored = store.table(table.name) if table.name in store.tables else None
+    if (settled := ingest.screen_collisions(store.read(kept), table, stored)) is not None:
+        kept, losers = write(settled)
+        rejected = replace(rejected, folders=rejected.folders + losers.folders)
+    return {table.name: kept, rejected_table(table): rejected}
+
+
 def stage_batch(
     store: Store,
     feed: Table,
     batch: DataFrame,
     load_time: datetime | None = None,
     admit: Admit | None = None,
+    stored: Dataset | None = None,
 ) -> dict[str, Written]:
     """Write a batch's new rows and its rejected ones, ready for ``store.publish(append=...)``.
 
     New rows get ids above the stored ones, in the order of submission. Unless ``admit`` decides
     otherwise, a valid submission is skipped if the table's unique columns already hold its values.
+    ``stored`` may stand in for the store's tables with just the keys that the batch can meet.
     """
-    target, stored = feed.target, store.dataset()
+    with scratch_space(store.spark):
+        if rejected_table(feed) in store.tables:
+            batch = _not_yet_handled(store, feed, batch)
+        return _stage(store, feed, batch, load_time, admit, stored)
+
+
+def _stage(
+    store: Store,
+    feed: Table,
+    batch: DataFrame,
+    load_time: datetime | None = None,
+    admit: Admit | None = None,
+    stored: Dataset | None = None,
+) -> dict[str, Written]:
+    target, stored = feed.target, stored or store.dataset()
     stored_rows = stored.table(target.name)
+    screened = ingest.screen_submissions(batch, feed, stored)
 
     def write_inserted() -> Written:
         valid = ingest.valid_deliveries(screened, feed)
@@ -117,26 +198,33 @@ def stage_batch(
     def write_rejected() -> Written:
         return store.write(rejected_table(feed), ingest.rejected_submissions(screened))
 
-    with scratch_space(store.spark):
-        if rejected_table(feed) in store.tables:
-            batch = _not_yet_handled(store, feed, batch)
-        screened = ingest.screen_submissions(batch, feed, stored)
-        steps = {target.name: write_inserted, rejected_table(feed): write_rejected}
-        written = concurrently(store.spark, lambda step: step(), steps.values())
-        return dict(zip(steps, written, strict=True))
+    steps = {target.name: write_inserted, rejected_table(feed): write_rejected}
+    written = concurrently(store.spark, lambda step: step(), steps.values())
+    return dict(zip(steps, written, strict=True))
+
+
+def _highest_id_note(table: Table) -> str:
+    return f"highest {table.key} before a retry"
 
 
 def _last_id(store: Store, table: Table) -> int:
-    """Ids rise with every load, so the newest folder has the highest unless it is empty."""
-    written = store.tables[table.name]
-    newest = store.read(replace(written, folders=written.folders[-1:]))
-    return ingest.highest_id(table.key, newest, store.read(written))
+    """Find the highest id in use. Rejected rows keep theirs, since a retry may still load them.
+
+    Ids rise with every load, so the newest folder with any rows has the highest. A retry appends
+    older ids, and therefore notes the highest before it.
+    """
+    written, rejected = store.tables[table.name], rejected_table(table)
+    tails = (written.folders[-(16**n) :] for n in range(len(written.folders).bit_length()))
+    ids = [ingest.highest_id(table.key, (store.read(replace(written, folders=t)) for t in tails))]
+    if rejected in store.tables:
+        ids.append(ingest.highest_id(table.key, [store.table(rejected)]))
+    return max(*ids, store.notes.get(_highest_id_note(table), ids[0]))
 
 
 def _not_yet_handled(store: Store, feed: Table, submissions: DataFrame) -> DataFrame:
     """Drop the submissions that an earlier load inserted or rejected, which are usually few."""
     handled = [inserted_rows(store, feed.target), store.table(rejected_table(feed))]
-    handled = stack(rows.select(feed.key) for rows in handled)
+    handled = stack(rows.select(feed.key) for rows in near_ids(submissions, feed.key, *handled))
     sent = submissions.select(feed.key).distinct()
     again = materialize(join_parent(handled, sent, feed.key, how="left_semi"))
     return lookup(submissions, again, feed.key, how="left_anti")

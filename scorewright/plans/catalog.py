@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from scorewright.plans import (
     audits,
     cleaning,
+    costs,
     dashboards,
     exchange,
     fitting,
@@ -27,6 +28,7 @@ JOB_MODULES = (
     cleaning,
     audits,
     reports,
+    costs,
     dashboards,
     work_lists,
     fitting,

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewright import schema
 from scorewright.operators import loader
 from scorewright.operators.cleaning import clean
-from scorewright.operators.rows import add_totals
+from scorewright.operators.rows import add_totals, stack
+from scorewright.plans.cleaning import write_cleaned
 from scorewright.reports import responses, summary
+from scorewright.session import separate_session
 from scorewright.sources.store import Store, publish_table
 from scorewright.sources.tables import adopt_tables, load_tables
-from scorewright.workspace import scratch_space
+from scorewright.workspace import materialize, scratch_space
 
 SUMMARY_TOTALS = "summary_totals"
 LABEL_TABLES = (schema.MODELS, schema.PROMPTS, schema.RESPONSES, schema.CRITERIA)
@@ -31,6 +33,39 @@ def summary_page(spark: SparkSession, data_dir: str, n: int = summary.PAGE_ROWS)
     return summary.summary_page(spark, n)
 
 
+def save_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the summary view with a store, in place of any earlier one, and read it."""
+    store = Store(spark, data_dir)
+    if not store.version:
+        raise ValueError(f"{store.root} is no store. Load or clean its tables into one first.")
+    summary.save_summary_view(store)
+    return store.table(summary.SUMMARY_VIEW)
+
+
+def persistent_summary_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean into a store with a saved summary view, and read that before and after a load.
+
+    Each ``stage`` is read as a dashboard would: by name, in a session that knows only the folder.
+    """
+    store = Store.for_output(spark, output_dir, "summary")
+
+    def reading(stage: str) -> DataFrame:
+        reader = separate_session(spark)
+        load_tables(reader, store.root).create_views([summary.SUMMARY_VIEW])
+        rows = reader.sql(f"SELECT '{stage}' AS stage, * FROM {summary.SUMMARY_VIEW}")
+        return materialize(rows, spark)
+
+    write_cleaned(store, data_dir)
+    summary.save_summary_view(store)
+    published = reading("published")
+    feed = schema.INCOMING_EVALUATIONS
+    batch = load_tables(spark, data_dir).table(feed.name)
+    store.publish(append=loader.stage_batch(store, feed, batch))
+    return stack([published, reading("after_load")])
+
+
 def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the waiting ratings and add them to a saved summary, without summing old ones again.
 

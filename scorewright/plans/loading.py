@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright import schema
+from scorewright.dataset import Dataset
+from scorewright.functions.dates import timestamp_literal
 from scorewright.operators import ingest, loader
 from scorewright.operators.rows import assign_ids, count_rows, stack
+from scorewright.operators.skew import join_parent
 from scorewright.reports import models, responses
 from scorewright.sources.store import Store, Written
-from scorewright.sources.tables import adopt_tables, load_tables, source_stamp
+from scorewright.sources.tables import adopt_tables, load_tables, source_stamp, table_names
 from scorewright.workspace import concurrently, materialize, scratch_space
 
 # What a batch of prompts is stamped with unless a load time is given: the close of January 2026.
 BATCH_CLOSE = datetime(2026, 2, 1)
+# Unless told otherwise, models and criteria are new from this day on.
+NEW_SINCE = datetime(2025, 6, 1)
 
 STARTER_REPORTS = {
     "model_leaderboard": models.model_leaderboard,
@@ -38,9 +43,13 @@ def create_store(store: Store, data_dir: str, strict: bool = False) -> None:
         source = load_tables(spark, data_dir, require=schema.STORED)
         loader.fill_store(store, source, strict, notes={"initial_load": stamp})
     if not STARTER_REPORTS.keys() <= store.tables.keys():
-        with scratch_space(spark):
-            stored = store.dataset()
-            store.save({name: report(stored) for name, report in STARTER_REPORTS.items()})
+        _write_starter_reports(store)
+
+
+def _write_starter_reports(store: Store) -> None:
+    with scratch_space(store.spark):
+        stored = store.dataset()
+        store.save({name: report(stored) for name, report in STARTER_REPORTS.items()})
 
 
 def initial_load(
@@ -61,6 +70,55 @@ def initial_load(
     return count_rows(frames, "table_name")
 
 
+def extend_store(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Add a folder's models and criteria to a filled store, retry its rejected rows, and rank anew.
+
+    The folder may have either table or neither, and rows that are stored already are passed over.
+    """
+    store, source = Store(spark, output_dir), load_tables(spark, data_dir)
+    given = {schema.MODELS.name, schema.CRITERIA.name}.intersection(table_names(spark, data_dir))
+    loader.extend_store(store, {name: source.table(name) for name in given})
+    _write_starter_reports(store)
+    return store.table("model_leaderboard")
+
+
+def add_models_and_criteria(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = NEW_SINCE
+) -> DataFrame:
+    """Load a store without the newer models and criteria, add those, and show what each gained.
+
+    A model is new if it was released on or after ``since``, and a criterion if it has no rating
+    from before. Their responses and ratings are rejected at first and recovered by the retry.
+    """
+    store = Store.for_output(spark, output_dir, "store")
+    source = load_tables(spark, data_dir, require=schema.STORED)
+    is_new = f"coalesce(release_date >= {timestamp_literal(since)}, false) AS is_new"
+    with scratch_space(spark):
+        marked = {
+            schema.MODELS.name: source.models.selectExpr("*", is_new),
+            schema.CRITERIA.name: materialize(_mark_new_criteria(source, since)),
+        }
+        old, new = (
+            {name: rows.where(side).drop("is_new") for name, rows in marked.items()}
+            for side in ("NOT is_new", "is_new")
+        )
+        if "first version" not in store.notes:
+            first = {"first version": store.version + 1}
+            loader.fill_store(store, source.replace(**old), notes=first)
+        loader.extend_store(store, new)
+        if store.notes.get("ranked version") != store.version:
+            before = Store(spark, store.root, store.notes["first version"]).dataset()
+            ranking = models.model_gains(before, store.dataset(), is_new)
+            store.save({"model_ranking": ranking}, {"ranked version": store.version + 1})
+    return store.table("model_ranking")
+
+
+def _mark_new_criteria(source: Dataset, since: datetime) -> DataFrame:
+    earlier = source.evaluations.where(f"evaluated_at < {timestamp_literal(since)}")
+    in_use = earlier.selectExpr("criteria_id", "false AS is_new").distinct()
+    return join_parent(source.criteria, in_use, "criteria_id", how="left").fillna({"is_new": True})
+
+
 def _open_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[schema.Table]
 ) -> Store:
@@ -193,7 +251,7 @@ def preview_appended_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the id that a load would give each valid waiting response."""
     batch = _valid_deliveries(spark, data_dir, schema.INCOMING_RESPONSES).select("submission_id")
-    last_id = ingest.highest_id("response_id", load_tables(spark, data_dir).responses)
+    last_id = ingest.highest_id("response_id", [load_tables(spark, data_dir).responses])
     return assign_ids(materialize(batch.distinct()), "response_id", "submission_id", last_id)
 
 

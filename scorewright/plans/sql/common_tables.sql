@@ -64,6 +64,22 @@ judge_pairs AS (
     ) USING (response_id, criteria_id)
     WHERE evaluator_type = 'llm_judge'
 ),
+response_costs AS (
+    SELECT response_id, sum(
+        (input_tokens::DECIMAL(20, 0) * input_price + output_tokens::DECIMAL(20, 0) * output_price)
+            * 0.000001
+    ) AS cost
+    FROM (
+        SELECT response_id, input_price, output_price
+        FROM ai_responses JOIN model_prices USING (model_id)
+        WHERE valid_from <= generated_at::DATE
+        QUALIFY row_number()
+            OVER (PARTITION BY response_id ORDER BY valid_from DESC, price_id DESC) = 1
+    )
+    JOIN (SELECT DISTINCT * FROM response_usage) USING (response_id)
+    GROUP BY ALL
+    HAVING count(*) = least(count(input_tokens), count(output_tokens))
+),
 -- Submissions, once each, that a load into the stored tables accepts.
 valid_evaluators AS (
     SELECT DISTINCT * REPLACE (left(evaluator_name, 100) AS evaluator_name)
@@ -128,7 +144,10 @@ loaded_evaluators AS (
         AND coalesce(evaluator_type IN ('human', 'expert', 'llm_judge'), true)
 ),
 loaded_criteria AS (
-    SELECT * FROM evaluation_criteria WHERE length(rtrim(criteria_name, ' ')) <= 50
+    SELECT *
+    FROM evaluation_criteria
+    WHERE length(rtrim(criteria_name, ' ')) <= 50
+    QUALIFY criteria_id = min(criteria_id) OVER (PARTITION BY criteria_name)
 ),
 loaded_evaluations AS (
     SELECT *
@@ -137,4 +156,6 @@ loaded_evaluations AS (
     SEMI JOIN loaded_evaluators USING (evaluator_id)
     SEMI JOIN loaded_criteria USING (criteria_id)
     WHERE coalesce(score BETWEEN 1 AND 10, true)
+    QUALIFY evaluation_id
+        = min(evaluation_id) OVER (PARTITION BY response_id, evaluator_id, criteria_id)
 )

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import AVG_SCORE, mean, precise_ratio, scatter, score_totals, wide
+from scorewright.functions.scores import (
+    AVG_SCORE,
+    TOTALS,
+    mean,
+    precise_ratio,
+    rounded_mean,
+    scatter,
+    score_totals,
+    wide,
+)
 from scorewright.operators import facts
 from scorewright.operators.skew import join_parent, lookup
 from scorewright.schema import EVALUATIONS
@@ -89,3 +98,31 @@ def standardized_leaderboard(dataset: Dataset) -> DataFrame:
         .select("model_name", *named(num_scores="scored", mean_score=mean(), mean_z="z / scored"))
         .orderBy(F.desc("mean_z"), "model_name")
     )
+
+
+def model_gains(before: Dataset, after: Dataset, *labels: str) -> DataFrame:
+    """Rank all model versions of ``after``, with the rows that each has gained since ``before``.
+
+    ``labels`` are further columns or formulas of the models to show.
+    """
+
+    def totals(dataset: Dataset, name: str) -> DataFrame:
+        models = facts.with_totals(dataset, dataset.responses, "left").groupBy("model_id")
+        return models.agg(F.struct(*named(responses="count(*)"), *sums(*TOTALS)).alias(name))
+
+    def gain(count: str) -> str:
+        return f"coalesce(later.{count}, 0) - coalesce(earlier.{count}, 0)"
+
+    versions = after.models
+    for dataset, name in ((before, "earlier"), (after, "later")):
+        versions = join_parent(versions, totals(dataset, name), "model_id", how="left")
+    ranking = versions.selectExpr(
+        "model_id",
+        "model_name",
+        *labels,
+        f"{gain('responses')} AS responses_added",
+        f"{gain('rated')} AS evaluations_added",
+        "coalesce(later.rated, 0) AS num_evaluations",
+        f"{rounded_mean('later.total', 'later.scored')} AS avg_score",
+    )
+    return ranking.orderBy(F.desc_nulls_last("avg_score"), "model_id")

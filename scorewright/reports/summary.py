@@ -6,16 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named, sums
-from scorewright.functions.scores import TOTALS, rounded_mean, score_totals
+from scorewright.functions.scores import TOTALS, rounded_mean, score_totals, tenths
+from scorewright.functions.text import normal_category
 from scorewright.operators import facts
 from scorewright.operators.rows import top
 from scorewright.operators.skew import colocate, join_parent
 from scorewright.schema import EVALUATIONS
+from scorewright.sources.store import Store
 
 SUMMARY_VIEW = "model_performance_summary"
 SUMMARY_KEYS = ("model_name", "category", "criteria_name")
 PAGE_ROWS = 20
 
+# Both large joins come straight from a shuffle, so adaptive execution splits their hot keys.
+SAVED_SUMMARY = f"""
+SELECT model_name, {normal_category()} AS category, criteria_name,
+    {rounded_mean(f"sum({tenths()})", "count(score)")} AS avg_score,
+    count(*) AS num_evaluations
+FROM {{ai_responses}}
+JOIN {{prompts}} USING (prompt_id)
+JOIN {{llm_models}} USING (model_id)
+JOIN {{evaluations}} USING (response_id)
+JOIN {{evaluation_criteria}} USING (criteria_id)
+GROUP BY ALL
+"""
+
 
 def summary_totals(dataset: Dataset) -> DataFrame:
     """Total the ratings per model, category and criterion."""
@@ -35,6 +50,11 @@ def model_performance_summary(dataset: Dataset) -> DataFrame:
     return summary.sparkSession.table(SUMMARY_VIEW)
 
 
+def save_summary_view(store: Store) -> None:
+    """Keep the summary's definition with a store. Any later session reads it on the latest rows."""
+    store.publish(views={SUMMARY_VIEW: SAVED_SUMMARY})
+
+
 def summary_page(spark: SparkSession, n: int | None = PAGE_ROWS) -> DataFrame:
     """Read the first rows of the published view, in the order of its keys."""
     return top(spark.table(SUMMARY_VIEW), n, *SUMMARY_KEYS)

@@ -164,9 +164,30 @@ INCOMING_EVALUATIONS = _feed(
     Field("received_at", "timestamp_ntz"),
 )
 
+# What the providers charge, per million tokens, and the calls that they billed.
+PRICES = Table(
+    "model_prices",
+    (
+        _id("price_id"),
+        _id("model_id"),
+        Field("valid_from", "date", required=True),
+        Field("input_price", "decimal(10,4)", required=True),
+        Field("output_price", "decimal(10,4)", required=True),
+    ),
+)
+USAGE = Table(
+    "response_usage",
+    (
+        _id("usage_id"),
+        _id("response_id"),
+        Field("input_tokens", "int"),
+        Field("output_tokens", "int"),
+    ),
+)
+
 STORED = (MODELS, PROMPTS, RESPONSES, EVALUATORS, CRITERIA, EVALUATIONS)
 FEEDS = (INCOMING_EVALUATORS, INCOMING_PROMPTS, INCOMING_RESPONSES, INCOMING_EVALUATIONS)
-TABLES = {table.name: table for table in STORED + FEEDS}
+TABLES = {table.name: table for table in (*STORED, *FEEDS, PRICES, USAGE)}
 
 
 def tables_behind(feeds: Iterable[Table]) -> list[Table]:

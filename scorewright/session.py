@@ -18,3 +18,11 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """Return a builder that leaves the master, memory and shared folder to the cluster."""
     return SparkSession.builder.appName("scorewright").config(map=SETTINGS)
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """Open a session with the settings of ``spark``, but none of its temporary views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

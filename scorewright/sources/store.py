@@ -3,6 +3,8 @@
 Rows are written to new folders, ``<root>/<table>/<id>``, which no reader looks at until a numbered
 manifest in ``<root>/_versions`` lists them. A stopped job therefore leaves the previous version
 intact, and an append never rewrites stored rows. A store has one writer at a time.
+
+A manifest also holds views: Spark SQL with tables in braces, run whenever the view is read.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from copy import copy
 from dataclasses import asdict, dataclass
+from string import Formatter
 from typing import Any
 from uuid import uuid4
 
@@ -42,11 +45,12 @@ class Store:
         self.root = self.files.absolute(root)
         self.version = self._latest_version() if version is None else version
         self.tables: dict[str, Written] = {}
+        self.views: dict[str, str] = {}
         self.notes: dict[str, Any] = {}
         if self.version:
             manifest = json.loads(self.files.read_text(self._manifest_path(self.version)))
             self.tables = {name: Written(**entry) for name, entry in manifest["tables"].items()}
-            self.notes = manifest["notes"]
+            self.views, self.notes = manifest.get("views", {}), manifest["notes"]
 
     @classmethod
     def for_output(cls, spark: SparkSession, output_dir: str | None, label: str) -> Store:
@@ -54,7 +58,10 @@ class Store:
         return cls(spark, output_dir or new_folder(spark, label))
 
     def table(self, name: str, extra_columns: str = "") -> DataFrame:
-        """Read a published table. ``extra_columns`` is DDL for columns that only some rows have."""
+        """Read a table or view. ``extra_columns`` is DDL for columns that only some rows have."""
+        if name in self.views:
+            used = {table for _, table, _, _ in Formatter().parse(self.views[name]) if table}
+            return self.spark.sql(self.views[name], **{table: self.table(table) for table in used})
         if name not in self.tables:
             raise MissingTableError(f"{self.root} has no published table {name}")
         return self.read(self.tables[name], extra_columns)
@@ -101,8 +108,9 @@ class Store:
         replace: Mapping[str, Written] | None = None,
         append: Mapping[str, Written] | None = None,
         notes: Mapping[str, Any] | None = None,
+        views: Mapping[str, str] | None = None,
     ) -> None:
-        """Make written rows visible in one step, along with notes on what has been done.
+        """Make written rows and views visible in one step, with notes on what has been done.
 
         Raises FileExistsError if another writer has published since this store was opened.
         """
@@ -111,10 +119,13 @@ class Store:
             stored = tables.get(name, Written(added.schema, []))
             tables[name] = Written(stored.schema, stored.folders + added.folders)
         notes = {**self.notes, **(notes or {})}
-        manifest = {"tables": {name: asdict(t) for name, t in tables.items()}, "notes": notes}
+        kept_views = {name: sql for name, sql in self.views.items() if name not in (replace or {})}
+        views = {**kept_views, **(views or {})}
+        listed = {name: asdict(table) for name, table in tables.items()}
+        manifest = {"tables": listed, "views": views, "notes": notes}
         path = self._manifest_path(self.version + 1)
         self.files.create_text(path, json.dumps(manifest, indent=1))
-        self.version, self.tables, self.notes = self.version + 1, tables, notes
+        self.version, self.tables, self.views, self.notes = self.version + 1, tables, views, notes
 
     def save(self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None) -> None:
         """Write whole tables side by side and publish them together."""

@@ -20,7 +20,11 @@ def load_tables(spark: SparkSession, folder: str, require: Iterable[Table] = ())
     A table in ``require`` that is missing is refused at once; any other on first use.
     """
     source = Store(spark, folder)
-    dataset = Dataset(lambda name: source.read(_locate(source, name)))
+
+    def open_table(name: str) -> DataFrame:
+        return source.table(name) if source.version else source.read(_locate(source, name))
+
+    dataset = Dataset(open_table)
     for table in require:
         dataset.table(table.name)
     return dataset
@@ -43,10 +47,10 @@ def adopt_tables(store: Store, folder: str, tables: Iterable[Table]) -> None:
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the tables of a store, or the declared tables that a plain folder holds."""
+    """List the tables and views of a store, or the declared tables that a plain folder holds."""
     source = Store(spark, folder)
     if source.version:
-        return list(source.tables)
+        return [*source.tables, *source.views]
     return [name for name in TABLES if source.files.exists(f"{source.root}/{name}.parquet")]
 
 

@@ -1,12 +1,12 @@
-"""A keyed table that a stream can revise at the cost of the batch, not of the table."""
+"""A keyed table that a stream can revise without writing it anew."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from scorewright.operators.ranges import near_ids
 from scorewright.operators.rows import first_per_key
+from scorewright.operators.skew import join_parent
 from scorewright.sources.store import Store
 from scorewright.streaming.job import Update
 
@@ -15,25 +15,46 @@ COMPACT_AFTER = 32
 
 
 class ChangeLog:
-    """Each batch appends its revised rows, and readers see the latest revision of each key."""
+    """Batches append revised rows to ``<name>_log``. The view ``name`` has the current ones."""
+
+    def __init__(self, store: Store, name: str, key: str):
+        self.store, self.name, self.key, self.log = store, name, key, f"{name}_log"
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str]):
-        self.store, self.name, self.keys = store, name, keys
+    def revise(self, rows: DataFrame, listed: str, shown: str = "true") -> Update:
+        """Write stored ``rows``, one per key. One that is not ``listed`` withdraws its key.
 
-    def revise(self, rows: DataFrame, listed: str = "true") -> Update:
-        """Write revised rows. A row for which ``listed`` does not hold withdraws its key."""
+        The view gives those of the listed rows for which ``shown`` holds.
+        """
         revisions = rows.selectExpr(
             "*", f"coalesce({listed}, false) AS is_listed", f"{self.store.version}L AS revision"
         )
-        update = Update(append={self.name: self.store.write(self.name, revisions)})
-        log = self.store.tables.get(self.name)
+        update = Update(
+            append={self.log: self.store.write(self.log, self._effective(revisions))},
+            views={self.name: self._view(rows.columns, shown)},
+        )
+        log = self.store.tables.get(self.log)
         if log and len(log.folders) >= COMPACT_AFTER:
-            update.replace = {self.name: self.store.write(self.name, self._latest())}
+            latest = self._listed(self.store.table(self.log))
+            update.replace = {self.log: self.store.write(self.log, latest)}
         return update
 
-    def read(self) -> DataFrame:
-        """Return the rows that are listed now."""
-        return self._latest().drop("is_listed", "revision")
-
-    def _latest(self) -> DataFrame:
-        return first_per_key(self.store.table(self.name), self.keys, "-revision").where("is_listed")
+    def _effective(self, revisions: DataFrame) -> DataFrame:
+        """Leave out the withdrawals of keys that are not listed."""
+        if self.log not in self.store.tables:
+            return revisions.where("is_listed")
+        (log,) = near_ids(revisions, self.key, self.store.table(self.log))
+        before = self._listed(log).selectExpr(self.key, "true AS was_listed")
+        marked = join_parent(revisions, before, self.key, how="left")
+        return marked.where("is_listed OR was_listed").select(revisions.columns)
+
+    def _listed(self, log: DataFrame) -> DataFrame:
+        return first_per_key(log, [self.key], "-revision").where("is_listed")
+
+    def _view(self, columns: list[str], shown: str) -> str:
+        values = [name for name in [*columns, "is_listed"] if name != self.key]
+        latest = ", ".join(f"max_by({name}, revision) AS {name}" for name in values)
+        return (
+            f"SELECT {', '.join(columns)} "
+            f"FROM (SELECT {self.key}, {latest} FROM {{{self.log}}} GROUP BY {self.key}) "
+            f"WHERE is_listed AND {shown}"
+        )

@@ -39,6 +39,7 @@ class Update:
     replace: Mapping[str, Written] = field(default_factory=dict)
     append: Mapping[str, Written] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    views: Mapping[str, str] = field(default_factory=dict)
 
 
 class StreamJob(ABC):
@@ -109,7 +110,8 @@ class StreamJob(ABC):
             return
         with scratch_space(self.store.spark):
             update = self.write(batch)
-        self.store.publish(update.replace, update.append, {**update.notes, progress: number})
+        notes = {**update.notes, progress: number}
+        self.store.publish(update.replace, update.append, notes, update.views)
 
 
 def first_deliveries(submissions: DataFrame) -> DataFrame:

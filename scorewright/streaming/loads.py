@@ -1,18 +1,21 @@
 """Continuous loads. Each micro-batch goes through the same loader as a batch job.
 
 The store itself is the memory of what has been seen, so these jobs keep no state in Spark. Where
-two submissions compete, the one that arrived in the earlier batch wins.
+two submissions compete, the one that arrived in the earlier batch wins. A batch is checked against
+narrow ``<table>_keys`` tables, which are written once and then get each batch's own keys.
 """
 
 from __future__ import annotations
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorewright import schema
 from scorewright.functions.text import digest
 from scorewright.operators import ingest, loader
 from scorewright.operators.cleaning import normalize_categories
+from scorewright.operators.ranges import in_id_order, near_ids
 from scorewright.sources.store import Written
 from scorewright.sources.tables import adopt_tables
 from scorewright.streaming.job import StreamJob, Update
@@ -20,27 +23,54 @@ from scorewright.streaming.job import StreamJob, Update
 # Once batches have appended this many folders, they are folded so that tables stay quick to open.
 FOLD_AFTER = 128
 
+PROMPT_DIGEST = f"{digest('prompt_text')} AS digest"
+
 
 class FeedLoad(StreamJob):
-    """Append a feed's valid submissions to its target, and keep the others aside once each."""
+    """Append a feed's valid submissions to its target, and keep the others aside once each.
+
+    ``keys`` has the columns that the checks need of each large table. If they are kept in the order
+    of an id, ``ordered_by``, a batch reads only the ranges of its own ids.
+    """
 
     order_matters = True
     admit: loader.Admit | None = None
+    keys: ClassVar[dict[str, tuple[str, ...]]]
+    ordered_by: ClassVar[str | None] = None
 
     def prepare(self, submissions: DataFrame) -> DataFrame:
         adopt_tables(self.store, self.data_dir, schema.tables_behind(self.streams))
+        for name in self.keys:
+            self._refresh_keys(name)
         return submissions
 
     def write(self, batch: DataFrame) -> Update:
-        (feed,) = self.streams
-        staged = loader.stage_batch(self.store, feed, batch, admit=self.admit)
-        recent = self.store.notes.get("recent appends", [])
+        (feed,), store = self.streams, self.store
+        known = [store.table(f"{name}_keys") for name in self.keys]
+        if self.ordered_by:
+            known = near_ids(batch, self.ordered_by, *known)
+        stored = store.dataset().replace(**dict(zip(self.keys, known, strict=True)))
+        staged = loader.stage_batch(store, feed, batch, admit=self.admit, stored=stored)
+
+        target = feed.target.name
+        own_keys = store.read(staged[target]).selectExpr(*self.keys[target])
+        staged[f"{target}_keys"] = store.write(f"{target}_keys", own_keys)
+        recent = store.notes.get("recent appends", [])
         folded = {}
         if len(recent) >= FOLD_AFTER:
             folded = {name: self._fold(name, recent) for name in staged}
             recent = []
         added = [folder for written in staged.values() for folder in written.folders]
-        return Update(folded, staged, {"recent appends": recent + added})
+        notes = {"recent appends": recent + added, **_coverage(target, staged[target])}
+        return Update(folded, staged, notes)
+
+    def _refresh_keys(self, name: str) -> None:
+        """Write the keys of a table, unless only this job has changed it since they last were."""
+        coverage = _coverage(name, self.store.tables[name])
+        if any(self.store.notes.get(note) != last for note, last in coverage.items()):
+            keys = self.store.table(name).selectExpr(*self.keys[name])
+            keys = in_id_order(keys, self.ordered_by) if self.ordered_by else keys
+            self.store.save({f"{name}_keys": keys}, coverage)
 
     def _fold(self, name: str, recent: list[str]) -> Written:
         """Rewrite the small folders that recent batches appended to a table as one."""
@@ -62,6 +92,8 @@ class EvaluationLoad(FeedLoad):
 
     name = "load_evaluations"
     streams = (schema.INCOMING_EVALUATIONS,)
+    keys = {schema.EVALUATIONS.name: schema.RATING_KEY, schema.RESPONSES.name: ("response_id",)}
+    ordered_by = "response_id"
 
 
 class PromptLoad(FeedLoad):
@@ -69,10 +101,15 @@ class PromptLoad(FeedLoad):
 
     name = "new_prompts"
     streams = (schema.INCOMING_PROMPTS,)
+    keys = {schema.PROMPTS.name: (PROMPT_DIGEST,)}
 
     @staticmethod
     def admit(stored: DataFrame, valid: DataFrame) -> DataFrame:
-        key = {"_digest": F.expr(digest("prompt_text"))}
-        stored, valid = stored.withColumns(key), valid.withColumns(key)
-        new = ingest.new_rows(stored, valid, list(key), "submission_id")
-        return normalize_categories(new.drop(*key))
+        keyed = valid.selectExpr("*", PROMPT_DIGEST)
+        new = ingest.new_rows(stored, keyed, ["digest"], "submission_id")
+        return normalize_categories(new.drop("digest"))
+
+
+def _coverage(name: str, table: Written) -> dict[str, list[str]]:
+    """Note how far the keys of a table reach. Every change gives a table a new last folder."""
+    return {f"{name}_keys up to": table.folders[-1:]}

@@ -11,14 +11,20 @@ from scorewright.functions.scores import score_totals
 from scorewright.operators import facts
 from scorewright.operators.audits import INCOMPLETE_RESPONSE
 from scorewright.operators.cleaning import clean
+from scorewright.operators.ranges import in_id_order, near_ids
 from scorewright.operators.rows import add_totals, stack
-from scorewright.operators.skew import join_parent
+from scorewright.operators.skew import join_parent, lookup
 from scorewright.reports.models import rank_totals
 from scorewright.sources.tables import load_tables
 from scorewright.streaming.job import StreamJob, Update, first_deliveries
 from scorewright.workspace import materialize
 
 
+def _lookup_table(responses: DataFrame, *labels: str) -> DataFrame:
+    """Write the labels of the responses once, so that a batch reads only the ids near its own."""
+    return materialize(in_id_order(responses.select("response_id", *labels), "response_id"))
+
+
 class CategoryRanking(StreamJob):
     """Keep the ranking of models per category current while ratings arrive.
 
@@ -32,12 +38,13 @@ class CategoryRanking(StreamJob):
 
     def prepare(self, ratings: DataFrame) -> DataFrame:
         labelled = facts.labelled_responses(clean(load_tables(self.store.spark, self.data_dir)))
-        self._labels = materialize(labelled.select("response_id", *self.keys))
+        self._labels = _lookup_table(labelled, *self.keys)
         return ratings
 
     def write(self, batch: DataFrame) -> Update:
-        rated = batch.groupBy("response_id").agg(*score_totals())
-        totals = facts.totals_by(join_parent(self._labels, rated, "response_id"), *self.keys)
+        rated = materialize(batch.groupBy("response_id").agg(*score_totals()))
+        (labels,) = near_ids(rated, "response_id", self._labels)
+        totals = facts.totals_by(join_parent(labels, rated, "response_id"), *self.keys)
         if self.totals in self.store.tables:
             totals = add_totals(self.store.table(self.totals), totals, self.keys)
         saved = self.store.write(self.totals, totals)
@@ -58,7 +65,7 @@ class DailyScores(StreamJob):
 
     def prepare(self, submissions: DataFrame) -> DataFrame:
         responses = facts.named_responses(load_tables(self.store.spark, self.data_dir))
-        self._models = responses.select("response_id", "model_name")
+        self._models = _lookup_table(responses, "model_name")
         on_scale = f"score BETWEEN {schema.MIN_SCORE} AND {schema.MAX_SCORE}"
         counted = submissions.where(f"evaluated_at IS NOT NULL AND {on_scale}").selectExpr(
             "submission_id",
@@ -75,13 +82,9 @@ class DailyScores(StreamJob):
             "score_sum": "sum(score)",
             "num_late": "count_if(late)",
         }
-        days = (
-            batch.groupBy("response_id", "rating_date")
-            .agg(*named(**measures))
-            .join(self._models, "response_id")
-            .groupBy(*self.keys)
-            .agg(*sums(*measures))
-        )
+        rated = materialize(batch.groupBy("response_id", "rating_date").agg(*named(**measures)))
+        (models,) = near_ids(rated, "response_id", self._models)
+        days = lookup(rated, models, "response_id").groupBy(*self.keys).agg(*sums(*measures))
         if self.name in self.store.tables:
             days = add_totals(self.store.table(self.name), days, self.keys)
         days = days.selectExpr("*", "double(score_sum) / num_scores AS mean_score")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ from scorewright.functions.scores import rounded_stddev, score_totals
 from scorewright.operators.rows import stack
 from scorewright.streaming.changelog import ChangeLog
 from scorewright.streaming.job import StreamJob, Update
+from scorewright.workspace import materialize
+
+# Arrow batches hold 10,000 rows by default.
+BATCHES_THINNED_TOGETHER = 100
 
 
 class ResponseQueue(StreamJob):
@@ -21,7 +28,10 @@ class ResponseQueue(StreamJob):
 
     @property
     def queue(self) -> ChangeLog:
-        return ChangeLog(self.store, self.name, ["response_id"])
+        return ChangeLog(self.store, self.name, "response_id")
+
+    def result(self) -> DataFrame:
+        return self.store.table(self.name)
 
 
 class DisagreementQueue(ResponseQueue):
@@ -33,7 +43,7 @@ class DisagreementQueue(ResponseQueue):
 
     def prepare(self, ratings: DataFrame) -> DataFrame:
         # A stream cannot count distinct values, but it can count first appearances.
-        newcomers = ratings.select("response_id", "evaluator_id").dropDuplicates()
+        newcomers = _thinned(ratings.select("response_id", "evaluator_id")).dropDuplicates()
         events = stack([ratings.select("response_id", "score"), newcomers])
         totals = events.groupBy("response_id").agg(
             *score_totals(squares=True), *named(num_evaluators="count(evaluator_id)")
@@ -43,10 +53,7 @@ class DisagreementQueue(ResponseQueue):
 
     def write(self, batch: DataFrame) -> Update:
         contested = f"num_evaluators > 1 AND score_disagreement >= {self.threshold}"
-        return self.queue.revise(batch, listed=contested)
-
-    def result(self) -> DataFrame:
-        return self.queue.read()
+        return self.queue.revise(materialize(batch), listed=contested)
 
 
 class OverdueResponses(ResponseQueue):
@@ -77,17 +84,28 @@ class OverdueResponses(ResponseQueue):
         return stack([due, rated]).groupBy("response_id").agg(*state)
 
     def write(self, batch: DataFrame) -> Update:
-        waiting = "coalesce(first_evaluated_at > due_at, due_at IS NOT NULL)"
-        update = self.queue.revise(batch, listed=waiting)
-        revised = self.store.read(update.append[self.name])
-        (latest,) = revised.agg(F.max("last_evaluated_at")).first()
-        update.notes = {"clock": max(self.clock, latest or datetime.min).isoformat()}
+        batch = materialize(batch)
+        (latest,) = batch.agg(F.max("last_evaluated_at")).first()
+        clock = max(self.clock, latest or datetime.min)
+        update = self.queue.revise(
+            batch.drop("last_evaluated_at"),
+            listed="coalesce(first_evaluated_at > due_at, due_at IS NOT NULL)",
+            shown=f"due_at < {timestamp_literal(clock)}",
+        )
+        update.notes = {"clock": clock.isoformat()}
         return update
 
     @property
     def clock(self) -> datetime:
         return datetime.fromisoformat(self.store.notes.get("clock", datetime.min.isoformat()))
 
-    def result(self) -> DataFrame:
-        waiting = self.queue.read().drop("last_evaluated_at")
-        return waiting.where(f"due_at < {timestamp_literal(self.clock)}")
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task, so that ``dropDuplicates`` shuffles few of a hot row."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_THINNED_TOGETHER)):
+            table = pa.Table.from_batches(some)
+            yield from table.group_by(table.column_names, False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -38,7 +38,7 @@ UNKNOWN = 999
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Build all ten tables, in shuffled order."""
+    """Build all twelve tables, in shuffled order."""
     random = Random(seed)
     pick = random.choice
 
@@ -61,7 +61,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (3, "alpha", "", "2", date(2024, 6, 1)),
         (4, "alpha", "Maker", None, None),
         (5, "Alpha", "Maker", "v" * 51, date(2024, 2, 1)),
-        (6, "Écho", "p" * 100 + " ", "1", date(2024, 3, 1)),
+        (6, "Écho", "p" * 100 + " ", "1", date(2025, 6, 1)),
         (7, "～wide", "Maker", "1", None),
         (LARGE, "\U0001f642", "Maker", "1", None),
     ]
@@ -125,6 +125,36 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "incoming_responses": feed(90, lambda: tuple(maybe(value) for value in response())),
         "incoming_evaluations": feed(600, sent_rating),
     }
+    _add_rare_cases(tables, random)
+    _add_costs(tables, random)
     for rows in tables.values():
         random.shuffle(rows)
     return tables
+
+
+def _add_rare_cases(tables: dict[str, list[tuple]], random: Random) -> None:
+    """Add a fast model that never got a score, a criterion of late use, and repeated ratings."""
+    evaluations = tables["evaluations"]
+    tables["llm_models"].append((60, "unscored", None, None, None))
+    tables["ai_responses"].append((500, -3, 60, "quick", 1, -1, MOMENTS[0]))
+    tables["evaluation_criteria"].append((6, "late", None))
+    ratings = [(500, 1, 1, None)]
+    ratings += [(*row[1:3], 6, random.choice(SCORES)) for row in random.sample(evaluations, 30)]
+    for row in random.sample(evaluations, 60):
+        ratings += [(*row[1:4], random.choice(SCORES)) for _ in range(random.randint(1, 2))]
+    evaluations += [(number, *rating, None, MOMENTS[1]) for number, rating in enumerate(ratings)]
+
+
+def _add_costs(tables: dict[str, list[tuple]], random: Random) -> None:
+    """Add prices that change around the responses' days, and calls of which one has a third."""
+    pick = random.choice
+    days = [moment.date() + timedelta(days=shift) for moment in MOMENTS for shift in (0, 1)]
+    rates = [0, 0.0001, 2.5, 2.5, 999999.9999]
+    tables["model_prices"] = [
+        (number, pick([1, 2, 3, 5, 6, LARGE, UNKNOWN]), pick(days), pick(rates), pick(rates))
+        for number in range(-5, 35)
+    ]
+    responses = [row[0] for row in tables["ai_responses"]] + [7] * 150 + [UNKNOWN] * 5
+    counts = [0, -4, 12, 300, 2**31 - 1] * 6 + [None]
+    calls = [(number, pick(responses), pick(counts), pick(counts)) for number in range(900)]
+    tables["response_usage"] = calls + random.choices(calls, k=200)

@@ -6,10 +6,10 @@ from datetime import datetime
 
 import pytest
 
-from scorewright.cli import build_parser, main
+from scorewright.cli import build_parser, main, sql
 from scorewright.plans.catalog import all_jobs
-from scorewright.plans.sql import statement_names
-from tests.support import dataset, ratings
+from scorewright.plans.sql import statement, statement_names
+from tests.support import assert_same_rows, dataset, ratings, sql_rows, tuples
 
 
 def test_every_job_has_a_command_with_help():
@@ -48,3 +48,8 @@ def test_follow_catches_up_with_arrived_files(spark, tmp_path, capsys):
     folders = ["--arrivals", str(tmp_path), "--output-dir", str(tmp_path / "out")]
     main(["follow", str(tmp_path), "--stream", "disagreement_queue", *folders])
     assert "4711" in capsys.readouterr().out
+
+
+def test_the_summary_view_of_a_raw_folder_is_that_of_the_cleaned_tables(spark, awkward_dir):
+    rows = tuples(sql(spark, awkward_dir, "SELECT * FROM model_performance_summary"))
+    assert_same_rows(rows, sql_rows(awkward_dir, statement("model_performance_summary")))

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from scorewright import Store, schema
-from scorewright.operators.loader import RejectedRowsError
+from scorewright import Store, load_tables, schema
+from scorewright.operators.loader import RejectedRowsError, extend_store
 from scorewright.plans import loading
 from tests.support import assert_same_rows, numbered, tuples, write_tables
 
@@ -80,12 +80,12 @@ def test_initial_load_rejects_children_of_rejected_rows_and_says_why(spark, tmp_
             ("ai_responses", None, "not_null(response_id)"),
             ("evaluations", 2, "foreign_key(response_id)"),
             ("evaluations", 3, "range(score)"),
+            ("evaluations", 4, "unique(response_id,evaluator_id,criteria_id)"),
         ],
     )
-    assert sorted(tuples(store.table("colliding_evaluations"), "row_id")) == [(1,), (4,)]
-    assert tuples(store.table("model_leaderboard")) == [("alpha", 7.0, 2)]
-    assert tuples(store.table("model_criterion_scores")) == [("alpha", "truth", 7.0)]
-    assert tuples(store.table("response_rank_in_category")) == [("code", "alpha", 20, 7.0, 1)]
+    assert tuples(store.table("model_leaderboard")) == [("alpha", 8.0, 1)]
+    assert tuples(store.table("model_criterion_scores")) == [("alpha", "truth", 8.0)]
+    assert tuples(store.table("response_rank_in_category")) == [("code", "alpha", 20, 8.0, 1)]
 
     assert_same_rows(tuples(loading.initial_load(spark, data_dir, out)), counts)
     assert Store(spark, out).version == store.version
@@ -160,3 +160,45 @@ def test_corrections_take_the_latest_word_and_settle(spark, data_dir, out):
     assert set(tuples(again, "action")) == {("kept",)}
     assert contents(spark, out) == once
     assert tuples(Store(spark, out, version=1).table("evaluations"), "comments") == [("stored",)]
+
+
+def test_a_new_model_and_criterion_bring_back_the_rows_that_lacked_them(spark, tmp_path, out):
+    tables = STORED | {
+        "ai_responses": [(20, 10, 1, "answer"), (21, 10, 2, "early"), (22, 10, 3, "never")],
+        "evaluations": numbered([(20, 30, 1, 8), (21, 30, 1, 9), (21, 30, 3, 10), (21, 99, 1, 1)]),
+        "incoming_responses": [(1, 10, 1, "accepted"), (2, 10, 2, "sent early")] * 2,
+        "incoming_evaluations": [(1, 21, 31, 1, 9.5), (2, 21, 30, 1, 1), (3, 21, 31, 4, 1)],
+    }
+    data_dir = write_tables(tmp_path / "in", **tables)
+    loading.initial_load(spark, data_dir, out)
+    loading.bulk_load(spark, data_dir, out)
+    additions = write_tables(
+        tmp_path / "new",
+        llm_models=[(1, "usurper"), (2, "beta")],
+        evaluation_criteria=[(0, "truth"), (2, "tone"), (3, "wit")],
+    )
+    ranking = tuples(loading.extend_store(spark, additions, out))
+    assert ranking == [("beta", 9.5, 3), ("alpha", 8.0, 1)]
+
+    store = Store(spark, out)
+    texts = tuples(store.table("ai_responses"), "response_id", "response_text")
+    assert sorted(texts) == [(20, "answer"), (21, "early"), (23, "accepted"), (24, "sent early")]
+    aside = [
+        (table.name, *row)
+        for table in schema.STORED + schema.FEEDS
+        for row in tuples(store.table(f"rejected_{table.name}"), table.key, "broken_rule")
+    ]
+    assert_same_rows(
+        aside,
+        [
+            ("llm_models", 1, "primary_key(model_id)"),
+            ("ai_responses", 22, "foreign_key(model_id)"),
+            ("evaluation_criteria", 0, "unique(criteria_name)"),
+            ("evaluations", 4, "foreign_key(evaluator_id)"),
+            ("incoming_evaluations", 3, "foreign_key(criteria_id)"),
+        ],
+    )
+
+    version, again = store.version, load_tables(spark, additions)
+    extend_store(store, {"llm_models": again.models, "evaluation_criteria": again.criteria})
+    assert Store(spark, out).version == version

@@ -61,9 +61,8 @@ def test_a_restarted_end_to_end_run_keeps_its_finished_stages(
     final = Store(spark, f"{tmp_path}/cleaned").dataset()
     assert sum(row.num_evaluations for row in ranking.collect()) == final.evaluations.count()
     assert Store(spark, f"{tmp_path}/reports").table("orphan_response").isEmpty()
-    assert {f"rejected_{name}" for name in schema.TABLES} <= Store(
-        spark, f"{tmp_path}/store"
-    ).tables.keys()
+    rejected = {f"rejected_{table.name}" for table in schema.STORED + schema.FEEDS}
+    assert rejected <= Store(spark, f"{tmp_path}/store").tables.keys()
 
 
 def test_a_refresh_adds_only_new_scores_and_starts_over_after_corrections(spark, tmp_path):

@@ -99,3 +99,23 @@ def test_a_cluster_never_gets_a_machine_local_folder():
     assert workspace.shared_folder(session("local[2]", {})).startswith("file:/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session("yarn", {}))
+
+
+def test_tables_outside_a_scratch_space_are_marked_for_removal_at_exit(spark):
+    table = Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path).parent
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"file:{table.parent}")
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    assert system.cancelDeleteOnExit(folder) and system.deleteOnExit(folder)
+
+
+def test_a_view_is_kept_without_rows_follows_its_table_and_can_be_replaced(spark, tmp_path):
+    def total():
+        return tuples(load_tables(spark.newSession(), str(tmp_path)).table("total"))
+
+    store = Store(spark, str(tmp_path))
+    store.save({"t": spark.range(4)})
+    store.publish(views={"total": "SELECT sum(id) FROM {t}"})
+    store.publish(append={"t": store.write("t", spark.range(10, 11))})
+    assert total() == [(16,)] and not (tmp_path / "total").exists()
+    store.publish(views={"total": "SELECT count(*) FROM {t}"})
+    assert total() == [(5,)]

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from scorewright import Store
+from scorewright import Store, cli
+from scorewright.plans.loading import load_prompt_batch
 from scorewright.plans.sql import statement
 from scorewright.plans.streams import STREAM_JOBS
-from scorewright.streaming import changelog, loads
+from scorewright.streaming import changelog, loads, monitors
 from scorewright.streaming.queues import DisagreementQueue, OverdueResponses
 from scorewright.streaming.replay import replay
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_rows, arrow_table, assert_same_rows, ratings, sql_rows, tuples
+from tests.support import (
+    arrow_rows,
+    arrow_table,
+    assert_same_rows,
+    plan_of,
+    ratings,
+    sql_rows,
+    tuples,
+    write_tables,
+)
 
 START = datetime(2025, 3, 5)
 
@@ -34,6 +46,15 @@ def drain(spark, job_class, folder, data_dir=""):
     return job
 
 
+def published(job):
+    """Return the job's rows, which its store and the sql command must give as well."""
+    spark, root = job.store.spark, job.store.root
+    rows = sorted(tuples(job.result()))
+    assert sorted(tuples(Store(spark, root).table(job.name))) == rows
+    assert sorted(tuples(cli.sql(spark, root, f"SELECT * FROM {job.name}"))) == rows
+    return rows
+
+
 @pytest.mark.parametrize("job_class", STREAM_JOBS, ids=lambda job: job.name)
 def test_failures_and_redeliveries_leave_the_batch_result(
     spark, awkward_dir, tmp_path, monkeypatch, job_class
@@ -43,10 +64,10 @@ def test_failures_and_redeliveries_leave_the_batch_result(
     monkeypatch.setattr(loads, "FOLD_AFTER", 2)
 
     def fail(after_publishing):
-        def failing(self, replace=None, append=None, notes=None):
+        def failing(self, replace=None, append=None, notes=None, views=None):
             is_batch = f"{job_class.name} batch" in (notes or {})
             if after_publishing or not is_batch:
-                publish(self, replace, append, notes)
+                publish(self, replace, append, notes, views)
             if is_batch:
                 raise InterruptedError
 
@@ -87,7 +108,7 @@ def test_a_response_enters_and_leaves_the_queue_across_a_compaction(spark, tmp_p
         (staged,) = (tmp_path / "staged" / "evaluations").iterdir()
         staged.rename(tmp_path / "evaluations" / f"batch {job.store.version}.pq")
         query.processAllAvailable()
-        return sorted(tuples(job.result()))
+        return published(job)
 
     try:
         query.processAllAvailable()
@@ -97,14 +118,15 @@ def test_a_response_enters_and_leaves_the_queue_across_a_compaction(spark, tmp_p
         assert after((3, 1, 5)) == [(2, 5.66, 2)]
     finally:
         query.stop()
-    assert len(job.store.tables[job.name].folders) == 2
+    assert len(job.store.tables[f"{job.name}_log"].folders) == 2
+    assert job.store.table(f"{job.name}_log").where("response_id = 3").isEmpty()
 
 
 def test_a_timely_rating_that_arrives_late_withdraws_an_overdue_response(spark, tmp_path):
     def after(responses, rated):
         deliver(tmp_path, "ai_responses", [(r, 1, 9, "", 1, 1, START) for r in responses])
         deliver(tmp_path, "evaluations", [(0, r, 1, 1, None, None, at) for r, at in rated.items()])
-        return sorted(tuples(drain(spark, OverdueResponses, tmp_path).result()))
+        return published(drain(spark, OverdueResponses, tmp_path))
 
     due = START + timedelta(days=7)
     too_late = due + timedelta(microseconds=1)
@@ -134,3 +156,40 @@ def test_a_replay_reads_many_files_in_place_and_can_be_repeated(spark, tmp_path)
     deliver(tmp_path / "in", "evaluations.parquet", [])
     with pytest.raises(ValueError, match="other input"):
         run()
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [loads.EvaluationLoad, loads.PromptLoad, monitors.CategoryRanking, monitors.DailyScores],
+    ids=lambda job: job.name,
+)
+def test_a_batch_reads_no_stored_table_but_only_keys_near_its_own(
+    big_spark, awkward_dir, tmp_path, monkeypatch, job_class
+):
+    plans, write, parquet = [], job_class.write, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    def watched(job, batch):
+        monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+        return write(job, batch)
+
+    monkeypatch.setattr(job_class, "write", watched)
+    (table,) = job_class.streams
+    deliver(tmp_path, table.name, awkward_tables()[table.name][:20])
+    drain(big_spark, job_class, tmp_path, awkward_dir)
+    assert plans and not re.search(r"/(prompts|ai_responses|evaluations)\.parquet", "".join(plans))
+    if "response_id" in table.columns:
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(response_id", "".join(plans))
+
+
+def test_prompts_that_another_load_added_are_known_after_a_restart(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", incoming_prompts=[(2, "by hand", "code")])
+    deliver(tmp_path, "incoming_prompts", [(1, "streamed", "code")])
+    drain(spark, loads.PromptLoad, tmp_path, data_dir)
+    load_prompt_batch(spark, data_dir, str(tmp_path / "out"))
+    deliver(tmp_path, "incoming_prompts", [(3, "by hand", "code"), (4, "streamed", "code")])
+    job = drain(spark, loads.PromptLoad, tmp_path, data_dir)
+    assert sorted(tuples(job.result(), "submission_id")) == [(1,), (2,)]
