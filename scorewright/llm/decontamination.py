@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import hash_pairs, owners, portions, ranges, run_heads, slide
 from scorewright.llm.simhash import BLOCKS, HammingIndex, bit_votes, fingerprints
-from scorewright.llm.tables import settle
+from scorewright.llm.tables import settle, share
 from scorewright.llm.text import Words, per_text, valid_text
 from scorewright.operators.skew import lookup
 
@@ -74,7 +74,7 @@ def find_contamination(
 
     def matches(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own.toArrow(), matching))
+        index = share(docs.sparkSession, _ItemIndex(own.toArrow(), matching))
         return per_text("text", lambda texts: index.value.matches(texts), MATCHES)
 
     if blocks == 1:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, binary_parts, offsets_of, part_sums, runs
-from scorewright.llm.tables import settle, training_sample
+from scorewright.llm.tables import settle, share, training_sample
 from scorewright.llm.text import SPACE, Texts, is_letter, per_text
 
 UNDETERMINED = "und"
@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     has_letter = F.coalesce(F.col("text").rlike(HAS_LETTER), F.lit(False))
     verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), ~has_letter).cast(f"struct<{VERDICT}>")
     if model.languages:
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = share(docs.sparkSession, model)
         nearest = per_text("text", lambda texts: shared.value.classify(texts, tolerance), VERDICT)
         verdict = F.when(has_letter, nearest).otherwise(verdict)
     fields = {"score": "score", "rejected": "rejected", "lang_pred": "lang"}

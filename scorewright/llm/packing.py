@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, offsets_of, owners, portions, ranges
-from scorewright.llm.tables import settle
+from scorewright.llm.tables import settle, share
 from scorewright.llm.text import valid_text
 from scorewright.llm.tokens import TokenCoder
 
@@ -39,9 +39,7 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
-    coder = docs.sparkSession.sparkContext.broadcast(
-        TokenCoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    )
+    coder = share(docs.sparkSession, TokenCoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

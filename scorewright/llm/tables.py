@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.operators.skew import lookup
@@ -25,6 +28,21 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+class WithCode:
+    """Unpickles as ``value``, also where the library is not installed."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Each worker loads it once, for all its tasks."""
+    return spark.sparkContext.broadcast(WithCode(model))
+
+
 def training_sample(examples: DataFrame, limit: int, by: str, per: str | None = None) -> DataFrame:
     """Draw at most ``limit`` distinct rows, or as many for each value of the column ``per``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import hash_pairs, offsets_of, owners, part_sums, run_heads, runs
-from scorewright.llm.tables import settle, training_sample
+from scorewright.llm.tables import settle, share, training_sample
 from scorewright.llm.text import ROW_BYTES, Words, per_text, text_slices, valid_text
 
 FEATURE_BITS = 31
@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of the intercept. No other column is read, repeated rows
     score alike, and a column that is already called ``score`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     score = per_text("text", lambda texts: shared.value.probabilities(texts), "double")
     return docs.withColumn("score", score)
 

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import queries
-from scorewright.llm.tables import training_sample
+from scorewright.llm.tables import WithCode, training_sample
 from scorewright.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, frame, prose
 from tests.support import assert_same_rows, tuples
@@ -55,6 +58,15 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_a_shared_model_works_in_a_process_without_the_library(model):
+    program = (
+        "import pickle, sys, pyarrow; sys.modules['scorewright'] = None; "
+        "print(pickle.load(sys.stdin.buffer).probabilities(pyarrow.array(['blorf']))[0])"
+    )
+    sent = pickle.dumps(WithCode(model))
+    assert float(subprocess.check_output([sys.executable, "-c", program], input=sent)) >= 0.7
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert tuples(score_toxicity(documents(spark, [(1, "any text")]), model), "score") == [(0.5,)]
