@@ -42,14 +42,17 @@ class Ftrl:
     """The settings of the learner. A feature's rate is ``alpha / (beta + its gradient norm)``.
 
     ``prior_examples`` is how many examples it takes to move a feature's scale well away from 0.
+    Each time an example is seen, the share ``dropout`` of its features is hidden. A text with many
+    insults then teaches each of them, not just the few that would explain it.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 3.0
     l2: float = 0.1
-    epochs: int = 5
+    epochs: int = 10
     prior_examples: float = 10.0
+    dropout: float = 0.5
 
 
 @dataclass
@@ -184,8 +187,10 @@ def _ftrl(
     z, squares = np.zeros((2, len(scales)))
     solve = partial(_proximal_weights, learner)
     intercept = intercept_squares = 0.0
+    draws = np.random.default_rng(0)
     for _ in range(learner.epochs):
-        for present, label in zip(examples, labels.tolist(), strict=True):
+        for features, label in zip(examples, labels.tolist(), strict=True):
+            present = features[draws.random(len(features)) >= learner.dropout]
             values, before = scales[present], squares[present]
             weights = solve(z[present], before)
             error = _sigmoid(intercept + (weights * values).sum()) - label
