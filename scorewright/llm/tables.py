@@ -49,15 +49,13 @@ def training_sample(examples: DataFrame, limit: int, by: str, per: str | None =
     Rows are drawn by the hash of the column ``by``, so the sample does not depend on partitioning
     and a row with a million copies counts once. They are thinned out before they are shuffled.
     """
-    strata = examples.withColumn("_stratum", F.xxhash64(per or F.lit(0)))
-    sizes = materialize(strata.groupBy("_stratum").agg(F.count("*").alias("_size")))
     draw = F.shiftrightunsigned(F.xxhash64(by), 11) / 2.0**53
+    size = F.approx_count_distinct(F.xxhash64(by)).alias("_size")
+    strata = examples.withColumn("_stratum", F.xxhash64(per or F.lit(0)))
+    if per:
+        sized = lookup(strata, materialize(strata.groupBy("_stratum").agg(size)), "_stratum")
+    else:
+        sized = strata.withColumn("_size", F.lit(examples.agg(size).first()[0]))
+    drawn = sized.where(draw * F.col("_size") < limit).distinct()
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy(draw, *examples.columns))
-    return (
-        lookup(strata, sizes, "_stratum")
-        .where(draw * F.col("_size") < limit)
-        .distinct()
-        .withColumn("_place", place)
-        .where(F.col("_place") <= limit)
-        .select(examples.columns)
-    )
+    return drawn.withColumn("_place", place).where(f"_place <= {limit}").select(examples.columns)
