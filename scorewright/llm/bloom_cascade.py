@@ -75,10 +75,14 @@ class BloomCascade:
                 raise ValueError("The cascade is too large for a query plan. List fewer keys.")
             self.levels.append(level := level.filled(held))
             passed = others.where(level.might_hold(F.col("key")))
-            if first:
-                passed = settle(passed.distinct()).join(held, "key", "left_anti")
-            held, others = settle(passed), held
+            held, others = settle(_unlisted(passed, held) if first else passed), held
 
     def holds(self, key: Column) -> Column:
         stops = [F.when(~f.might_hold(key), passed) for passed, f in enumerate(self.levels)]
         return F.coalesce(*stops, F.lit(len(self.levels))) % 2 == 1
+
+
+def _unlisted(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """Find the distinct keys that are not listed, in one aggregation."""
+    both = keys.selectExpr("key", "false AS listed").union(listed.selectExpr("key", "true"))
+    return both.groupBy("key").agg(F.max("listed").alias("listed")).where("NOT listed").select("key")
