@@ -43,11 +43,14 @@ from scorewright.llm.blocks import BLOCK_BYTES, Blocks, Census
 from scorewright.llm.components import connected_components
 from scorewright.llm.tables import settle
 from scorewright.llm.text import Words
+from scorewright.operators.rows import stack
 from scorewright.operators.skew import join_parent, lookup
 
 # A side of a tile holds about this many entries. A row counts for at least the second number of
 # them, which also bounds the cells of a tile.
 TILE_ENTRIES, LEAST_ROW_ENTRIES = 500_000, 500
+# So few open cells are computed at once, without trying further pivots.
+CELLS_PER_ENTRY = 32
 
 INCIDENCE = (
     "row bigint, doc_id bigint, digest binary, size bigint, fingerprint binary, "
@@ -119,7 +122,7 @@ class JaccardJoin:
 
         A group of near copies has links by the square of its size. ``components`` avoids them.
         """
-        links = self._product(self._open_cells(self._entries(self._sets.selectExpr("row", "row"))))
+        links = self._product(self._open_cells(_contested(self._entries())))
         for side, name in (("a", "set_id"), ("b", "other_set_id")):
             ids = self._sets.selectExpr(f"row AS {side}", f"first.doc_id AS {name}")
             links = lookup(links, ids, side)
@@ -129,20 +132,23 @@ class JaccardJoin:
         """Add to each set the ``root`` of its component.
 
         First each row is multiplied with one pivot only, which connects a group of near copies in
-        linear time. After that only cells between different components can still change anything.
+        linear time. Only cells between different components can then still change anything. While
+        those are many and other pivots keep halving them, that step is repeated.
         """
-        singles = self._sets.selectExpr("row", "row")
-        links = self._product(self._pivot_cells(self._entries(singles))).select("a", "b")
-        groups = self._with_roots(links).select("row", "root")
-        more = self._product(self._open_cells(self._entries(groups))).select("a", "b")
-        return self._with_roots(links.union(more))
-
-    def _with_roots(self, links: DataFrame) -> DataFrame:
-        roots = connected_components(links).withColumnRenamed("node", "row")
-        sets = join_parent(self._sets, roots, "row", how="left")
-        return settle(sets.withColumn("root", F.coalesce("root", "row")))
-
-    def _entries(self, roots: DataFrame) -> DataFrame:
+        entries, links, cells_before = self._entries(), [], math.inf
+        while True:
+            links.append(self._product(self._pivot_cells(entries, attempt=len(links))))
+            roots = _components(links)
+            entries = _contested(_with_roots(entries, roots))
+            cells, size = _column_sizes(entries).selectExpr("sum(cells)", "sum(entries)").first()
+            if not cells or cells <= CELLS_PER_ENTRY * size or 2 * cells > cells_before:
+                break
+            cells_before = cells
+        if cells:
+            roots = _components([*links, self._product(self._open_cells(entries))])
+        return _with_roots(self._sets, roots)
+
+    def _entries(self) -> DataFrame:
         """List the entries that can be the first which their row shares with a linked one.
 
         The ``reach`` of an entry is the greatest size that the other row may then have.
@@ -150,33 +156,36 @@ class JaccardJoin:
         rows = self._matrix.where("size(rarest) > 0").select("row", "size", "unshared", "rarest")
         left = "(size - unshared - place)"
         return (
-            join_parent(rows, roots.toDF("row", "root"), "row")
+            join_parent(rows, self._sets.select("row"), "row")
             .selectExpr("*", "posexplode(rarest) AS (place, entry)")
             .selectExpr(
                 "entry.*",
                 "row",
-                "root",
+                "row AS root",
                 "size",
                 f"{left} * {100 + self._percent} DIV {self._percent} - size AS reach",
                 f"greatest(size, {LEAST_ROW_ENTRIES}) / {self._tile_entries} AS load",
             )
         )
 
-    def _pivot_cells(self, entries: DataFrame) -> DataFrame:
-        """Pair each row with the most typical row of its columns: that with fewest rarer entries.
+    def _pivot_cells(self, entries: DataFrame, attempt: int) -> DataFrame:
+        """Pair each row with the pivot of one of its longest columns, if that has another root.
 
-        A long column is cut into parts, which each have their own pivot.
+        A column's pivot is at first its most typical row, that with the fewest rarer entries, and
+        later one drawn by hash. A long column is cut into parts, which each have their own.
         """
         parts = Window.partitionBy(
             "shingle", F.expr(f"pmod(xxhash64(row), frequency DIV {self._tile_entries} + 1)")
         )
-        pivot = F.first(F.struct("oddness", "row", "size", "reach", "load"))
+        rank = f"xxhash64(row, shingle, {attempt})" if attempt else "size / reach"
+        pivot = F.first(F.struct("rank", "row", "root", "size", "reach", "load"))
+        chosen = "min(struct(-floor(log2(frequency)), pivot)).pivot"
         return (
-            entries.withColumn("oddness", F.expr("size / reach"))
-            .withColumn("pivot", pivot.over(parts.orderBy("oddness", "row")))
-            .where("row != pivot.row AND size <= pivot.reach AND pivot.size <= reach")
+            entries.withColumn("rank", F.expr(rank))
+            .withColumn("pivot", pivot.over(parts.orderBy("rank", "row")))
+            .where("root != pivot.root AND size <= pivot.reach AND pivot.size <= reach")
             .groupBy("row", "size")
-            .agg(*named(pivot="min(pivot)", frequency="max(frequency)"))
+            .agg(*named(pivot=chosen, frequency="max(frequency)"))
             .selectExpr(
                 "pivot.row AS a",
                 "row AS b",
@@ -188,27 +197,11 @@ class JaccardJoin:
     def _open_cells(self, entries: DataFrame) -> DataFrame:
         """List the cells that pass the bounds and lie between rows with different roots.
 
-        A column is cut into tiles. The rows that are connected with its most typical row appear on
-        one side only, so a large connected group never meets itself.
+        A column is cut into tiles. Its main component appears on one side only, so a large
+        connected group never meets itself.
         """
-        entries = settle(entries.drop("frequency"))
-        columns = entries.groupBy("shingle").agg(
-            *named(
-                main="max_by(root, reach / size)",
-                mixed="min(root) != max(root)",
-                least_size="min(size)",
-                most_reach="max(reach)",
-            )
-        )
-        entries = settle(
-            lookup(entries, settle(columns.where("mixed")), "shingle")
-            .where("reach >= least_size AND size <= most_reach")
-            .selectExpr(*entries.columns, "root != main AS outside")
-        )
-        grids = entries.groupBy("shingle").agg(
-            *named(downs="ceil(sum(if(outside, load, 0)))", acrosses="ceil(sum(load))")
-        )
-        entries = lookup(entries, grids.where("downs > 0"), "shingle")
+        grids = _column_sizes(entries).where("downs > 0").select("shingle", "downs", "acrosses")
+        entries = lookup(entries, grids, "shingle")
         held = "struct(row, root, size, reach, outside)"
         left = entries.where("outside").selectExpr(
             "shingle",
@@ -256,6 +249,48 @@ class JaccardJoin:
         return settle(links.selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard"))
 
 
+def _components(links: list[DataFrame]) -> DataFrame:
+    return connected_components(stack(links).select("a", "b")).withColumnRenamed("node", "row")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = join_parent(rows.drop("root"), roots, "row", how="left")
+    return settle(rooted.withColumn("root", F.coalesce("root", "row")))
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """Keep the entries that might meet another root in their column.
+
+    They are ``outside`` unless they are connected with the column's most typical row.
+    """
+    columns = entries.groupBy("shingle").agg(
+        *named(
+            main="max_by(root, reach / size)",
+            mixed="min(root) != max(root)",
+            least_size="min(size)",
+            most_reach="max(reach)",
+        )
+    )
+    return settle(
+        lookup(entries, settle(columns.where("mixed")), "shingle")
+        .where("reach >= least_size AND size <= most_reach")
+        .withColumn("outside", F.expr("root != main"))
+        .drop("main", "mixed", "least_size", "most_reach")
+    )
+
+
+def _column_sizes(contested: DataFrame) -> DataFrame:
+    """Count each column's entries, its open cells, and the tiles that these take each way."""
+    return contested.groupBy("shingle").agg(
+        *named(
+            entries="count(*)",
+            cells="double(count(*)) * count_if(outside)",
+            downs="ceil(sum(if(outside, load, 0)))",
+            acrosses="ceil(sum(load))",
+        )
+    )
+
+
 def _digest() -> Column:
     """Identify a row by its id and text, either of which may be null."""
     return F.expr("unhex(sha2(concat_ws(' ', coalesce(string(doc_id), ''), text), 256))")

@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from scorewright.llm import jaccard_join
 from scorewright.llm.components import connected_components
 from scorewright.llm.jaccard_join import JaccardJoin
 from scorewright.sources.tables import literal_rows
@@ -27,7 +28,8 @@ def borderline_copies(seed: int) -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize("width, percent", [(5, 75), (2, 40)])
-def test_components_equal_brute_force_with_small_tiles(big_spark, width, percent):
+def test_components_equal_brute_force_with_small_tiles(big_spark, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard_join, "CELLS_PER_ENTRY", 0 if width == 5 else 10**9)
     rows = [*repetitive_corpus(seed=width), *borderline_copies(seed=width)]
     join = JaccardJoin(documents(big_spark, rows), width, percent, 20_000, tile_entries=4000)
     assert_same_rows(components(join), brute_force.components(rows, width, percent))
@@ -57,10 +59,21 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_component_survives(spark
     )
 
 
-def test_a_large_group_of_near_copies_costs_about_one_cell_per_member(spark, monkeypatch):
+@pytest.mark.parametrize("shared_edits", [False, True])
+def test_a_large_group_of_near_copies_costs_about_one_cell_per_member(
+    spark, monkeypatch, shared_edits
+):
+    """Copies that each lack two words have no shingle of their own, and many equally good pivots."""
     rng, computed, product = random.Random(2), [], JaccardJoin._product
     original = prose(rng, 150)
-    rows = [(doc_id, edited(rng, original, 2)) for doc_id in range(1500)]
+
+    def near_copy() -> str:
+        if not shared_edits:
+            return edited(rng, original, 2)
+        missing = rng.sample(range(150), 2)
+        return " ".join(word for i, word in enumerate(original.split()) if i not in missing)
+
+    rows = [(doc_id, near_copy()) for doc_id in range(1500)]
     monkeypatch.setattr(
         JaccardJoin,
         "_product",
