@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from scorewright.sources.store import Store
 from scorewright.sources.tables import load_tables, table_names
 from scorewright.workspace import scratch_space
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How a job's parameter is read from the command line, by its annotation.
 PARAMETER_TYPES = {
     "str": {"type": str},
@@ -59,10 +61,10 @@ def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("scorewright", description="Analyse ratings of model output.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("scorewright", description="Run one job on a data folder.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, job in {**all_jobs(), "follow": follow, "sql": sql}.items():
+    for name, job in (jobs or {**all_jobs(), "follow": follow, "sql": sql}).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -87,12 +89,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one command. ``jobs`` may give others in place of those on ratings."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = session_builder().getOrCreate()
     with scratch_space(spark):
-        result = job(spark, **options)
+        result = job(spark, options.pop("data_dir"), **options)
         if save:
             result.write.parquet(save)
         else:

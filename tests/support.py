@@ -104,8 +104,8 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in schema.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
