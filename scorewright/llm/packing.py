@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, offsets_of, owners, portions, ranges
-from scorewright.llm.tables import settle, share
+from scorewright.llm.tables import share
 from scorewright.llm.text import valid_text
 from scorewright.llm.tokens import TokenCoder
 
 TOKENIZED_BYTES_AT_ONCE = 4 << 20
-PIECES_PER_SHARD = 50_000
+DOCUMENTS_PER_SHARD = 25_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -53,27 +53,38 @@ def tokenize_pieces(
     return texts.mapInArrow(tokenize, PIECES)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = PIECES_PER_SHARD
-) -> DataFrame:
+def shard_count(docs: DataFrame) -> int:
+    """Choose shards so large that each one's last, half-empty sequence costs next to nothing."""
+    return max(math.ceil(docs.count() / DOCUMENTS_PER_SHARD), 1)
+
+
+def pack_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:
     """Add to rows with ``doc_id``, ``piece`` and ``length`` their ``sequence_id`` and ``offset``.
 
-    Pieces are dealt by hash into shards, which thus have the same mix of lengths, and each shard is
-    packed by itself. Offsets in a sequence run from 0 without gaps. Equal lengths are placed in the
-    order of ids. Other columns are carried along, except that these two are replaced.
+    Pieces are dealt by hash into ``shards``, which thus have the same mix of lengths. Spark sorts
+    each shard, and a task streams through it holding only the open bins. Offsets in a sequence run
+    from 0 without gaps. Equal lengths are placed in the order of ids. Other columns are carried
+    along, except that these two are replaced.
     """
-    pieces = settle(pieces.drop("sequence_id", "offset"))
-    shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    # Copies of a row differ by their place in the stored table, so they spread over the shards.
-    draw = F.xxhash64("doc_id", "piece", "_metadata.row_index")
-    rows = pieces.select(
-        F.pmod(draw, F.lit(shards)).alias("shard"),
-        *("length", "doc_id", "piece"),
-        F.struct(*(pieces[f"`{name}`"] for name in pieces.columns)).alias("carried"),
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = OpenBins(capacity)
+        for batch in batches:
+            lengths = batch["carried"].field("length").to_pylist()
+            chosen, offsets = np.array([bins.place(length) for length in lengths]).T
+            sequences = (batch["shard"][0].as_py() << 32) + chosen
+            yield pa.record_batch([batch["carried"], sequences, offsets], names=schema.names)
+
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("carried"))
+    schema = rows.selectExpr("carried", "0L AS sequence_id", "0L AS offset").schema
+    draw = F.xxhash64("carried")
+    return (
+        rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards)).cast("int")})
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions(F.desc("carried.length"), "carried.doc_id", "carried.piece", "draw")
+        .mapInArrow(pack, schema)
+        .select("carried.*", "sequence_id", "offset")
     )
-    schema = rows.select("carried").schema.add("sequence_id", "long").add("offset", "long")
-    packed = rows.groupBy("shard").applyInArrow(lambda shard: _pack(shard, capacity), schema)
-    return packed.select("carried.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -149,11 +160,3 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
             "ids": binary_array(ids.astype("<u4", copy=False), offsets_of(ends - starts)),
         }
     )
-
-
-def _pack(shard: pa.Table, capacity: int) -> pa.Table:
-    order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-    shard, bins = shard.sort_by(order), OpenBins(capacity)
-    chosen, offsets = np.array([bins.place(size) for size in shard["length"].to_pylist()]).T
-    sequences = (shard["shard"][0].as_py() << 32) + chosen
-    return pa.table({"carried": shard["carried"], "sequence_id": sequences, "offset": offsets})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorewright.llm.decontamination import find_contamination
 from scorewright.llm.jaccard_join import JaccardJoin
 from scorewright.llm.language_id import fit_languages, identify_languages
-from scorewright.llm.packing import pack_pieces, tokenize_pieces
+from scorewright.llm.packing import pack_pieces, shard_count, tokenize_pieces
 from scorewright.llm.secret_scan import find_secrets
 from scorewright.llm.substring_dedup import remove_repeated_windows
 from scorewright.llm.suffix_dedup import remove_repeated_bytes
@@ -63,9 +63,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page. One that no rule fits is allowed."""
     rules = literal_rows(spark, URL_RULES, "action string, host string, path string")
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop(
-        "url"
-    )
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,18 +111,23 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in a sequence of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Place every document in a sequence of 2,048 tokens, and give a checksum of its token ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Say where each piece of each document goes, with a checksum in place of its token ids.
+def pack_documents(
+    docs: DataFrame, with_ids: bool = True, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Return each piece of each document with its checksum, its place and perhaps its ``ids``.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    described, ids = ("doc_id", "piece", "start", "length", "ids_crc32"), ["ids"] * with_ids
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *ids)
+    packed = pack_pieces(pieces, shard_count(docs), SEQUENCE_TOKENS)
+    return packed.select(*described, "sequence_id", "offset", *ids)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +139,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Tell whether the checksum of a document's id puts it in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = (
+    substring_dedup,
+    suffix_dedup,
+    near_duplicate_components,
+    benchmark_matches,
+    languages,
+    toxicity_scores,
+    url_verdicts,
+    secret_spans,
+    packed_documents,
+    nearest_vectors,
+)

@@ -81,7 +81,7 @@ def test_the_tree_finds_the_tightest_bin(case):
 def test_sequences_hold_every_token_of_odd_rows_across_shards(spark):
     rows = [*repetitive_corpus(seed=0), (7000, " a" * 63), (7001, " a" * 64), (7002, " a" * 127)]
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_file(), capacity=64)
-    packed = pack_pieces(pieces, capacity=64, pieces_per_shard=700)
+    packed = pack_pieces(pieces, shards=5, capacity=64)
     assert max(sequence_lengths(packed)) == 64
     sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
     unpacked = [
@@ -101,4 +101,4 @@ def test_the_sample_is_packed_within_a_percent_of_the_least_possible(spark, samp
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
-    assert queries.packing_plan(documents(spark, [])).count() == 0
+    assert queries.pack_documents(documents(spark, [])).count() == 0

@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from scorewright.llm.tables import settle
+from scorewright import Store
 from tests.llm.corpora import edited, frame, prose
 from tests.support import assert_same_rows, tuples
 
@@ -22,7 +22,7 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_acts_on_its_own_cases_and_leaves_the_others(spark, folder, monkeypatch):
+def test_each_stage_acts_on_its_own_cases_and_leaves_the_others(spark, folder, tmp_path):
     rng = random.Random(0)
     texts = {doc_id: prose(rng, 200) for doc_id in range(40)}
     texts |= {40: None, 41: "1 2 3", 42: prose(rng, 200, "αβγδ")}
@@ -32,9 +32,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_others(spark, folder, m
     rows = {i: (i, text, None if i in (7, 42) else "aa", "web", -1) for i, text in texts.items()}
     frame(spark, [*rows.values(), rows[2]], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
 
-    written = []
-    monkeypatch.setattr(corpus_pipeline, "settle", lambda d: written.append(settle(d)) or written[-1])
-    packed = corpus_pipeline.run(spark, folder)
+    packed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    written = [store.table(name) for name, _ in corpus_pipeline.STAGES]
 
     clean = [rows[doc_id] for doc_id in range(40)]
     masked = (46, f"{clean_part} [SECRET]", "aa", "web", len(clean_part) + 9)
@@ -43,6 +43,10 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_others(spark, folder, m
     assert_same_rows(tuples(written[2]), [*clean, rows[46]])
     assert_same_rows(tuples(written[3]), [*clean, masked])
     assert sorted(tuples(packed, "doc_id")) == [(doc_id,) for doc_id in [*range(40), 46]]
+    assert packed.where("octet_length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
+
+    corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert Store(spark, str(tmp_path)).version == store.version
 
 
 @pytest.mark.parametrize(
