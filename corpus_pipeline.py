@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewright.cli import main
 from scorewright.llm.decontamination import decontaminate
 from scorewright.llm.jaccard_join import JaccardJoin
 from scorewright.llm.language_id import fit_languages, identify_languages
-from scorewright.llm.queries import packing_plan, read_table
+from scorewright.llm.queries import pack_documents, read_table
 from scorewright.llm.secret_scan import redact_secrets
-from scorewright.llm.tables import settle
+from scorewright.sources.files import Files
+from scorewright.sources.store import Store
+from scorewright.workspace import scratch_space
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -49,8 +52,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the place of each piece of each row in a sequence. A null text is one end token."""
-    return packing_plan(docs)
+    """Return the token ids and the place of each piece of each row. A null text is one end id."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -62,9 +65,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the Parquet that the last wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, each to the Parquet that the one before wrote.
+
+    The store at ``output_dir`` keeps every stage's table. A run that stopped goes on from there.
+    """
+    store, files = Store.for_output(spark, output_dir, "corpus"), Files(spark, sf_dir)
+    inputs = [files.absolute(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")]
+    stamps = {path: files.stamp(path) for path in inputs}
+    if store.remember("corpus", lambda: stamps) != stamps:
+        raise ValueError(f"{store.root} holds a run on other input. Use a new output folder.")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in store.tables:
+            with scratch_space(spark):
+                store.publish(replace={name: store.write(name, stage(spark, docs, sf_dir))})
+        docs = store.table(name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
