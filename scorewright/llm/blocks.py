@@ -5,6 +5,9 @@ times the size of the text. So the documents are shuffled once into blocks of bo
 combines its keys and sends them to buckets as packed arrays, one row per bucket, and the answers
 are cogrouped with the block again. Within one query Spark reuses the one shuffle of the texts.
 However common a key is, its bucket gets it once per block.
+
+Packing saves most while a block has many more keys than there are buckets. Beyond a few terabytes,
+choose larger blocks; otherwise the cost rises toward that of one row per key.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, binary_parts, find, runs
@@ -33,12 +36,12 @@ class Packets:
 
     def __init__(self, **fields: type):
         self.fields = fields
-        self.schema = ", ".join(["to bigint, sender bigint", *(f"{f} binary" for f in fields)])
+        self.schema = ", ".join(["to int, sender bigint", *(f"{f} binary" for f in fields)])
 
     def pack(self, sender: int, to: np.ndarray, **records: np.ndarray | pa.Array) -> pa.Table:
         """Make a row for each receiver. A binary array is sent as its bytes end to end."""
         order = np.argsort(to, kind="stable")
-        to = to[order].astype(np.int64)
+        to = to[order].astype(np.int32)
         starts, _ = runs(to)
         cuts = np.append(starts, len(to))
         columns = {"to": to[starts], "sender": np.full(len(starts), sender)}
@@ -59,7 +62,9 @@ class Packets:
         return SimpleNamespace(sender=sender, **{name: part[0] for name, part in parts.items()})
 
 
-def deliver(packets: DataFrame, step: Callable[[int, pa.Table], pa.Table], schema: str):
+def deliver(
+    packets: DataFrame, step: Callable[[int, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Run ``step`` on the number and the rows of each receiver."""
     return packets.groupBy("to").applyInArrow(lambda key, rows: step(key[0].as_py(), rows), schema)
 
@@ -82,9 +87,10 @@ class Blocks:
         )
         size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
         self.count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
-        partitions = max(shuffle_partitions(spark), self.count // BLOCKS_PER_PARTITION)
-        dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
-        self._blocks = dealt.repartition(partitions, "block").groupBy("block")
+        wanted = max(shuffle_partitions(spark), self.count // BLOCKS_PER_PARTITION)
+        self._partitions = min(wanted, self.count)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
+        self._blocks = self._dealt(docs.withColumn("block", block), "block")
 
     def map(self, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``step`` on the number and the documents of each block."""
@@ -96,10 +102,14 @@ class Blocks:
         self, packets: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``step`` on the number and the documents of each block, and the rows sent to it."""
-        return self._blocks.cogroup(packets.groupBy("to")).applyInArrow(
+        return self._blocks.cogroup(self._dealt(packets, "to")).applyInArrow(
             lambda key, docs, rows: step(key[0].as_py(), _in_order(docs), rows), schema
         )
 
+    def _dealt(self, rows: DataFrame, block: str) -> GroupedData:
+        """Deal blocks to partitions in turn. Hashing their numbers would crowd some partitions."""
+        return rows.repartitionById(self._partitions, block).groupBy(block)
+
 
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
