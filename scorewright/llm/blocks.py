@@ -120,11 +120,11 @@ class Census:
 
     Hashes are told apart by their bucket and 32 more bits. Buckets grow in number with the corpus,
     so at any size a few counts in ten thousand are too high. None is too low, and every block gets
-    the same count for the same hash.
+    the same count for the same hash. Counts stop at ``ceiling``; a low one compresses to nothing.
     """
 
-    def __init__(self, buckets: int):
-        self.buckets = buckets
+    def __init__(self, buckets: int, ceiling: int = np.iinfo(np.uint32).max):
+        self.buckets, self.ceiling = buckets, ceiling
         self.packets = Packets(key=np.uint32, count=np.uint32)
         self.schema = self.packets.schema
 
@@ -132,7 +132,7 @@ class Census:
         """In a block: send the count of each distinct hash to its bucket."""
         labels = np.sort(self._labels(hashes))
         starts, counts = runs(labels)
-        labels = labels[starts]
+        labels, counts = labels[starts], np.minimum(counts, self.ceiling)
         return self.packets.pack(block, labels >> 32, key=labels, count=counts)
 
     def total(self, questions: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ class Census:
         def add_up(bucket: int, rows: pa.Table) -> pa.Table:
             asked = self.packets.unpack(rows)
             _, group = np.unique(asked.key, return_inverse=True)
-            totals = np.minimum(np.bincount(group, asked.count), np.iinfo(np.uint32).max)[group]
+            totals = np.minimum(np.bincount(group, asked.count), self.ceiling)[group]
             told = totals > 1
             return self.packets.pack(
                 bucket, asked.sender[told], key=asked.key[told], count=totals[told]

@@ -119,7 +119,7 @@ class _Level:
 
 
 def _first_level(blocks: Blocks, width: int) -> tuple[_Level, DataFrame]:
-    census = Census(blocks.count)
+    census = Census(blocks.count, ceiling=2)
     level = _Level(width, census)
     return level, census.total(blocks.map(level.ask_all, census.schema))
 
