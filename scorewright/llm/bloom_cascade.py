@@ -85,4 +85,5 @@ class BloomCascade:
 def _unlisted(keys: DataFrame, listed: DataFrame) -> DataFrame:
     """Find the distinct keys that are not listed, in one aggregation."""
     both = keys.selectExpr("key", "false AS listed").union(listed.selectExpr("key", "true"))
-    return both.groupBy("key").agg(F.max("listed").alias("listed")).where("NOT listed").select("key")
+    distinct = both.groupBy("key").agg(F.max("listed").alias("listed"))
+    return distinct.where("NOT listed").select("key")

@@ -19,7 +19,7 @@ LINKS_PER_BUCKET = 500_000
 def connected_components(links: DataFrame, links_per_bucket: int = LINKS_PER_BUCKET) -> DataFrame:
     """Return each ``node`` that stored links (two ids a row) connect, and its smallest ``root``.
 
-    Each round replaces the links of every bucket by stars around their smallest nodes, and then
+    Each pass replaces the links of every bucket by stars around their smallest nodes, and then
     moves every link from its parent to that one's smallest parent, which halves long chains. Links
     are also contracted before the shuffle, so a hub brings its bucket one link per batch.
     """

@@ -20,9 +20,11 @@ from scorewright.llm.arrays import binary_array, offsets_of, owners, portions, r
 from scorewright.llm.tables import share
 from scorewright.llm.text import valid_text
 from scorewright.llm.tokens import TokenCoder
+from scorewright.operators.sizes import shuffle_partitions
 
 TOKENIZED_BYTES_AT_ONCE = 4 << 20
-DOCUMENTS_PER_SHARD = 25_000
+# The documents per shard. Within these bounds there is one shard per shuffle partition.
+SMALLEST_SHARD, LARGEST_SHARD = 25_000, 2_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -55,7 +57,9 @@ def tokenize_pieces(
 
 def shard_count(docs: DataFrame) -> int:
     """Choose shards so large that each one's last, half-empty sequence costs next to nothing."""
-    return max(math.ceil(docs.count() / DOCUMENTS_PER_SHARD), 1)
+    count = max(docs.count(), 1)
+    most, fewest = (math.ceil(count / size) for size in (SMALLEST_SHARD, LARGEST_SHARD))
+    return max(min(shuffle_partitions(docs.sparkSession), most), fewest)
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:

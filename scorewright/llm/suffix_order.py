@@ -80,7 +80,7 @@ def _parse_order(phrase_ranks: np.ndarray, ends_text: np.ndarray, depth: int) ->
 def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, covered: int, depth: int) -> np.ndarray:
     """Rank suffixes by ``depth`` symbols, given keys that order them by the first ``covered``.
 
-    Each round doubles the symbols covered and sorts only suffixes that are still tied.
+    Each pass doubles the symbols covered and sorts only suffixes that are still tied.
     """
     size = len(keys)
     ranks, tied, places = np.zeros(size, np.int64), np.arange(size), np.arange(size)

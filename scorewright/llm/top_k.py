@@ -11,6 +11,8 @@ See Turtle and Flood, "Query evaluation: strategies and optimizations" (1995).
 from __future__ import annotations
 
 import math
+from copy import copy
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from scorewright.llm.arrays import offsets_of, owners, ranges, runs
 SHARD_POSTINGS = BLOCK_TERMS = 1 << 20
 # The first threshold comes from this many times k rows, the best by the weightiest terms.
 SEED_FACTOR, SEED_SHARE = 8, 0.25
-LARGEST_SCORE = 2.0**62
+# A query whose sums might exceed this is scored in Python's unbounded integers.
+LARGEST_FAST_SUM = 2.0**62
 
 RESULTS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
@@ -56,7 +59,7 @@ def top_k_search(
 
     Rows with a null id, null weights or a null among them take no part. Rows that share an id are
     separate candidates; queries that do are ranked each by itself, and once if they are equal.
-    Other columns are ignored. Scores that might not fit 63 bits raise an error.
+    Other columns are ignored. A best score that does not fit 64 bits raises an error.
 
     Each block of queries meets each shard of rows in one task, and the shards' lists are merged.
     """
@@ -139,22 +142,39 @@ class PostingIndex:
         self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids and scores of a query's best rows."""
+        places = np.searchsorted(self.terms, terms)
+        held = (places < np.searchsorted(self.terms, terms, "right")) & (weights != 0)
+        places, weights = places[held], weights[held]
+        extremes = np.stack([self.lowest[places], self.highest[places]])
+        if np.abs(extremes * weights.astype(float)).max(axis=0).sum() < LARGEST_FAST_SUM:
+            return self._max_score(places, weights, k, own_id)
+        return self._unbounded._max_score(places, weights.astype(object), k, own_id)
+
+    @cached_property
+    def _unbounded(self) -> PostingIndex:
+        index = copy(self)
+        index.weights = self.weights.astype(object)
+        return index
+
+    def _max_score(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         query, reach = self._by_bound(terms, weights)
-        scores, allowed = np.zeros(len(self.ids), np.int64), np.flatnonzero(self.ids != own_id)
+        scores, allowed = np.zeros(len(self.ids), weights.dtype), np.flatnonzero(self.ids != own_id)
         leading = math.ceil(SEED_SHARE * len(query))
         self._traverse(query[:leading], scores)
         threshold = self._first_threshold(query[leading:], scores, allowed, k)
 
-        essential = max(np.count_nonzero(reach[:-1] >= threshold), leading)
+        essential = max(np.count_nonzero(reach >= threshold), leading)
         self._traverse(query[leading:essential], scores)
         rows, scores = allowed, scores[allowed]
-        for (term, weight), ahead in zip(query[essential:], reach[essential:-1], strict=True):
+        for (term, weight), ahead in zip(query[essential:], reach[essential:], strict=True):
             competitive = np.flatnonzero(scores + ahead >= threshold)
             rows = rows[competitive]
             scores = scores[competitive] + weight * self.probe(term, rows)
         winners = np.flatnonzero(scores >= threshold)
         winners = winners[np.argsort(-scores[winners], kind="stable")[:k]]
-        return self.ids[rows[winners]], scores[winners]
+        return self.ids[rows[winners]], scores[winners].astype(np.int64)
 
     def probe(self, term: int, rows: np.ndarray) -> np.ndarray:
         """Look up the weights of some rows in one posting list."""
@@ -170,27 +190,23 @@ class PostingIndex:
 
     def _by_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list, np.ndarray]:
         """Order a query's terms by falling bound, and sum the bounds from each one on."""
-        places = np.searchsorted(self.terms, terms)
-        held = (places < np.searchsorted(self.terms, terms, "right")) & (weights != 0)
-        places, weights = places[held], weights[held]
-        extremes = np.stack([self.lowest[places], self.highest[places]])
-        if np.abs(extremes * weights.astype(float)).max(axis=0).sum() >= LARGEST_SCORE:
-            raise OverflowError("Scores do not fit 63 bits. Use smaller weights.")
-        bounds = (extremes * weights).max(axis=0).clip(0)
+        bounds = np.maximum(weights * self.lowest[terms], weights * self.highest[terms]).clip(0)
         order = np.argsort(-bounds)
-        query = list(zip(places[order].tolist(), weights[order].tolist(), strict=True))
-        return query, bounds.sum() - offsets_of(bounds[order])
+        query = list(zip(terms[order].tolist(), weights[order].tolist(), strict=True))
+        return query, np.cumsum(bounds[order][::-1])[::-1]
 
     def _traverse(self, query: list, scores: np.ndarray) -> None:
         for term, weight in query:
             rows, weights = self._postings(term)
             scores[slice(None) if len(rows) == len(scores) else rows] += weight * weights
 
-    def _first_threshold(self, rest: list, scores: np.ndarray, allowed: np.ndarray, k: int) -> int:
+    def _first_threshold(
+        self, rest: list, scores: np.ndarray, allowed: np.ndarray, k: int
+    ) -> int | float:
         """Finish the scores of the most promising rows. The k-th best score is at least theirs."""
         seeds = SEED_FACTOR * k
         if len(allowed) <= seeds:
-            return -int(LARGEST_SCORE)
+            return -math.inf
         rows = allowed[np.argpartition(scores[allowed], -seeds)[-seeds:]]
         full = scores[rows] + sum(weight * self.probe(term, rows) for term, weight in rest)
         return int(np.sort(full)[-k])

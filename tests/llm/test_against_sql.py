@@ -1,11 +1,10 @@
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from scorewright.llm import queries
 from scorewright.llm.sql import statement
-from tests.support import arrow_rows, assert_same_rows
+from tests.support import arrow_rows, assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -18,10 +17,8 @@ from tests.support import arrow_rows, assert_same_rows
     ],
 )
 def test_a_query_returns_what_its_statement_says(spark, sample_dir, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
-        expected = connection.sql(statement(query.__name__)).to_arrow_table()
     found = query(spark, sample_dir).toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    expected = run_sql(sample_dir, statement(query.__name__))
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(arrow_rows(found), arrow_rows(expected))

@@ -63,7 +63,7 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_component_survives(spark
 def test_a_large_group_of_near_copies_costs_about_one_cell_per_member(
     spark, monkeypatch, shared_edits
 ):
-    """Copies that each lack two words have no shingle of their own, and many equally good pivots."""
+    """Copies that each lack two words have few shingles of their own, and many possible pivots."""
     rng, computed, product = random.Random(2), [], JaccardJoin._product
     original = prose(rng, 150)
 

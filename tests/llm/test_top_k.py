@@ -69,7 +69,11 @@ def test_the_lists_of_light_terms_are_probed_for_few_rows(monkeypatch):
     assert 0 < sum(probed) < 0.05 * weights.size
 
 
-def test_scores_that_would_overflow_are_refused():
-    index = PostingIndex(pa.table({"vec_id": [1], "weights": [[2**40]]}))
+def test_huge_weights_are_exact_unless_a_returned_score_overflows():
+    weights = [[2**40, 0], [2**40, 1 - 2**40], *([n, 0] for n in range(-50, 0))]
+    index = PostingIndex(pa.table({"vec_id": range(len(weights)), "weights": weights}))
+    query = np.arange(2), np.array([2**40, 2**40])
+    ids, scores = index.best(*query, k=2, own_id=0)
+    assert (ids.tolist(), scores.tolist()) == ([1, 51], [2**40, -(2**40)])
     with pytest.raises(OverflowError):
-        index.best(np.array([0]), np.array([2**40]), k=1, own_id=0)
+        index.best(*query, k=1, own_id=1)
