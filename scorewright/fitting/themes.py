@@ -1,8 +1,8 @@
 """What evaluators write about when they give a low score.
 
 Words that stand near each other in comments far more often than chance form groups. A group, or a
-single word, is a theme if it is clearly more common with low scores than with others. No word list
-is needed, so this works in any language that separates its words.
+single word, is a theme if it is clearly more common with low scores than with others, overall or for
+some model. No word list is needed, so this works in any language that separates its words.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ NEAR_WORDS = 8
 # Groups merge if they meet this many times as often as by chance. A theme is the second number of
 # times as common with low scores as with others.
 MIN_PAIR_LIFT, MIN_THEME_LIFT = 2, 1.5
-# The chance that any of all the pairs, or any of all the groups, stands out by luck.
+# The chance that any of all the pairs stands out by luck. The same holds for groups and for words.
 FALSE_ALARM = 0.01
 WORDS_IN_LABEL = 3
 NO_THEME = "(no theme)"
@@ -58,39 +58,48 @@ def find_themes(dataset: Dataset, low_score: float = 5) -> Themes:
         f"score < {low_score} AS low",
         f"array_distinct({words('comments')}) AS words",
     )
-    comments = materialize(comments).where("size(words) > 0")
-    theme_words = materialize(_labelled(_theme_words(comments)))
-
     models = facts.named_responses(dataset).select("response_id", "model_name")
-    complaints = materialize(lookup(comments.where("low"), models, "response_id"))
+    comments = materialize(lookup(comments, models, "response_id", how="left"))
+    comments = comments.where("size(words) > 0")
+    theme_words = materialize(_labelled(materialize(_theme_words(comments))))
+    complaints = comments.where("low AND model_name IS NOT NULL")
     return Themes(theme_words, _count_per_model(complaints, theme_words))
 
 
 def _theme_words(comments: DataFrame) -> DataFrame:
-    """Return each ``word`` of a theme, its count of ``lows``, and the ``head`` of its group."""
-    uses = comments.selectExpr("evaluation_id", "low", "explode(words) AS word")
+    """Return each ``word`` of a theme, its count of ``lows``, and the ``head`` of its group.
+
+    If no comment is on a better score, every group of several words is a theme.
+    """
+    uses = comments.selectExpr("evaluation_id", "model_name", "low", "explode(words) AS word")
     counts = materialize(uses.groupBy("word").agg(*named(**BY_SCORE)))
     size = max(counts.count(), 1)
     vocabulary = counts.where(f"lows >= {MIN_COMMENTS}").select("word", "lows")
     grouped = _grouped(vocabulary, _meetings(comments, vocabulary), tests=size * size)
+    groups = materialize(grouped.groupBy("head").count().where("count > 1"))
+    if comments.where("NOT low").isEmpty():
+        return lookup(grouped, groups.select("head"), "head")
+
+    mentions = lookup(uses, grouped.drop("lows"), "word").drop("word").distinct()
+    totals = materialize(_per_scope(comments).toDF("scope", "all_lows", "all_others"))
+    counted = lookup(materialize(_per_scope(mentions, "head")), totals, "scope")
+    surprise = " + ".join(
+        _surprise(side, f"(lows + others) / (all_lows + all_others) * all_{side}")
+        for side in BY_SCORE
+    )
+    tests = f"{totals.count()}D * if(count IS NULL, {size}, {groups.count()})"
+    themes = (
+        lookup(counted, groups, "head", how="left")
+        .where(f"double(lows) * all_others >= {MIN_THEME_LIFT}D * others * all_lows")
+        .where(f"{surprise} >= ln({tests} / {FALSE_ALARM})")
+    )
+    return lookup(grouped, themes.select("head").distinct(), "head")
 
-    lows, others = comments.agg(*named(**BY_SCORE)).first()
-    if not others:
-        themes = grouped.groupBy("head").count().where("count > 1")
-    else:
-        mentions = lookup(uses, grouped, "word").select("evaluation_id", "low", "head").distinct()
-        share = lows / (lows + others)
-        surprise = " + ".join(
-            _surprise(side, f"(lows + others) * {part}D")
-            for side, part in (("lows", share), ("others", 1 - share))
-        )
-        themes = (
-            mentions.groupBy("head")
-            .agg(*named(**BY_SCORE))
-            .where(f"lows * {others}D >= {MIN_THEME_LIFT}D * others * {lows}D")
-            .where(f"{surprise} >= {math.log(size / FALSE_ALARM)}D")
-        )
-    return lookup(grouped, themes.select("head"), "head")
+
+def _per_scope(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count rows on low and on other scores, for each model and for all models together."""
+    scope = "explode(array_compact(array('all', 'model ' || model_name))) AS scope"
+    return rows.selectExpr(*keys, "low", scope).groupBy("scope", *keys).agg(*named(**BY_SCORE))
 
 
 def _surprise(seen: str, expected: str) -> str:
@@ -101,9 +110,10 @@ def _surprise(seen: str, expected: str) -> str:
 
 def _meetings(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Count how often the words ``a`` and ``b`` meet, with a row for either order."""
+    later = "slice(words, gap + 1, size(words))"
     pairs = (
         comments.selectExpr("low", "words", f"explode(sequence(1, {NEAR_WORDS})) AS gap")
-        .selectExpr("low", "inline(arrays_zip(words, slice(words, gap + 1, size(words)))) AS (a, b)")
+        .selectExpr("low", f"inline(arrays_zip(words, {later})) AS (a, b)")
         .where("b IS NOT NULL")
         .groupBy(*named(a="least(a, b)", b="greatest(a, b)"))
         .agg(*named(**BY_SCORE))
@@ -114,7 +124,7 @@ def _meetings(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _grouped(vocabulary: DataFrame, meetings: DataFrame, tests: int) -> DataFrame:
-    """Add the ``head`` word of each word's group, merging groups in rounds while any stand out."""
+    """Add the ``head`` word of each word's group, merging groups in passes while any stand out."""
     totals = meetings.agg(*sums(*BY_SCORE)).first()
     grouped = vocabulary.withColumn("head", F.col("word"))
     while not (moves := _moves(meetings, totals.asDict(), tests)).isEmpty():

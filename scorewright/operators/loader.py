@@ -132,7 +132,9 @@ def _rule_counts(store: Store, rejected: str) -> dict[str, int]:
     return dict(store.table(rejected).groupBy("broken_rule").count().collect())
 
 
-def _stage_rows(store: Store, table: Table, rows: DataFrame, parents: Dataset) -> dict[str, Written]:
+def _stage_rows(
+    store: Store, table: Table, rows: DataFrame, parents: Dataset
+) -> dict[str, Written]:
     """Write rows that bring their own ids, the accepted apart from the rejected.
 
     Collisions are rare, so they are looked for in what was written, and only then cost a rewrite.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import accumulate
 
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.sources.files import Files
@@ -21,9 +22,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """Add up the stored size of the tables that ``rows`` is computed from, each counted once."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
-    return sum(int(table.stats().sizeInBytes()) for table in tables.values())
+    return _Input(rows).bytes
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -31,15 +30,15 @@ def is_small(rows: DataFrame) -> bool:
 
     This bounds filters, aggregates and joins on a unique key, but not operators that add rows.
     """
-    size = input_bytes(rows)
-    return size <= _broadcast_threshold(rows.sparkSession) and _has_few_rows(rows, size)
+    source = _Input(rows)
+    return source.bytes <= _broadcast_threshold(rows.sparkSession) and source.has_few_rows()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` is small, or would be without its unused columns."""
-    size = input_bytes(rows)
-    within = size <= _broadcast_threshold(rows.sparkSession) or looks_small(rows)
-    return within and _has_few_rows(rows, size)
+    source = _Input(rows)
+    within = source.bytes <= _broadcast_threshold(rows.sparkSession) or looks_small(rows)
+    return within and source.has_few_rows()
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -64,16 +63,44 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _has_few_rows(rows: DataFrame, size: int) -> bool:
-    paths = tuple(sorted(rows.inputFiles()))
-    return not paths or _files_have_few_rows(rows.sparkSession, paths, size)
+@dataclass(frozen=True)
+class _Table:
+    """A leaf of a plan. Equal ones read the same rows."""
 
+    identity: int
+    bytes: int
+    leaf: JavaObject = field(compare=False)
+    spark: SparkSession = field(compare=False)
 
-@lru_cache(maxsize=256)
-def _files_have_few_rows(spark: SparkSession, paths: tuple[str, ...], size: int) -> bool:
-    """Add up Parquet footers. Files of another format are taken to hold a row per byte."""
-    counts = map(Files(spark, paths[0]).parquet_rows, paths)
+
+class _Input:
+    """The distinct tables that a DataFrame is computed from."""
+
+    def __init__(self, rows: DataFrame):
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        self.tables = {
+            _Table(leaf.semanticHash(), int(leaf.stats().sizeInBytes()), leaf, rows.sparkSession)
+            for leaf in map(leaves.apply, range(leaves.size()))
+        }
+        self.bytes = sum(table.bytes for table in self.tables)
+
+    def has_few_rows(self) -> bool:
+        return sum(map(_stored_rows, self.tables)) <= MAX_BROADCAST_ROWS
+
+
+@lru_cache(maxsize=64)
+def _stored_rows(table: _Table) -> int:
+    """Add up Parquet footers until there are too many. Other files count for a row per byte."""
+    if table.leaf.nodeName() != "LogicalRelation":
+        return 0
+    total = 0
     try:
-        return all(total <= MAX_BROADCAST_ROWS for total in accumulate(counts))
-    except Py4JJavaError:
-        return size <= MAX_BROADCAST_ROWS
+        paths = list(table.leaf.relation().inputFiles())
+        files = Files(table.spark, paths[0]) if paths else None
+        for path in paths:
+            total += files.parquet_rows(path)
+            if total > MAX_BROADCAST_ROWS:
+                break
+    except Py4JError:
+        return table.bytes
+    return total

@@ -21,12 +21,9 @@ def cost_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         outcome = f"if({costs.PRICED}, 'priced', 'unpriced') AS outcome"
         entries = costs.ledger_entries(tables).selectExpr("*", outcome)
         priced, unpriced = store.write_parts("ledger", entries, "outcome", ["priced", "unpriced"])
-        reports = store.write_all(
-            {
-                "monthly_spend": costs.monthly_spend(store.read(priced).union(store.read(unpriced))),
-                "unmatched_usage": costs.unmatched_usage(tables),
-            }
-        )
+        spend = costs.monthly_spend(store.read(priced).union(store.read(unpriced)))
+        unmatched = costs.unmatched_usage(tables)
+        reports = store.write_all({"monthly_spend": spend, "unmatched_usage": unmatched})
     store.publish(replace={"cost_ledger": priced, "unpriced_responses": unpriced, **reports})
     return store.table("monthly_spend")
 

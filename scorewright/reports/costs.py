@@ -38,8 +38,9 @@ def price_responses(dataset: Dataset, responses: DataFrame) -> DataFrame:
     rates = rates.selectExpr(*responses.columns, price)
     billed = join_parent(rates, _usage_totals(dataset), "response_id", how="left")
 
-    per_million = " + ".join(
-        f"cast({side}_tokens AS decimal(19, 0)) * price.{side}_price" for side in ("input", "output")
+    per_million = (
+        "cast(input_tokens AS decimal(19, 0)) * price.input_price"
+        " + cast(output_tokens AS decimal(19, 0)) * price.output_price"
     )
     reasons = " ".join(f"WHEN {test} THEN '{name}'" for name, test in UNPRICED_REASONS.items())
     return billed.selectExpr(

@@ -15,11 +15,12 @@ MIDNIGHT = datetime(2025, 4, 1)
 
 
 def test_the_ledger_prices_by_day_keeps_the_rest_aside_and_is_replaced_whole(spark, tmp_path):
-    times = [datetime(2025, 3, 31, 23, 59), MIDNIGHT, None, datetime(2025, 2, 1), MIDNIGHT, MIDNIGHT]
-    calls = numbered([(1, 10, 1), (1, 10, 0), (2, 1, 1), (3, 1, 1), (4, 1, 1), (6, 1, None), (9, 1, 1)])
+    just_before, february = datetime(2025, 3, 31, 23, 59), datetime(2025, 2, 1)
+    times = [just_before, MIDNIGHT, None, february, MIDNIGHT, MIDNIGHT]
+    calls = [(1, 10, 1), (1, 10, 0), (2, 1, 1), (3, 1, 1), (4, 1, 1), (6, 1, None), (9, 1, 1)]
     tables = {
         "ai_responses": numbered((1, 1, "", None, None, at) for at in times),
-        "response_usage": calls * 2,
+        "response_usage": numbered(calls) * 2,
     }
 
     def run(name, prices):

@@ -346,8 +346,8 @@ def test_every_one_of_thousands_of_telling_words_is_learnt_by_either_solver(spar
 
     def predictions() -> list[tuple]:
         predictor = response_scores.fit_response_predictor(examples)
-        predicted = response_scores.predict_responses(predictor, examples.where("response_id < 2200"))
-        return tuples(predicted, "response_id", "predicted_score")
+        predicted = response_scores.predict_responses(predictor, examples)
+        return tuples(predicted.where("response_id < 2200"), "response_id", "predicted_score")
 
     direct = predictions()
     assert sum((predicted - 5.5) * (-1) ** word > 2 for word, predicted in direct) >= 2180
