@@ -47,6 +47,19 @@ class Texts:
         """Return for every position the bytes from there to the end of its text."""
         return np.repeat(self.offsets[1:], self.lengths) - np.arange(len(self.data))
 
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Hash whole stretches to 64 bits, eight bytes at a time. None may be empty."""
+        grams = self.grams()
+        hashes = mix(grams[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+        long = np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
+        stretch, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+        left = np.minimum(lengths[stretch] - skipped, 8)
+        rest = mix(grams[starts[stretch] + skipped] & LOW_BYTES[left])
+        rest = hash_pairs(rest, skipped.view(np.uint64))
+        hashes[long] += part_sums(rest, offsets_of(more), np.uint64)
+        return hash_pairs(hashes, lengths.view(np.uint64))
+
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Copy out stretches, which may overlap."""
         data = self.data.tobytes()
@@ -90,17 +103,7 @@ class Words:
         return cls(pc.utf8_lower(column), is_alphanumeric)
 
     def hashes(self) -> np.ndarray:
-        """Hash each whole word to 64 bits, eight bytes at a time."""
-        grams, lengths = self.texts.grams(), self.ends - self.starts
-        hashes = mix(grams[self.starts] & LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-        left = np.minimum(lengths[word] - skipped, 8)
-        rest = mix(grams[self.starts[word] + skipped] & LOW_BYTES[left])
-        rest = hash_pairs(rest, skipped.view(np.uint64))
-        hashes[long] += part_sums(rest, offsets_of(more), np.uint64)
-        return hash_pairs(hashes, lengths.view(np.uint64))
+        return self.texts.hashes(self.starts, self.ends - self.starts)
 
     def window_fits(self, width: int) -> np.ndarray:
         """Tell for every ``width`` consecutive words whether they lie in one text."""

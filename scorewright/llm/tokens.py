@@ -3,32 +3,43 @@
 from __future__ import annotations
 
 import json
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from scorewright.llm.arrays import binary_array, offsets_of, portions, ranges
 from scorewright.llm.text import Texts, is_not_space
 
 # A worker forgets the words that it knows once they take this much room.
-MEMO_BYTES = 24 << 20
-WORD_OVERHEAD_BYTES = 8
+MEMO_BYTES = 64 << 20
+ENTRY_BYTES = 20
 ENCODED_BYTES_AT_ONCE = 16 << 10
 
+# Whether two bytes end with a letter of one or two bytes.
+ENDS_LETTER = np.zeros((256, 256), bool)
+ENDS_LETTER[:, :0x80] = [chr(code).isalpha() for code in range(0x80)]
+ENDS_LETTER[0xC2:0xE0, 0x80:0xC0].flat = [chr(code).isalpha() for code in range(0x80, 0x800)]
+
 
 class TokenCoder:
     """Gives the ids that a ``tokenizers`` definition gives, without added special tokens.
 
-    A byte-level tokenizer never lets a token run from a word into the white space after it. Its
-    texts are therefore cut there, and the ids of the words are remembered. Any other tokenizer gets
-    whole texts.
+    A byte-level tokenizer never lets a token run from a word into the white space or punctuation
+    after it. Its texts are therefore cut there, and the ids of the words are remembered. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.by_word = _stops_at_white_space(json.loads(definition))
+        settings = json.loads(definition)
+        self.by_word = _stops_at_white_space(settings)
+        reserved = "".join(token["content"] for token in settings.get("added_tokens", []))
+        marks = set(string.punctuation) - set(reserved)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         self._forget()
 
     @cached_property
@@ -45,34 +56,47 @@ class TokenCoder:
             ids = [np.uint32(encode(t, add_special_tokens=False).ids) for t in column.to_pylist()]
             return np.concatenate(ids), offsets_of([len(each) for each in ids])
         texts = Texts(column)
-        starts = _word_starts(texts)
+        starts = _word_starts(texts, self._is_mark)
         words = binary_array(texts.data, np.append(starts, len(texts.data))).view(pa.string())
-        entries = self._look_up(words)
+        words = words.dictionary_encode()
+        entries, word = self._entries(words.dictionary), words.indices.to_numpy().astype(np.intp)
         firsts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - firsts
+        firsts, counts = firsts[word], (self._offsets[entries + 1] - firsts)[word]
         offsets = offsets_of(counts)[np.searchsorted(starts, texts.offsets)]
         return self._ids[ranges(firsts, counts)], offsets
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Return the entry of each word in the memo, after adding the new ones."""
-        if self._words.nbytes + WORD_OVERHEAD_BYTES * len(self._words) > MEMO_BYTES:
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Return the entry of each distinct word in the memo, after adding the new ones."""
+        if self._words.nbytes + self._ids.nbytes + ENTRY_BYTES * len(self._words) > MEMO_BYTES:
             self._forget()
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = encoded.dictionary[known:]
+        texts = Texts(words)
+        hashes = texts.hashes(texts.offsets[:-1], texts.lengths)
+        order = np.argsort(hashes)
+        places, entries = np.empty((2, len(words)), np.intp)
+        places[order] = np.searchsorted(self._hashes, hashes[order], "right")
+        entries[:] = self._by_hash[places - 1]
+        new = order[pc.not_equal(self._words.take(entries), words).to_numpy(False)[order]]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._by_hash = np.insert(self._by_hash, places[new], entries[new])
+        self._learn(words.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
         ids, counts = [self._ids], [np.diff(self._offsets)]
-        for part in portions(Texts(new).lengths, ENCODED_BYTES_AT_ONCE):
-            some = new[part].to_pylist()
+        for part in portions(Texts(words).lengths, ENCODED_BYTES_AT_ONCE):
+            some = words[part].to_pylist()
             tokens = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(tokens.ids, np.uint32))
             counts.append(np.bincount(tokens.word_ids, minlength=len(some)))
-        self._words, self._ids = encoded.dictionary, np.concatenate(ids)
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate(ids)
         self._offsets = offsets_of(np.concatenate(counts))
-        return encoded.indices.to_numpy()[known:].astype(np.intp)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep only the empty word, under the lowest hash, so that every search finds an entry."""
+        self._words = pa.array([""])
+        self._hashes, self._by_hash = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
 
 def _stops_at_white_space(definition: dict) -> bool:
@@ -89,15 +113,18 @@ def _stops_at_white_space(definition: dict) -> bool:
     )
 
 
-def _word_starts(texts: Texts) -> np.ndarray:
-    """Find the starts of texts, and the ASCII white space after a character that surely is none.
+def _word_starts(texts: Texts, is_mark: np.ndarray) -> np.ndarray:
+    """Find the starts of texts, and places where surely no token runs on from the byte before.
 
-    Those are printable ASCII and the two-byte characters from U+00C0 on.
+    Those are ASCII white space after a letter or printable ASCII, and a mark after a letter. Only
+    letters of up to two bytes are recognised, since a missed place merely makes a longer word.
     """
     data = texts.data
-    after_word = np.zeros(len(data), bool)
-    after_word[1:] = data[:-1] - np.uint8(0x21) < 0x5E
-    after_word[2:] |= data[:-2] - np.uint8(0xC3) < 0x1D
-    cuts = after_word & ~is_not_space(data)
+    places = np.flatnonzero(is_mark.take(data[2:]) | ~is_not_space(data[2:])) + 2
+    lead, last = data[places - 2], data[places - 1]
+    after_letter = ENDS_LETTER[lead, last]
+    after_printable = (last > 0x20) & (last < 0x7F)
+    cuts = np.zeros(len(data), bool)
+    cuts[places] = after_letter | (after_printable & ~is_mark.take(data[places]))
     cuts[texts.offsets[:-1][texts.lengths > 0]] = True
     return np.flatnonzero(cuts)
