@@ -25,7 +25,7 @@ from scorewright.operators.skew import lookup
 
 # An item takes the widest of these windows that it fills. They are odd, so that no vote is tied.
 WIDTHS = np.array([1, 3, 5, 7, 9, 13, 17, 23, 31, 41, 55, 73, 97, 127, 181, 255])
-WINDOWS_AT_ONCE = 1 << 13
+WINDOWS_AT_ONCE = 1 << 15
 SHINGLES_AT_ONCE = 1 << 20
 # The size of the index of one block of items, which is what is collected and broadcast at a time.
 INDEX_BYTES = 64 << 20
@@ -108,7 +108,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     weights = held.groupBy("shingle").agg(F.expr("1 / sqrt(count(*)) AS weight"))
     weighted = lookup(held, weights, "shingle").groupBy("item")
     weighted = weighted.agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
-    window_bytes = 4 * BLOCKS * len(HammingIndex.flips(matching.radius))
+    window_bytes = 5 * BLOCKS * len(HammingIndex.flips(matching.radius))
     size = f"octet_length(text) + {BYTES_PER_SHINGLE}L * size(shingles) + {window_bytes} * windows"
     return settle(items.drop("shingles").join(weighted, "item").withColumn("bytes", F.expr(size)))
 
@@ -188,7 +188,9 @@ class _ItemIndex:
                     start = low + window - inside[stored]
                     found.append(np.stack([row, items[stored], start])[:, whole])
             if found:
-                yield np.unique(np.hstack(found), axis=1)
+                found = np.hstack(found)
+                found = found[:, np.lexsort(found)]
+                yield found[:, np.any([run_heads(values) for values in found], axis=0)]
 
     def _similarity(
         self, words: Words, shingles: np.ndarray, row: np.ndarray, item: np.ndarray, at: np.ndarray

@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from scorewright.llm.arrays import offsets_of, portions, ranges
+from scorewright.llm.arrays import offsets_of
 
 BLOCKS, BLOCK_BITS = 4, 16
 # The votes for one bit are counted in a byte.
 WIDEST_WINDOW = 255
-COMPARISONS_AT_ONCE = 1 << 20
 
 
 def bit_votes(hashes: np.ndarray) -> np.ndarray:
@@ -49,7 +48,10 @@ class HammingIndex:
             near = (values[:, None] ^ flips).ravel()
             sizes = np.bincount(near, minlength=1 << BLOCK_BITS)
             members = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            self.tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), members))
+            offsets = offsets_of(sizes).astype(np.int32)
+            goes_on = np.ones(len(members), bool)
+            goes_on[offsets[1:][sizes > 0] - 1] = False
+            self.tables.append((sizes > 0, offsets, members, goes_on))
 
     @staticmethod
     def flips(radius: int) -> np.ndarray:
@@ -59,16 +61,17 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield indexes of queries and of stored fingerprints. A pair may come more than once."""
-        for values, (used, offsets, members) in zip(_blocks(queries), self.tables, strict=True):
+        for values, table in zip(_blocks(queries), self.tables, strict=True):
+            used, offsets, members, goes_on = table
             asking = np.flatnonzero(used.take(values))
-            values = values[asking].astype(np.intp)
-            firsts = offsets[values]
-            sizes = offsets[values + 1] - firsts
-            for part in portions(sizes, COMPARISONS_AT_ONCE):
-                query = np.repeat(asking[part], sizes[part])
-                member = members[ranges(firsts[part], sizes[part])]
-                near = np.bitwise_count(queries[query] ^ self.stored.take(member)) <= self.radius
-                yield query[near], member[near]
+            places = offsets.take(values[asking]).astype(np.intp)
+            while len(asking):
+                member = members.take(places)
+                distances = np.bitwise_count(queries.take(asking) ^ self.stored.take(member))
+                near = np.flatnonzero(distances <= self.radius)
+                yield asking[near], member[near]
+                more = np.flatnonzero(goes_on.take(places))
+                asking, places = asking[more], places[more] + 1
 
 
 def _blocks(values: np.ndarray) -> np.ndarray:
