@@ -44,6 +44,7 @@ from scorewright.llm.components import connected_components
 from scorewright.llm.tables import settle
 from scorewright.llm.text import Words
 from scorewright.operators.rows import stack
+from scorewright.operators.sizes import shuffle_partitions
 from scorewright.operators.skew import join_parent, lookup
 
 # A side of a tile holds about this many entries. A row counts for at least the second number of
@@ -235,7 +236,8 @@ class JaccardJoin:
         Small tiles share a task, and a row travels to a task once however many cells it has there.
         """
         cells = settle(cells)
-        tasks = math.ceil((cells.agg(F.sum("sizes")).first()[0] or 1) / self._tile_entries)
+        entries = cells.agg(F.sum("sizes")).first()[0] or 0
+        tasks = max(math.ceil(entries / self._tile_entries), shuffle_partitions(cells.sparkSession))
         cells = cells.select(F.pmod("tile", F.lit(tasks)).alias("task"), "a", "b", "sizes")
         needed = cells.select("task", F.explode(F.array("a", "b")).alias("row")).distinct()
         stored = self._matrix.where("size(rarest) > 0").select("row", "entries")
