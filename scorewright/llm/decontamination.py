@@ -75,7 +75,7 @@ def find_contamination(
     def matches(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         index = share(docs.sparkSession, _ItemIndex(own.toArrow(), matching))
-        return per_text("text", lambda texts: index.value.matches(texts), MATCHES)
+        return per_text(docs, lambda texts: index.value.matches(texts), MATCHES)
 
     if blocks == 1:
         return docs.withColumn("matches", F.sort_array(matches(0)))
@@ -101,7 +101,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     texts = benchmark.groupBy(valid_text("text").alias("text"))
     items = settle(
         texts.agg(F.min("item_id").cast("bigint").alias("item_id"))
-        .withColumn("summary", per_text("text", lambda t: _summarize(t, width), ITEM_SUMMARY))
+        .withColumn("summary", per_text(benchmark, lambda t: _summarize(t, width), ITEM_SUMMARY))
         .select(F.monotonically_increasing_id().alias("item"), "item_id", "text", "summary.*")
     )
     held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))

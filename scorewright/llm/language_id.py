@@ -75,11 +75,10 @@ def fit_languages(
     once.
     """
     labelled = examples.where(F.col("text").rlike(HAS_LETTER) & (F.col("lang") != UNDETERMINED))
-    sample = settle(
-        training_sample(labelled.select("lang", "text"), per_language, by="text", per="lang")
-        .withColumn("grams", per_text("text", _packed_counts, "features binary, counts binary"))
-        .select("lang", F.xxhash64("text").alias("draw"), "grams.*")
-    )
+    texts = training_sample(labelled.select("lang", "text"), per_language, by="text", per="lang")
+    grams = per_text(texts, _packed_counts, "features binary, counts binary").alias("grams")
+    sample = texts.select("lang", F.xxhash64("text").alias("draw"), grams)
+    sample = settle(sample.select("lang", "draw", "grams.*"))
     size, languages = sample.agg(F.count("*"), F.count_distinct("lang")).first()
     if languages * centroids > MAX_CENTROIDS:
         raise ValueError(f"{languages} languages need over {MAX_CENTROIDS} centroids. Use fewer.")
@@ -114,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     verdict = F.struct(F.lit(UNDETERMINED), F.lit(0.0), ~has_letter).cast(f"struct<{VERDICT}>")
     if model.languages:
         shared = share(docs.sparkSession, model)
-        nearest = per_text("text", lambda texts: shared.value.classify(texts, tolerance), VERDICT)
+        nearest = per_text(docs, lambda texts: shared.value.classify(texts, tolerance), VERDICT)
         verdict = F.when(has_letter, nearest).otherwise(verdict)
     fields = {"score": "score", "rejected": "rejected", "lang_pred": "lang"}
     return docs.withColumn("lang_pred", verdict).withColumns(

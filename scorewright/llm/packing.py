@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, offsets_of, owners, portions, ranges
-from scorewright.llm.tables import share
+from scorewright.llm.tables import share, use_small_batches
 from scorewright.llm.text import valid_text
 from scorewright.llm.tokens import TokenCoder
 from scorewright.operators.sizes import shuffle_partitions
@@ -51,6 +51,7 @@ def tokenize_pieces(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _cut(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     return texts.mapInArrow(tokenize, PIECES)
 

@@ -12,6 +12,16 @@ from scorewright.operators.skew import lookup
 from scorewright.workspace import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python workers 2 MB at a time, unless it was given a limit already.
+
+    Spark's default suits narrow rows. With whole texts it ties up hundreds of megabytes per core.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import (
@@ -21,6 +21,7 @@ from scorewright.llm.arrays import (
     ranges,
     span_mask,
 )
+from scorewright.llm.tables import use_small_batches
 
 # Texts are worked on in slices of about this size, which fit the processor's cache.
 SLICE_BYTES = 128 << 10
@@ -128,13 +129,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     return (column[part] for part in portions(sizes, SLICE_BYTES))
 
 
-def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], schema: str) -> Column:
-    """Make a column by a function from texts to as many values. It is given valid UTF-8 only."""
+def per_text(rows: DataFrame, compute: Callable[[pa.Array], pa.Array], schema: str) -> Column:
+    """Make a column for ``rows`` by a function from texts, all valid UTF-8, to as many values."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in text_slices(texts)])
 
-    return F.arrow_udf(in_slices, schema)(valid_text(text))
+    use_small_batches(rows.sparkSession)
+    return F.arrow_udf(in_slices, schema)(valid_text("text"))
 
 
 def valid_text(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from scorewright.llm.text import Texts, is_not_space
 
 # A worker forgets the words that it knows once they take this much room.
 MEMO_BYTES = 64 << 20
-ENTRY_BYTES = 20
+ENTRY_BYTES = 16
 ENCODED_BYTES_AT_ONCE = 16 << 10
 
 # Whether two bytes end with a letter of one or two bytes.
@@ -83,20 +83,21 @@ class TokenCoder:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [np.diff(self._offsets)]
+        ids, offsets = [self._ids], [self._offsets]
         for part in portions(Texts(words).lengths, ENCODED_BYTES_AT_ONCE):
             some = words[part].to_pylist()
             tokens = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(tokens.ids, np.uint32))
-            counts.append(np.bincount(tokens.word_ids, minlength=len(some)))
+            counts = np.bincount(tokens.word_ids, minlength=len(some))
+            offsets.append(offsets[-1][-1] + np.cumsum(counts, dtype=np.int32))
         self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(counts))
+        self._offsets = np.concatenate(offsets)
 
     def _forget(self) -> None:
         """Keep only the empty word, under the lowest hash, so that every search finds an entry."""
         self._words = pa.array([""])
         self._hashes, self._by_hash = np.zeros(1, np.uint64), np.zeros(1, np.int32)
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(2, np.int32)
 
 
 def _stops_at_white_space(definition: dict) -> bool:

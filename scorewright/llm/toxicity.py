@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     score alike, and a column that is already called ``score`` is replaced.
     """
     shared = share(docs.sparkSession, model)
-    score = per_text("text", lambda texts: shared.value.probabilities(texts), "double")
+    score = per_text(docs, lambda texts: shared.value.probabilities(texts), "double")
     return docs.withColumn("score", score)
 
 
