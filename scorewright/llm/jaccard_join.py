@@ -52,6 +52,8 @@ from scorewright.operators.skew import join_parent, lookup
 TILE_ENTRIES, LEAST_ROW_ENTRIES = 500_000, 500
 # So few open cells are computed at once, without trying further pivots.
 CELLS_PER_ENTRY = 32
+# A pivot is copied once for about this many of its rows, so a large group spreads over all tasks.
+ROWS_PER_PIVOT_TILE = 16
 
 INCIDENCE = (
     "row bigint, doc_id bigint, digest binary, size bigint, fingerprint binary, "
@@ -181,6 +183,7 @@ class JaccardJoin:
         rank = f"xxhash64(row, shingle, {attempt})" if attempt else "size / reach"
         pivot = F.first(F.struct("rank", "row", "root", "size", "reach", "load"))
         chosen = "min(struct(-floor(log2(frequency)), pivot)).pivot"
+        tiles = f"ceil(frequency * greatest(pivot.load, 1 / {ROWS_PER_PIVOT_TILE}))"
         return (
             entries.withColumn("rank", F.expr(rank))
             .withColumn("pivot", pivot.over(parts.orderBy("rank", "row")))
@@ -191,7 +194,7 @@ class JaccardJoin:
                 "pivot.row AS a",
                 "row AS b",
                 "size + pivot.size AS sizes",
-                "xxhash64(pivot.row, pmod(xxhash64(row), ceil(frequency * pivot.load))) AS tile",
+                f"xxhash64(pivot.row, pmod(xxhash64(row), {tiles})) AS tile",
             )
         )
 
