@@ -95,13 +95,17 @@ class _Level:
         return self.census.ask(block, hash_pairs(left, right))
 
     def claim(self, window: int, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Claim each candidate of the full length for the first of the block's documents."""
+        """Claim each candidate of the full length for the first of the block's documents.
+
+        Claims are sent in the order of the text, in which their ids compress well.
+        """
         words = Words(docs["text"])
         starts, left, right = self._extend(words, answers, window)
-        keys, first = np.unique(hash_pairs(left, right), return_index=True)
+        keys = hash_pairs(left, right)
+        first = np.sort(np.unique(keys, return_index=True)[1])
         buckets = bucket_of(hash_pairs(right[first], ~left[first]), self.census.buckets)
         ids = _ids(docs)[owners(words.counts)[starts[first]]]
-        return CLAIMS.pack(block, buckets, key=keys, doc_id=ids)
+        return CLAIMS.pack(block, buckets, key=keys[first], doc_id=ids)
 
     def measure(self, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(docs["text"])
