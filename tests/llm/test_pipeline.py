@@ -28,6 +28,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_others(spark, folder, t
     texts |= {40: None, 41: "1 2 3", 42: prose(rng, 200, "αβγδ")}
     texts |= {43: texts[0], 44: edited(rng, texts[1], 2), 45: f"{prose(rng, 90)} {ITEM}"}
     clean_part = prose(rng, 90)
+    # The password is made up for the test.
     texts[46] = f"{clean_part} password=made-up-for-this-test"
     rows = {i: (i, text, None if i in (7, 42) else "aa", "web", -1) for i, text in texts.items()}
     frame(spark, [*rows.values(), rows[2]], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
