@@ -1,6 +1,7 @@
 """Toxicity scores from a logistic regression that FTRL-proximal trains.
 
-A text's features are the hashes of its words, word pairs and skip-grams, each present or not.
+A text's features are the hashes of its words, word pairs and skip-grams, each present or not. A
+word also counts by its stems, so the forms of an insult share what is learnt about any of them.
 Every feature has its own learning rate, so a rare insult is learnt from a few examples. The L1 term
 leaves most weights at exactly zero, and only the others are broadcast.
 
@@ -20,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import hash_pairs, offsets_of, owners, part_sums, run_heads, runs
+from scorewright.llm.arrays import find, hash_pairs, offsets_of, owners, part_sums, run_heads, runs
 from scorewright.llm.tables import settle, share, training_sample
-from scorewright.llm.text import ROW_BYTES, Words, per_text, text_slices, valid_text
+from scorewright.llm.text import LOW_BYTES, ROW_BYTES, Words, per_text, text_slices, valid_text
 
 FEATURE_BITS = 31
 INTERCEPT = -1
 # How far apart the words of a pair are: 1 gives bigrams, and the others skip-grams.
 DISTANCES = (1, 2, 3)
+# A word's stems are its first so many bytes, which needs no rules for any language. At most eight.
+STEM_BYTES = (4, 5, 6, 7, 8)
 # The text that one training task learns from.
 SHARD_BYTES = 8 << 20
 # The most weights that are broadcast, 32 MB of them.
@@ -133,15 +136,39 @@ def _entries(texts: pa.Array, first_row: int = 0) -> Iterator[np.ndarray]:
     words = Words.folded(texts)
     hashes, rows = words.hashes(), first_row + owners(words.counts)
 
-    def entries(features: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return (features >> 64 - FEATURE_BITS).view(np.int64) << 32 | rows
+    def entries(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return _features(hashes) << 32 | rows
 
     yield entries(hashes, rows)
+    for holders, stems in _stems(words):
+        yield entries(stems, rows[holders])
     for distance in DISTANCES:
         pairs = hash_pairs(hashes[:-distance] + np.uint64(distance), hashes[distance:])
         yield entries(pairs, rows[distance:])[rows[:-distance] == rows[distance:]]
 
 
+def _features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - FEATURE_BITS).view(np.int64)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, size by size, the words that are long enough and the hashes of their stems."""
+    heads, lengths = words.texts.grams()[words.starts], words.ends - words.starts
+    for size in STEM_BYTES:
+        holders = np.flatnonzero(lengths >= size)
+        yield holders, hash_pairs(heads[holders] & LOW_BYTES[size], np.uint64(size))
+
+
+def _lone_stems(texts: pa.ChunkedArray) -> np.ndarray:
+    """Return the stems of one word only. They would repeat its feature, and multiply its noise."""
+    words = Words.folded(texts)
+    first = np.zeros(len(words.starts), bool)
+    first[np.unique(words.hashes(), return_index=True)[1]] = True
+    stems = np.concatenate([stems[first[holders]] for holders, stems in _stems(words)])
+    stems, forms = np.unique(stems, return_counts=True)
+    return _features(stems[forms == 1])
+
+
 def _distinct(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the features and rows of the distinct entries, in order of features."""
     entries.sort()
@@ -153,14 +180,15 @@ def _train(learner: Ftrl, shard: pa.Table) -> pa.Table:
     """Learn the weights of one shard. A feature of a single example is no evidence."""
     shard = shard.sort_by("draw")
     labels = shard["toxic"].to_numpy()
-    slices = list(text_slices(shard["text"]))
+    slices, lone_stems = list(text_slices(shard["text"])), _lone_stems(shard["text"])
     first_rows = offsets_of([len(texts) for texts in slices])
     features, rows = _distinct(
         np.concatenate([kind for kinds in map(_entries, slices, first_rows) for kind in kinds])
     )
     heads = run_heads(features)
-    repeated = ~(heads & np.roll(heads, -1))
-    features, rows = features[repeated], rows[repeated]
+    telling = ~(heads & np.roll(heads, -1))
+    telling[telling] = find(features[telling], lone_stems.astype(features.dtype)) < 0
+    features, rows = features[telling], rows[telling]
     starts, counts = runs(features)
     toxic = part_sums(labels[rows], offsets_of(counts))
     share = (labels.sum() + 1) / (len(labels) + 2)

@@ -49,6 +49,16 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(spark, model):
     assert len(model.weights) < 300
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The made-up insult has another ending each time, so no whole word is seen twice.
+    rows = [(i, text.replace("Blorf", f"Blorf{i}"), toxic) for i, text, toxic in examples(3, 400)]
+    labels = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in rows], LABELS)
+    model = fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    unseen = documents(spark, [(1, "what blorfs they are"), (2, "what blocks they are")])
+    scores = dict(tuples(score_toxicity(unseen, model), "doc_id", "score"))
+    assert scores[1] >= 0.7 and scores[2] < 0.3
+
+
 def test_odd_rows_are_scored_and_long_texts_are_read_to_the_end(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (None, "?!"), (3, "calm " * 100_000 + "blorf")]
     scores = tuples(score_toxicity(documents(spark, rows), model), "doc_id", "score")
