@@ -4,12 +4,14 @@ A text is a unit TF-IDF vector over the hashed byte n-grams of its lower-cased l
 k-means gives each language several centroids, for its scripts and registers. A text takes the
 language of the centroid with the greatest cosine. It is rejected if that is far below the usual
 cosine of texts of its size, since a short text is far from every centroid.
+
+Only the centroids come from a sample. The IDF and the usual cosines cover all labelled texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.llm.arrays import binary_array, binary_parts, offsets_of, part_sums, runs
-from scorewright.llm.tables import settle, share, training_sample
-from scorewright.llm.text import SPACE, Texts, is_letter, per_text
+from scorewright.llm.tables import settle, share, training_sample, use_small_batches
+from scorewright.llm.text import SPACE, Texts, is_letter, per_text, text_slices, valid_text
 
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
@@ -33,7 +35,8 @@ MULTIPLIER = 2654435761
 MAX_CENTROIDS = 512
 CLUSTERING_PASSES = 6
 
-PROFILES = "lang string, centroids binary, sizes array<double>, cosines array<double>"
+CLUSTERS = "lang string, centroids binary"
+NEAREST = "language bigint, cosine double, size double"
 VERDICT = "lang string, score double, rejected boolean"
 
 Vector = tuple[np.ndarray, np.ndarray]
@@ -43,21 +46,27 @@ Vector = tuple[np.ndarray, np.ndarray]
 class LanguageModel:
     """``centroids`` has one column each, and ``owners`` says of which of the ``languages``.
 
-    ``usual`` holds for each language some vector sizes, and the median cosine of its texts at each.
+    ``usual`` maps a language's number to vector sizes, and the median cosine of its texts at each.
     """
 
     languages: list[str]
     idf: np.ndarray
     centroids: np.ndarray
     owners: np.ndarray
-    usual: list[tuple[list[float], list[float]]]
+    usual: dict[int, tuple[list[float], list[float]]]
 
-    def classify(self, texts: pa.Array, tolerance: float) -> pa.Array:
+    def nearest(self, texts: pa.Array) -> pa.Array:
+        """Give each text the language and cosine of its nearest centroid, and its vector's size."""
         vectors = _unit_vectors(*_gram_counts(texts), self.idf)
         cosines = _cosines(vectors, self.centroids)
-        nearest, scores = self.owners[cosines.argmax(axis=1)], cosines.max(axis=1).astype(float)
-        sizes, usual = _sizes(vectors), np.zeros(len(vectors))
-        for language in np.unique(nearest):
+        languages, best = self.owners[cosines.argmax(axis=1)], cosines.max(axis=1).astype(float)
+        names = ["language", "cosine", "size"]
+        return pa.StructArray.from_arrays([languages, best, _sizes(vectors)], names)
+
+    def classify(self, texts: pa.Array, tolerance: float) -> pa.Array:
+        nearest, scores, sizes = (field.to_numpy() for field in self.nearest(texts).flatten())
+        usual = np.zeros(len(texts))
+        for language in self.usual.keys() & nearest.tolist():
             own = nearest == language
             usual[own] = np.interp(sizes[own], *self.usual[language])
         return pa.StructArray.from_arrays(
@@ -69,35 +78,32 @@ class LanguageModel:
 def fit_languages(
     examples: DataFrame, per_language: int = 2000, centroids: int = 4
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` whole texts of each language.
+    """Learn from ``text`` and ``lang``, clustering at most ``per_language`` whole texts of each.
 
-    Rows with a null or ``und`` language, or without a letter, are left out. Repeated rows count
-    once.
+    Rows with a null or ``und`` language, or without a letter, are left out. All others are read
+    for the IDF, and again for the rejection distances. Repeated rows count once, except in the IDF.
     """
     labelled = examples.where(F.col("text").rlike(HAS_LETTER) & (F.col("lang") != UNDETERMINED))
     texts = training_sample(labelled.select("lang", "text"), per_language, by="text", per="lang")
     grams = per_text(texts, _packed_counts, "features binary, counts binary").alias("grams")
     sample = texts.select("lang", F.xxhash64("text").alias("draw"), grams)
     sample = settle(sample.select("lang", "draw", "grams.*"))
-    size, languages = sample.agg(F.count("*"), F.count_distinct("lang")).first()
+    languages = sample.agg(F.count_distinct("lang")).first()[0]
     if languages * centroids > MAX_CENTROIDS:
         raise ValueError(f"{languages} languages need over {MAX_CENTROIDS} centroids. Use fewer.")
 
-    held = sample.select("features").mapInArrow(_frequencies, "feature bigint, texts bigint")
-    held = held.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    frequencies = np.bincount(held["feature"].to_numpy(), held["texts"].to_numpy(), FEATURES)
-    idf = (1 + np.log((1 + size) / (1 + frequencies))).astype(np.float32)
-
-    profiles = sample.groupBy("lang").applyInArrow(lambda s: _profile(s, idf, centroids), PROFILES)
-    profiles = profiles.toArrow().sort_by("lang")
-    values, offsets = binary_parts(profiles["centroids"], np.float32)
-    return LanguageModel(
-        languages=profiles["lang"].to_pylist(),
+    idf = _inverse_frequencies(labelled)
+    clusters = sample.groupBy("lang").applyInArrow(lambda s: _cluster(s, idf, centroids), CLUSTERS)
+    clusters = clusters.toArrow().sort_by("lang")
+    values, offsets = binary_parts(clusters["centroids"], np.float32)
+    model = LanguageModel(
+        languages=clusters["lang"].to_pylist(),
         idf=idf,
         centroids=np.ascontiguousarray(values.reshape(-1, FEATURES).T),
         owners=np.repeat(np.arange(languages), np.diff(offsets) // FEATURES),
-        usual=[(p["sizes"], p["cosines"]) for p in profiles.drop_columns("centroids").to_pylist()],
+        usual={},
     )
+    return replace(model, usual=_usual_cosines(labelled, model)) if languages else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.3) -> DataFrame:
@@ -153,14 +159,51 @@ def _packed_counts(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(packed, ["features", "counts"])
 
 
+def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    """Compute the smoothed IDF of each feature. A partition sends one count for each."""
+    use_small_batches(labelled.sparkSession)
+    texts = labelled.select(valid_text("text").alias("text"))
+    held = texts.mapInArrow(_frequencies, "feature bigint, texts bigint")
+    held = held.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.bincount(held["feature"].to_numpy(), held["texts"].to_numpy(), FEATURES + 1)
+    return (1 + np.log((1 + counts[FEATURES]) / (1 + counts[:FEATURES]))).astype(np.float32)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the texts of one partition that hold each feature."""
-    texts = np.zeros(FEATURES, np.int64)
+    """Count the texts of one partition that hold each feature, and after the last, all of them."""
+    texts = np.zeros(FEATURES + 1, np.int64)
     for batch in batches:
-        texts += np.bincount(binary_parts(batch["features"], np.uint32)[0], minlength=FEATURES)
+        texts[FEATURES] += len(batch)
+        for some in text_slices(batch["text"]):
+            texts += np.bincount(_gram_counts(some)[0], minlength=len(texts))
     yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
 
+def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict[int, tuple[list, list]]:
+    """Find the median size and cosine of the distinct texts of each language and band of sizes.
+
+    Both are rounded first, so a median is kept as a histogram of about a thousand counts at most.
+    """
+    shared = share(labelled.sparkSession, model)
+    nearest = per_text(labelled, lambda texts: shared.value.nearest(texts), NEAREST)
+    medians = (
+        labelled.select(F.xxhash64("text").alias("digest"), nearest.alias("nearest"))
+        .select("digest", "nearest.*")
+        .selectExpr("digest", "language", "round(size) AS size", "round(cosine, 3) AS cosine")
+        .distinct()
+        .groupBy("language", F.expr("ceil(2 * log2(size + 1)) AS band"))
+        .agg(F.median("size"), F.median("cosine"))
+        .collect()
+    )
+    shared.destroy()
+    usual = {}
+    for language, _, size, cosine in sorted(medians):
+        sizes, cosines = usual.setdefault(language, ([0.0], [0.0]))
+        sizes.append(size)
+        cosines.append(cosine)
+    return usual
+
+
 def _unit_vectors(
     features: np.ndarray, counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray
 ) -> list[Vector]:
@@ -179,8 +222,8 @@ def _sizes(vectors: list[Vector]) -> np.ndarray:
     return np.sqrt([len(features) for features, _ in vectors])
 
 
-def _profile(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
-    """Cluster the sample of one language, and note how close its texts of each size come."""
+def _cluster(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
+    """Run spherical k-means on the sample of one language."""
     sample = sample.sort_by("draw")
     features, offsets = binary_parts(sample["features"], np.uint32)
     vectors = _unit_vectors(features, binary_parts(sample["counts"], np.float32)[0], offsets, idf)
@@ -191,16 +234,5 @@ def _profile(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
             sums[cluster, present] += weights
         sums = sums[np.unique(nearest)]
         sums /= np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-9)
-        cosines = _cosines(vectors, np.ascontiguousarray(sums.T))
-        nearest = cosines.argmax(axis=1)
-    sizes, best = _sizes(vectors), cosines.max(axis=1)
-    bands = np.ceil(2 * np.log2(sizes + 1))
-    members = [bands == band for band in np.unique(bands)]
-    return pa.table(
-        {
-            "lang": sample["lang"][:1],
-            "centroids": [sums.tobytes()],
-            "sizes": [[0.0, *(float(np.median(sizes[band])) for band in members)]],
-            "cosines": [[0.0, *(float(np.median(best[band])) for band in members)]],
-        }
-    )
+        nearest = _cosines(vectors, np.ascontiguousarray(sums.T)).argmax(axis=1)
+    return pa.table({"lang": sample["lang"][:1], "centroids": [sums.tobytes()]})

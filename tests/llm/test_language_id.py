@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -46,6 +47,18 @@ def test_distant_texts_are_rejected_but_short_and_very_long_ones_are_not(spark,
     assert {found[0][0], found[1][0]} <= {*model.languages} and found[2][0] == found[3][0] == "bb"
 
 
+def test_idf_and_rejection_distances_cover_the_texts_outside_the_sample(spark):
+    rng = random.Random(3)
+    rows = [("aa", prose(rng, 5, "aeklm")) for _ in range(300)]
+    rows.append(("aa", prose(rng, 5000, "aeklmnopqr")))
+    examples = frame(spark, rows, EXAMPLES)
+    sampled, whole = fit_languages(examples, 10), fit_languages(examples.repartition(3), 1000)
+    assert sampled.idf.max() == pytest.approx(1 + math.log(1 + len(rows)))
+    assert (sampled.idf == whole.idf).all()
+    (sizes, _), (all_sizes, _) = sampled.usual[0], whole.usual[0]
+    assert sizes == all_sizes and sizes[-1] > 3 * sizes[-2]
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = verdicts(spark, model, [None, None, "", " 12, 34! 😀 ×", "µ"])
     assert found[:4] == [("und", 0.0, True)] * 4
