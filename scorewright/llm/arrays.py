@@ -120,6 +120,14 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(low, high) for low, high in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def release_memory() -> None:
+    """Return the memory that Arrow has freed to the system.
+
+    A Python worker outlives its tasks, and would otherwise sit idle on what its largest step took.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Wrap the parts of an array as binary values, which Spark moves without looking inside."""
     buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]

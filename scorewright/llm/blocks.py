@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scorewright.llm.arrays import binary_array, binary_parts, find, runs
+from scorewright.llm.arrays import binary_array, binary_parts, find, release_memory, runs
 from scorewright.llm.text import ROW_BYTES
 from scorewright.operators.sizes import shuffle_partitions
 
@@ -66,7 +66,14 @@ def deliver(
     packets: DataFrame, step: Callable[[int, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run ``step`` on the number and the rows of each receiver."""
-    return packets.groupBy("to").applyInArrow(lambda key, rows: step(key[0].as_py(), rows), schema)
+    return packets.groupBy("to").applyInArrow(lambda key, rows: _run(step, key, rows), schema)
+
+
+def _run(step: Callable[..., pa.Table], key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
+    release_memory()
+    result = step(key[0].as_py(), *tables)
+    release_memory()
+    return result
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -94,16 +101,14 @@ class Blocks:
 
     def map(self, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``step`` on the number and the documents of each block."""
-        return self._blocks.applyInArrow(
-            lambda key, docs: step(key[0].as_py(), _in_order(docs)), schema
-        )
+        return self._blocks.applyInArrow(lambda key, docs: _run(step, key, _in_order(docs)), schema)
 
     def receive(
         self, packets: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``step`` on the number and the documents of each block, and the rows sent to it."""
         return self._blocks.cogroup(self._dealt(packets, "to")).applyInArrow(
-            lambda key, docs, rows: step(key[0].as_py(), _in_order(docs), rows), schema
+            lambda key, docs, rows: _run(step, key, _in_order(docs), rows), schema
         )
 
     def _dealt(self, rows: DataFrame, block: str) -> GroupedData:

@@ -35,6 +35,7 @@ from scorewright.llm.arrays import (
     offsets_of,
     part_sums,
     ranges,
+    release_memory,
     run_heads,
     runs,
     slide,
@@ -367,4 +368,5 @@ def _overlap_counts(cells: pa.Table, rows: pa.Table) -> pa.Table:
         scattered[columns[offsets[row] : offsets[row + 1]]] = row
         hits = scattered[columns[ranges(offsets[partners], lengths[partners])]] == row
         overlaps[start : start + count] = part_sums(hits, offsets_of(lengths[partners]))
+    release_memory()
     return cells.select(["a", "b", "sizes"]).append_column("overlap", pa.array(overlaps))
