@@ -9,12 +9,13 @@ iteratively if they are many. The result is an ordinary Spark ML ``PipelineModel
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorewright.dataset import Dataset
+from scorewright.fitting.ridge import CORE_FEATURES, GROUP_ROWS, fit_ridge
 from scorewright.functions.columns import named
 from scorewright.functions.scores import mean, prediction
 from scorewright.functions.text import words
@@ -40,7 +41,8 @@ MIN_RESPONSES = 10
 MIN_WORD_EVIDENCE = 3
 # Each weight is pulled toward zero as if by this many responses.
 RIDGE = 10
-# Spark solves for up to 4,096 weights directly, and for more by L-BFGS, to the same optimum.
+# With "auto", Spark ML solves for up to ``CORE_FEATURES`` weights directly, and ``fit_ridge`` for
+# more. Any other name is that of a solver of Spark ML. All lead to the same optimum.
 SOLVER, MAX_ITERATIONS, TOLERANCE = "auto", 1000, 1e-12
 
 
@@ -96,12 +98,12 @@ def fit_response_predictor(examples: DataFrame) -> PipelineModel:
         .agg(*named(responses="count(*)", evidence=evidence))
         .where(f"responses >= {MIN_RESPONSES}")
         .where(f"NOT startswith(term, 'word') OR evidence >= {MIN_WORD_EVIDENCE}")
-        .select("term")
+        .select("term", "responses")
         .collect()
     )
-    encoder = CountVectorizerModel.from_vocabulary(
-        sorted(row.term for row in chosen) or [""], "terms", "features", binary=True
-    )
+    if SOLVER == "auto" and len(chosen) > CORE_FEATURES:
+        return _fit_many_weights(training, chosen, spread)
+    encoder = _encoder(sorted(row.term for row in chosen) or [""])
     regression = LinearRegression(
         labelCol="actual_score",
         standardization=False,
@@ -113,6 +115,33 @@ def fit_response_predictor(examples: DataFrame) -> PipelineModel:
     return PipelineModel([encoder, regression.fit(encoder.transform(training))])
 
 
+def _encoder(terms: list[str]) -> CountVectorizerModel:
+    return CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
+
+
+def _fit_many_weights(training: DataFrame, chosen: list[Row], spread: float) -> PipelineModel:
+    """Fit stages that encode a response's terms, weigh them and add them up to its prediction."""
+    # A response has one prompt, so prompts form groups. Traits overlap most, then common terms.
+    groups = {term for term, count in chosen if term.startswith("prompt") and count <= GROUP_ROWS}
+    ranked = sorted((not term.startswith("trait"), -count, term) for term, count in chosen)
+    shared = [term for *_, term in ranked if term not in groups]
+    encoder = _encoder(shared + sorted(groups))
+    indices = F.unwrap_udt("features")["indices"].alias("indices")
+    rows = encoder.transform(training).select(indices, *named(label="actual_score"))
+    # Spark ML's solvers also divide the penalty by the spread of the labels.
+    penalty = RIDGE / (spread or 1)
+    base, weights = fit_ridge(rows, len(chosen), len(shared), penalty, MAX_ITERATIONS, TOLERANCE)
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
+    total = f"aggregate({_vector_values('weighted')}, {base}D, (total, w) -> total + w)"
+    adder = SQLTransformer(statement=f"SELECT *, {total} AS prediction FROM __THIS__")
+    return PipelineModel([encoder, weigher, adder])
+
+
+def _vector_values(vector: str) -> str:
+    """The stored values of a Spark ML vector. SQL reaches them only by way of its JSON form."""
+    return f"from_json(to_json(struct({vector} AS v)), 'v struct<values: array<double>>').v.values"
+
+
 def predict_responses(predictor: PipelineModel, described: DataFrame) -> DataFrame:
     """Add ``predicted_score`` to rows from ``describe_responses``."""
     predicted = f"{prediction('prediction')} AS predicted_score"

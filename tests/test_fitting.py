@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml import PipelineModel
 
 from scorewright import Store, load_tables
 from scorewright.fitting import (
@@ -19,11 +20,14 @@ from scorewright.fitting import (
     discrimination,
     offsets,
     response_scores,
+    ridge,
     strengths,
     themes,
 )
 from scorewright.operators import skew
 from scorewright.plans import fitting
+from scorewright.sources.tables import literal_rows
+from scorewright.workspace import materialize
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -355,6 +359,88 @@ def test_every_one_of_thousands_of_telling_words_is_learnt_by_either_solver(spar
     assert_same_rows(predictions(), direct, error=1e-5)
 
 
+def examples_with_many_prompts(spark, prompts: int):
+    """Each prompt has just enough responses for a weight, which overlaps with those of traits."""
+    random, count = Random(0), prompts * response_scores.MIN_RESPONSES
+    levels = ["easy", "medium", "hard"]
+    answers = [(n, n % prompts, int(random.expovariate(0.3))) for n in range(count)]
+    scores = {n: [round(2 + p % 5 + m % 3 + random.random(), 1)] for n, p, m in answers}
+    project = dataset(
+        spark,
+        prompts=[
+            (n, "text", f"kind {int(random.expovariate(0.5))}", random.choice(levels))
+            for n in range(prompts)
+        ],
+        ai_responses=[(*ids, "." * random.randrange(50)) for ids in answers],
+        evaluations=ratings(scores),
+    )
+    return materialize(response_scores.labelled_examples(project))
+
+
+def test_thousands_of_overlapping_weights_are_fitted_in_few_passes(spark):
+    examples, context = examples_with_many_prompts(spark, 4500), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "many weights")
+    try:
+        predictor = response_scores.fit_response_predictor(examples)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(predictor.stages[0].vocabulary) > 4500
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("many weights")) < 80
+
+
+def test_a_saved_predictor_with_many_weights_equals_the_direct_fit(spark, tmp_path, monkeypatch):
+    examples = examples_with_many_prompts(spark, ridge.CORE_FEATURES + 200)
+
+    def predictions(predictor) -> list[tuple]:
+        predicted = response_scores.predict_responses(predictor, examples.unionByName(unseen, True))
+        return tuples(predicted, "response_id", "predicted_score")
+
+    unseen = spark.sql("SELECT -1L AS response_id, array('unseen') AS terms")
+    response_scores.fit_response_predictor(examples).save(str(tmp_path / "predictor"))
+    saved = predictions(PipelineModel.load(str(tmp_path / "predictor")))
+    monkeypatch.setattr(response_scores, "SOLVER", "normal")
+    direct = predictions(response_scores.fit_response_predictor(examples))
+    assert_same_rows(saved, direct, error=2e-6)
+
+
+def test_the_weights_of_prompts_are_collected_only_once(spark, monkeypatch):
+    collected, total = [], ridge._total
+
+    def recording(*arguments):
+        collected.append(total(*arguments))
+        return collected[-1]
+
+    monkeypatch.setattr(ridge, "_total", recording)
+    response_scores.fit_response_predictor(examples_with_many_prompts(spark, 2000))
+    _, *passes, last = map(len, collected)
+    assert max(passes) < 500 and last > 2000
+
+
+@pytest.mark.parametrize(
+    "core, shared, scale", [(3, 6, 1), (3, 10, 1), (3, 16, 1), (50, 6, 1), (3, 6, 0)]
+)
+def test_ridge_weights_solve_the_normal_equations(spark, monkeypatch, core, shared, scale):
+    random, count = np.random.default_rng(0), 3 * ridge.ROWS_AT_ONCE
+    overlapping = random.random((count, 6)) < [1, 0.5, 0.3, 0.1, 0.001, 0]
+    exclusive = random.integers(-2, 9, (count, 1)) == np.arange(10)
+    present = np.hstack([overlapping, exclusive])
+    labels = scale * (present @ np.arange(16) + random.normal(5, 1, count))
+    given = zip((np.flatnonzero(has).tolist() for has in present), labels.tolist(), strict=True)
+    rows = literal_rows(spark, given, "indices array<int>, label double").repartition(3)
+    monkeypatch.setattr(ridge, "CORE_FEATURES", core)
+    intercept, weights = ridge.fit_ridge(rows, 16, shared, 2.5, max_iterations=50, tolerance=1e-12)
+
+    design = np.column_stack([np.ones(count), present])
+    expected = np.linalg.solve(design.T @ design + np.diag([0] + [2.5] * 16), design.T @ labels)
+    assert [intercept, *weights] == pytest.approx(expected, abs=1e-7)
+
+
+def test_ridge_weights_that_do_not_settle_come_with_a_warning(spark):
+    rows = literal_rows(spark, [([0], 1.0), ([], 2.0)], "indices array<int>, label double")
+    with pytest.warns(UserWarning, match="did not settle"):
+        ridge.fit_ridge(rows, 1, 1, 1.0, max_iterations=0, tolerance=1e-12)
+
+
 def test_the_rating_predictor_samples_the_ratings_once_per_key(big_spark, awkward_dir, monkeypatch):
     sampled, hot_keys = [], skew.hot_keys
 
