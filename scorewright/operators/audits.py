@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from scorewright.dataset import Dataset
 from scorewright.functions.columns import named
+from scorewright.operators.facts import SHARED_TOTALS
 from scorewright.operators.keys import possible_repeats
 from scorewright.operators.rows import stack
 from scorewright.operators.rules import Rule, foreign_key_rules, mark_missing_parents, value_rules
@@ -118,9 +119,11 @@ def out_of_range_scores(
 
 def unevaluated_responses(dataset: Dataset) -> DataFrame:
     """Find responses without any rating. A rating without a score still counts as one."""
+    ids = ("response_id", "model_id", "prompt_id")
+    if SHARED_TOTALS in dataset.precomputed:
+        return dataset.precomputed[SHARED_TOTALS].where("rated IS NULL").select(*ids)
     rated = dataset.before_deletes(EVALUATIONS).select("response_id").distinct()
-    responses = dataset.responses.select("response_id", "model_id", "prompt_id")
-    return join_parent(responses, rated, "response_id", how="left_anti")
+    return join_parent(dataset.responses.select(*ids), rated, "response_id", how="left_anti")
 
 
 def orphan_responses(dataset: Dataset) -> DataFrame:

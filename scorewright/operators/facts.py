@@ -14,11 +14,13 @@ from scorewright.dataset import Dataset
 from scorewright.functions.columns import sums, text_list
 from scorewright.functions.scores import TOTALS, mean, score_totals, tenths
 from scorewright.functions.text import normal_category
-from scorewright.operators.skew import join_parent, lookup, with_group_totals
+from scorewright.operators.sizes import is_small
+from scorewright.operators.skew import CountedKeys, join_parent, lookup, with_group_totals
 from scorewright.schema import EVALUATIONS, ITEM_KEY, JUDGE_TYPE, PERSON_TYPES, RESPONSES
 from scorewright.workspace import materialize
 
 RATED_RESPONSES = "rated_responses"
+SHARED_TOTALS = "shared_totals"
 
 
 def scores(dataset: Dataset) -> DataFrame:
@@ -87,9 +89,25 @@ def rated_responses(dataset: Dataset, labelled: bool = False, where: str = "true
         rated = dataset.precomputed[RATED_RESPONSES].where(where)
         return rated.where("has_prompt") if labelled else rated
     responses = labelled_responses if labelled else named_responses
+    if SHARED_TOTALS in dataset.precomputed:
+        rated = dataset.precomputed[SHARED_TOTALS].where("rated IS NOT NULL")
+        return responses(dataset.replace(ai_responses=rated), where)
     return with_totals(dataset, responses(dataset, where))
 
 
+def share_totals(dataset: Dataset) -> Dataset:
+    """Total the ratings once, for audits and reports that need only the ids of the responses.
+
+    Unlike ``precompute`` this keeps every response, with null totals if it has no rating.
+    """
+    if is_small(dataset.evaluations):
+        return dataset
+    ids = dataset.responses.select("response_id", "prompt_id", "model_id")
+    prepared = copy(dataset)
+    prepared.precomputed = {SHARED_TOTALS: materialize(with_totals(dataset, ids, "left"))}
+    return prepared
+
+
 def precompute(dataset: Dataset) -> Dataset:
     """Write ``rated_responses`` once, so that several reports need neither ratings nor joins."""
     labels = prompt_labels(dataset).selectExpr("*", "true AS has_prompt")
@@ -111,7 +129,9 @@ def criterion_totals_by(dataset: Dataset, responses: DataFrame, *keys: str) -> D
     A response has few ratings per criterion, so aggregating first would only add a shuffle.
     """
     ratings = dataset.before_deletes(EVALUATIONS).select(*ITEM_KEY, "score")
-    labelled = lookup(ratings, responses.select("response_id", *keys), "response_id")
+    shared = dataset.precomputed.get(SHARED_TOTALS)
+    skew = None if shared is None else CountedKeys(shared, "rated")
+    labelled = lookup(ratings, responses.select("response_id", *keys), "response_id", skew=skew)
     by_id = labelled.groupBy(*keys, "criteria_id").agg(*score_totals())
     return totals_by(with_criteria_name(dataset, by_id), *keys, "criteria_name")
 

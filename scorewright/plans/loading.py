@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scorewright import schema
 from scorewright.dataset import Dataset
 from scorewright.functions.dates import timestamp_literal
-from scorewright.operators import ingest, loader
+from scorewright.operators import facts, ingest, loader
 from scorewright.operators.rows import assign_ids, count_rows, stack
 from scorewright.operators.skew import join_parent
 from scorewright.reports import models, responses
@@ -48,7 +48,7 @@ def create_store(store: Store, data_dir: str, strict: bool = False) -> None:
 
 def _write_starter_reports(store: Store) -> None:
     with scratch_space(store.spark):
-        stored = store.dataset()
+        stored = facts.share_totals(store.dataset())
         store.save({name: report(stored) for name, report in STARTER_REPORTS.items()})
 
 

@@ -146,8 +146,8 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     reports = Store(spark, f"{folder}/reports")
     if reports.notes.get("cleaned_version") != snapshot.version:
-        cleaned = snapshot.dataset()
         with scratch_space(spark):
+            cleaned = facts.share_totals(snapshot.dataset())
             tables = audits.run_audits(cleaned)
             tables["category_ranking"] = models.rank_totals(models.category_totals(cleaned))
             reports.save(tables, notes={"cleaned_version": snapshot.version})

@@ -6,7 +6,7 @@ import pytest
 
 from scorewright.operators.ranges import MAX_RANGES, id_ranges
 from scorewright.operators.sizes import fits_broadcast, input_bytes, is_small, reusable
-from scorewright.operators.skew import colocate, hot_keys, lookup, with_group_totals
+from scorewright.operators.skew import CountedKeys, colocate, hot_keys, lookup, with_group_totals
 from tests.support import assert_same_rows, final_plan, plan_of, tuples
 
 SIZE = 24_000
@@ -30,6 +30,13 @@ def test_only_the_hot_key_is_found(big_spark):
     assert hot_keys(skewed(big_spark).where("false"), ["key"]) == {}
 
 
+def test_counts_name_the_same_hot_keys_as_the_rows(big_spark):
+    rows = skewed(big_spark)
+    for some in (rows, rows.where("key != 7"), rows.where("false")):
+        counted = CountedKeys(some.groupBy("key").count(), "count")
+        assert counted.of(("key",)) == hot_keys(some, ["key"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("first_parent", [0, 1])
 def test_salted_lookup_equals_a_plain_join(big_spark, how, first_parent):
