@@ -56,7 +56,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A quarter is held out of the training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
-    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    model = fit_languages(docs.where(~held_out), calibrate=False)
+    found = identify_languages(docs, model, calibrate_on=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewright.llm import queries
-from scorewright.llm.language_id import fit_languages, identify_languages
+from scorewright.llm.language_id import LanguageModel, fit_languages, identify_languages
 from tests.llm.corpora import documents, frame, prose
 from tests.support import assert_same_rows, tuples
 
@@ -71,6 +71,35 @@ def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     assert verdicts(spark, model, ["word", "1"]) == [("und", 0.0, False), ("und", 0.0, True)]
 
 
+@pytest.mark.parametrize("training", ["doc_id % 4 != 2", "false"])
+def test_calibrating_while_identifying_changes_no_verdict(spark, training):
+    rng = random.Random(4)
+    texts = [(lang, prose(rng, rng.randint(1, 90), letters)) for lang, letters in SCRIPTS * 20]
+    texts += [texts[0]] * 40 + [("dd", None), ("ee", "123"), ("aa", "")]
+    texts += [(lang, prose(rng, rng.randint(1, 90), "axyz")) for lang in (None, "und") * 20]
+    rows = [(doc_id, *text) for doc_id, text in enumerate(texts)]
+    docs = frame(spark, [*rows, *rows[:9], (None, *texts[1])], f"doc_id bigint, {EXAMPLES}")
+    examples = docs.where(training)
+    # At this tolerance about half are rejected, so any shift of the usual cosines shows.
+    apart = identify_languages(docs, fit_languages(examples), 1).drop("text")
+    model = fit_languages(examples, calibrate=False)
+    together = identify_languages(docs, model, 1, calibrate_on=F.expr(training))
+    assert together.dtypes == apart.dtypes
+    assert_same_rows(tuples(together), tuples(apart), error=0)
+    assert identify_languages(docs.limit(0), model, calibrate_on=F.expr(training)).isEmpty()
+
+
+def test_the_job_compares_each_text_with_the_centroids_once(spark, sample_dir, monkeypatch):
+    compared, nearest = spark.sparkContext.accumulator(0), LanguageModel.nearest
+
+    def counted(model, texts):
+        compared.add(len(texts))
+        return nearest(model, texts)
+
+    monkeypatch.setattr(LanguageModel, "nearest", counted)
+    assert len(tuples(queries.languages(spark, sample_dir))) == compared.value
+
+
 def test_held_out_languages_are_predicted_and_never_learnt_from(spark, sample_dir, tmp_path):
     found = tuples(queries.languages(spark, sample_dir))
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, held, *_ in found)
