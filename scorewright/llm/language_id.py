Count the IDF of the languages job without sorting n-grams

Symptom: Language ID still spent 175 Python CPU seconds a GB.
Evidence: The IDF stage took 36 task seconds on 0.51 GB, because it sorted and counted all n-grams of each text although it only needs to know which ones occur.
Fix: Hashing the n-grams is now a step of its own that works in place, and the IDF adds one per text straight from those hashes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 648 -> 439 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 4596 -> 2484 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 30.39 -> 24.44 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 322 -> 298 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.79 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -183,25 +183,37 @@ def _verdict_of_nearest(rows: DataFrame, model: LanguageModel, tolerance: float)
     return classify("_nearest")
 
 
-def _gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the distinct features of a slice of texts, their counts, and the texts' offsets.
+def _gram_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the feature at each place of a slice of texts, a row per width, and their offsets.
 
-    Whatever lies between letters becomes one space, and so does each end of a text.
+    Whatever lies between letters becomes one space, and so does each end of a text. An n-gram that
+    would pass the end of its text, as at least one does in every text, gets ``FEATURES`` instead.
     """
     texts = Texts(pc.binary_join_element_wise("", pc.utf8_lower(column), "", " "))
     letters = is_letter(texts.data)
     kept = letters | np.roll(letters, 1)
     kept[texts.offsets[:-1]] = True
-    lengths = part_sums(kept, texts.offsets)
-    data = np.append(np.where(letters, texts.data, SPACE)[kept], np.zeros(3, np.uint8))
+    places = np.flatnonzero(kept)
+    offsets = np.searchsorted(places, texts.offsets)
+    spaced = np.maximum(texts.data * letters, SPACE)
+    data = np.append(spaced.take(places), np.zeros(3, np.uint8))
     grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
-    firsts = np.arange(len(lengths) + 1, dtype=np.uint32) << FEATURE_BITS
-    rows, ends = np.repeat(firsts[:-1], lengths), offsets_of(lengths)[1:]
-    keys = np.empty((len(GRAM_BYTES), len(grams)), np.uint32)
-    for row, width in zip(keys, GRAM_BYTES, strict=True):
-        hashes = (grams & (1 << 8 * width) - 1) * np.uint32(MULTIPLIER)
-        np.bitwise_or(rows, hashes >> 32 - FEATURE_BITS, out=row)
-        row[(ends[:, None] - np.arange(1, width)).clip(0)] = firsts[-1]
+    features = np.empty((len(GRAM_BYTES), len(grams)), np.uint32)
+    for row, width in zip(features, GRAM_BYTES, strict=True):
+        np.bitwise_and(grams, (1 << 8 * width) - 1, out=row)
+        row *= MULTIPLIER
+        row >>= 32 - FEATURE_BITS
+        row[(offsets[1:, None] - np.arange(1, width)).clip(0)] = FEATURES
+    return features, offsets
+
+
+def _gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct features of a slice of texts, their counts, and the texts' offsets."""
+    keys, offsets = _gram_features(column)
+    firsts = np.arange(len(offsets), dtype=np.uint32) << FEATURE_BITS
+    past_end = keys == FEATURES
+    keys |= np.repeat(firsts[:-1], np.diff(offsets))
+    keys[past_end] = firsts[-1]
     keys = keys.ravel()
     keys.sort()
     starts, counts = runs(keys[: np.searchsorted(keys, firsts[-1])])
@@ -227,12 +239,27 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the texts of one partition that hold each feature, and after the last, all of them."""
-    texts = np.zeros(FEATURES + 1, np.int64)
+    texts = np.zeros(FEATURES + 1, np.uint32)
     for batch in batches:
-        texts[FEATURES] += len(batch)
         for some in text_slices(batch["text"]):
-            texts += np.bincount(_gram_counts(some)[0], minlength=len(texts))
-    yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
+            features, offsets = _gram_features(some)
+            for low, high in pairwise(offsets.tolist()):
+                _count_once(texts, features[:, low:high])
+    held = np.flatnonzero(texts)
+    yield pa.record_batch({"feature": held, "texts": texts[held].astype(np.int64)})
+
+
+def _count_once(totals: np.ndarray, features: np.ndarray) -> None:
+    """Add one for each of a text's features. NumPy adds only once to an index that is repeated.
+
+    A long text is ticked off in a mask, which unlike its indexes has a fixed size.
+    """
+    if features.size <= FEATURES:
+        totals[features.astype(np.intp).ravel()] += 1
+    else:
+        held = np.zeros(len(totals), bool)
+        held[features] = True
+        totals += held
 
 
 def _usual_cosines(compared: DataFrame) -> dict[int, tuple[list, list]]:

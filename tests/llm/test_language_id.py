@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorewright.llm import queries
+from scorewright.llm import language_id, queries
 from scorewright.llm.language_id import LanguageModel, fit_languages, identify_languages
 from tests.llm.corpora import documents, frame, prose
 from tests.support import assert_same_rows, tuples
@@ -59,6 +62,27 @@ def test_idf_and_rejection_distances_cover_the_texts_outside_the_sample(spark):
     assert sizes == all_sizes and sizes[-1] > 3 * sizes[-2]
 
 
+def test_n_grams_are_counted_as_defined_and_the_idf_needs_no_sorted_counts(monkeypatch):
+    def counted(text: str) -> Counter:
+        data = re.sub("[^a-zéж]+", " ", f" {text.lower()} ").encode()
+        grams = (data[i : i + n] for n in (2, 3, 4) for i in range(len(data) - n + 1))
+        products = (int.from_bytes(gram, "little") * language_id.MULTIPLIER for gram in grams)
+        return Counter(product % 2**32 >> 32 - language_id.FEATURE_BITS for product in products)
+
+    long = prose(random.Random(5), 12_000, "abcdefghéЖ1.")
+    texts = ["", "a", "", "12", "ab", "ab", "É\0ж — x", "la " * 500, long, " "]
+    expected = [counted(text) for text in texts]
+    features, counts, offsets = language_id._gram_counts(pa.array(texts))
+    for own, low, high in zip(expected, offsets[:-1], offsets[1:], strict=True):
+        assert [*zip(features[low:high], counts[low:high], strict=True)] == sorted(own.items())
+
+    monkeypatch.delattr(language_id, "_gram_counts")
+    batch = pa.record_batch({"text": texts})
+    (held,) = language_id._frequencies([batch[:3], batch[:0], batch[3:]])
+    holders = Counter(feature for own in expected for feature in [*own, language_id.FEATURES])
+    assert dict(zip(*held.to_pydict().values(), strict=True)) == holders
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = verdicts(spark, model, [None, None, "", " 12, 34! 😀 ×", "µ"])
     assert found[:4] == [("und", 0.0, True)] * 4
